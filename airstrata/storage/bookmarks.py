@@ -1,0 +1,67 @@
+"""Notes of a few bytes in which a job records how far it got, so that a restart can go on."""
+
+import json
+from bisect import bisect_left
+from collections.abc import Iterable
+from datetime import date
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from airstrata.storage import files
+
+
+class Bookmark:
+    """A JSON document with one writer.
+
+    Each update is a new numbered file, so a stop at any moment leaves the old or the new content.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def read(self) -> dict[str, Any]:
+        """The latest content; empty if nothing was ever written."""
+        latest = self._latest()
+        return json.loads(files.read_text(self._spark, self._entry(latest))) if latest else {}
+
+    def write(self, content: dict[str, Any]) -> None:
+        """Replace the content."""
+        files.create_text(self._spark, self._entry(self._latest() + 1), json.dumps(content))
+
+    def _entry(self, number: int) -> str:
+        return f"{self._folder}/{number}.json"
+
+    def _latest(self) -> int:
+        """Entries count up from 1 without holes, so the last is found without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self._spark, self._entry(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+class ChangedDays:
+    """How a layer tells the next one which days have new data.
+
+    Changes are numbered. A consumer remembers the last number it has processed.
+    """
+
+    def __init__(self, bookmark: Bookmark) -> None:
+        self._bookmark = bookmark
+
+    def announce(self, days: Iterable[date]) -> None:
+        """Record one change that touches ``days``; without days, nothing is recorded."""
+        if labels := [day.isoformat() for day in days]:
+            known = self._bookmark.read()
+            self._bookmark.write(known | dict.fromkeys(labels, max(known.values(), default=0) + 1))
+
+    def since(self, change: int) -> tuple[list[date], int]:
+        """The days touched after change number ``change``, and the latest change's number."""
+        known = self._bookmark.read()
+        days = sorted(date.fromisoformat(day) for day, number in known.items() if number > change)
+        return days, max(known.values(), default=0)
