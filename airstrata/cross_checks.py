@@ -5,16 +5,19 @@ statement of that name, as a subquery.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+
+@cache
+def statement_files() -> dict[str, Path]:
+    """The file of every statement, by name."""
+    return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
 def cross_check_sql(name: str) -> str:
     """The self-contained statement in ``<name>.sql``."""
-    for path in _PACKAGE.glob(f"*/sql/{name}.sql"):
-        return expand(path.read_text(encoding="utf-8"))
-    raise KeyError(f"no SQL named {name}")
+    return expand(statement_files()[name].read_text(encoding="utf-8"))
 
 
 def expand(statement: str) -> str:

@@ -24,6 +24,10 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _micros_between(start: Column | str, end: Column | str) -> Column:
+    return F.call_function("div", _column(end) - _column(start), F.lit(MICROSECOND))
+
+
 def at(moment: date) -> Column:
     """A zone-less timestamp literal; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -36,7 +40,8 @@ def within(ts: Column | str, start: date, end: date) -> Column:
 
 def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     """Whole units from ``start`` to ``end``, rounded down; negative if ``end`` is earlier."""
-    return F.floor((_column(end) - _column(start)) / F.lit(unit))
+    micros, size = _micros_between(start, end), F.lit(unit // MICROSECOND)
+    return F.call_function("div", micros - F.pmod(micros, size), size)
 
 
 def hour_number(ts: Column | str) -> Column:
@@ -72,8 +77,7 @@ def distinct_hours_of_day(ts: Column | str) -> Column:
 
 def to_instant(ts: Column | str) -> Column:
     """The zoned ``TIMESTAMP`` of a UTC time, as watermarks require."""
-    micros = F.call_function("div", _column(ts) - at(EPOCH), F.lit(MICROSECOND))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(_micros_between(at(EPOCH), ts))
 
 
 def _from_instant(instant: Column) -> Column:
