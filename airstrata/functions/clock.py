@@ -18,6 +18,7 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+HOURS_PER_DAY = 24
 
 
 def _column(value: Column | str) -> Column:

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 COMPARISON_DECIMALS = 6
 
 
+def nan_as_null(name: str) -> Column:
+    """A double column with null in place of NaN."""
+    return F.when(~F.isnan(name), F.col(name))
+
+
 def comparable(value: Column | str) -> Column:
     """A computed figure without the last bits, which vary with partitioning.
 

@@ -9,39 +9,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.ingest.pages import record_count
-from airstrata.operators.dedup import keep_greatest
 
 LOCATION_WINDOW = ["window_start", "location_id"]
 FETCH = [*LOCATION_WINDOW, "run_id"]
 PAGE = [*FETCH, "sensor_id", "page"]
 
 
-def fetch_outcomes(pages: DataFrame) -> DataFrame:
-    """Per fetch: ``succeeded``, ``records`` (0 if it failed) and ``started_ts``."""
-    counted = pages.withColumn("records", record_count()).groupBy(*PAGE).agg(
-        F.max_by("records", "request_id").alias("records"),
-        F.min("load_ts").alias("started_ts"),
+def counted_requests(pages: DataFrame) -> DataFrame:
+    """Per page of a fetch, the ``request_id`` that counts and its ``records`` (null if bad)."""
+    return (
+        pages.withColumn("records", record_count())
+        .groupBy(*PAGE)
+        .agg(
+            F.max("request_id").alias("request_id"),
+            F.max_by("records", "request_id").alias("records"),
+            F.min("load_ts").alias("started_ts"),
+        )
     )
+
+
+def fetch_outcomes(counted: DataFrame) -> DataFrame:
+    """Per fetch of the counted requests: whether it ``succeeded``, and its ``records`` if so."""
     succeeded = F.bool_and(F.col("records").isNotNull())
     return counted.groupBy(*FETCH).agg(
         succeeded.alias("succeeded"),
         F.when(succeeded, F.sum("records")).otherwise(0).alias("records"),
         F.min("started_ts").alias("started_ts"),
+        F.max("request_id").alias("last_request_id"),
+        F.count("*").alias("page_count"),
     )
 
 
-def successful_fetches(pages: DataFrame) -> DataFrame:
-    """The fetches that succeeded, with their ``records``."""
-    return fetch_outcomes(pages).where("succeeded").select(*FETCH, "records")
-
-
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """Per location and window, the successful fetch of the latest run."""
-    return keep_greatest(successful_fetches(pages), LOCATION_WINDOW, ["run_id"], ["records"])
-
-
-def counted_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The counted rows of the given fetches, once each and with their bodies."""
-    counted = pages.groupBy(*PAGE).agg(F.max("request_id").alias("request_id"))
-    wanted = counted.join(fetches, FETCH, "left_semi")
-    return pages.dropDuplicates(["request_id"]).join(wanted, "request_id", "left_semi")
+def pages_of(fetches: DataFrame, counted: DataFrame, pages: DataFrame) -> DataFrame:
+    """The counted rows of ``fetches``, once each, with their bodies and their ``records``."""
+    wanted = counted.join(fetches, FETCH, "left_semi").select("request_id", "records")
+    return pages.dropDuplicates(["request_id"]).join(wanted, "request_id")

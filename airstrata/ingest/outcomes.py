@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import MINUTE, day_of, elapsed
-from airstrata.ingest.fetches import LOCATION_WINDOW, fetch_outcomes
+from airstrata.ingest.fetches import LOCATION_WINDOW, counted_requests, fetch_outcomes
 from airstrata.operators.running import with_running
 
 
@@ -15,7 +15,8 @@ def location_outcomes(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     A station that was listed on the window's day but never asked for is ``missing``.
     """
-    fetched = fetch_outcomes(pages).groupBy(*LOCATION_WINDOW).agg(
+    fetches = fetch_outcomes(counted_requests(pages))
+    fetched = fetches.groupBy(*LOCATION_WINDOW).agg(
         F.count("*").alias("fetch_count"),
         F.max("run_id").alias("last_run_id"),
         F.max_by("succeeded", "run_id").alias("succeeded"),
@@ -47,7 +48,8 @@ def run_outcomes(pages: DataFrame, max_data_age: timedelta = 90 * MINUTE) -> Dat
     record for longer than ``max_data_age``.
     """
     records, failed = F.col("records"), F.col("failed_count")
-    runs = fetch_outcomes(pages).groupBy("run_id").agg(
+    fetches = fetch_outcomes(counted_requests(pages))
+    runs = fetches.groupBy("run_id").agg(
         F.min("started_ts").alias("started_ts"),
         F.count("*").alias("fetch_count"),
         F.count_if(~F.col("succeeded")).alias("failed_count"),

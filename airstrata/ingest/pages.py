@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from airstrata.functions import json_values as js
 
 
-def body() -> Column:
-    """The parsed body of a page with status 200, else null."""
-    # The parser stops at the end of the first value and would overlook text after it.
-    ends_as_object = F.rtrim("payload", F.lit(" \t\r\n")).endswith("}")
-    return F.when((F.col("http_status") == 200) & ends_as_object, F.try_parse_json("payload"))
+def parsed_page() -> Column:
+    """The parsed response of a page with status 200, else null."""
+    # The parser stops after the first value. Inside an envelope, text after it is an error.
+    enveloped = F.concat(F.lit('[{"body":'), "payload", F.lit("}]"))
+    return F.when(F.col("http_status") == 200, F.try_parse_json(enveloped))
 
 
-def results(document: Column | None = None) -> Column:
+def results(parsed: Column | None = None) -> Column:
     """The elements of a good page; null for any other page."""
-    document = body() if document is None else document
-    return F.try_variant_get(document, "$.results", "array<variant>")
+    parsed = parsed_page() if parsed is None else parsed
+    return F.try_variant_get(parsed, "$[0].body.results", "array<variant>")
+
+
+def announced_total(parsed: Column) -> Column:
+    """How many records the source says that there are on all pages, if it gives a number."""
+    return js.as_integer(F.try_variant_get(parsed, "$[0].body.meta.found", "variant"))
 
 
 def record_count() -> Column:
@@ -50,8 +55,3 @@ def page_records(pages: DataFrame, *page_columns: str) -> DataFrame:
     )
     uncastable = was_lost("value", "raw_value") | was_lost("utc", "ts_utc")
     return typed.withColumn("uncastable", uncastable).drop("record")
-
-
-def page_readings(pages: DataFrame) -> DataFrame:
-    """The records of stored pages, in the form that the silver layer cleans."""
-    return page_records(pages, "request_id", "location_id", "sensor_id", "load_ts")

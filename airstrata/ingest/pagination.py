@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions import json_values as js
-from airstrata.ingest.fetches import FETCH, LOCATION_WINDOW, PAGE, counted_pages, successful_fetches
-from airstrata.ingest.pages import body, results
+from airstrata.ingest.fetches import FETCH, LOCATION_WINDOW, PAGE, counted_requests, fetch_outcomes
+from airstrata.ingest.pages import announced_total, parsed_page, results
 from airstrata.operators.dedup import keep_greatest
 from airstrata.storage.scratch import materialize
 
@@ -53,11 +53,11 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 def _page_digests(pages: DataFrame) -> DataFrame:
     """The last good answer for each page, reduced to its record times and announced total."""
     document = F.col("document")
-    digests = pages.withColumn("document", body()).withColumns(
+    digests = pages.withColumn("document", parsed_page()).withColumns(
         {
             "is_good": results(document).isNotNull(),
             "times": F.transform(results(document), lambda r: js.as_string(js.field(r, "utc"))),
-            "found": js.as_integer(js.field(document, "meta.found")),
+            "found": announced_total(document),
         }
     )
     # Filtering before the aggregation would make Spark parse every body twice.
@@ -67,12 +67,11 @@ def _page_digests(pages: DataFrame) -> DataFrame:
 
 def compare_refetches(pages: DataFrame) -> DataFrame:
     """Compare the first and the last successful fetch of a window as multisets of records."""
-    first, last = F.min("run_id").alias("first_run_id"), F.max("run_id").alias("last_run_id")
-    was_refetched = F.col("first_run_id") < F.col("last_run_id")
-    windows = successful_fetches(pages).groupBy(*LOCATION_WINDOW).agg(first, last)
-    # Stored, the few refetched windows have a known size and can thin out the pages at the scan.
-    windows = materialize(windows.where(was_refetched), "refetched")
+    # Most windows are fetched once, and their bodies need not be parsed.
+    pages = pages.join(_refetched_windows(pages), LOCATION_WINDOW, "left_semi")
+    windows = _refetched_windows(fetch_outcomes(counted_requests(pages)).where("succeeded"))
     compared = windows.withColumn("run_id", F.explode(F.array("first_run_id", "last_run_id")))
+    counted = keep_greatest(pages, PAGE, ["request_id"], ["http_status", "payload"])
 
     def member(name: str) -> Column:
         return js.field(F.col("record"), name)
@@ -82,8 +81,8 @@ def compare_refetches(pages: DataFrame) -> DataFrame:
 
     window = ["location_id", "window_start", "first_run_id", "last_run_id"]
     tallies = (
-        counted_pages(pages.join(compared, FETCH), compared)
-        .select(*window, "run_id", "sensor_id", F.posexplode_outer(results()).alias("record_no", "record"))
+        counted.join(compared, FETCH)
+        .select("*", F.posexplode_outer(results()).alias("record_no", "record"))
         .groupBy(
             *window,
             "sensor_id",
@@ -100,3 +99,11 @@ def compare_refetches(pages: DataFrame) -> DataFrame:
         F.sum(F.col("after") - shared).alias("only_last"),
         F.bool_and(F.col("before") == F.col("after")).alias("identical"),
     )
+
+
+def _refetched_windows(rows: DataFrame) -> DataFrame:
+    """The location windows that occur in several runs. Stored, so that their size is known."""
+    windows = rows.groupBy(*LOCATION_WINDOW).agg(
+        F.min("run_id").alias("first_run_id"), F.max("run_id").alias("last_run_id")
+    )
+    return materialize(windows.where(F.col("first_run_id") < F.col("last_run_id")), "refetched")

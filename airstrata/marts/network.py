@@ -6,13 +6,13 @@ from pyspark.sql.types import BinaryType
 
 from airstrata.schemas import DATE, STRING, columns
 from airstrata.silver.cleaning import SERIES
-from airstrata.storage.marts import MartSpec
+from airstrata.storage.tables import TableSpec
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 SKETCH_LOG2_REGISTERS = 14
 
 _SKETCHES = ("station_count", "sensor_count", "station_hours")
-DAILY_SKETCHES = MartSpec(
+DAILY_SKETCHES = TableSpec(
     "gold_network_sketches",
     columns(pollutant=STRING, day_utc=DATE, **dict.fromkeys(_SKETCHES, BinaryType())),
 )

@@ -11,9 +11,10 @@ from airstrata.marts.aggregates import MIN_HOURS_PER_DAY, STATION_DAY, hourly_me
 from airstrata.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
 from airstrata.silver.cleaning import SERIES
 from airstrata.stations.listings import with_station
-from airstrata.storage.marts import MartSpec
+from airstrata.storage.tables import TableSpec
 
-STATION_OVERVIEW = MartSpec(
+OVERVIEW_DAYS = 30
+STATION_OVERVIEW = TableSpec(
     "gold_station_overview",
     columns(
         location_id=BIGINT,
@@ -30,14 +31,11 @@ STATION_OVERVIEW = MartSpec(
 
 
 def station_overview(
-    silver: DataFrame, snapshots: DataFrame, limits: DataFrame, as_of: datetime, days: int = 30
+    silver: DataFrame, snapshots: DataFrame, limits: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Per series, over the ``days`` before ``as_of``: mean, newest value and days over the limit."""
-    start = as_of - days * DAY
-    # The condition on the day lets a stored silver table skip its other partitions.
-    is_recent = F.col("day_utc").between(start.date(), as_of.date())
+    """Per series, over the 30 days before ``as_of``: mean, newest value and days over the limit."""
     daily = (
-        silver.where(is_recent & within("hour_utc", start, as_of))
+        silver.where(within("hour_utc", as_of - OVERVIEW_DAYS * DAY, as_of))
         .groupBy(*STATION_DAY)
         .agg(
             *hourly_mean(),

@@ -17,7 +17,7 @@ from airstrata.silver.cleaning import SILVER_KEY, keep_latest, silver_of, valid_
 from airstrata.sources.inputs import Inputs
 from airstrata.stations.sites import group_into_sites
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.marts import Mart
+from airstrata.storage.tables import Table
 
 
 def station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +161,9 @@ def network_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and all-time distinct counts, estimated from stored daily sketches."""
     inputs = Inputs(spark, data_dir)
-    sketches = Mart(Lakehouse.scratch(spark, "sketches"), network.DAILY_SKETCHES)
-    sketches.publish(network.daily_sketches(valid_readings(inputs.raw_readings, inputs.unit_rules)))
+    valid = valid_readings(inputs.raw_readings, inputs.unit_rules)
+    sketches = Table(Lakehouse.scratch(spark, "sketches"), network.DAILY_SKETCHES)
+    sketches.overwrite(network.daily_sketches(valid))
     return network.estimated_counts(sketches.read())
 
 

@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from airstrata.functions.clock import SEASONS, local_hour, season_number
+from airstrata.functions.clock import HOURS_PER_DAY, SEASONS, local_hour, season_number
 from airstrata.schemas import BIGINT, DOUBLE, STRING, columns
 from airstrata.silver.cleaning import SERIES, SILVER_KEY
 from airstrata.stations.listings import UNKNOWN_PLACE, with_station
-from airstrata.storage.marts import MartSpec
 from airstrata.storage.scratch import materialize
+from airstrata.storage.tables import TableSpec
 
-HOURS_PER_DAY = 24
 MIN_TRAINING_HOURS = 48
 # A thinly measured hour of a season leans on the season's mean as on this many observations.
 PRIOR_HOURS = 2.0
@@ -29,7 +28,7 @@ MAX_PEER_DEPARTURE = 2.0
 # Even a series that never varied is allowed about ten per cent of noise.
 MIN_NOISE = 0.1
 
-NORMAL_LEVELS = MartSpec(
+NORMAL_LEVELS = TableSpec(
     "model_normal_levels",
     columns(
         location_id=BIGINT,

@@ -14,8 +14,8 @@ from airstrata.models.station_types import cluster_profiles, daily_profiles
 from airstrata.silver.cleaning import SILVER_KEY, silver_of
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.marts import Mart
 from airstrata.storage.scratch import materialize, scratch_folder
+from airstrata.storage.tables import Table
 
 
 def o3_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def o3_model(spark: SparkSession, data_dir: str) -> DataFrame:
     training = pairs.where(~is_held_out)
     if training.isEmpty():
         return training.drop("local_hour").withColumn("predicted_o3", F.lit(None).cast("double"))
-    folder = scratch_folder(spark, "ozone_model")
+    folder = scratch_folder(spark, "ozone_model").path
     fit_ozone_model(training).save(folder)
     return predict_ozone(PipelineModel.load(folder), pairs.where(is_held_out)).drop("local_hour")
 
@@ -43,6 +43,6 @@ def anomaly_seasonal_model(
     inputs = Inputs(spark, data_dir)
     silver = materialize(silver_of(inputs).select(*SILVER_KEY, "value"), "silver")
     is_new = F.col("hour_utc") >= at(new_from)
-    model = Mart(Lakehouse.scratch(spark, "normal_levels"), NORMAL_LEVELS)
-    model.publish(fit_normal_levels(silver.where(~is_new), inputs.station_snapshots))
+    model = Table(Lakehouse.scratch(spark, "normal_levels"), NORMAL_LEVELS)
+    model.overwrite(fit_normal_levels(silver.where(~is_new), inputs.station_snapshots))
     return score_readings(model.read(), silver.where(is_new))

@@ -1,14 +1,14 @@
 """Telling rush-hour sites from background sites by the shape of their daily curve."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import LOCAL_ZONE, local_hour
+from airstrata.functions.clock import HOURS_PER_DAY, LOCAL_ZONE, local_hour
 from airstrata.functions.numeric import comparable
 from airstrata.storage.scratch import materialize
 
-HOURS_PER_DAY = 24
 MAX_STARTS = 10
 MAX_ITERATIONS = 500
 # Centres that move less than this are at rest. Profile values lie around 1.
@@ -56,7 +56,6 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     k_means = KMeans(
-        featuresCol="profile",
         predictionCol="cluster_no",
         k=clusters,
         seed=seed,
@@ -64,7 +63,8 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    return k_means.fit(profiles).transform(profiles)
+    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def _centres(assigned: DataFrame) -> list[list[float]]:

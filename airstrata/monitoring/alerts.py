@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import month_of
 from airstrata.operators.dedup import keep_greatest
-from airstrata.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, columns
+from airstrata.schemas import BIGINT, INT, STRING, TIMESTAMP, columns, from_values
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 
@@ -27,15 +26,14 @@ TASK_ALERTS = TableSpec(
         error_kind=STRING,
         alert_ts=TIMESTAMP,
         subject=STRING,
-        month_start=DATE,
     ),
-    partition_by="month_start",
+    monthly_by="alert_ts",
 )
 # Alerts about the data. ``about`` names the run or station, and is unique within a ``kind``.
 DATA_ALERTS = TableSpec(
     "data_alerts",
     columns(about=STRING, alert_ts=TIMESTAMP, subject=STRING, kind=STRING),
-    partition_by="kind",
+    monthly_by="alert_ts",
 )
 
 
@@ -65,10 +63,8 @@ def failed_tasks(attempts: DataFrame) -> DataFrame:
         F.concat(F.lit("for station "), "location_id"),
         F.concat(F.lit("("), "error_kind", F.lit(")")),
     )
-    alerts = last.where(is_final_failure()).withColumns(
-        {"alert_ts": failure_time(), "subject": subject, "month_start": month_of(failure_time())}
-    )
-    return alerts.select(*TASK_ALERTS.schema.names)
+    alerts = last.withColumns({"alert_ts": failure_time(), "subject": subject})
+    return alerts.where(is_final_failure()).select(*TASK_ALERTS.schema.names)
 
 
 def record_task_alerts(lake: Lakehouse, attempts: DataFrame) -> DataFrame:
@@ -78,12 +74,13 @@ def record_task_alerts(lake: Lakehouse, attempts: DataFrame) -> DataFrame:
     return table.read()
 
 
-def record_data_alerts(lake: Lakehouse, kind: str, alerts: DataFrame) -> None:
+def record_data_alerts(lake: Lakehouse, kind: str, alerts: DataFrame, **notes: str) -> None:
     """Store those rows of ``about``, ``alert_ts`` and ``subject`` that are not stored yet."""
-    Table(lake, DATA_ALERTS).insert_new(alerts.withColumn("kind", F.lit(kind)), ["kind", "about"])
+    labelled = alerts.withColumn("kind", F.lit(kind))
+    Table(lake, DATA_ALERTS).insert_new(labelled, ["kind", "about"], **notes)
 
 
 def record_data_alert(lake: Lakehouse, kind: str, about: str, when: datetime, subject: str) -> None:
     """Store a single alert, unless it is stored already."""
-    alert = Table(lake, DATA_ALERTS).from_values([(about, when, subject, kind)])
+    alert = from_values(lake.spark, DATA_ALERTS.schema, [(about, when, subject, kind)])
     record_data_alerts(lake, kind, alert)

@@ -10,8 +10,7 @@ from airstrata.storage.lakehouse import Lakehouse
 def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the alert job in a scratch lakehouse: one stored alert per task that finally failed."""
     lake = Lakehouse.scratch(spark, "alerts")
-    stored = alerts.record_task_alerts(lake, Inputs(spark, data_dir).task_attempts)
-    return stored.drop(alerts.TASK_ALERTS.partition_by)
+    return alerts.record_task_alerts(lake, Inputs(spark, data_dir).task_attempts)
 
 
 def deadline_overruns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,16 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import day_of, days_in, month_chunks, month_of, within
-from airstrata.schemas import DATE, columns
+from airstrata.functions.clock import days_in, month_chunks, month_of, within
 from airstrata.silver.cleaning import valid_readings
-from airstrata.silver.store import SilverStore
+from airstrata.silver.store import SilverTable
 from airstrata.sources.inputs import RAW_READINGS
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 
 Chunk = tuple[date, date]
 
-BRONZE_READINGS = TableSpec("bronze_readings", columns(RAW_READINGS, day_utc=DATE), "day_utc")
+BRONZE_READINGS = TableSpec("bronze_readings", RAW_READINGS, daily_by="ts_utc")
 
 
 class Backfill:
@@ -26,15 +25,14 @@ class Backfill:
 
     def __init__(self, lake: Lakehouse, readings: DataFrame, rules: DataFrame) -> None:
         self.raw = Table(lake, BRONZE_READINGS)
-        self.silver = SilverStore(lake)
+        self.silver = SilverTable(lake)
         self._readings = readings
         self._rules = rules
-        self._progress = lake.bookmark("backfill_chunks")
 
-    def finished(self) -> set[Chunk]:
-        """The chunks that have been loaded completely."""
-        chunks = self._progress.read().get("finished", [])
-        return {(date.fromisoformat(start), date.fromisoformat(end)) for start, end in chunks}
+    def unfinished(self, start: date, end: date) -> list[Chunk]:
+        """The month chunks of ``[start, end)`` that have not been loaded completely."""
+        finished = self.silver.version().notes
+        return [chunk for chunk in month_chunks(start, end) if _note(chunk) not in finished]
 
     def run(
         self, start: date, end: date, chunks_per_step: int = 1, max_chunks: int | None = None
@@ -43,33 +41,28 @@ class Backfill:
 
         Chunks of one step share their scan and writes; a stop loses at most one step's work.
         """
-        finished = self.finished()
-        todo = [chunk for chunk in month_chunks(start, end) if chunk not in finished][:max_chunks]
+        todo = self.unfinished(start, end)[:max_chunks]
         for first in range(0, len(todo), chunks_per_step):
             self.load(todo[first : first + chunks_per_step])
         return todo
 
     def load(self, chunks: Sequence[Chunk]) -> None:
-        """Load chunks, finished or not: overwrite their raw days and merge them into silver."""
-        is_wanted = reduce(or_, (within("ts_utc", *chunk) for chunk in chunks))
-        rows = self._readings.where(is_wanted).withColumn("day_utc", day_of("ts_utc"))
-        days = self.raw.partitions_of(rows)
-        window = {day for chunk in chunks for day in days_in(*chunk)}
-
-        self.raw.overwrite(rows.dropDuplicates(["reading_id"]))
-        self.raw.drop_partitions(window.intersection(self.raw.partitions()).difference(days))
-        self.silver.merge(valid_readings(self.raw.read(days), self._rules), days)
+        """Load chunks, finished or not: overwrite their raw days and merge them into silver.
 
-        finished = sorted(self.finished().union(chunks))
-        self._progress.write({"finished": [[str(start), str(end)] for start, end in finished]})
+        The merge also marks the chunks as finished, so none is ever marked without its rows.
+        """
+        is_wanted = reduce(or_, (within("ts_utc", *chunk) for chunk in chunks))
+        days = [day for chunk in chunks for day in days_in(*chunk)]
+        self.raw.overwrite(self._readings.where(is_wanted).dropDuplicates(["reading_id"]), days)
+        finished = {_note(chunk): True for chunk in chunks}
+        self.silver.merge(valid_readings(self.raw.read(days), self._rules), days, **finished)
 
     def summary(self) -> DataFrame:
         """What the two tables hold, per month and station."""
-        key = [month_of("day_utc").alias("chunk_start"), "location_id"]
+        key = [month_of("ts_utc").alias("chunk_start"), "location_id"]
+        kept = [F.count("*").alias("silver_rows"), F.sum("value").alias("sum_value")]
         raw = self.raw.read().groupBy(*key).agg(F.count("*").alias("raw_rows"))
-        silver = self.silver.table.read().groupBy(*key).agg(
-            F.count("*").alias("silver_rows"), F.sum("value").alias("sum_value")
-        )
+        silver = self.silver.read().groupBy(*key).agg(*kept)
         return raw.join(silver, ["chunk_start", "location_id"], "left").select(
             "chunk_start",
             "location_id",
@@ -78,3 +71,8 @@ class Backfill:
             F.zeroifnull("silver_rows").alias("silver_rows"),
             "sum_value",
         )
+
+
+def _note(chunk: Chunk) -> str:
+    start, end = chunk
+    return f"backfilled {start} to {end}"

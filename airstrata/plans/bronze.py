@@ -1,88 +1,84 @@
 """The ingest job: landed pages go into bronze as received, a whole location window at a time."""
 
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import day_of
-from airstrata.ingest.fetches import FETCH, LOCATION_WINDOW, counted_pages, latest_fetches
-from airstrata.schemas import DATE, STRING, columns
+from airstrata.functions.clock import within
+from airstrata.ingest.drift import AgreedField
+from airstrata.ingest.fetches import LOCATION_WINDOW, counted_requests, fetch_outcomes, pages_of
+from airstrata.operators.dedup import keep_greatest
+from airstrata.plans.circuit_breaker import screen_runs, without_tripped_runs
+from airstrata.schemas import BIGINT, columns
 from airstrata.sources.inputs import API_PAGES
-from airstrata.storage.bookmarks import ChangedDays
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table, TableSpec
 
-BRONZE_PAGES = TableSpec("bronze_pages", columns(API_PAGES, window_day=DATE), "window_day")
-SUBMITTED_PAGES = TableSpec("bronze_submissions", columns(API_PAGES, load_id=STRING), "load_id")
+BRONZE_PAGES = TableSpec(
+    "bronze_pages", columns(API_PAGES, records=BIGINT), daily_by="window_start"
+)
+# The signal to the transform: this note of the table changes whenever a load brings records.
+ARRIVAL_NOTE = "arrival"
 
 
-def bronze_arrivals(lake: Lakehouse) -> ChangedDays:
-    """The signal to the transform: the window days for which bronze has received records."""
-    return ChangedDays(lake.bookmark("bronze_arrivals"))
+def ingest_window(
+    lake: Lakehouse,
+    pages: DataFrame,
+    start: datetime,
+    end: datetime,
+    shape: list[AgreedField] | None = None,
+) -> int:
+    """Load the windows that begin in ``[start, end)``, and count the records loaded.
+
+    With an agreed ``shape``, runs whose records break it are held back.
+    """
+    pages = pages.where(within("window_start", start, end))
+    if shape is not None:
+        pages = without_tripped_runs(pages, screen_runs(lake, pages, shape))
+    return load_bronze(lake, pages)
 
 
 def load_bronze(lake: Lakehouse, pages: DataFrame) -> int:
     """Let each successful fetch in ``pages`` replace its location's window; count the records.
 
     ``pages`` must hold whole fetches. A failed fetch leaves the stored window as it is, and so
-    does a fetch older than the stored one. An empty result does replace it, because the source
-    may have withdrawn its records.
-    """
-    table = Table(lake, BRONZE_PAGES).recover()
-    fetches = materialize(_with_window_day(latest_fetches(pages)), "fetches")
-    if table.partitions():
-        fetches = _not_outdated(fetches, table.read(table.partitions_of(fetches)))
-    records_by_day = dict(fetches.groupBy("window_day").sum("records").collect())
-    if not records_by_day:
-        return 0
-    with table.rewriting(records_by_day) as stored:
-        untouched = stored.join(fetches, LOCATION_WINDOW, "left_anti")
-        table.overwrite(untouched.unionByName(_with_window_day(counted_pages(pages, fetches))))
-    bronze_arrivals(lake).announce(day for day, records in records_by_day.items() if records)
-    return sum(records_by_day.values())
-
+    does one that is no newer than the stored one. An empty result does replace it, because the
+    source may have withdrawn its records.
 
-class SharedBronze:
-    """Bronze for runs that overlap, such as a backfill next to the hourly ingest.
-
-    Two runs that rewrote the same day would lose each other's windows. So any number of runs
-    ``submit`` their fetches, each to a partition of its own and without a lock, and one job
-    ``settle``s the submissions into bronze. The latest run wins a window, whoever finishes first.
+    Loads may overlap. Each window ends up with its latest run's pages, whoever finishes first.
     """
-
-    def __init__(self, lake: Lakehouse) -> None:
-        self._lake = lake
-        self._bronze = Table(lake, BRONZE_PAGES)
-        self._submitted = Table(lake, SUBMITTED_PAGES)
-
-    def submit(self, pages: DataFrame) -> None:
-        """Hand in the successful fetches among ``pages``. They become visible all at once."""
-        kept = counted_pages(pages, latest_fetches(pages))
-        self._submitted.write_partition(uuid4().hex, kept)
-
-    def read(self) -> DataFrame:
-        """Bronze as it will be once everything submitted so far is settled."""
-        settled = self._bronze.read().select(*API_PAGES.names)
-        pages = settled.unionByName(self._submitted.read().select(*API_PAGES.names))
-        latest = pages.groupBy(*LOCATION_WINDOW).agg(F.max("run_id").alias("run_id"))
-        return counted_pages(pages, latest)
-
-    def settle(self) -> int:
-        """Load the finished submissions into bronze; those still being written wait their turn."""
-        finished = self._submitted.partitions()
-        records = load_bronze(self._lake, self._submitted.read(finished).select(*API_PAGES.names))
-        self._submitted.drop_partitions(finished)
-        return records
-
-
-def _with_window_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("window_day", day_of("window_start"))
-
-
-def _not_outdated(fetches: DataFrame, stored: DataFrame) -> DataFrame:
-    stored_runs = stored.select(*FETCH).distinct().withColumnRenamed("run_id", "stored_run_id")
-    is_outdated = F.coalesce(F.col("stored_run_id") > F.col("run_id"), F.lit(False))
-    current = fetches.join(stored_runs, LOCATION_WINDOW, "left").where(~is_outdated)
-    return materialize(current.drop("stored_run_id"), "fetches")
+    bronze = Table(lake, BRONZE_PAGES)
+    counted = materialize(counted_requests(pages), "requests")
+    offered = fetch_outcomes(counted).where("succeeded")
+    seen = bronze.version()
+    if seen.folders:
+        newest = _newer_than(bronze.read(bronze.partitions_of(counted), seen), offered)
+    else:
+        newest = _newer_than(bronze.read([]), offered)
+    newest = materialize(newest, "fetches")
+    records_by_day = dict(newest.groupBy(BRONZE_PAGES.period()).sum("records").collect())
+
+    def replace_windows(stored: DataFrame) -> DataFrame:
+        is_unrivalled = bronze.version().number == seen.number
+        winners = newest if is_unrivalled else materialize(_newer_than(stored, newest), "fetches")
+        untouched = stored.join(winners, LOCATION_WINDOW, "left_anti")
+        return untouched.unionByName(pages_of(winners, counted, pages))
+
+    records = sum(records_by_day.values())
+    if records_by_day:
+        signal = {ARRIVAL_NOTE: uuid4().hex} if records else {}
+        bronze.rewrite(records_by_day.keys(), replace_windows, **signal)
+    return records
+
+
+def _newer_than(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per location and window, the latest offered fetch, unless the stored one is as late."""
+    held = fetch_outcomes(stored.withColumn("started_ts", F.col("load_ts")))
+    rivals = held.withColumn("is_stored", F.lit(True)).unionByName(
+        offered.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
+    )
+    recency = ["run_id", "last_request_id", "page_count", "is_stored"]
+    return keep_greatest(rivals, LOCATION_WINDOW, recency, ["records"]).where(~F.col("is_stored"))

@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import day_of
 from airstrata.ingest.drift import AgreedField, judge_runs
 from airstrata.ingest.pages import results
 from airstrata.monitoring.alerts import record_data_alerts
-from airstrata.schemas import DATE, columns
 from airstrata.sources.inputs import API_PAGES
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table, TableSpec
 
-ADMITTED_PAGES = TableSpec("admitted_pages", columns(API_PAGES, load_day=DATE), "load_day")
+ADMITTED_PAGES = TableSpec("admitted_pages", API_PAGES, daily_by="load_ts")
 
 
 def screen_runs(lake: Lakehouse, pages: DataFrame, shape: list[AgreedField]) -> DataFrame:
-    """Judge every run in ``pages``, record an alert for each that trips, and return the verdicts."""
+    """Judge every run in ``pages``, record an alert for each that trips, and give the verdicts."""
     verdicts = materialize(judge_runs(pages, shape), "verdicts")
     subject = F.format_string(
         "Run %d was held back: %d of %d records break the agreed shape",
@@ -41,8 +39,7 @@ def admit_pages(lake: Lakehouse, pages: DataFrame, shape: list[AgreedField]) ->
     """Store the good pages of the runs that pass; return the verdicts with the pages stored."""
     verdicts = screen_runs(lake, pages, shape)
     table = Table(lake, ADMITTED_PAGES)
-    dated = pages.withColumn("load_day", day_of("load_ts"))
-    good = dated.where(results().isNotNull()).dropDuplicates(["request_id"])
-    table.insert_new(without_tripped_runs(good, verdicts), ["request_id"], origin=dated)
+    good = pages.where(results().isNotNull()).dropDuplicates(["request_id"])
+    table.insert_new(without_tripped_runs(good, verdicts), ["request_id"], origin=pages)
     stored = table.read().groupBy("run_id").agg(F.count("*").alias("admitted_pages"))
     return verdicts.join(stored, "run_id", "left").fillna({"admitted_pages": 0})

@@ -3,32 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.ingest.pages import page_readings
-from airstrata.plans.bronze import BRONZE_PAGES, bronze_arrivals
+from airstrata.ingest.pages import page_records
+from airstrata.plans.bronze import ARRIVAL_NOTE, BRONZE_PAGES
 from airstrata.plans.transform import Transform
-from airstrata.quality.checks import WARN, Check, run_checks, store_results
-from airstrata.quality.gate import Audit, Run
+from airstrata.quality.checks import WARN, Check, run_checks
+from airstrata.quality.gate import Audit, AuditLog, Run
 from airstrata.silver.cleaning import PAGE_RECORDS, SILVER_KEY, valid_readings
 from airstrata.silver.quarantine import quarantine_spec, rejected_readings
-from airstrata.silver.store import SilverStore
+from airstrata.silver.store import SilverTable, silver_rows
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table
 
 
+def parse_readings(pages: DataFrame) -> DataFrame:
+    """The pages' records as readings, stored so that later stages do not each parse the bodies."""
+    records = page_records(pages, "request_id", "location_id", "sensor_id", "load_ts")
+    return materialize(records.select(*PAGE_RECORDS.schema.names), "records")
+
+
 def transform_arrivals(lake: Lakehouse, rules: DataFrame, run: Run) -> Audit | None:
-    """Transform the days for which bronze has new records, and finish what a stopped run left.
+    """Transform what is new in bronze if it has received records, and finish a stopped run.
 
-    Returns ``None``, having touched nothing, if there is nothing to do.
+    Returns ``None``, having written nothing, if there is nothing to do.
     """
-    transform = Transform(lake, rules, PAGE_RECORDS)
-    progress = lake.bookmark("bronze_transformed")
-    days, arrival = bronze_arrivals(lake).since(progress.read().get("arrival", 0))
-    if days:
-        transform.load(_parsed(Table(lake, BRONZE_PAGES).read(days)))
-        progress.write({"arrival": arrival})
-    unpublished_days, _ = transform.pending()
-    return transform.release(run) if unpublished_days else None
+    transform, bronze = Transform(lake, rules, PAGE_RECORDS), Table(lake, BRONZE_PAGES)
+    current, progress = bronze.version(), transform.silver.version().notes
+    arrival = current.notes.get(ARRIVAL_NOTE)
+    if arrival != progress.get("bronze_arrival"):
+        days = current.changed_since(progress.get("bronze_version", 0))
+        readings = parse_readings(bronze.read(days, current))
+        transform.load(readings, bronze_arrival=arrival, bronze_version=current.number)
+    return transform.release(run) if transform.pending_days() else None
 
 
 def rebuild_silver(lake: Lakehouse, rules: DataFrame, run_id: str) -> DataFrame:
@@ -38,15 +44,23 @@ def rebuild_silver(lake: Lakehouse, rules: DataFrame, run_id: str) -> DataFrame:
     rebuilt. Each key comes back as ``same``, ``changed``, ``withdrawn`` or ``added``; the counts of
     the last three are stored as warnings. Gold follows with the next transform run.
     """
-    silver, rejected = SilverStore(lake, PAGE_RECORDS), Table(lake, quarantine_spec(PAGE_RECORDS))
-    before = silver.table.read().select(*SILVER_KEY, F.col("value").alias("merged_value"))
-    before = materialize(before, "silver_before")
+    silver, quarantine = SilverTable(lake, PAGE_RECORDS), Table(lake, quarantine_spec(PAGE_RECORDS))
+    before = silver.read()
+    records = parse_readings(Table(lake, BRONZE_PAGES).read())
+    silver.overwrite(silver_rows(valid_readings(records, rules), PAGE_RECORDS))
+    after = silver.read()
+    quarantine.overwrite(rejected_readings(records, after, rules, PAGE_RECORDS))
+
+    compared = materialize(_compare(before, after), "silver_compared")
+    warnings = [
+        Check(kind, "value", WARN, F.count_if(F.col("status") == kind))
+        for kind in ("changed", "withdrawn", "added")
+    ]
+    AuditLog(lake, "silver_rebuild").store(run_id, run_checks(compared, warnings))
+    return compared
 
-    records = _parsed(Table(lake, BRONZE_PAGES).read())
-    rejected.replace_all(materialize(rejected_readings(records, rules, PAGE_RECORDS), "rejected"))
-    silver.replace_all(valid_readings(records, rules))
 
-    after = silver.table.read().select(*SILVER_KEY, F.col("value").alias("rebuilt_value"))
+def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
     merged, rebuilt = F.col("merged_value"), F.col("rebuilt_value")
     status = (
         F.when(rebuilt.isNull(), "withdrawn")
@@ -54,16 +68,8 @@ def rebuild_silver(lake: Lakehouse, rules: DataFrame, run_id: str) -> DataFrame:
         .when(merged == rebuilt, "same")
         .otherwise("changed")
     )
-    compared = before.join(after, SILVER_KEY, "full").withColumn("status", status)
-    compared = materialize(compared, "silver_compared")
-    warnings = [
-        Check(f"rebuild_{kind}", "value", WARN, F.count_if(F.col("status") == kind))
-        for kind in ("changed", "withdrawn", "added")
-    ]
-    store_results(lake, run_id, run_checks(compared, warnings))
-    return compared
-
-
-def _parsed(pages: DataFrame) -> DataFrame:
-    """The pages' records, stored so that the stages that follow do not each parse the bodies."""
-    return materialize(page_readings(pages).select(*PAGE_RECORDS.schema.names), "records")
+    return (
+        before.select(*SILVER_KEY, F.col("value").alias("merged_value"))
+        .join(after.select(*SILVER_KEY, F.col("value").alias("rebuilt_value")), SILVER_KEY, "full")
+        .withColumn("status", status)
+    )

@@ -1,6 +1,6 @@
 """The daily gold mart, and its refresh from the part of silver that has changed."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,9 @@ from airstrata.marts.aggregates import STATION_DAY, station_days
 from airstrata.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, columns
 from airstrata.silver.cleaning import READINGS, Feed, keep_latest
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.marts import Mart, MartSpec
+from airstrata.storage.marts import Mart
 from airstrata.storage.scratch import materialize
+from airstrata.storage.tables import TableSpec
 
 # ``run_id`` names the run that last computed a row.
 STATION_DAYS = columns(
@@ -27,9 +28,9 @@ STATION_DAYS = columns(
 )
 
 
-def daily_gold(lake: Lakehouse, feed: Feed = READINGS) -> Mart:
-    """The mart with one row per station, pollutant and day."""
-    return Mart(lake, MartSpec(f"gold_daily_{feed.name}", STATION_DAYS, monthly_by="day_utc"))
+def gold_spec(feed: Feed = READINGS) -> TableSpec:
+    """The daily gold table of a feed. It has a 24th of silver's rows, hence monthly partitions."""
+    return TableSpec(f"gold_daily_{feed.name}", STATION_DAYS, monthly_by="day_utc")
 
 
 def gold_rows(silver: DataFrame, run_id: str) -> DataFrame:
@@ -37,38 +38,39 @@ def gold_rows(silver: DataFrame, run_id: str) -> DataFrame:
     return station_days(silver).withColumn("run_id", F.lit(run_id))
 
 
-def replace_all(gold: Mart, silver: DataFrame, run_id: str, origin: DataFrame | None = None) -> None:
-    """Recompute the whole mart. ``origin``, rows on the same days, spares evaluating silver twice."""
-    days = _days_of(silver if origin is None else origin)
-    gold.publish(gold_rows(silver, run_id), [*gold.months(), *days])
-
-
-def refresh_days(
-    gold: Mart, silver: DataFrame, days: Sequence[date], run_id: str, **notes: int
-) -> None:
-    """Recompute whole days. A station day that has left silver leaves gold too."""
-    is_changed = F.col("day_utc").isin(list(days))
-    kept = gold.read(months=days).where(~is_changed)
-    gold.publish(kept.unionByName(gold_rows(silver.where(is_changed), run_id)), days, **notes)
-
-
-def refresh_station_days(
-    gold: Mart, history: DataFrame, arrived: DataFrame, run_id: str, feed: Feed = READINGS
-) -> None:
-    """Recompute only the station days into which the valid readings ``arrived`` fall.
-
-    ``history`` is stored silver or all valid readings, the new ones included. A touched day is
-    computed afresh from all its hours, so a restated hour is never counted twice.
-    """
-    touched = materialize(arrived.select(*STATION_DAY).distinct(), "touched")
-    days = _days_of(touched)
-    if not days:
-        return
-    hours = keep_latest(history.where(F.col("day_utc").isin(days)), feed)
-    recomputed = gold_rows(hours.join(touched, STATION_DAY, "left_semi"), run_id)
-    kept = gold.read(months=days).join(touched, STATION_DAY, "left_anti")
-    gold.publish(kept.unionByName(recomputed), days)
-
+class DailyGold(Mart):
+    """The mart with one row per station, pollutant and day."""
 
-def _days_of(rows: DataFrame) -> list[date]:
-    return [day for (day,) in rows.select("day_utc").distinct().collect()]
+    def __init__(self, lake: Lakehouse, feed: Feed = READINGS) -> None:
+        super().__init__(lake, gold_spec(feed))
+        self._feed = feed
+
+    def silver_version(self) -> int:
+        """The number of the audited version of silver that the mart reflects."""
+        return self.version().notes.get("silver_version", 0)
+
+    def refresh_days(
+        self, silver: DataFrame, days: Collection[date], run_id: str, silver_version: int
+    ) -> None:
+        """Recompute ``days`` from their silver. A station day that has left silver leaves gold."""
+        recomputed, is_kept = gold_rows(silver, run_id), ~F.col("day_utc").isin(list(days))
+        self.rewrite(
+            days,
+            lambda stored: stored.where(is_kept).unionByName(recomputed),
+            silver_version=silver_version,
+        )
+
+    def refresh_station_days(self, history: DataFrame, arrived: DataFrame, run_id: str) -> None:
+        """Recompute only the station days into which the valid readings ``arrived`` fall.
+
+        ``history`` is stored silver or all valid readings, the new ones included. A touched day is
+        computed afresh from all its hours, so a restated hour is never counted twice.
+        """
+        touched = materialize(arrived.select(*STATION_DAY).distinct(), "touched")
+        days = [day for (day,) in touched.select("day_utc").distinct().collect()]
+        hours = keep_latest(history.where(F.col("day_utc").isin(days)), self._feed)
+        recomputed = gold_rows(hours.join(touched, STATION_DAY, "left_semi"), run_id)
+        self.rewrite(
+            days,
+            lambda stored: stored.join(touched, STATION_DAY, "left_anti").unionByName(recomputed),
+        )

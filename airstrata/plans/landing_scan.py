@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from airstrata.schemas import BIGINT, STRING, columns
 from airstrata.sources import landing
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.marts import Mart, MartSpec
+from airstrata.storage.tables import Table, TableSpec
 
-CORRUPT_LINES = MartSpec(
+CORRUPT_LINES = TableSpec(
     "corrupt_landed_lines", columns(location_id=BIGINT, file=STRING, corrupt_line=STRING)
 )
 
@@ -15,5 +15,5 @@ CORRUPT_LINES = MartSpec(
 def scan_landing(lake: Lakehouse, folder: str) -> DataFrame:
     """Return all landed lines, after storing the corrupt ones in place of the last scan's."""
     lines = landing.read_lines(lake.spark, folder)
-    Mart(lake, CORRUPT_LINES).publish(landing.corrupt_lines(lines))
+    Table(lake, CORRUPT_LINES).overwrite(landing.corrupt_lines(lines))
     return lines

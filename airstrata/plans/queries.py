@@ -7,26 +7,27 @@ the way that production would over time, and returns what is stored at the end.
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import DAY, HOUR, at, within
-from airstrata.ingest.fetches import counted_pages, successful_fetches
+from airstrata.functions.numeric import nan_as_null
 from airstrata.ingest.drift import agreed_shape
-from airstrata.ingest.pages import page_readings, record_count
-from airstrata.marts.overview import STATION_OVERVIEW, station_overview
-from airstrata.plans import gold
+from airstrata.ingest.fetches import counted_requests, fetch_outcomes, pages_of
+from airstrata.marts.overview import OVERVIEW_DAYS, STATION_OVERVIEW, station_overview
 from airstrata.plans.backfill import Backfill
-from airstrata.plans.bronze import BRONZE_PAGES, SharedBronze, load_bronze
+from airstrata.plans.bronze import BRONZE_PAGES, load_bronze
 from airstrata.plans.circuit_breaker import admit_pages
-from airstrata.plans.from_bronze import rebuild_silver, transform_arrivals
+from airstrata.plans.from_bronze import parse_readings, rebuild_silver, transform_arrivals
+from airstrata.plans.gold import DailyGold, gold_rows
 from airstrata.plans.reprocess import reprocess
 from airstrata.plans.station_dimension import StationDimension
 from airstrata.plans.transform import Transform
-from airstrata.plans.working_window import advance_window
+from airstrata.plans.working_window import WorkingWindow
 from airstrata.quality.gate import Run
-from airstrata.silver.cleaning import PAGE_RECORDS, SILVER_KEY, keep_latest, silver_of, valid_readings
-from airstrata.silver.store import SilverStore
+from airstrata.silver.cleaning import PAGE_RECORDS, SILVER_KEY, keep_latest, valid_of, valid_readings
+from airstrata.silver.store import SilverTable
 from airstrata.silver.timing import is_late
 from airstrata.sources.deliveries import split_deliveries
 from airstrata.sources.inputs import Inputs
@@ -57,17 +58,18 @@ def concurrent_window_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         pages.join(backfill_runs, "run_id", "left_semi"),
         *split_deliveries(hourly, F.col("run_id"), 2),
     ]
-    bronze = SharedBronze(lake)
-    with ThreadPoolExecutor(len(loads)) as writers:
-        list(writers.map(bronze.submit, loads))
-    bronze.settle()
+    with ThreadPoolExecutor(len(loads)) as pool:
+        writers = [
+            pool.submit(inheritable_thread_target(spark)(load_bronze), lake, load) for load in loads
+        ]
+    for writer in writers:
+        writer.result()
     return _bronze_contents(lake)
 
 
 def drift_circuit_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's broken records, whether it tripped the breaker, and its pages that got through."""
-    inputs = Inputs(spark, data_dir)
-    lake = Lakehouse.scratch(spark, "breaker")
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "breaker")
     return admit_pages(lake, inputs.api_pages, agreed_shape(inputs.payload_fields))
 
 
@@ -76,16 +78,17 @@ def transform_publish(spark: SparkSession, data_dir: str, as_of: datetime = YEAR
     inputs = Inputs(spark, data_dir)
     transform = Transform(Lakehouse.scratch(spark, "transform"), inputs.unit_rules)
     transform.run(inputs.raw_readings, Run("full-load", as_of))
-    return transform.gold.read().drop("run_id")
+    return transform.gold.visible().drop("run_id")
 
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold after the whole chain from landed pages, run at the end of their last window."""
     inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "chain")
+    gold = DailyGold(lake, PAGE_RECORDS)
     if load_bronze(lake, inputs.api_pages):
         (as_of,) = inputs.api_pages.select(F.max("window_end")).first()
         transform_arrivals(lake, inputs.unit_rules, Run("full-load", as_of))
-    return gold.daily_gold(lake, PAGE_RECORDS).read().drop("min_value", "is_valid_day", "run_id")
+    return gold.visible().drop("min_value", "is_valid_day", "run_id")
 
 
 def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,24 +96,24 @@ def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "rebuild")
     pages, rules = inputs.api_pages, inputs.unit_rules
     load_bronze(lake, pages)
-    ever_loaded = page_readings(counted_pages(pages, successful_fetches(pages)))
-    ever_loaded = materialize(ever_loaded.select(*PAGE_RECORDS.schema.names), "records")
-    SilverStore(lake, PAGE_RECORDS).merge(valid_readings(ever_loaded, rules))
+    counted = materialize(counted_requests(pages), "requests")
+    ever_loaded = pages_of(fetch_outcomes(counted).where("succeeded"), counted, pages)
+    SilverTable(lake, PAGE_RECORDS).merge(valid_readings(parse_readings(ever_loaded), rules))
     return rebuild_silver(lake, rules, "full-refresh")
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging three batches in order of arrival, and then the second one again."""
-    valid = _valid(Inputs(spark, data_dir))
+    valid = valid_of(Inputs(spark, data_dir))
     july, december = date(2025, 7, 1), date(2025, 12, 1)
     first = valid.where(F.col("load_ts") < at(july))
     second = valid.where(within("load_ts", july, december))
     third = valid.where(F.col("load_ts") >= at(december))
-    silver = SilverStore(Lakehouse.scratch(spark, "merge"))
+    silver = SilverTable(Lakehouse.scratch(spark, "merge"))
     for batch in (first, second, third, second):
         silver.merge(batch)
     kept = ["day_utc", "value", "reading_id", "sensor_id", "ts_utc", "load_ts"]
-    return silver.table.read().select(*SILVER_KEY, *kept)
+    return silver.read().select(*SILVER_KEY, *kept)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,23 +121,19 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     transform = Transform(Lakehouse.scratch(spark, "quarantine"), inputs.unit_rules)
     transform.load(inputs.raw_readings)
-    return transform.rejected.read().select(
-        *("reading_id", "location_id", "parameter", "unit"),
-        F.when(~F.isnan("raw_value"), F.col("raw_value")).alias("raw_value"),
-        *("ts_utc", "load_ts", "copies", "reasons"),
-    )
+    rejected = transform.quarantine.read().drop("sensor_id", "ts_local", "remark")
+    return rejected.withColumn("raw_value", nan_as_null("raw_value"))
 
 
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, first_load_until: datetime = datetime(2025, 10, 27, 12)
 ) -> DataFrame:
     """Gold built from the early loads and then refreshed where the later ones touch it."""
-    valid = _valid(Inputs(spark, data_dir))
-    mart = gold.daily_gold(Lakehouse.scratch(spark, "refresh"))
+    valid, gold = valid_of(Inputs(spark, data_dir)), DailyGold(Lakehouse.scratch(spark, "refresh"))
     is_early = F.col("load_ts") < at(first_load_until)
-    gold.replace_all(mart, keep_latest(valid.where(is_early)), "first", origin=valid.where(is_early))
-    gold.refresh_station_days(mart, valid, valid.where(~is_early), "refresh")
-    marked = mart.read().withColumn("refreshed", F.col("run_id") == "refresh")
+    gold.overwrite(gold_rows(keep_latest(valid.where(is_early)), "first"))
+    gold.refresh_station_days(valid, valid.where(~is_early), "refresh")
+    marked = gold.visible().withColumn("refreshed", F.col("run_id") == "refresh")
     return marked.drop("min_value", "is_valid_day", "run_id")
 
 
@@ -153,16 +152,17 @@ def rolling_window_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END
 ) -> DataFrame:
     """The 30-day working table, built four days before ``as_of`` and then advanced to it."""
-    valid, lake = _valid(Inputs(spark, data_dir)), Lakehouse.scratch(spark, "working")
-    advance_window(lake, valid, as_of - 4 * DAY)
-    table = advance_window(lake, valid, as_of)
-    return table.read().select(*SILVER_KEY, "value", "reading_id", "load_ts")
+    valid = valid_of(Inputs(spark, data_dir))
+    window = WorkingWindow(Lakehouse.scratch(spark, "working"))
+    window.advance(valid, as_of - 4 * DAY)
+    window.advance(valid, as_of)
+    return window.read().select(*SILVER_KEY, "value", "reading_id", "load_ts")
 
 
 def reprocess_requested_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built from punctual readings, after the operators' tickets were reprocessed."""
     inputs = Inputs(spark, data_dir)
-    valid, silver = _valid(inputs), SilverStore(Lakehouse.scratch(spark, "reprocess"))
+    valid, silver = valid_of(inputs), SilverTable(Lakehouse.scratch(spark, "reprocess"))
     silver.merge(valid.where(~is_late()))
     redone = reprocess(silver, valid, inputs.rerun_requests)
     return redone.select(*SILVER_KEY, "value", "reading_id", "reprocessed")
@@ -176,22 +176,18 @@ def station_dimension_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension.load_history(listings.where(~F.col("snapshot_day").isin(recent)))
     for day in recent + recent[-1:]:
         dimension.run(listings, day)
-    return dimension.versions.read()
+    return dimension.stations.visible()
 
 
 def dashboard_views(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END) -> DataFrame:
     """The dashboard's view of each station over the last 30 days."""
     inputs = Inputs(spark, data_dir)
-    mart = Mart(Lakehouse.scratch(spark, "dashboard"), STATION_OVERVIEW)
+    recent = valid_of(inputs).where(F.col("ts_utc") >= at(as_of - OVERVIEW_DAYS * DAY))
     snapshots, limits = inputs.station_snapshots, inputs.pollutant_limits
-    mart.publish(station_overview(silver_of(inputs), snapshots, limits, as_of))
-    return spark.table(mart.view)
-
-
-def _valid(inputs: Inputs) -> DataFrame:
-    return valid_readings(inputs.raw_readings, inputs.unit_rules)
+    mart = Mart(Lakehouse.scratch(spark, "dashboard"), STATION_OVERVIEW)
+    mart.overwrite(station_overview(keep_latest(recent), snapshots, limits, as_of))
+    return mart.visible()
 
 
 def _bronze_contents(lake: Lakehouse) -> DataFrame:
-    pages = Table(lake, BRONZE_PAGES).read().withColumn("records", record_count())
-    return pages.drop("client_id", "http_status", "payload", "window_day")
+    return Table(lake, BRONZE_PAGES).read().drop("client_id", "http_status", "payload")

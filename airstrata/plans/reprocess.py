@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import HOUR, MICROSECOND, day_of, elapsed
-from airstrata.silver.store import SilverStore, silver_rows
+from airstrata.functions.clock import HOUR, HOURS_PER_DAY, MICROSECOND, day_of, elapsed
+from airstrata.operators.compare import same_rows
+from airstrata.silver.store import SilverTable, silver_rows
 from airstrata.storage.scratch import materialize
 
-_HOURS_PER_DAY = 24
-
 
 class CollateralChange(RuntimeError):
-    """Reprocessing altered a row that no ticket covers. The table has been put back."""
+    """Reprocessing would have altered a row that no ticket covers. The table is unchanged."""
 
 
 def ticket_cover(tickets: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -28,7 +27,7 @@ def ticket_cover(tickets: DataFrame, first_day: date, last_day: date) -> DataFra
     def hours_before(moment: str) -> Column:
         """The mask of the day's hours that begin before ``moment``."""
         hours = -elapsed(moment, F.col("day_utc").cast("timestamp_ntz"), HOUR)
-        clamped = F.least(F.greatest(hours, F.lit(0)), F.lit(_HOURS_PER_DAY)).cast("int")
+        clamped = F.least(F.greatest(hours, F.lit(0)), F.lit(HOURS_PER_DAY)).cast("int")
         return F.call_function("shiftleft", F.lit(1), clamped) - 1
 
     return (
@@ -46,37 +45,26 @@ def with_cover(rows: DataFrame, cover: DataFrame) -> DataFrame:
     return joined.withColumn("reprocessed", is_covered).drop("hour_mask")
 
 
-def reprocess(silver: SilverStore, valid: DataFrame, tickets: DataFrame) -> DataFrame:
+def reprocess(silver: SilverTable, valid: DataFrame, tickets: DataFrame) -> DataFrame:
     """Replace the covered keys with the silver of ``valid``; return the table, marked by cover.
 
-    Unlike a merge, this also removes a covered row that is no longer valid. Afterwards the other
-    rows of the rewritten days are compared with what they were.
+    Unlike a merge, this also removes a covered row that is no longer valid. Before the change
+    becomes visible, the other rows of the rewritten days are compared with what they were.
     """
-    table = silver.table
-    known_days = [*table.partitions(), *table.partitions_of(valid)]
+    known_days = [*silver.version().partitions(), *silver.partitions_of(valid)]
     if not known_days:
-        return table.read().withColumn("reprocessed", F.lit(False))
+        return silver.read().withColumn("reprocessed", F.lit(False))
     cover = materialize(ticket_cover(tickets, min(known_days), max(known_days)), "cover")
-    days = table.partitions_of(cover)
+    days = silver.partitions_of(cover)
+    covered = with_cover(valid.where(F.col("day_utc").isin(days)), cover).where("reprocessed")
+    redone = silver_rows(covered, silver.feed)
 
     def uncovered(rows: DataFrame) -> DataFrame:
         return with_cover(rows, cover).where(~F.col("reprocessed")).drop("reprocessed")
 
-    covered = with_cover(valid.where(F.col("day_utc").isin(days)), cover).where("reprocessed")
-    redone = materialize(silver_rows(covered, silver.feed), "redone")
-    silver.changes.announce(days)
-    with table.rewriting(days) as stored:
-        before = _fingerprints(uncovered(stored))
-        filled = {*before, *table.partitions_of(redone)}
-        table.overwrite(uncovered(stored).unionByName(redone))
-        table.drop_partitions(set(days).intersection(table.partitions()) - filled)
-        if _fingerprints(uncovered(table.read(days))) != before:
-            raise CollateralChange(f"{table.name}: rows outside the tickets differ")
-    return with_cover(table.read(), cover)
-
-
-def _fingerprints(rows: DataFrame) -> dict[date, tuple[int, int]]:
-    """Per day, the number of rows and a checksum that does not depend on their order."""
-    checksum = F.bit_xor(F.xxhash64(*sorted(rows.columns)))
-    days = rows.groupBy("day_utc").agg(F.count("*"), checksum)
-    return {day: (count, digest) for day, count, digest in days.collect()}
+    def verify(stored: DataFrame, written: DataFrame) -> None:
+        if not same_rows(uncovered(stored), uncovered(written)):
+            raise CollateralChange(f"{silver.spec.name}: rows outside the tickets differ")
+
+    silver.rewrite(days, lambda stored: uncovered(stored).unionByName(redone), verify)
+    return with_cover(silver.read(), cover)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from airstrata.sources.inputs import STATION_SNAPSHOTS
 from airstrata.stations.history import VERSION, apply_snapshot, build_history
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.marts import Mart, MartSpec
+from airstrata.storage.marts import Mart
 from airstrata.storage.tables import Table, TableSpec
 
-STORED_SNAPSHOTS = TableSpec("bronze_station_snapshots", STATION_SNAPSHOTS, "snapshot_day")
-STATION_VERSIONS = MartSpec("gold_stations", VERSION)
+STORED_SNAPSHOTS = TableSpec("bronze_station_snapshots", STATION_SNAPSHOTS, daily_by="snapshot_day")
+STATION_VERSIONS = TableSpec("gold_stations", VERSION)
 
 
 class StationDimension:
@@ -24,11 +24,11 @@ class StationDimension:
 
     def __init__(self, lake: Lakehouse) -> None:
         self.snapshots = Table(lake, STORED_SNAPSHOTS)
-        self.versions = Mart(lake, STATION_VERSIONS)
+        self.stations = Mart(lake, STATION_VERSIONS)
 
     def applied_day(self) -> date | None:
         """The day of the last snapshot that the dimension reflects."""
-        noted = self.versions.notes().get("day")
+        noted = self.stations.version().notes.get("day")
         return date.fromisoformat(noted) if noted else None
 
     def run(self, listings: DataFrame, day: date) -> None:
@@ -37,22 +37,27 @@ class StationDimension:
         If the day is older than the last one applied, or a stored day was skipped, the history is
         rebuilt from the stored snapshots instead.
         """
-        self.snapshots.overwrite(listings.where(F.col("snapshot_day") == day))
-        stored, applied = self.snapshots.partitions(), self.applied_day() or date.min
-        if day not in stored:
+        snapshot = listings.where(F.col("snapshot_day") == day)
+        if snapshot.isEmpty():
             return
+        self.snapshots.overwrite(snapshot, [day])
+        stored, applied = self.snapshots.version().partitions(), self.applied_day() or date.min
         if day < applied or any(applied < other < day for other in stored):
             self.rebuild()
             return
-        history = apply_snapshot(self.versions.read(), self.snapshots.read([day]), day)
-        self.versions.publish(history, day=day.isoformat())
+        snapshot = self.snapshots.read([day])
+        self.stations.rewrite(
+            None, lambda history: apply_snapshot(history, snapshot, day), day=day.isoformat()
+        )
 
     def load_history(self, listings: DataFrame) -> None:
         """Store many days' listings at once and build the dimension in one pass."""
-        self.snapshots.overwrite(listings)
+        self.snapshots.overwrite(listings, self.snapshots.partitions_of(listings))
         self.rebuild()
 
     def rebuild(self) -> None:
         """Build the dimension anew from all stored snapshots."""
-        if stored := self.snapshots.partitions():
-            self.versions.publish(build_history(self.snapshots.read()), day=stored[-1].isoformat())
+        stored = self.snapshots.version()
+        if days := stored.partitions():
+            history = build_history(self.snapshots.read(version=stored))
+            self.stations.overwrite(history, day=days[-1].isoformat())

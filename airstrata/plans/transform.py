@@ -1,100 +1,101 @@
 """The transform job: write silver, audit it, and publish gold only if the audit passes."""
 
-from collections.abc import Sequence
 from datetime import date
-from uuid import uuid4
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from airstrata.plans.gold import daily_gold, refresh_days, replace_all
-from airstrata.quality import gate
-from airstrata.quality.gate import PASS, Audit, Run
+from airstrata.plans.gold import DailyGold, gold_rows
+from airstrata.quality.gate import PASS, Audit, AuditLog, Run, check_silver
 from airstrata.schemas import differing_columns
 from airstrata.silver.cleaning import READINGS, Feed, valid_readings
-from airstrata.silver.quarantine import quarantine_spec, rejected_readings, with_quarantine_month
-from airstrata.silver.store import SilverStore, silver_spec
+from airstrata.silver.quarantine import quarantine_spec, rejected_readings
+from airstrata.silver.store import SilverTable, silver_spec
 from airstrata.storage.lakehouse import Lakehouse
+from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table
+from airstrata.storage.versions import Version
 
 
 class Transform:
-    """The stages ``quarantine``, ``merge``, ``audit`` and ``publish``, or all of them as ``run``.
+    """The stages ``load``, ``audit`` and ``publish``, or all three as ``run``.
 
     Stages share nothing but what is stored, so after a stop any of them can be run alone. Days
     that a failed audit held back stay pending and are audited again with the next run's.
     """
 
     def __init__(self, lake: Lakehouse, rules: DataFrame, feed: Feed = READINGS) -> None:
-        self.silver = SilverStore(lake, feed)
-        self.rejected = Table(lake, quarantine_spec(feed))
-        self.gold = daily_gold(lake, feed)
-        self._lake = lake
+        self.silver = SilverTable(lake, feed)
+        self.quarantine = Table(lake, quarantine_spec(feed))
+        self.gold = DailyGold(lake, feed)
+        self.audits = AuditLog(lake, self.silver.spec.name)
         self._rules = rules
-        self._feed = feed
-        self._approval = lake.bookmark(f"{feed.name}_approval")
 
     def run(self, readings: DataFrame, run: Run) -> Audit:
         """Take a batch of raw readings through all stages."""
         self.load(readings)
         return self.release(run)
 
-    def load(self, readings: DataFrame) -> None:
-        """Quarantine, then merge. In this order a row is set aside before it is displaced."""
-        days = self._days_of(readings)
-        self.quarantine(readings, days)
-        self.merge(readings, days)
+    def load(self, readings: DataFrame, **notes: Any) -> None:
+        """Merge the valid readings into silver and quarantine the rest.
 
-    def release(self, run: Run) -> Audit:
-        """Audit, then publish if allowed."""
-        audit = self.audit(run)
-        self.publish()
-        return audit
+        Silver rows that the batch displaces are quarantined too. That happens before the merge
+        becomes visible, so a stop never leaves a reading in neither table.
+        """
 
-    def quarantine(self, readings: DataFrame, days: Sequence[date] | None = None) -> None:
-        """Store the batch's rejected readings, and the silver rows that the batch will displace."""
-        stored = self.silver.table.read(self._days_of(readings) if days is None else days)
-        rejected = rejected_readings(readings, self._rules, self._feed, stored)
-        identity = self._feed.identity.names
-        self.rejected.insert_new(rejected, identity, origin=with_quarantine_month(readings))
+        def set_aside(before: DataFrame, after: DataFrame) -> None:
+            feed = self.silver.feed
+            rejected = rejected_readings(readings, after, self._rules, feed, before)
+            arrivals = readings.select("load_ts").union(before.select("load_ts"))
+            self.quarantine.insert_new(rejected, feed.identity, origin=arrivals)
 
-    def merge(self, readings: DataFrame, days: Sequence[date] | None = None) -> None:
-        """Merge the batch's valid readings into silver."""
-        self.silver.merge(valid_readings(readings, self._rules), days)
+        self.silver.merge(valid_readings(readings, self._rules), before_commit=set_aside, **notes)
 
     def audit(self, run: Run) -> Audit:
         """Check the stored days that are not yet published, and the newest day for freshness.
 
         A key lies within one day, so days that passed earlier need not be read again.
         """
-        table = self.silver.table
-        days, change = self.pending()
-        stored = table.partitions()
-        audited = sorted(set(days).intersection(stored).union(stored[-1:])) if days else []
-        rows = table.read(audited)
-        if audited:
-            written = table.read_files(audited[-1])
-            rows = written if differing_columns(written.schema, table.spec.schema) else rows
-        results = gate.check_silver(rows, table.spec.schema, self._rules, run)
-        audit = gate.decide(self._lake, run, results)
-        passed = {"change": change, "run_id": run.run_id}
-        self._approval.write(passed if audit.verdict == PASS else {})
-        return audit
+        version = self.silver.version()
+        pending = self.pending_days(version)
+        rows = self._as_written([*pending, *version.partitions()[-1:]] if pending else [], version)
+        results = check_silver(rows, self.silver.spec.schema, self._rules, run)
+        return self.audits.decide(run, results, version.number)
 
-    def publish(self) -> bool:
-        """Refresh gold's pending days if silver, as it is now, passed its last audit."""
-        days, change = self.pending()
-        approval = self._approval.read()
-        if not days or approval.get("change") != change:
-            return False
-        refresh_days(self.gold, self.silver.table.read(), days, approval["run_id"], change=change)
-        return True
+    def publish(self, run: Run) -> bool:
+        """Refresh gold if the stored audit of this run passed; say whether gold changed."""
+        return self._publish(self.audits.verdict(run.run_id), run)
 
-    def pending(self) -> tuple[list[date], int]:
-        """The days of silver that changed since gold was published, and the last change's number."""
-        return self.silver.changes.since(self.gold.notes().get("change", 0))
+    def release(self, run: Run) -> Audit:
+        """Audit, then publish if allowed."""
+        audit = self.audit(run)
+        self._publish(audit, run)
+        return audit
+
+    def pending_days(self, version: Version | None = None) -> list[date]:
+        """The days of silver that have changed since gold was last published."""
+        return (version or self.silver.version()).changed_since(self.gold.silver_version())
 
-    def _days_of(self, readings: DataFrame) -> list[date]:
-        return self.silver.table.partitions_of(valid_readings(readings, self._rules))
+    def _publish(self, audit: Audit, run: Run) -> bool:
+        """Gold is made from the very version that was audited, whatever was merged since."""
+        if audit.verdict != PASS:
+            return False
+        audited = self.silver.version(audit.table_version)
+        days = self.pending_days(audited)
+        if days:
+            silver = self.silver.read(days, audited)
+            self.gold.refresh_days(silver, days, run.run_id, silver_version=audited.number)
+        return bool(days)
+
+    def _as_written(self, days: list[date], version: Version) -> DataFrame:
+        """Silver's rows; or, if the files of some write have another schema, that write's rows."""
+        rows = self.silver.read(days, version)
+        folders = self.silver.spec.select(version.folders, days)
+        for folder in {folder.partition("/")[0]: folder for folder in folders}.values():
+            written = rows.sparkSession.read.parquet(f"{self.silver.path}/{folder}")
+            if differing_columns(written.schema, rows.schema):
+                return written
+        return rows
 
 
 def offer_candidate(lake: Lakehouse, candidate: DataFrame, rules: DataFrame, run: Run) -> Audit:
@@ -102,10 +103,9 @@ def offer_candidate(lake: Lakehouse, candidate: DataFrame, rules: DataFrame, run
 
     The candidate is written where no view reaches, and what was written is what gets audited.
     """
-    folder = lake.path("_candidates", uuid4().hex)
-    candidate.write.parquet(folder)
-    written = lake.spark.read.parquet(folder)
-    audit = gate.decide(lake, run, gate.check_silver(written, silver_spec().schema, rules, run))
+    written = materialize(candidate, "candidate")
+    results = check_silver(written, silver_spec().schema, rules, run)
+    audit = AuditLog(lake, "silver_candidate").decide(run, results)
     if audit.verdict == PASS:
-        replace_all(daily_gold(lake), written, run.run_id)
+        DailyGold(lake).overwrite(gold_rows(written, run.run_id))
     return audit

@@ -6,43 +6,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import DAY, at, midnight, within
-from airstrata.silver.store import silver_rows, silver_spec
+from airstrata.silver.store import merged_rows, silver_spec
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table
 
+WORKING_DAYS = 30
 WORKING_READINGS = silver_spec(prefix="working")
 
 
-def advance_window(lake: Lakehouse, valid: DataFrame, as_of: datetime, days: int = 30) -> Table:
-    """Bring the working table to the ``days`` before ``as_of``, and return it.
-
-    Only the valid readings that the last advance could not see are merged, and only their days
-    are rewritten. Expired days are dropped from the table. The result equals a fresh build.
-    """
-    table = Table(lake, WORKING_READINGS).recover()
-    position = lake.bookmark("working_window")
-    previous = {name: datetime.fromisoformat(text) for name, text in position.read().items()}
-    if previous and as_of < previous["as_of"]:
-        raise ValueError(f"the working table is at {previous['as_of']} and cannot go back")
-
-    start = as_of - days * DAY
-    arrived = valid.where(_is_known(start, as_of))
-    if previous:
-        arrived = arrived.where(~_is_known(previous["start"], previous["as_of"]))
-    filled = set(table.partitions_of(arrived))
-    expired = {day for day in table.partitions() if midnight(day) < start}
-    is_unexpired = F.col("hour_utc") >= at(start)
-    if start.date() in expired and not table.read([start.date()]).where(is_unexpired).isEmpty():
-        filled.add(start.date())
-
-    if filled:
-        with table.rewriting(filled) as stored:
-            rivals = stored.where(is_unexpired).unionByName(arrived.select(*stored.columns))
-            table.overwrite(silver_rows(rivals))
-    table.drop_partitions(expired - filled)
-    position.write({"start": start.isoformat(), "as_of": as_of.isoformat()})
-    return table
+class WorkingWindow(Table):
+    """A small silver table for development and quick analyses."""
+
+    def __init__(self, lake: Lakehouse) -> None:
+        super().__init__(lake, WORKING_READINGS)
+
+    def advance(self, valid: DataFrame, as_of: datetime, days: int = WORKING_DAYS) -> None:
+        """Bring the table to the ``days`` before ``as_of``. The result equals a fresh build.
+
+        Only the valid readings that the last advance could not see are merged, and only their days
+        are rewritten. Expired days leave the table; their files are removed at once if this object
+        wrote them, and are otherwise listed by ``unused_folders``.
+        """
+        current, start = self.version(), as_of - days * DAY
+        arrived = valid.where(_is_known(start, as_of))
+        if current.notes:
+            old_start, old_as_of = map(datetime.fromisoformat, current.notes["window"])
+            if as_of < old_as_of:
+                raise ValueError(f"the working table is at {old_as_of} and cannot go back")
+            arrived = arrived.where(~_is_known(old_start, old_as_of))
+
+        expiring = [day for day in current.partitions() if midnight(day) < start]
+        self.rewrite(
+            [*expiring, *self.partitions_of(arrived)],
+            lambda stored: merged_rows(stored.where(F.col("hour_utc") >= at(start)), arrived),
+            window=[start.isoformat(), as_of.isoformat()],
+        )
+        self.remove_own_unused()
 
 
 def _is_known(start: datetime, as_of: datetime) -> Column:
-    return within("hour_utc", start, as_of) & (F.col("load_ts") < at(as_of))
+    # The bound on ``ts_utc`` follows from the one on the hour, but only it reaches the file scan.
+    is_inside = (F.col("ts_utc") >= at(start)) & within("hour_utc", start, as_of)
+    return is_inside & (F.col("load_ts") < at(as_of))

@@ -1,4 +1,4 @@
-"""Declarative data tests. A failed ``error`` check blocks publication; a ``warn`` check does not."""
+"""Declarative data tests. Failing an ``error`` check blocks publication; ``warn`` does not."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -11,37 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airstrata.functions.clock import at
-from airstrata.schemas import BIGINT, STRING, columns, differing_columns
-from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.tables import Table, TableSpec
+from airstrata.functions.clock import at, distinct_hours_of_day
+from airstrata.schemas import differing_columns
 
 ERROR = "error"
 WARN = "warn"
 
-AUDIT_RESULTS = TableSpec(
-    "audit_results",
-    columns(
-        check_name=STRING,
-        column_name=STRING,
-        severity=STRING,
-        failed_rows=BIGINT,
-        status=STRING,
-        run_id=STRING,
-    ),
-    partition_by="run_id",
-)
-
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """A test. The aggregate ``failed_rows`` is taken for each value of ``per`` and added up."""
+    """A test. The aggregate ``count`` is taken per group of the ``per`` expressions and added up.
+
+    It counts offending rows or, with ``wants_any``, the rows of which there has to be at least one.
+    """
 
     name: str
     column: str
     severity: str
-    failed_rows: Column
+    count: Column
     per: tuple[str, ...] = ()
+    wants_any: bool = False
 
 
 def not_null(column: str, severity: str = ERROR) -> Check:
@@ -62,59 +51,68 @@ def accepted_range(column: str, is_in_range: Column, severity: str = ERROR) -> C
 
 def unique(key: Sequence[str], severity: str = ERROR) -> Check:
     """Counts the rows beyond the first of each key. Keys with a null part are not judged."""
-    is_complete = reduce(and_, (F.col(name).isNotNull() for name in key))
-    return Check("unique", "key", severity, F.when(is_complete, F.count("*") - 1), tuple(key))
+    surplus = F.when(_is_complete(key), F.count("*") - 1)
+    return Check("unique", "key", severity, surplus, tuple(key))
+
+
+def unique_hours(series: Sequence[str], hour: str, severity: str = ERROR) -> Check:
+    """``unique`` for a key that ends in an hour. It shuffles a row per day instead of per hour."""
+    surplus = F.when(_is_complete(series), F.count(hour) - distinct_hours_of_day(hour))
+    return Check("unique", "key", severity, surplus, (*series, f"CAST({hour} AS DATE)"))
 
 
 def freshness(column: str, not_before: datetime, severity: str = ERROR) -> Check:
     """Counts 1 unless some time in the column is ``not_before`` or later."""
-    is_stale = F.count_if(F.col(column) >= at(not_before)) == 0
-    return Check("freshness", column, severity, is_stale.cast("int"))
+    recent = F.count_if(F.col(column) >= at(not_before))
+    return Check("freshness", column, severity, recent, wants_any=True)
 
 
 def not_empty(severity: str = WARN) -> Check:
     """Counts 1 if there are no rows."""
-    return Check("not_empty", "*", severity, (F.count("*") == 0).cast("int"))
-
-
-def schema(actual: StructType, declared: StructType, severity: str = ERROR) -> Check:
-    """Counts, and names, the columns that are missing, undeclared or of another type."""
-    differing = differing_columns(actual, declared)
-    return Check("schema", ",".join(differing) or "*", severity, F.lit(len(differing)))
+    return Check("not_empty", "*", severity, F.count("*"), wants_any=True)
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One result row per check. Checks with the same grouping share one pass over the rows."""
+    """One result row per check. There is one pass over the rows for each different ``per``."""
+    any_grouping = next((check.per for check in checks if check.per), ())
     passes = defaultdict(list)
     for check in checks:
-        passes[check.per].append(check)
-    results = reduce(DataFrame.union, (_run_pass(rows, *item) for item in passes.items()))
-    status = (
-        F.when(F.col("failed_rows") == 0, "pass")
-        .when(F.col("severity") == ERROR, "fail")
-        .otherwise("warn")
-    )
-    return results.withColumn("status", status)
+        passes[check.per or any_grouping].append(check)
+    return reduce(DataFrame.union, (_run_pass(rows, *item) for item in passes.items()))
 
 
-def store_results(lake: Lakehouse, run_id: str, results: DataFrame) -> DataFrame:
-    """Store results in place of that run's earlier ones, and return them as stored."""
-    table = Table(lake, AUDIT_RESULTS)
-    table.write_partition(run_id, results)
-    return table.read([run_id]).drop("run_id")
+def check_schema(rows: DataFrame, declared: StructType, severity: str = ERROR) -> DataFrame:
+    """One result row that counts and names the missing, undeclared and retyped columns."""
+    differing = differing_columns(rows.schema, declared)
+    failed = F.lit(len(differing)).cast("bigint")
+    result = _result("schema", ",".join(differing) or "*", severity, failed)
+    return rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(F.array(result)))
+
+
+def _is_complete(key: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in key))
 
 
 def _run_pass(rows: DataFrame, per: Sequence[str], checks: Sequence[Check]) -> DataFrame:
     numbered = {f"check_{number}": check for number, check in enumerate(checks)}
-    counted = rows.groupBy(*per).agg(*(c.failed_rows.alias(name) for name, c in numbered.items()))
-    totals = counted.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in numbered))
-    results = [
-        F.struct(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.severity).alias("severity"),
-            F.col(name).alias("failed_rows"),
-        )
-        for name, check in numbered.items()
-    ]
+    totals = (
+        rows.groupBy(*map(F.expr, per))
+        .agg(*(check.count.alias(name) for name, check in numbered.items()))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in numbered))
+    )
+    results = []
+    for name, check in numbered.items():
+        failed = (F.col(name) == 0).cast("bigint") if check.wants_any else F.col(name)
+        results.append(_result(check.name, check.column, check.severity, failed))
     return totals.select(F.inline(F.array(*results)))
+
+
+def _result(name: str, column: str, severity: str, failed_rows: Column) -> Column:
+    status = F.when(failed_rows == 0, "pass").otherwise("fail" if severity == ERROR else "warn")
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        F.lit(column).alias("column_name"),
+        F.lit(severity).alias("severity"),
+        failed_rows.alias("failed_rows"),
+        status.alias("status"),
+    )

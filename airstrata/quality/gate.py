@@ -7,7 +7,7 @@ guarantee: a repeated key, a changed schema, a value that cleaning let through,
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,16 @@ from airstrata.functions.clock import HOUR
 from airstrata.monitoring.alerts import record_data_alert
 from airstrata.quality import checks
 from airstrata.quality.checks import WARN, Check
-from airstrata.schemas import differing_columns
-from airstrata.silver.cleaning import SILVER_KEY, convert_units, is_plausible
+from airstrata.schemas import BIGINT, STRING, columns, differing_columns
+from airstrata.silver.cleaning import (
+    SERIES,
+    SILVER_KEY,
+    convert_units,
+    is_plausible,
+    mark_known_parameters,
+)
 from airstrata.storage.lakehouse import Lakehouse
+from airstrata.storage.tables import Table, TableSpec
 
 MAX_AGE = 3 * HOUR
 
@@ -25,6 +32,13 @@ PASS = "PASS"
 FAIL = "FAIL"
 EMPTY = "EMPTY"
 
+CHECK_RESULT = columns(
+    check_name=STRING, column_name=STRING, severity=STRING, failed_rows=BIGINT, status=STRING
+)
+AUDIT_RESULTS = TableSpec(
+    "audit_results", columns(CHECK_RESULT, run_id=STRING, table_name=STRING, table_version=BIGINT)
+)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -41,50 +55,83 @@ class Audit:
 
     verdict: str
     failed_checks: tuple[str, ...] = ()
+    table_version: int | None = None
 
 
 def check_silver(silver: DataFrame, declared: StructType, rules: DataFrame, run: Run) -> DataFrame:
     """The gate's checks on silver rows. Rows with a broken schema are not looked into."""
-    basic = [checks.schema(silver.schema, declared), checks.not_empty()]
+    shape = checks.check_schema(silver, declared)
     if differing_columns(silver.schema, declared):
-        return checks.run_checks(silver, basic)
+        return shape.union(checks.run_checks(silver, [checks.not_empty()]))
     ceilings = rules.groupBy("pollutant").agg(F.max("max_plausible").alias("max_plausible"))
     content = [
+        checks.not_empty(),
         *(checks.not_null(name) for name in (*SILVER_KEY, "value")),
-        checks.unique(SILVER_KEY),
+        checks.unique_hours(SERIES, "hour_utc"),
         checks.accepted_values("pollutant", F.col("max_plausible").isNotNull()),
         checks.accepted_range("value", is_plausible()),
         *_freshness("hour_utc", run),
     ]
-    return checks.run_checks(silver.join(ceilings, "pollutant", "left"), basic + content)
+    return shape.union(checks.run_checks(silver.join(ceilings, "pollutant", "left"), content))
 
 
 def check_raw(readings: DataFrame, rules: DataFrame, run: Run) -> DataFrame:
     """The same tests on uncleaned readings, where expected dirt is only a warning."""
-    known = rules.select("parameter", F.lit(True).alias("is_known")).distinct()
     return checks.run_checks(
-        convert_units(readings, rules).join(known, "parameter", "left"),
+        mark_known_parameters(convert_units(readings, rules), rules),
         [
             *(checks.not_null(name, WARN) for name in ("parameter", "unit", "raw_value", "ts_utc")),
-            checks.accepted_values("parameter", F.col("is_known").isNotNull(), WARN),
+            checks.accepted_values("parameter", F.col("is_known"), WARN),
             checks.accepted_range("raw_value", is_plausible(), WARN),
-            checks.unique(SILVER_KEY),
+            checks.unique_hours(SERIES, "ts_utc"),
             *_freshness("ts_utc", run),
         ],
     )
 
 
-def decide(lake: Lakehouse, run: Run, results: DataFrame) -> Audit:
-    """Store the results of ``check_silver``, give the verdict, and alert if it is a failure."""
-    stored = checks.store_results(lake, run.run_id, results).collect()
-    if any(row.check_name == "not_empty" and row.failed_rows for row in stored):
-        return Audit(EMPTY)
-    blocking = tuple(sorted({row.check_name for row in stored if row.status == "fail"}))
-    if not blocking:
-        return Audit(PASS)
-    subject = f"Gold was not published in run {run.run_id}; failed: {', '.join(blocking)}"
-    record_data_alert(lake, "audit_failed", run.run_id, run.as_of, subject)
-    return Audit(FAIL, blocking)
+class AuditLog:
+    """The stored check results for one table, about ten rows per run."""
+
+    def __init__(self, lake: Lakehouse, table_name: str) -> None:
+        self._lake = lake
+        self._table_name = table_name
+        self._results = Table(lake, AUDIT_RESULTS)
+
+    def store(self, run_id: str, results: DataFrame, table_version: int | None = None) -> None:
+        """Store results in place of the run's earlier ones. Other runs' results stay."""
+        labels = {
+            "run_id": F.lit(run_id),
+            "table_name": F.lit(self._table_name),
+            "table_version": F.lit(table_version).cast("bigint"),
+        }
+        labelled, is_own = results.withColumns(labels), self._belongs_to(run_id)
+        self._results.rewrite(None, lambda stored: stored.where(~is_own).unionByName(labelled))
+
+    def results(self, run_id: str) -> DataFrame:
+        """The stored results of a run."""
+        return self._results.read().where(self._belongs_to(run_id))
+
+    def verdict(self, run_id: str) -> Audit:
+        """What the stored results of a run come to."""
+        results = self.results(run_id).collect()
+        failing = [row for row in results if row.failed_rows]
+        if not results or any(row.check_name == "not_empty" for row in failing):
+            return Audit(EMPTY)
+        blocking = tuple(sorted({row.check_name for row in failing if row.status == "fail"}))
+        return Audit(FAIL if blocking else PASS, blocking, results[0].table_version)
+
+    def decide(self, run: Run, results: DataFrame, table_version: int | None = None) -> Audit:
+        """Store results, give the verdict, and record an alert if it is a failure."""
+        self.store(run.run_id, results, table_version)
+        audit = self.verdict(run.run_id)
+        if audit.verdict == FAIL:
+            about, failed = f"{self._table_name}/{run.run_id}", ", ".join(audit.failed_checks)
+            subject = f"Run {run.run_id} did not publish {self._table_name}; failed: {failed}"
+            record_data_alert(self._lake, "audit_failed", about, run.as_of, subject)
+        return audit
+
+    def _belongs_to(self, run_id: str) -> Column:
+        return (F.col("run_id") == run_id) & (F.col("table_name") == self._table_name)
 
 
 def _freshness(column: str, run: Run) -> list[Check]:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.functions.clock import DAY
 from airstrata.quality import completeness, freshness, listing_match, metrics
-from airstrata.quality.checks import store_results
-from airstrata.quality.gate import Run, check_raw
+from airstrata.quality.gate import CHECK_RESULT, AuditLog, Run, check_raw
 from airstrata.silver.cleaning import convert_units, is_valid, silver_of
 from airstrata.silver.quarantine import rejected_readings
 from airstrata.sources.inputs import Inputs
@@ -19,8 +18,9 @@ YEAR_END = datetime(2026, 1, 1)
 def audit_checks(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END) -> DataFrame:
     """The gate's tests on uncleaned readings, as stored under a run id in a scratch lakehouse."""
     inputs, run = Inputs(spark, data_dir), Run(f"raw-{as_of:%Y%m%d-%H%M}", as_of)
-    results = check_raw(inputs.raw_readings, inputs.unit_rules, run)
-    return store_results(Lakehouse.scratch(spark, "audit"), run.run_id, results)
+    audits = AuditLog(Lakehouse.scratch(spark, "audit"), "raw_readings")
+    audits.store(run.run_id, check_raw(inputs.raw_readings, inputs.unit_rules, run))
+    return audits.results(run.run_id).select(*CHECK_RESULT.names)
 
 
 def gate_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,9 @@ def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that no row is lost: each day's input is silver plus quarantine plus exact repeats."""
     inputs = Inputs(spark, data_dir)
-    quarantine = rejected_readings(inputs.raw_readings, inputs.unit_rules)
-    return metrics.reconcile(inputs.raw_readings, silver_of(inputs), quarantine)
+    readings, silver = inputs.raw_readings, silver_of(inputs)
+    quarantine = rejected_readings(readings, silver, inputs.unit_rules)
+    return metrics.reconcile(readings, silver, quarantine)
 
 
 def quality_metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,10 @@
 """Short-hand for declaring schemas, and the comparison of a schema with its declaration."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -45,3 +50,15 @@ def require_schema(actual: StructType, declared: StructType, table: str) -> None
     """Raise ``SchemaMismatch`` unless the two schemas have the same names and types."""
     if differing := differing_columns(actual, declared):
         raise SchemaMismatch(f"{table}: columns differ from the declaration: {differing}")
+
+
+def no_rows_sql(schema: StructType) -> str:
+    """A query without rows that has this schema."""
+    nulls = [f"CAST(NULL AS {item.dataType.simpleString()}) AS `{item.name}`" for item in schema]
+    return f"SELECT {', '.join(nulls)} WHERE false"
+
+
+def from_values(spark: SparkSession, schema: StructType, values: Iterable[tuple]) -> DataFrame:
+    """A handful of tuples as a DataFrame. Through Arrow, it needs no Python worker to be read."""
+    records = [dict(zip(schema.names, value, strict=True)) for value in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,8 +1,8 @@
 """Unit conversion, validation and deduplication.
 
 Silver holds one row per station, pollutant and hour. However many readings a station sends, its
-*series* for one pollutant has at most 8,784 rows a year. That is why the marts may use windows over
-a series of silver, while nothing uses a window over raw readings.
+*series* for one pollutant has at most 8,784 rows a year. That is why the marts may use windows
+over a series of silver, while nothing uses a window over raw readings.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,14 @@ from pyspark.sql.types import StructType
 from airstrata.functions.clock import day_of, with_hour
 from airstrata.operators.dedup import keep_greatest
 from airstrata.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, columns
-from airstrata.sources.inputs import Inputs
+from airstrata.sources.inputs import RAW_READINGS, Inputs
 
 SERIES = ["location_id", "pollutant"]
 SILVER_KEY = [*SERIES, "hour_utc"]
 
-# What every feed delivers about a reading, besides the columns that identify it.
-MEASUREMENT = columns(
+PAGE_RECORD = columns(
+    request_id=BIGINT,
+    record_no=INT,
     location_id=BIGINT,
     sensor_id=BIGINT,
     parameter=STRING,
@@ -34,24 +35,20 @@ MEASUREMENT = columns(
 
 @dataclass(frozen=True)
 class Feed:
-    """A source of readings. Its ``name`` goes into the names of its tables."""
+    """A source of readings: their columns as delivered, and those that tell readings apart."""
 
     name: str
-    identity: StructType
-
-    @property
-    def schema(self) -> StructType:
-        """The columns of a reading as delivered."""
-        return columns(self.identity, MEASUREMENT)
+    schema: StructType
+    identity: tuple[str, ...]
 
     @property
     def precedence(self) -> list[str]:
         """Of two readings of one hour, the one that is greater in these columns is kept."""
-        return ["load_ts", "ts_utc", *self.identity.names]
+        return ["load_ts", "ts_utc", *self.identity]
 
 
-READINGS = Feed("readings", columns(reading_id=BIGINT))
-PAGE_RECORDS = Feed("records", columns(request_id=BIGINT, record_no=INT))
+READINGS = Feed("readings", RAW_READINGS, ("reading_id",))
+PAGE_RECORDS = Feed("records", PAGE_RECORD, ("request_id", "record_no"))
 
 
 def convert_units(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -64,6 +61,12 @@ def convert_units(readings: DataFrame, rules: DataFrame) -> DataFrame:
     return ruled.withColumns({"value": value, "day_utc": day_of("ts_utc")}).drop("factor")
 
 
+def mark_known_parameters(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``is_known``: whether some rule has this spelling of the parameter, in whatever unit."""
+    known = rules.select("parameter", F.lit(True).alias("is_known")).distinct()
+    return rows.join(known, "parameter", "left").fillna({"is_known": False})
+
+
 def is_plausible() -> Column:
     """Whether a converted value is a number from 0 to its maximum; null if there is no value."""
     return F.col("value").between(0, F.col("max_plausible")) & ~F.isnan("value")
@@ -87,6 +90,11 @@ def keep_latest(
     return kept.withColumn("day_utc", day_of("hour_utc"))
 
 
+def valid_of(inputs: Inputs) -> DataFrame:
+    """The valid readings of the input tables."""
+    return valid_readings(inputs.raw_readings, inputs.unit_rules)
+
+
 def silver_of(inputs: Inputs) -> DataFrame:
     """Silver computed straight from the input tables, for reports that need no stored layer."""
-    return keep_latest(valid_readings(inputs.raw_readings, inputs.unit_rules))
+    return keep_latest(valid_of(inputs))

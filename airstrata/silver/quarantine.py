@@ -3,17 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import month_of
-from airstrata.schemas import BIGINT, DATE, STRING, columns
-from airstrata.silver.cleaning import (
-    MEASUREMENT,
-    READINGS,
-    Feed,
-    convert_units,
-    is_valid,
-    keep_latest,
-    valid_readings,
-)
+from airstrata.schemas import BIGINT, STRING, columns
+from airstrata.silver.cleaning import READINGS, Feed, convert_units, is_valid, mark_known_parameters
 from airstrata.storage.tables import TableSpec
 
 DUPLICATE = "duplicate"
@@ -21,46 +12,43 @@ DUPLICATE = "duplicate"
 
 def quarantine_spec(feed: Feed = READINGS) -> TableSpec:
     """The quarantine table of a feed. It is only appended to, so months are small enough."""
-    schema = columns(feed.schema, copies=BIGINT, reasons=STRING, month_start=DATE)
-    return TableSpec(f"quarantined_{feed.name}", schema, "month_start")
-
-
-def with_quarantine_month(readings: DataFrame) -> DataFrame:
-    """Add the month of measurement, or of arrival for a reading without a time."""
-    return readings.withColumn("month_start", month_of(F.coalesce("ts_utc", "load_ts")))
+    schema = columns(feed.schema, copies=BIGINT, reasons=STRING)
+    return TableSpec(f"quarantined_{feed.name}", schema, monthly_by="load_ts")
 
 
 def rejected_readings(
-    readings: DataFrame, rules: DataFrame, feed: Feed = READINGS, stored: DataFrame | None = None
+    readings: DataFrame,
+    silver: DataFrame,
+    rules: DataFrame,
+    feed: Feed = READINGS,
+    silver_before: DataFrame | None = None,
 ) -> DataFrame:
-    """Every distinct reading that is invalid or loses its hour to another, as quarantine rows.
+    """Every distinct reading that is not in ``silver``, as quarantine rows.
 
-    ``copies`` counts the reading's identical rows in ``readings``. Rows of ``stored`` silver
-    compete too, and those that lose their place are rejected as one copy.
+    ``copies`` counts the reading's identical rows in ``readings``. Rows of ``silver_before`` that
+    have lost their place are rejected too, as one copy.
 
     Losers are found by an anti join on the reading's identity after copies are collapsed, so
     neither a crowded hour nor a much-repeated row piles up in one task.
     """
-    identity = feed.identity.names
-    rivals = readings.select(*feed.schema.names, F.lit(1).alias("copies"))
-    if stored is not None:
-        rivals = rivals.unionByName(stored.select(*feed.schema.names, F.lit(0).alias("copies")))
-    kept = keep_latest(valid_readings(rivals, rules), feed, carry=())
-    distinct = rivals.groupBy(*identity).agg(
-        *(F.first(name).alias(name) for name in MEASUREMENT.names),
+    delivered = feed.schema.names
+    rivals = readings.select(*delivered, F.lit(1).alias("copies"))
+    if silver_before is not None:
+        rivals = rivals.unionByName(silver_before.select(*delivered, F.lit(0).alias("copies")))
+    distinct = rivals.groupBy(*feed.identity).agg(
+        *(F.first(name).alias(name) for name in delivered if name not in feed.identity),
         F.greatest(F.sum("copies"), F.lit(1)).alias("copies"),
     )
-    known = rules.select("parameter", F.lit(True).alias("is_known")).distinct()
-    rejected = convert_units(distinct.join(kept, identity, "left_anti"), rules)
-    explained = rejected.join(known, "parameter", "left").withColumn("reasons", _reasons())
-    return with_quarantine_month(explained).select(*quarantine_spec(feed).schema.names)
+    rejected = distinct.join(silver, list(feed.identity), "left_anti")
+    judged = mark_known_parameters(convert_units(rejected, rules), rules)
+    return judged.select(*delivered, "copies", _reasons().alias("reasons"))
 
 
 def _reasons() -> Column:
     value = F.col("value")
     applies = {
         "no_time": F.col("ts_utc").isNull(),
-        "unknown_parameter": F.col("is_known").isNull(),
+        "unknown_parameter": ~F.col("is_known"),
         "unknown_unit": F.col("is_known") & F.col("pollutant").isNull(),
         "null_value": F.col("raw_value").isNull() | F.isnan("raw_value"),
         "negative": F.col("raw_value") < 0,

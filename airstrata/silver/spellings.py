@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.text import POLLUTANTS, pollutant_code
 from airstrata.operators.dedup import drop_copies
+from airstrata.silver.cleaning import mark_known_parameters
 
 
 def parameter_spellings(
@@ -22,13 +23,12 @@ def parameter_spellings(
             F.count_distinct("location_id").alias("station_count"),
         )
     )
-    ruled = rules.select("parameter", F.lit(True).alias("has_rule")).distinct()
     code = pollutant_code("parameter")
-    return usage.join(ruled, "parameter", "left").select(
+    return mark_known_parameters(usage, rules).select(
         "parameter",
         code.alias("code"),
         code.isin(*pollutants).alias("in_scope"),
-        F.col("has_rule").isNotNull().alias("in_rules"),
+        F.col("is_known").alias("in_rules"),
         "reading_count",
         "station_count",
     )

@@ -1,13 +1,13 @@
 """The stored silver table, partitioned by day and merged on its key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from airstrata.schemas import DATE, DOUBLE, STRING, TIMESTAMP, columns
 from airstrata.silver.cleaning import READINGS, SILVER_KEY, Feed, keep_latest
-from airstrata.storage.bookmarks import ChangedDays
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 
@@ -15,7 +15,7 @@ from airstrata.storage.tables import Table, TableSpec
 def silver_spec(feed: Feed = READINGS, prefix: str = "silver") -> TableSpec:
     """A silver table. It keeps each reading as delivered, so a displaced one can be quarantined."""
     schema = columns(feed.schema, pollutant=STRING, hour_utc=TIMESTAMP, value=DOUBLE, day_utc=DATE)
-    return TableSpec(f"{prefix}_{feed.name}", schema, "day_utc")
+    return TableSpec(f"{prefix}_{feed.name}", schema, daily_by="day_utc")
 
 
 def silver_rows(valid: DataFrame, feed: Feed = READINGS) -> DataFrame:
@@ -25,32 +25,30 @@ def silver_rows(valid: DataFrame, feed: Feed = READINGS) -> DataFrame:
     return keep_latest(valid, feed, carry).select(*names)
 
 
-class SilverStore:
-    """The writer's side of a feed's silver table. Opening it undoes a merge that was stopped."""
+def merged_rows(stored: DataFrame, valid: DataFrame, feed: Feed = READINGS) -> DataFrame:
+    """Upsert valid readings: add new keys, and replace stored rows that have lower precedence."""
+    return silver_rows(stored.unionByName(valid.select(*stored.columns)), feed)
+
+
+class SilverTable(Table):
+    """The silver table of a feed."""
 
     def __init__(self, lake: Lakehouse, feed: Feed = READINGS) -> None:
+        super().__init__(lake, silver_spec(feed))
         self.feed = feed
-        self.table = Table(lake, silver_spec(feed)).recover()
-        self.changes = ChangedDays(lake.bookmark(f"{self.table.spec.name}_changes"))
 
-    def merge(self, valid: DataFrame, days: Sequence[date] | None = None) -> None:
-        """Upsert valid readings: add new keys, and replace rows that have lower precedence.
+    def merge(
+        self,
+        valid: DataFrame,
+        days: Collection[date] | None = None,
+        before_commit: Callable[[DataFrame, DataFrame], None] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Merge valid readings. Batches may come in any order, and more than once.
 
         Only the readings' days are read and written; pass ``days`` if they are known already.
-        The outcome is the same for any order of batches, and for a batch that comes twice.
         """
-        days = self.table.partitions_of(valid) if days is None else days
-        if not days:
-            return
-        # Announced first: after a stop, gold may refresh a day needlessly but never misses one.
-        self.changes.announce(days)
-        with self.table.rewriting(days) as stored:
-            rivals = stored.unionByName(valid.select(*stored.columns))
-            self.table.overwrite(silver_rows(rivals, self.feed))
-
-    def replace_all(self, valid: DataFrame) -> None:
-        """Make the table the silver of exactly these readings; other keys disappear."""
-        before, after = set(self.table.partitions()), set(self.table.partitions_of(valid))
-        self.changes.announce(before | after)
-        self.table.overwrite(silver_rows(valid, self.feed))
-        self.table.drop_partitions(before - after)
+        days = self.partitions_of(valid) if days is None else days
+        self.rewrite(
+            days, lambda stored: merged_rows(stored, valid, self.feed), before_commit, **notes
+        )

@@ -1,15 +1,23 @@
 """Cutting a stored history into consecutive deliveries, to replay it through an incremental job."""
 
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.clock import at
+
 
 def split_deliveries(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
     """``count`` parts of about equal size that hold every row once, in order of ``arrival``.
 
-    ``arrival`` is an integer that is never null. Rows with the same value stay together.
+    ``arrival`` is a number or a time that is never null. Rows with the same value stay together.
     """
     shares = [part / count for part in range(1, count)]
-    cuts = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    part_number = sum(((arrival > cut).cast("int") for cut in cuts or []), F.lit(0))
-    return [rows.where(part_number == part) for part in range(count)]
+    cuts = shares and rows.select(F.percentile_approx(arrival, shares, 20 * count)).first()[0]
+    if not cuts:
+        return [rows] * count
+    bounds = [at(cut) if isinstance(cut, datetime) else F.lit(cut) for cut in cuts]
+    between = [(arrival > low) & (arrival <= high) for low, high in pairwise(bounds)]
+    return [rows.where(part) for part in (arrival <= bounds[0], *between, arrival > bounds[-1])]

@@ -1 +1 @@
-"""Idempotent writes to Parquet tables in the Spark catalog, and the progress notes of jobs."""
+"""Parquet tables with all-or-nothing writes, the views that consumers read, and scratch space."""

@@ -1,6 +1,5 @@
 """Small operations on whichever Hadoop file system a path names."""
 
-from collections.abc import Callable
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -30,6 +29,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The entries of a folder that begin with ``prefix``; none if the folder is missing."""
+    file_system, target = _resolve(spark, folder)
+    entries = file_system.listStatus(target) if file_system.exists(target) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, target = _resolve(spark, path)
@@ -40,22 +47,36 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. It must not exist yet."""
-    file_system, target = _resolve(spark, path)
-    draft = target.suffix(f".{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+def claim_folder(spark: SparkSession, folder: str, file_name: str, text: str) -> bool:
+    """Create ``folder`` with one small file in it, in one step; false if someone else was first.
+
+    The file is written to a draft folder, which is then renamed. A rename never replaces a folder
+    that has content, so reading the file back shows which of several writers won.
+    """
+    file_system, target = _resolve(spark, folder)
+    draft = target.suffix(f".draft-{uuid4().hex}")
+    stream = file_system.create(draft.suffix(f"/{file_name}"), False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    return file_system.rename(draft, target) and read_text(spark, f"{folder}/{file_name}") == text
+
+
+class OwnFolder:
+    """A folder with a new, random name. Nothing but the content of such folders is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._spark = spark
 
+    def remove(self, child: str = "") -> None:
+        """Remove the folder, or one entry of it."""
+        file_system, target = _resolve(self._spark, f"{self.path}/{child}")
+        file_system.delete(target, True)
 
-def disposable_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], bool]]:
-    """Make a uniquely named folder; return it with a function that removes just that folder."""
-    path = f"{parent}/{uuid4().hex}"
-    file_system, folder = _resolve(spark, path)
-    file_system.mkdirs(folder)
-    return path, lambda: file_system.delete(folder, True)
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        file_system, target = _resolve(self._spark, self.path)
+        file_system.deleteOnExit(target)

@@ -1,4 +1,4 @@
-"""The namespace in which a set of jobs keeps its tables."""
+"""The place where a set of jobs keeps its tables."""
 
 import re
 from urllib.parse import unquote
@@ -7,18 +7,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from airstrata.storage import files
-from airstrata.storage.bookmarks import Bookmark
 from airstrata.storage.scratch import scratch_folder
 
 
-def sql_text(value: object) -> str:
-    """A quoted SQL string, for the statements that take no parameter markers."""
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 class Lakehouse:
-    """A catalog database and its folder. Production and test builds each get their own.
+    """A folder for tables and a catalog namespace for views. Test builds get their own pair.
 
     All state lies in the folder, so a session without a lasting metastore finds it again.
     """
@@ -29,7 +22,8 @@ class Lakehouse:
         self.spark = spark
         self.namespace = namespace
         self.location = files.qualified(spark, location)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_text(self.location)}")
+        quoted = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{quoted}'")
         registered = unquote(spark.catalog.getDatabase(namespace).locationUri)
         if files.qualified(spark, registered) != self.location:
             raise ValueError(f"namespace {namespace} already lies at {registered}")
@@ -37,12 +31,8 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Lakehouse":
         """A new, empty lakehouse in the cluster's shared folder, for trial runs."""
-        return cls(spark, f"{label}_{uuid4().hex[:12]}", scratch_folder(spark, label))
+        return cls(spark, f"{label}_{uuid4().hex[:12]}", scratch_folder(spark, label).path)
 
     def path(self, *parts: str) -> str:
         """A path inside the lakehouse."""
         return "/".join((self.location, *parts))
-
-    def bookmark(self, name: str) -> Bookmark:
-        """The progress note of that name."""
-        return Bookmark(self.spark, self.path("_bookmarks", name))

@@ -1,115 +1,45 @@
-"""Blue-green publication: consumers read a view, which only ever points at finished data."""
+"""Tables for consumers, who read them through a view with a stable name and a fixed schema."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import date
-from typing import Any
-from uuid import uuid4
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from airstrata.functions.clock import month_of
-from airstrata.schemas import STRING, columns, require_schema
-from airstrata.storage.lakehouse import Lakehouse, sql_text
-from airstrata.storage.tables import Table, TableSpec
+from airstrata.schemas import no_rows_sql, require_schema
+from airstrata.storage.lakehouse import Lakehouse
+from airstrata.storage.tables import Scope, Table, TableSpec
+from airstrata.storage.versions import Version
 
-_WHOLE = "all"
 
+class Mart(Table):
+    """A table behind the view ``<namespace>.<name>``.
 
-@dataclass(frozen=True)
-class MartSpec:
-    """The declaration of a mart.
-
-    With ``monthly_by``, a date or timestamp column, each month is a section that is replaced on
-    its own. Without it, the whole mart is one section.
-    """
-
-    name: str
-    schema: StructType
-    monthly_by: str | None = None
-
-
-class Mart:
-    """The writer's side of the view ``<namespace>.<name>``.
-
-    Each section has a blue and a green partition. A publication overwrites the hidden ones and
-    then switches the view for all of them with one statement. A query that began before the
-    switch can finish on the old partitions, which stay until the next publication.
+    The view names the folders of one version and is switched by a single statement, so it never
+    shows a half-written state. Opening the mart repairs a view that a stop left one version behind.
     """
 
-    def __init__(self, lake: Lakehouse, spec: MartSpec) -> None:
-        self.spec = spec
+    def __init__(self, lake: Lakehouse, spec: TableSpec) -> None:
+        super().__init__(lake, spec)
         self.view = f"{lake.namespace}.{spec.name}"
-        self._spark = lake.spark
-        self._bookmark = lake.bookmark(spec.name)
-        stored = columns(spec.schema, edition=STRING, slot=STRING)
-        self._slots = Table(lake, TableSpec(f"{spec.name}_slots", stored, "slot"))
-        self._point_view(self._sections())
-
-    def notes(self) -> dict[str, Any]:
-        """What the writer recorded with its publications, such as the last day applied."""
-        return self._bookmark.read().get("notes", {})
-
-    def months(self) -> list[date]:
-        """The months of a monthly mart that have been published."""
-        return sorted(date.fromisoformat(section) for section in self._sections())
+        self._point_view()
 
-    def read(self, months: Iterable[date] | None = None) -> DataFrame:
-        """What consumers see; with ``months``, only the months in which those dates lie."""
-        if months is None:
-            return self._spark.table(self.view)
-        wanted = self._section_names(months)
-        shown = {name: state for name, state in self._sections().items() if name in wanted}
-        return self._spark.sql(self._select(shown))
+    def visible(self) -> DataFrame:
+        """The rows as consumers read them."""
+        return self._spark.table(self.view)
 
-    def publish(self, rows: DataFrame, months: Iterable[date] = (), **notes: Any) -> None:
-        """Make ``rows`` the content of the mart or, for a monthly mart, of the given months.
+    def _update(self, write: Callable[[Version], list[str]], replaced: Scope, notes: dict) -> None:
+        super()._update(write, replaced, notes)
+        self._point_view()
 
-        ``notes`` are saved in the same step, so they always describe the visible data.
-        """
+    def _write(self, rows: DataFrame, scope: Scope = None) -> list[str]:
+        # A plain table ignores surplus columns; for a mart they mean that its declaration is stale.
         require_schema(rows.schema, self.spec.schema, self.view)
-        sections = self._sections()
-        publication = uuid4().hex
-        replaced = {}
-        for name in self._section_names(months):
-            blue, green = f"{name}_blue", f"{name}_green"
-            hidden = green if sections.get(name, {}).get("slot") == blue else blue
-            replaced[name] = {"slot": hidden, "edition": f"{name}_{publication}"}
-        labels = {label: self._label(replaced, label) for label in ("slot", "edition")}
-        self._slots.overwrite(rows.withColumns(labels))
-        sections |= replaced
-        self._bookmark.write({"sections": sections, "notes": self.notes() | notes})
-        self._point_view(sections)
-
-    def _sections(self) -> dict[str, dict[str, str]]:
-        return self._bookmark.read().get("sections", {})
-
-    def _section_names(self, months: Iterable[date]) -> set[str]:
-        if self.spec.monthly_by is None:
-            return {_WHOLE}
-        return {date(month.year, month.month, 1).isoformat() for month in months}
-
-    def _label(self, sections: dict[str, dict[str, str]], label: str) -> Column:
-        """Each row's slot or edition. A row of an unnamed month fails the publication."""
-        if self.spec.monthly_by is None:
-            return F.lit(sections[_WHOLE][label])
-        pairs = [F.lit(text) for name, state in sections.items() for text in (name, state[label])]
-        lookup = F.create_map(*pairs).cast("map<string, string>")
-        found = F.try_element_at(lookup, month_of(self.spec.monthly_by).cast("string"))
-        return F.coalesce(found, F.raise_error(f"{self.view}: a row lies outside the given months"))
-
-    def _select(self, sections: dict[str, dict[str, str]]) -> str:
-        """A slot that got no rows keeps its old ones, so the edition has to match as well."""
-
-        def shown(label: str) -> str:
-            return f"{label} IN ({', '.join(sql_text(s[label]) for s in sections.values())})"
-
-        condition = f"{shown('slot')} AND {shown('edition')}" if sections else "false"
-        names = ", ".join(f"`{name}`" for name in self.spec.schema.names)
-        return f"SELECT {names} FROM {self._slots.name} WHERE {condition}"
-
-    def _point_view(self, sections: dict[str, dict[str, str]]) -> None:
-        verb = "ALTER" if self._spark.catalog.tableExists(self.view) else "CREATE"
-        self._spark.sql(f"{verb} VIEW {self.view} AS {self._select(sections)}")
+        return super()._write(rows, scope)
+
+    def _point_view(self) -> None:
+        if folders := self.version().folders:
+            names = ", ".join(f"`{name}`" for name in self.spec.schema.names)
+            query = f"SELECT {names} FROM parquet.`{self.path}/{{{','.join(folders)}}}`"
+        else:
+            query = no_rows_sql(self.spec.schema)
+        verb = "ALTER" if self._spark.catalog.tableExists(self.view) else "CREATE OR REPLACE"
+        self._spark.sql(f"{verb} VIEW {self.view} AS {query}")

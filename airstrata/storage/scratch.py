@@ -1,24 +1,29 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.storage.files import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path below ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new, unused folder below ``spark.checkpoint.dir``."""
+    return OwnFolder(spark, _shared_folder(spark), f"{label}-")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, which cuts their lineage."""
+    """Write ``rows`` to the shared folder and read them back, until the application ends.
+
+    This cuts their lineage, computes them only once, and tells the planner their size.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,186 +1,185 @@
-"""Parquet tables with the writes that make a job safe to repeat.
+"""Parquet tables with the writes that make a job safe to stop, repeat and overlap.
 
-Plain Parquet has no ``MERGE`` or ``DELETE``, so rows change by overwriting the partitions that
-hold them. Tables are partitioned by day, month or run; only such partition values are collected.
+Plain Parquet has no ``MERGE`` or ``DELETE``, so rows change by replacing the partitions that hold
+them. Partitions are days or months; lists of such dates are all that is ever collected.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from airstrata.functions.clock import day_of, month_of
 from airstrata.operators.joins import join_null_safe
-from airstrata.schemas import require_schema
+from airstrata.schemas import no_rows_sql, require_schema
 from airstrata.storage import files
-from airstrata.storage.lakehouse import Lakehouse, sql_text
+from airstrata.storage.lakehouse import Lakehouse
+from airstrata.storage.versions import Version, VersionLog, partition_of
 
-Partition = date | int | str
+MAX_WRITE_ATTEMPTS = 10
+_WRITE_PREFIX = "write-"
+_PERIOD = "period"
+
+# The partitions in which these dates lie; ``None`` stands for the whole table.
+Scope = Collection[date] | None
+
+
+class WriteConflict(RuntimeError):
+    """Other writers kept changing the same partitions. Nothing of this write is visible."""
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declaration of a table. ``partition_by`` names one of the schema's columns."""
+    """The declaration of a table. It may be partitioned by the day or month of a time column."""
 
     name: str
     schema: StructType
-    partition_by: str
+    daily_by: str | None = None
+    monthly_by: str | None = None
+
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether parts of the table can be replaced on their own."""
+        return bool(self.daily_by or self.monthly_by)
+
+    def period(self) -> Column:
+        """The partition of a row."""
+        return day_of(self.daily_by) if self.daily_by else month_of(self.monthly_by)
+
+    def select(self, folders: Sequence[str], scope: Scope) -> list[str]:
+        """Those of ``folders`` that lie in ``scope``."""
+        if scope is None:
+            return list(folders)
+        wanted = {day.replace(day=1) if self.monthly_by else day for day in scope}
+        return [folder for folder in folders if partition_of(folder) in wanted]
 
 
 class Table:
-    """A partitioned table in a lakehouse, created on first use.
+    """A table in a lakehouse. Every write becomes visible as a whole, with its ``notes``, or never.
 
-    Writers of different partitions may overlap if they use ``write_partition``. Otherwise a table
-    has one writer at a time.
+    Writers may overlap. One whose partitions were changed meanwhile starts again from the new
+    rows, so no change is lost. Written files never change, so readers need no lock.
     """
 
     def __init__(self, lake: Lakehouse, spec: TableSpec) -> None:
         self.spec = spec
-        self.name = f"{lake.namespace}.{spec.name}"
-        self._lake = lake
+        self.path = lake.path(spec.name)
         self._spark = lake.spark
-        self._undo = lake.bookmark(f"{spec.name}_undo")
-        if not self._spark.catalog.tableExists(self.name):
-            self._register()
-
-    def partitions(self) -> list[Partition]:
-        """The stored partitions in ascending order, from the catalog alone."""
-        column = self.spec.schema[self.spec.partition_by]
-        escaped = F.replace(F.substring_index("partition", "=", -1), F.lit("+"), F.lit("%2B"))
-        listed = self._spark.sql(f"SHOW PARTITIONS {self.name}")
-        values = listed.select(F.url_decode(escaped).cast(column.dataType))
-        return sorted(value for (value,) in values.collect())
-
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        self._log = VersionLog(lake.spark, f"{self.path}/_versions")
+        self._own_writes: dict[str, files.OwnFolder] = {}
+        self._last_scan: tuple[Sequence[str], DataFrame] | None = None
+
+    def version(self, number: int | None = None) -> Version:
+        """The current state of the table, or an earlier one."""
+        return self._log.latest() if number is None else self._log.get(number)
+
+    def read(self, scope: Scope = None, version: Version | None = None) -> DataFrame:
+        """The rows of some partitions or of all. No other partition's files are even listed."""
+        return self._scan(self.spec.select((version or self.version()).folders, scope))
+
+    def partitions_of(self, rows: DataFrame) -> list[date]:
         """The partitions into which ``rows`` fall, in ascending order."""
-        values = rows.select(self.spec.partition_by).distinct()
-        return sorted(value for (value,) in values.collect())
-
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all."""
-        rows = self._spark.table(self.name).select(*self.spec.schema.names)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.spec.partition_by).isin(list(partitions)))
-
-    def read_files(self, partition: Partition) -> DataFrame:
-        """A partition with the schema that its files have, whatever the catalog declares."""
-        column = self.spec.schema[self.spec.partition_by]
-        folder = self._lake.path(self.spec.name, f"{column.name}={partition}")
-        rows = self._spark.read.option("mergeSchema", "true").parquet(folder)
-        return rows.withColumn(column.name, F.lit(partition).cast(column.dataType))
-
-    def from_values(self, values: Sequence[tuple]) -> DataFrame:
-        """A handful of Python tuples as rows of this table's schema, ready to be written."""
-        schema = self.spec.schema
-        records = [dict(zip(schema.names, value, strict=True)) for value in values]
-        return self._spark.createDataFrame(
-            pa.Table.from_pylist(records, to_arrow_schema(schema)), schema
-        )
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions into which ``rows`` fall and leave the others alone."""
-        self._insert(self._rebalanced(rows), overwrite=True)
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table. They are evaluated twice."""
-        emptied = set(self.partitions()).difference(self.partitions_of(rows))
-        self.overwrite(rows)
-        self.drop_partitions(emptied)
-
-    def write_partition(self, partition: Partition, rows: DataFrame) -> None:
-        """Store ``rows`` as one partition, such as a run's results, without shuffling them."""
-        column = self.spec.schema[self.spec.partition_by]
-        labelled = rows.withColumn(column.name, F.lit(partition).cast(column.dataType))
-        self._insert(labelled, overwrite=True)
+        return sorted(period for (period,) in rows.select(self.spec.period()).distinct().collect())
+
+    def overwrite(self, rows: DataFrame, scope: Scope = None, **notes: Any) -> None:
+        """Make ``rows`` the content of ``scope``. A partition that gets no rows is emptied."""
+        self._update(lambda _: self._write(rows, scope), scope, notes)
+
+    def rewrite(
+        self,
+        scope: Scope,
+        change: Callable[[DataFrame], DataFrame],
+        before_commit: Callable[[DataFrame, DataFrame], None] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Replace the stored rows of ``scope`` with ``change(stored)``.
+
+        ``before_commit(stored, written)`` runs while the new rows are still hidden; if it raises,
+        they stay so. Both functions are called again after a conflict with another writer.
+        """
+
+        def write(seen: Version) -> list[str]:
+            stored = self.read(scope, seen)
+            folders = self._write(change(stored), scope)
+            if before_commit:
+                before_commit(stored, self._scan(folders))
+            return folders
+
+        self._update(write, scope, notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` without reading or rewriting the stored ones."""
+        self._update(lambda _: self._write(rows), [], notes)
 
     def insert_new(
-        self, rows: DataFrame, key: Sequence[str], origin: DataFrame | None = None
+        self, rows: DataFrame, key: Sequence[str], origin: DataFrame | None = None, **notes: Any
     ) -> None:
         """Append those ``rows`` whose key is not stored yet, so that a repeat adds nothing.
 
         If a key always falls into the same partition, pass the input from which the rows were
         made as ``origin``: only its partitions are then searched.
         """
-        if self.partitions():
-            stored = self.read(None if origin is None else self.partitions_of(origin))
-            rows = join_null_safe(rows, stored.select(*key), key, "left_anti")
-        self._insert(self._rebalanced(rows), overwrite=False)
-
-    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
-        """Drop partitions from the table. An overwrite cannot: it skips those without new rows."""
-        column = self.spec.partition_by
-        clauses = [f"PARTITION ({column} = {sql_text(value)})" for value in partitions]
-        if not clauses:
-            return
-        if self._spark.catalog.getTable(self.name).tableType == "EXTERNAL":
-            # The catalog leaves an adopted table's files, and the next adoption would find them.
-            no_rows = f"SELECT * EXCEPT ({column}) FROM {self.name} WHERE false"
-            for clause in clauses:
-                self._spark.sql(f"INSERT OVERWRITE {self.name} {clause} {no_rows}")
-        self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
-
-    @contextmanager
-    def rewriting(self, partitions: Iterable[Partition]) -> Iterator[DataFrame]:
-        """Yield the stored rows of ``partitions`` to a block that overwrites those partitions.
-
-        Spark commits an overwrite by deleting a partition and then moving the new one in; a stop
-        in between would lose rows that exist nowhere else. So the rows are copied aside first,
-        and are put back if the block fails or, after a hard stop, by ``recover``.
-        """
-        self.recover()
-        at_risk = set(partitions).intersection(self.partitions())
-        if not at_risk:
-            yield self.read([])
-            return
-        copy, discard_copy = files.disposable_folder(self._spark, self._lake.path("_undo"))
-        self.read(at_risk).write.mode("append").parquet(copy)
-        self._undo.write({"copy": copy})
-        try:
-            yield self._read_copy(copy)
-        except Exception:
-            self.recover()
-            discard_copy()
-            raise
-        self._undo.write({})
-        discard_copy()
-
-    def recover(self) -> "Table":
-        """Undo a rewrite that was stopped. The table's writer calls this before anything else."""
-        if copy := self._undo.read().get("copy"):
-            self.overwrite(self._read_copy(copy))
-            self._undo.write({})
-        return self
-
-    def _register(self) -> None:
-        """Create the table, or adopt the folder that an earlier session's catalog left."""
-        folder = self._lake.path(self.spec.name)
-        statement = (
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema.toDDL()}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.spec.partition_by})"
-        )
-        if files.exists(self._spark, folder):
-            self._spark.sql(f"{statement} LOCATION {sql_text(folder)}")
-            self._spark.catalog.recoverPartitions(self.name)
+
+        def write(seen: Version) -> list[str]:
+            if not seen.folders:
+                return self._write(rows)
+            stored = self.read(None if origin is None else self.partitions_of(origin), seen)
+            return self._write(join_null_safe(rows, stored.select(*key), key, "left_anti"))
+
+        self._update(write, [], notes)
+
+    def unused_folders(self) -> list[str]:
+        """Folders below ``path`` that were replaced, abandoned, or are being written right now."""
+        writes = files.names_in(self._spark, self.path, _WRITE_PREFIX)
+        found = {folder for write in writes for folder in self._folders_of(write)}
+        return sorted(found.difference(self.version().folders))
+
+    def remove_own_unused(self) -> None:
+        """Free the unused folders that this object wrote. Those of other runs are left alone."""
+        for folder in self.unused_folders():
+            write, _, partition = folder.partition("/")
+            if write in self._own_writes:
+                self._own_writes[write].remove(partition)
+
+    def _update(self, write: Callable[[Version], list[str]], replaced: Scope, notes: dict) -> None:
+        for _ in range(MAX_WRITE_ATTEMPTS):
+            seen = self.version()
+            if self._log.commit(seen, write(seen), self.spec.select(seen.folders, replaced), notes):
+                return
+        raise WriteConflict(f"{self.spec.name}: gave up after {MAX_WRITE_ATTEMPTS} attempts")
+
+    def _write(self, rows: DataFrame, scope: Scope = None) -> list[str]:
+        rows = rows.select(*self.spec.schema.names)
+        require_schema(rows.schema, self.spec.schema, self.spec.name)
+        target = files.OwnFolder(self._spark, self.path, _WRITE_PREFIX)
+        self._own_writes[target.name] = target
+        if self.spec.is_partitioned:
+            # Rebalancing gives a small partition one file and a large one many tasks.
+            dated = rows.withColumn(_PERIOD, self.spec.period()).hint("rebalance", _PERIOD)
+            dated.write.partitionBy(_PERIOD).parquet(target.path)
         else:
-            self._spark.sql(statement)
-
-    def _read_copy(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self.spec.schema).parquet(path)
-
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Few files for a small partition, many tasks for a large one."""
-        return rows.select(*self.spec.schema.names).hint("rebalance", self.spec.partition_by)
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        stored = self._spark.table(self.name)
-        rows = rows.select(*stored.columns)
-        require_schema(rows.schema, self.spec.schema, self.name)
-        rows.write.insertInto(self.name, overwrite=overwrite)
-        # A stream writes through a session of its own, which leaves this one's file list stale.
-        self._spark.catalog.refreshTable(self.name)
+            rows.write.parquet(target.path)
+        folders = self._folders_of(target.name)
+        if self.spec.select(folders, scope) != folders:
+            raise ValueError(f"{self.spec.name}: rows lie outside the partitions to replace")
+        return folders
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.spec.is_partitioned:
+            return [write]
+        names = files.names_in(self._spark, f"{self.path}/{write}", f"{_PERIOD}=")
+        return [f"{write}/{name}" for name in names]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """Folders never change, so the stages of a job can share one listing of their files."""
+        if not folders:
+            return self._spark.sql(no_rows_sql(self.spec.schema))
+        scan = self._last_scan
+        if not scan or scan[0] != folders:
+            paths = [f"{self.path}/{folder}" for folder in folders]
+            scan = folders, self._spark.read.schema(self.spec.schema).parquet(*paths)
+            self._last_scan = scan
+        return scan[1]

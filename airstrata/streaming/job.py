@@ -4,11 +4,9 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from airstrata.functions.clock import to_instant
 from airstrata.sources.deliveries import split_deliveries
 from airstrata.storage.lakehouse import Lakehouse
 
@@ -57,9 +55,9 @@ class StreamJob(ABC):
         query.awaitTermination()
         return query
 
-    def replay(self, history: DataFrame, arrival: Column | str, deliveries: int = 3) -> DataFrame:
+    def replay(self, history: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
         """Land stored rows in order of the time ``arrival``, with a restart after each delivery."""
-        for delivery in split_deliveries(history, F.unix_micros(to_instant(arrival)), deliveries):
+        for delivery in split_deliveries(history, arrival, deliveries):
             delivery.select(*self.schema.names).write.mode("append").parquet(self.inbox)
             self.drain()
         return self.result()

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import day_of
 from airstrata.ingest.pages import record_count
-from airstrata.schemas import BIGINT, DATE, columns
+from airstrata.schemas import BIGINT, columns
 from airstrata.sources.inputs import API_PAGES
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 from airstrata.streaming.job import StreamJob
 
-GOOD_PAGES = TableSpec("landed_pages", columns(API_PAGES, records=BIGINT, load_day=DATE), "load_day")
-REJECTED_PAGES = TableSpec("rejected_pages", columns(API_PAGES, load_day=DATE), "load_day")
+GOOD_PAGES = TableSpec("landed_pages", columns(API_PAGES, records=BIGINT), daily_by="load_ts")
+REJECTED_PAGES = TableSpec("rejected_pages", API_PAGES, daily_by="load_ts")
 
 
 class PageIntake(StreamJob):
@@ -31,12 +30,11 @@ class PageIntake(StreamJob):
         self.rejected = Table(lake, REJECTED_PAGES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("load_day", day_of("load_ts"))
-        pages = dated.dropDuplicates(["request_id"]).withColumn("records", record_count()).persist()
+        pages = batch.dropDuplicates(["request_id"]).withColumn("records", record_count()).persist()
         is_good = F.col("records").isNotNull()
         try:
-            self.good.insert_new(pages.where(is_good), ["request_id"], origin=dated)
-            self.rejected.insert_new(pages.where(~is_good), ["request_id"], origin=dated)
+            self.good.insert_new(pages.where(is_good), ["request_id"], origin=pages)
+            self.rejected.insert_new(pages.where(~is_good), ["request_id"], origin=pages)
         finally:
             pages.unpersist()
 

@@ -5,6 +5,7 @@ lakehouse, as three deliveries with a restart in between, and returns the job's
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata.monitoring.alerts import failure_time
 from airstrata.sources.inputs import Inputs
@@ -16,36 +17,40 @@ from airstrata.streaming.watchdogs import AlertThrottle, SilenceWatch
 
 def stream_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good and rejected pages that were stored for each location and window."""
-    return PageIntake(*_workplace(spark)).replay(Inputs(spark, data_dir).api_pages, "load_ts")
+    job = PageIntake(*_workplace(spark))
+    return job.replay(Inputs(spark, data_dir).api_pages, F.col("load_ts"))
 
 
 def stream_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold after the transform ran on each delivery of raw readings."""
     inputs = Inputs(spark, data_dir)
     job = TransformOnArrival(*_workplace(spark), inputs.unit_rules)
-    return job.replay(inputs.raw_readings, "load_ts").drop("is_valid_day", "run_id")
+    return job.replay(inputs.raw_readings, F.col("load_ts")).drop("is_valid_day", "run_id")
 
 
 def stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly view, which accepts readings up to six hours late."""
     inputs = Inputs(spark, data_dir)
-    return LiveHourly(*_workplace(spark), inputs.unit_rules).replay(inputs.raw_readings, "load_ts")
+    job = LiveHourly(*_workplace(spark), inputs.unit_rules)
+    return job.replay(inputs.raw_readings, F.col("load_ts"))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings left when those that one load delivered twice are dropped."""
-    return LoadDedup(*_workplace(spark)).replay(Inputs(spark, data_dir).raw_readings, "load_ts")
+    job = LoadDedup(*_workplace(spark))
+    return job.replay(Inputs(spark, data_dir).raw_readings, F.col("load_ts"))
 
 
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of more than three hours in which a station delivered nothing."""
-    return SilenceWatch(*_workplace(spark)).replay(Inputs(spark, data_dir).raw_readings, "load_ts")
+    job = SilenceWatch(*_workplace(spark))
+    return job.replay(Inputs(spark, data_dir).raw_readings, F.col("load_ts"))
 
 
 def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per burst of task failures, with their number."""
-    attempts = Inputs(spark, data_dir).task_attempts
-    return AlertThrottle(*_workplace(spark)).replay(attempts, failure_time())
+    job = AlertThrottle(*_workplace(spark))
+    return job.replay(Inputs(spark, data_dir).task_attempts, failure_time())
 
 
 def _workplace(spark: SparkSession) -> tuple[Lakehouse, str]:

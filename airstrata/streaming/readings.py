@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import HOUR
+from airstrata.functions.numeric import nan_as_null
 from airstrata.plans.transform import Transform
 from airstrata.quality.gate import Run
 from airstrata.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
@@ -13,7 +14,7 @@ from airstrata.silver.cleaning import READINGS, SILVER_KEY, valid_readings
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 from airstrata.streaming.job import StreamJob
-from airstrata.streaming.state import first_sightings
+from airstrata.streaming.state import append_batch, first_sightings
 
 HOURLY_INCREMENTS = TableSpec(
     "live_hourly_increments",
@@ -24,9 +25,7 @@ HOURLY_INCREMENTS = TableSpec(
         reading_count=BIGINT,
         sum_value=DOUBLE,
         max_value=DOUBLE,
-        batch_id=BIGINT,
     ),
-    partition_by="batch_id",
 )
 DELIVERED_ONCE = TableSpec(
     "live_readings",
@@ -37,9 +36,7 @@ DELIVERED_ONCE = TableSpec(
         load_ts=TIMESTAMP,
         reading_id=BIGINT,
         raw_value=DOUBLE,
-        batch_id=BIGINT,
     ),
-    partition_by="batch_id",
 )
 
 
@@ -60,7 +57,7 @@ class TransformOnArrival(StreamJob):
 
     def result(self) -> DataFrame:
         """Daily gold as consumers see it."""
-        return self.transform.gold.read()
+        return self.transform.gold.visible()
 
 
 class LiveHourly(StreamJob):
@@ -90,7 +87,7 @@ class LiveHourly(StreamJob):
             F.sum("value").alias("sum_value"),
             F.max("value").alias("max_value"),
         )
-        self.increments.write_partition(batch_id, increments)
+        append_batch(self.increments, increments, batch_id)
 
     def result(self) -> DataFrame:
         """Per station, pollutant and hour: the number of readings, their mean and their maximum."""
@@ -113,17 +110,16 @@ class LoadDedup(StreamJob):
         self.kept = Table(lake, DELIVERED_ONCE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        value = F.when(~F.isnan("raw_value"), F.col("raw_value"))
         return first_sightings(
             stream.where(F.col("ts_utc").isNotNull()),
             ["location_id", "sensor_id", "ts_utc", "load_ts"],
             F.min("reading_id").alias("reading_id"),
-            F.min_by(value, "reading_id").alias("raw_value"),
+            F.min_by(nan_as_null("raw_value"), "reading_id").alias("raw_value"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.kept.write_partition(batch_id, batch)
+        append_batch(self.kept, batch, batch_id)
 
     def result(self) -> DataFrame:
         """Every row that was let through."""
-        return self.kept.read().drop("batch_id")
+        return self.kept.read()

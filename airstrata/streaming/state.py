@@ -1,4 +1,4 @@
-"""Two kinds of memory across batches, both of which reduce a hot key before it is shuffled."""
+"""What streams remember across batches. A hot key is always reduced before it is shuffled."""
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import HOUR, month_of, to_instant
 from airstrata.operators.spans import merge_spans
-from airstrata.storage.marts import Mart
+from airstrata.storage.tables import Table
 
 # How far behind the newest load a row may land and still be processed by ``first_sightings``.
 MAX_DISORDER = HOUR
@@ -36,8 +36,22 @@ def first_sightings(
     )
 
 
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether a table that notes ``batch_id`` with each write holds this batch already."""
+    return batch_id <= table.version().notes.get("batch_id", -1)
+
+
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append the outcome of a batch exactly once, however often the batch is replayed."""
+    if has_batch(table, batch_id):
+        # The stream's state only moves on if the batch is computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.append(rows, batch_id=batch_id)
+
+
 class SpanLog:
-    """Sessions kept in a mart that is monthly by ``last_ts``.
+    """Sessions kept in a table that is monthly by ``last_ts``.
 
     Unlike a session window, it needs no watermark: events may come in any order, and a session is
     visible while it is still open. A batch rewrites only the months that it can reach.
@@ -45,44 +59,47 @@ class SpanLog:
 
     def __init__(
         self,
-        mart: Mart,
+        table: Table,
         key: Sequence[str],
         max_gap: timedelta,
         measures: Mapping[str, Callable[[str], Column]] | None = None,
     ) -> None:
-        self.mart = mart
+        self.table = table
         self._key = key
         self._max_gap = max_gap
         self._measures = measures
 
     def clock(self) -> datetime | None:
         """The time of the latest event so far."""
-        noted = self.mart.notes().get("clock")
+        noted = self.table.version().notes.get("clock")
         return datetime.fromisoformat(noted) if noted else None
 
     def open_since(self, moment: datetime) -> DataFrame:
         """At least those spans that an event at ``moment`` or later could still extend."""
-        return self.mart.read(self._months_open_since(moment))
+        return self.table.read(self._months_open_since(moment))
 
     def extend(self, events: DataFrame, ts: str, batch_id: int) -> None:
         """Merge a batch's events into the spans, unless that batch is in them already."""
-        if batch_id <= self.mart.notes().get("batch_id", -1):
+        if has_batch(self.table, batch_id):
             return
         earliest, latest, own_months = events.agg(
             F.min(ts), F.max(ts), F.collect_set(month_of(ts))
         ).first()
         if earliest is None:
             return
-        stored = self.open_since(earliest)
         new = events.withColumns({"first_ts": F.col(ts), "last_ts": F.col(ts)})
-        spans = stored.unionByName(new.select(*stored.columns))
-        self.mart.publish(
-            merge_spans(spans, self._key, self._max_gap, self._measures),
+
+        def merged(stored: DataFrame) -> DataFrame:
+            spans = stored.unionByName(new.select(*stored.columns))
+            return merge_spans(spans, self._key, self._max_gap, self._measures)
+
+        self.table.rewrite(
             [*self._months_open_since(earliest), *own_months],
+            merged,
             batch_id=batch_id,
             clock=max(latest, self.clock() or latest).isoformat(),
         )
 
     def _months_open_since(self, moment: datetime) -> list[date]:
         first_month = (moment - self._max_gap).date().replace(day=1)
-        return [month for month in self.mart.months() if month >= first_month]
+        return [month for month in self.table.version().partitions() if month >= first_month]

@@ -5,34 +5,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import EPOCH, HOUR, MINUTE, at, day_of, elapsed
-from airstrata.monitoring.alerts import failure_time, is_final_failure, record_data_alerts
-from airstrata.schemas import BIGINT, DATE, STRING, TIMESTAMP, columns
+from airstrata.functions.clock import EPOCH, HOUR, MINUTE, at, elapsed
+from airstrata.monitoring.alerts import (
+    DATA_ALERTS,
+    failure_time,
+    is_final_failure,
+    record_data_alerts,
+)
+from airstrata.schemas import BIGINT, STRING, TIMESTAMP, columns
 from airstrata.sources.inputs import TASK_ATTEMPTS
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.marts import Mart, MartSpec
 from airstrata.storage.tables import Table, TableSpec
 from airstrata.streaming.job import StreamJob
 from airstrata.streaming.state import SpanLog
 
-DELIVERY_SPANS = MartSpec(
+DELIVERY_SPANS = TableSpec(
     "station_delivery_spans",
     columns(location_id=BIGINT, first_ts=TIMESTAMP, last_ts=TIMESTAMP),
     monthly_by="last_ts",
 )
 FINAL_FAILURES = TableSpec(
     "final_failures",
-    columns(
-        attempt_id=BIGINT,
-        client_id=BIGINT,
-        job=STRING,
-        failed_ts=TIMESTAMP,
-        batch_id=BIGINT,
-        failed_day=DATE,
-    ),
-    partition_by="failed_day",
+    columns(attempt_id=BIGINT, client_id=BIGINT, job=STRING, failed_ts=TIMESTAMP, batch_id=BIGINT),
+    monthly_by="failed_ts",
 )
-BURST_ALERTS = MartSpec(
+BURST_ALERTS = TableSpec(
     "burst_alerts",
     columns(
         client_id=BIGINT,
@@ -59,8 +56,7 @@ class SilenceWatch(StreamJob):
 
     def __init__(self, lake: Lakehouse, inbox: str) -> None:
         super().__init__(lake, inbox)
-        self._spans = SpanLog(Mart(lake, DELIVERY_SPANS), ["location_id"], self.patience)
-        self._alerted = lake.bookmark("silences_alerted")
+        self._spans = SpanLog(Table(lake, DELIVERY_SPANS), ["location_id"], self.patience)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._spans.extend(batch, "load_ts", batch_id)
@@ -71,7 +67,7 @@ class SilenceWatch(StreamJob):
         """Every silence so far; ``resumed_ts`` is null while it lasts."""
         now = at(self._spans.clock() or EPOCH)
         next_sign = F.lead("first_ts").over(Window.partitionBy("location_id").orderBy("first_ts"))
-        silences = self._spans.mart.read().select(
+        silences = self._spans.table.read().select(
             "location_id",
             F.col("last_ts").alias("silent_since"),
             (F.col("last_ts") + self.patience).alias("alert_ts"),
@@ -81,7 +77,7 @@ class SilenceWatch(StreamJob):
         return silences.where(F.col("alert_ts") < now).withColumn("silent_minutes", length)
 
     def _alert_until(self, now: datetime) -> None:
-        checked = self._alerted.read().get("until")
+        checked = Table(self.lake, DATA_ALERTS).version().notes.get("silences_until")
         spans = self._spans.open_since(datetime.fromisoformat(checked) if checked else EPOCH)
         since = F.col("last_ts").cast("string")
         alerts = spans.select(
@@ -89,8 +85,8 @@ class SilenceWatch(StreamJob):
             (F.col("last_ts") + self.patience).alias("alert_ts"),
             F.format_string("Station %d is silent since %s", "location_id", since).alias("subject"),
         )
-        record_data_alerts(self.lake, "silent_station", alerts.where(F.col("alert_ts") < at(now)))
-        self._alerted.write({"until": now.isoformat()})
+        due = alerts.where(F.col("alert_ts") < at(now))
+        record_data_alerts(self.lake, "silent_station", due, silences_until=now.isoformat())
 
 
 class AlertThrottle(StreamJob):
@@ -104,18 +100,15 @@ class AlertThrottle(StreamJob):
         super().__init__(lake, inbox)
         self._failures = Table(lake, FINAL_FAILURES)
         self._bursts = SpanLog(
-            Mart(lake, BURST_ALERTS),
+            Table(lake, BURST_ALERTS),
             ["client_id", "job"],
             self.quiet_time,
             {"failure_count": F.sum, "first_attempt_id": F.min},
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_final_failure()).select(
-            *("attempt_id", "client_id", "job"),
-            failure_time().alias("failed_ts"),
-            day_of(failure_time()).alias("failed_day"),
-        )
+        failures = stream.where(is_final_failure())
+        return failures.select("attempt_id", "client_id", "job", failure_time().alias("failed_ts"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A failure is stored with the batch that first held it, and only that batch counts it.
@@ -129,4 +122,4 @@ class AlertThrottle(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per burst, with its first and last failure and their number."""
-        return self._bursts.mart.read()
+        return self._bursts.table.read()
