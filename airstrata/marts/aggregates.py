@@ -5,9 +5,25 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import month_of, with_hour
 from airstrata.operators.dedup import keep_greatest
+from airstrata.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 from airstrata.silver.cleaning import SERIES, SILVER_KEY
+from airstrata.storage.tables import TableSpec
 
 STATION_DAY = [*SERIES, "day_utc"]
+STATION_MONTHS = TableSpec(
+    "gold_station_months",
+    columns(
+        location_id=BIGINT,
+        pollutant=STRING,
+        month_start=DATE,
+        hour_count=BIGINT,
+        mean_value=DOUBLE,
+        min_value=DOUBLE,
+        max_value=DOUBLE,
+        valid_days=BIGINT,
+        max_daily_mean=DOUBLE,
+    ),
+)
 
 # A daily mean is representative if it covers three quarters of the day.
 MIN_HOURS_PER_DAY = 18

@@ -6,8 +6,34 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import LOCAL_ZONE, is_weekend, local_hour, season
 from airstrata.functions.numeric import comparable
 from airstrata.marts.aggregates import hourly_mean, pooled_mean
+from airstrata.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, columns
 from airstrata.silver.cleaning import SERIES
 from airstrata.stations.listings import UNKNOWN_PLACE, with_station
+from airstrata.storage.tables import TableSpec
+
+SEASONALITY = TableSpec(
+    "gold_seasonality",
+    columns(
+        region=STRING,
+        pollutant=STRING,
+        winter_hours=BIGINT,
+        summer_hours=BIGINT,
+        winter_mean=DOUBLE,
+        summer_mean=DOUBLE,
+        winter_ratio=DOUBLE,
+    ),
+)
+DAILY_CYCLE = TableSpec(
+    "gold_daily_cycle",
+    columns(
+        pollutant=STRING,
+        day_type=STRING,
+        local_hour=INT,
+        hour_count=BIGINT,
+        mean_value=DOUBLE,
+        is_peak=BOOLEAN,
+    ),
+)
 
 
 def winter_against_summer(

@@ -7,7 +7,22 @@ from airstrata.functions.numeric import comparable, exceeds
 from airstrata.marts.aggregates import STATION_DAY, hourly_mean
 from airstrata.marts.series import trailing_means
 from airstrata.operators.spans import aggregate_streaks
+from airstrata.schemas import BIGINT, DATE, DOUBLE, INT, STRING, columns
 from airstrata.silver.cleaning import SERIES
+from airstrata.storage.tables import TableSpec
+
+YEARLY_EXCEEDANCES = TableSpec(
+    "gold_yearly_exceedances",
+    columns(
+        location_id=BIGINT,
+        pollutant=STRING,
+        year_utc=INT,
+        valid_days=BIGINT,
+        days_over=BIGINT,
+        worst_mean=DOUBLE,
+        breach_day=DATE,
+    ),
+)
 
 # An 8-hour mean is representative if it covers three quarters of its time.
 MIN_HOURS_PER_8H = 6

@@ -5,8 +5,24 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.numeric import comparable
 from airstrata.marts.aggregates import hourly_mean, pooled_mean
+from airstrata.schemas import BIGINT, DOUBLE, INT, STRING, columns
 from airstrata.silver.cleaning import SERIES
 from airstrata.stations.listings import UNKNOWN_PLACE, with_station
+from airstrata.storage.tables import TableSpec
+
+REGION_RANKS = TableSpec(
+    "gold_region_ranks",
+    columns(
+        pollutant=STRING,
+        year_utc=INT,
+        region=STRING,
+        station_count=BIGINT,
+        hour_count=BIGINT,
+        mean_value=DOUBLE,
+        dirtiest_rank=INT,
+        cleanest_rank=INT,
+    ),
+)
 
 
 def rank_regions(silver: DataFrame, snapshots: DataFrame) -> DataFrame:

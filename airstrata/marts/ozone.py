@@ -4,6 +4,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import HOUR, LOCAL_ZONE, elapsed, local_hour
+from airstrata.schemas import BIGINT, DOUBLE, columns
+from airstrata.storage.tables import TableSpec
+
+OZONE_FITS = TableSpec(
+    "gold_ozone_fits",
+    columns(
+        location_id=BIGINT,
+        pair_count=BIGINT,
+        mean_o3=DOUBLE,
+        mean_no2=DOUBLE,
+        correlation=DOUBLE,
+        slope=DOUBLE,
+        intercept=DOUBLE,
+    ),
+)
 
 MIN_PAIRS_FOR_FIT = 3
 # The first and the last local hour that count as daytime.

@@ -6,6 +6,7 @@ the way that production would over time, and returns what is stored at the end.
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from airstrata.functions.numeric import nan_as_null
 from airstrata.ingest.drift import agreed_shape
 from airstrata.ingest.fetches import counted_requests, fetch_outcomes, pages_of
 from airstrata.marts.overview import OVERVIEW_DAYS, STATION_OVERVIEW, station_overview
+from airstrata.plans import alerting
+from airstrata.plans.analyst_marts import MARTS, publish_analyst_marts
 from airstrata.plans.backfill import Backfill
 from airstrata.plans.bronze import BRONZE_PAGES, load_bronze
 from airstrata.plans.circuit_breaker import admit_pages
@@ -26,7 +29,13 @@ from airstrata.plans.station_dimension import StationDimension
 from airstrata.plans.transform import Transform
 from airstrata.plans.working_window import WorkingWindow
 from airstrata.quality.gate import Run
-from airstrata.silver.cleaning import PAGE_RECORDS, SILVER_KEY, keep_latest, valid_of, valid_readings
+from airstrata.silver.cleaning import (
+    PAGE_RECORDS,
+    SILVER_KEY,
+    keep_latest,
+    valid_of,
+    valid_readings,
+)
 from airstrata.silver.store import SilverTable
 from airstrata.silver.timing import is_late
 from airstrata.sources.deliveries import split_deliveries
@@ -189,5 +198,27 @@ def dashboard_views(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_E
     return mart.visible()
 
 
+def analyst_marts_publish(
+    spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END
+) -> DataFrame:
+    """The rows in each of the analysts' views, published after a transform run."""
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "marts")
+    run = Run("full-load", as_of)
+    Transform(lake, inputs.unit_rules).run(inputs.raw_readings, run)
+    publish_analyst_marts(lake, inputs, run)
+    sizes = [
+        Mart(lake, mart.spec).visible().select(F.lit(name), F.count("*"))
+        for name, mart in MARTS.items()
+    ]
+    return reduce(DataFrame.union, sizes).toDF("mart", "row_count")
+
+
+def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that a notifier has to send: failed tasks, missed deadlines, and runs without data."""
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "outbox")
+    alerting.record_alerts(lake, inputs.task_attempts, inputs.api_pages)
+    return alerting.outbox(lake)
+
+
 def _bronze_contents(lake: Lakehouse) -> DataFrame:
     return Table(lake, BRONZE_PAGES).read().drop("client_id", "http_status", "payload")

@@ -16,7 +16,21 @@ from airstrata.functions.clock import (
     within,
 )
 from airstrata.operators.dedup import keep_greatest
+from airstrata.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 from airstrata.silver.cleaning import READINGS, SERIES, SILVER_KEY, is_valid
+from airstrata.storage.tables import TableSpec
+
+COMPLETENESS = TableSpec(
+    "gold_completeness",
+    columns(
+        location_id=BIGINT,
+        pollutant=STRING,
+        month_start=DATE,
+        expected_hours=BIGINT,
+        observed_hours=BIGINT,
+        completeness=DOUBLE,
+    ),
+)
 
 
 def monthly_completeness(valid: DataFrame, start: date, end: date) -> DataFrame:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.silver import timing
 from airstrata.silver.changes import daily_change_sets
-from airstrata.silver.cleaning import valid_readings
-from airstrata.silver.spellings import parameter_spellings
+from airstrata.silver.cleaning import valid_of
+from airstrata.silver.spellings import parameter_spellings, unit_usage
 from airstrata.sources.inputs import Inputs
 
 
 def merge_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver keys that each day's load inserts, updates or leaves unchanged."""
-    inputs = Inputs(spark, data_dir)
-    return daily_change_sets(valid_readings(inputs.raw_readings, inputs.unit_rules))
+    return daily_change_sets(valid_of(Inputs(spark, data_dir)))
 
 
 def pollutant_code_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +20,12 @@ def pollutant_code_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     return parameter_spellings(inputs.raw_readings, inputs.unit_rules)
 
 
+def unit_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit of a known parameter: whether it has a rule, and if its factor looks right."""
+    inputs = Inputs(spark, data_dir)
+    return unit_usage(inputs.raw_readings, inputs.unit_rules)
+
+
 def local_time_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC recovered from wall clocks, with skipped, repeated and contradicting times flagged."""
     return timing.resolve_clocks(Inputs(spark, data_dir).raw_readings)

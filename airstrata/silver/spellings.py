@@ -1,13 +1,14 @@
-"""Which spellings of a parameter the source uses, to keep the unit rules up to date."""
+"""Which spellings and units the source uses, to keep the unit rules up to date."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.functions.numeric import nan_as_null
 from airstrata.functions.text import POLLUTANTS, pollutant_code
 from airstrata.operators.dedup import drop_copies
-from airstrata.silver.cleaning import mark_known_parameters
+from airstrata.silver.cleaning import convert_units, is_valid, mark_known_parameters
 
 
 def parameter_spellings(
@@ -32,3 +33,27 @@ def parameter_spellings(
         "reading_count",
         "station_count",
     )
+
+
+def unit_usage(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each unit in which a known parameter arrives, and what converting it gives.
+
+    A unit without a rule has no ``pollutant`` and loses all its readings. A ``level_ratio``, the
+    unit's mean against the pollutant's, that is far from 1 points to a wrong factor.
+    """
+    known = readings.join(rules, "parameter", "left_semi")
+    distinct = drop_copies(known, "reading_id", "parameter", "unit", "raw_value", "ts_utc")
+    units = (
+        convert_units(distinct, rules)
+        .groupBy("parameter", "unit", "pollutant")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if(is_valid()).alias("valid_count"),
+            F.count_if(nan_as_null("value") > F.col("max_plausible")).alias("implausible_count"),
+            F.avg(F.when(is_valid(), F.col("value"))).alias("mean_value"),
+        )
+    )
+    pollutant = Window.partitionBy("pollutant")
+    total = F.sum(F.col("mean_value") * F.col("valid_count")).over(pollutant)
+    pooled = F.try_divide(total, F.sum("valid_count").over(pollutant))
+    return units.withColumn("level_ratio", F.try_divide("mean_value", pooled))
