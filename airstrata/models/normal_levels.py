@@ -6,7 +6,8 @@ Concentrations vary by factors, so the model works on ``log(1 + value)``::
 
 The peers are the other stations of the region in the same hour, backed by the rest of the network
 where the region has few. Smog that covers a region is thus expected, and a lone spike is not. The
-model is a table with one row per series; fitting and scoring are aggregations and joins.
+highest and the lowest station are no one's peers, so a faulty one casts no doubt on the others.
+The model is a table with one row per series; fitting and scoring are aggregations and joins.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +24,6 @@ from airstrata.storage.tables import TableSpec
 MIN_TRAINING_HOURS = 48
 # A thinly measured hour of a season leans on the season's mean as on this many observations.
 PRIOR_HOURS = 2.0
-# One faulty peer can shift the others' expectation by no more than this departure.
-MAX_PEER_DEPARTURE = 2.0
 # Even a series that never varied is allowed about ten per cent of noise.
 MIN_NOISE = 0.1
 
@@ -112,31 +111,36 @@ def _with_departures(silver: DataFrame, model: DataFrame) -> DataFrame:
     A row's peers are the sums of its region and hour less the row itself, so no pairs are formed.
     """
     departure = F.log1p("value") - F.get("normals", _slot())
-    vote = F.signum("departure") * F.least(F.abs("departure"), F.lit(MAX_PEER_DEPARTURE))
     rows = (
         silver.select(*SILVER_KEY, "value")
         .join(model, SERIES, "left")
         .fillna({"region": UNKNOWN_PLACE})
         .withColumn("departure", departure)
-        .withColumn("vote", vote)
         .drop("normals")
     )
     region_hour = ["pollutant", "hour_utc", "region"]
     network = Window.partitionBy("pollutant", "hour_utc")
+    regional = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+    pooled = regional | {"count": F.sum}
     totals = (
         rows.groupBy(*region_hour)
-        .agg(F.sum("vote").alias("region_sum"), F.count("vote").alias("region_count"))
-        .withColumn("network_sum", F.sum("region_sum").over(network))
-        .withColumn("network_count", F.sum("region_count").over(network))
-    )
-    own_vote = F.col("vote")
-    # The rest of the network takes the row's own place among its region's stations.
-    elsewhere = F.zeroifnull(
-        F.try_divide(F.col("network_sum") - own_vote, F.col("network_count") - 1)
-    )
-    return rows.join(totals, region_hour).withColumns(
-        {
-            "peer_count": F.col("region_count") - own_vote.isNotNull().cast("int"),
-            "peer_departure": F.try_divide(F.col("region_sum") - own_vote + elsewhere, "region_count"),
-        }
+        .agg(*(take("departure").alias(f"region_{name}") for name, take in regional.items()))
+        .withColumns(
+            {f"all_{name}": take(f"region_{name}").over(network) for name, take in pooled.items()}
+        )
     )
+    region_sum, region_count = _peer_totals("region")
+    # The whole network counts as one more station of the region.
+    elsewhere = F.zeroifnull(F.try_divide(*_peer_totals("all")))
+    mean = (region_sum + elsewhere) / (region_count + 1)
+    joined = rows.join(totals, region_hour)
+    return joined.withColumns({"peer_count": region_count, "peer_departure": mean})
+
+
+def _peer_totals(scope: str) -> tuple[Column, Column]:
+    """The sum and number of a scope's departures without the two extremes and the row's own."""
+    own, lowest, highest = F.col("departure"), F.col(f"{scope}_min"), F.col(f"{scope}_max")
+    own_if_inner = F.when((own > lowest) & (own < highest), own)
+    count = F.col(f"{scope}_count") - 2 - own_if_inner.isNotNull().cast("int")
+    total = F.col(f"{scope}_sum") - lowest - highest - F.zeroifnull(own_if_inner)
+    return F.when(count > 0, total).otherwise(0.0), F.greatest(count, F.lit(0))

@@ -47,7 +47,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 3) -> DataFrame:
         centres = _centres(assigned)
         # An unlucky start can leave a cluster without members.
         if len(centres) == wanted:
-            centre = F.lit(centres).cast("array<array<double>>")[F.col("cluster_no")]
+            centre = F.get(F.lit(centres).cast("array<array<double>>"), "cluster_no")
             return assigned.withColumn("distance", _distance(F.col("profile"), centre))
     raise RuntimeError(f"k-means left a cluster empty in each of {MAX_STARTS} starts")
 

@@ -1,5 +1,8 @@
 """The landing zone: the fetcher's log as JSON lines, in one folder per location."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +12,8 @@ from airstrata.sources.inputs import API_PAGES
 
 # The location is the folder's name and is not repeated in the lines.
 LINE = StructType([column for column in API_PAGES if column.name != "location_id"])
+# A request that timed out has no status and no body. Every other field has to be there.
+_OPTIONAL_FIELDS = ("http_status", "payload")
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -27,17 +32,20 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line as a page, with its ``file``. Fields that a line lacks are null.
 
-    A line that cannot be read has its text in ``corrupt_line`` and affects no other line. A filter
-    on ``location_id`` skips the other locations' folders.
+    A line that is not JSON, or does not say what was requested, has its text in ``corrupt_line``
+    and affects no other line. A filter on ``location_id`` skips the other locations' folders.
     """
     lines = spark.read.schema(columns(value=STRING, location_id=BIGINT)).text(folder)
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt_line"}
     parsed = F.from_json("value", columns(LINE, corrupt_line=STRING), options)
     # A generator keeps Spark from parsing a line once per filter, or only the fields that a query
     # selects, which would make it depend on the query whether a line is corrupt.
-    return lines.where(F.trim("value") != "").select(
-        "location_id", F.col("_metadata.file_path").alias("file"), F.inline(F.array(parsed))
+    pages = lines.where(F.trim("value") != "").select(
+        "*", F.col("_metadata.file_path").alias("file"), F.inline(F.array(parsed))
     )
+    gaps = [F.col(name).isNull() for name in LINE.names if name not in _OPTIONAL_FIELDS]
+    corrupt = F.when(reduce(or_, gaps), F.col("value")).otherwise(F.col("corrupt_line"))
+    return pages.withColumn("corrupt_line", corrupt).drop("value")
 
 
 def readable_pages(lines: DataFrame) -> DataFrame:
