@@ -32,12 +32,12 @@ from airstrata.sources.inputs import RERUN_REQUESTS, Inputs
 from airstrata.sources.landing import readable_pages
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.streaming.pages import PageIntake
-from airstrata.streaming.readings import LiveHourly, LoadDedup, TransformOnArrival
+from airstrata.streaming.readings import FeedHealth, LiveHourly, LoadDedup, TransformOnArrival
 from airstrata.streaming.watchdogs import AlertThrottle, SilenceWatch
 
 FEEDS = {feed.name: feed for feed in (READINGS, PAGE_RECORDS)}
 PLAIN_STREAMS = {job.name: job for job in (PageIntake, LoadDedup, SilenceWatch, AlertThrottle)}
-CLEANING_STREAMS = {job.name: job for job in (TransformOnArrival, LiveHourly)}
+CLEANING_STREAMS = {job.name: job for job in (TransformOnArrival, LiveHourly, FeedHealth)}
 
 Command = Callable[[Lakehouse, Inputs, Namespace], int | None]
 

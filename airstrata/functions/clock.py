@@ -81,18 +81,36 @@ def to_instant(ts: Column | str) -> Column:
     return F.timestamp_micros(_micros_between(at(EPOCH), ts))
 
 
-def _from_instant(instant: Column) -> Column:
+def from_instant(instant: Column) -> Column:
+    """The zone-less UTC time of a ``TIMESTAMP``."""
     return at(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
 def to_local(ts_utc: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The wall time in ``zone``. Unlike ``convert_timezone``, it looks the zone up only once."""
-    return _from_instant(F.from_utc_timestamp(to_instant(ts_utc), zone))
+    return from_instant(F.from_utc_timestamp(to_instant(ts_utc), zone))
 
 
 def to_utc(ts_local: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """UTC for a wall time; skipped and repeated times take the offset before the change."""
-    return _from_instant(F.to_utc_timestamp(to_instant(ts_local), zone))
+    return from_instant(F.to_utc_timestamp(to_instant(ts_local), zone))
+
+
+def wall_time_kind(ts_local: Column | str, zone: str = LOCAL_ZONE) -> Column:
+    """``gap`` if the clocks skipped a time, ``ambiguous`` if they showed it twice, or ``regular``."""
+
+    def offset_at(micros: Column) -> Column:
+        return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), zone)) - micros
+
+    shown = to_instant(ts_local)
+    wall, utc = F.unix_micros(shown), F.unix_micros(F.to_utc_timestamp(shown, zone))
+    assumed, next_day = wall - utc, offset_at(utc + DAY // MICROSECOND)
+    return (
+        F.when(next_day == assumed, "regular")
+        .when(offset_at(utc) != assumed, "gap")
+        .when(offset_at(wall - next_day) == next_day, "ambiguous")
+        .when(wall.isNotNull(), "regular")
+    )
 
 
 def local_hour(ts_utc: Column | str, zone: str = LOCAL_ZONE) -> Column:

@@ -12,16 +12,6 @@ PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
-def field(document: Column, path: str) -> Column:
-    """The value at a dotted path, or SQL null if it is absent. Names are case-sensitive."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
-
-
-def fields(value: Column) -> Column:
-    """An object's members as a map; null for anything but an object."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
-
-
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object``, ``null`` or ``absent``."""
     # How Spark's type names begin, for each JSON type other than a number.

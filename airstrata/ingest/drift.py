@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import json_values as js
 from airstrata.functions.clock import day_of
-from airstrata.ingest.pages import results
+from airstrata.ingest.pages import MEMBERS, results
 from airstrata.operators.dedup import drop_copies
 
 MAX_AGREED_FIELDS = 1000
@@ -46,8 +46,7 @@ def field_profile(pages: DataFrame, shape: list[AgreedField]) -> DataFrame:
     return (
         drop_copies(pages, "request_id", "load_ts", "http_status", "payload")
         .withColumn("load_day", day_of("load_ts"))
-        .select("load_day", F.explode(results()).alias("record"))
-        .withColumn("members", js.fields(F.col("record")))
+        .select("load_day", F.explode(results(MEMBERS)).alias("members"))
         .withColumn("field_name", F.explode(F.array_union(F.map_keys("members"), _texts(agreed))))
         .withColumn("json_type", js.json_type(F.try_element_at("members", name)))
         .groupBy("load_day", "field_name", "json_type")
@@ -62,12 +61,12 @@ def judge_runs(pages: DataFrame, shape: list[AgreedField], tolerated: float = 0.
     A run has ``tripped`` the breaker if more than the ``tolerated`` share of its records is broken.
     """
     element_no = F.col("element_no")
-    opens_good_page = F.col("results").isNotNull() & (F.zeroifnull(element_no) == 0)
+    opens_good_page = F.col("is_good") & (F.zeroifnull(element_no) == 0)
     counts = (
         drop_copies(pages, "request_id", "run_id", "load_ts", "http_status", "payload")
-        .select("run_id", "load_ts", results().alias("results"))
-        .select("*", F.posexplode_outer("results").alias("element_no", "record"))
-        .withColumn("members", js.fields(F.col("record")))
+        .select("run_id", "load_ts", results(MEMBERS).alias("results"))
+        .withColumn("is_good", F.col("results").isNotNull())
+        .select("*", F.posexplode_outer("results").alias("element_no", "members"))
         .groupBy("run_id")
         .agg(
             F.max("load_ts").alias("last_load_ts"),

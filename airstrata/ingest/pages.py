@@ -5,6 +5,14 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import json_values as js
 
+# The known fields of a record, each still of whatever JSON type the source gave it.
+RECORD = (
+    "struct<parameter: variant, unit: variant, quality: variant, value: variant, utc: variant,"
+    " coverage: struct<observed: variant>>"
+)
+# All top-level fields of a record, known or not.
+MEMBERS = "map<string, variant>"
+
 
 def parsed_page() -> Column:
     """The parsed response of a page with status 200, else null."""
@@ -13,10 +21,10 @@ def parsed_page() -> Column:
     return F.when(F.col("http_status") == 200, F.try_parse_json(enveloped))
 
 
-def results(parsed: Column | None = None) -> Column:
-    """The elements of a good page; null for any other page."""
+def results(element_type: str, parsed: Column | None = None) -> Column:
+    """The elements of a good page, else null. One that cannot take the type is a null element."""
     parsed = parsed_page() if parsed is None else parsed
-    return F.try_variant_get(parsed, "$[0].body.results", "array<variant>")
+    return F.try_variant_get(parsed, "$[0].body.results", f"array<{element_type}>")
 
 
 def announced_total(parsed: Column) -> Column:
@@ -26,7 +34,8 @@ def announced_total(parsed: Column) -> Column:
 
 def record_count() -> Column:
     """The number of elements on a good page; null for any other page."""
-    return F.array_size(results()).cast("bigint")
+    # No record is a boolean, so none is copied just to be counted.
+    return F.array_size(results("boolean")).cast("bigint")
 
 
 def page_records(pages: DataFrame, *page_columns: str) -> DataFrame:
@@ -35,23 +44,22 @@ def page_records(pages: DataFrame, *page_columns: str) -> DataFrame:
     A field of the wrong type or form becomes null. ``uncastable`` marks the rows in which that
     happened to the value or the time, as opposed to the source leaving them out.
     """
-    elements = pages.select(*page_columns, F.posexplode(results()).alias("record_no", "record"))
-
-    def member(path: str) -> Column:
-        return js.field(F.col("record"), path)
+    record = F.col("record")
 
     def was_lost(source: str, typed: str) -> Column:
-        return js.is_given(member(source)) & F.col(typed).isNull()
-
-    typed = elements.withColumns(
-        {
-            "parameter": js.as_string(member("parameter")),
-            "unit": js.as_string(member("unit")),
-            "quality": js.as_string(member("quality")),
-            "raw_value": js.as_measurement(member("value")),
-            "ts_utc": js.as_utc_time(member("utc")),
-            "observed": js.as_integer(member("coverage.observed")),
-        }
+        return js.is_given(record[source]) & F.col(typed).isNull()
+
+    typed = {
+        "parameter": js.as_string(record["parameter"]),
+        "unit": js.as_string(record["unit"]),
+        "quality": js.as_string(record["quality"]),
+        "raw_value": js.as_measurement(record["value"]),
+        "ts_utc": js.as_utc_time(record["utc"]),
+        "observed": js.as_integer(record["coverage"]["observed"]),
+    }
+    return (
+        pages.select(*page_columns, F.posexplode(results(RECORD)).alias("record_no", "record"))
+        .withColumns(typed)
+        .withColumn("uncastable", was_lost("value", "raw_value") | was_lost("utc", "ts_utc"))
+        .drop("record")
     )
-    uncastable = was_lost("value", "raw_value") | was_lost("utc", "ts_utc")
-    return typed.withColumn("uncastable", uncastable).drop("record")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import json_values as js
 from airstrata.ingest.fetches import FETCH, LOCATION_WINDOW, PAGE, counted_requests, fetch_outcomes
-from airstrata.ingest.pages import announced_total, parsed_page, results
+from airstrata.ingest.pages import RECORD, announced_total, parsed_page, results
 from airstrata.operators.dedup import keep_greatest
 from airstrata.storage.scratch import materialize
 
@@ -53,12 +53,11 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 def _page_digests(pages: DataFrame) -> DataFrame:
     """The last good answer for each page, reduced to its record times and announced total."""
     document = F.col("document")
-    digests = pages.withColumn("document", parsed_page()).withColumns(
-        {
-            "is_good": results(document).isNotNull(),
-            "times": F.transform(results(document), lambda r: js.as_string(js.field(r, "utc"))),
-            "found": announced_total(document),
-        }
+    times = F.transform(results("struct<utc: variant>", document)["utc"], js.as_string)
+    digests = (
+        pages.withColumn("document", parsed_page())
+        .withColumns({"times": times, "found": announced_total(document)})
+        .withColumn("is_good", F.col("times").isNotNull())
     )
     # Filtering before the aggregation would make Spark parse every body twice.
     carry = ["page_limit", "times", "found"]
@@ -73,22 +72,19 @@ def compare_refetches(pages: DataFrame) -> DataFrame:
     compared = windows.withColumn("run_id", F.explode(F.array("first_run_id", "last_run_id")))
     counted = keep_greatest(pages, PAGE, ["request_id"], ["http_status", "payload"])
 
-    def member(name: str) -> Column:
-        return js.field(F.col("record"), name)
-
     def copies_in(run: str) -> Column:
         return F.count_if(F.col("record_no").isNotNull() & (F.col("run_id") == F.col(run)))
 
     window = ["location_id", "window_start", "first_run_id", "last_run_id"]
     tallies = (
         counted.join(compared, FETCH)
-        .select("*", F.posexplode_outer(results()).alias("record_no", "record"))
+        .select("*", F.posexplode_outer(results(RECORD)).alias("record_no", "record"))
         .groupBy(
             *window,
             "sensor_id",
-            js.as_string(member("parameter")),
-            js.as_string(member("utc")),
-            js.as_number(member("value")),
+            js.as_string(F.col("record.parameter")),
+            js.as_string(F.col("record.utc")),
+            js.as_number(F.col("record.value")),
         )
         .agg(copies_in("first_run_id").alias("before"), copies_in("last_run_id").alias("after"))
     )

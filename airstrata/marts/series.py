@@ -33,12 +33,13 @@ def newest_two(silver: DataFrame) -> DataFrame:
     def of_row(number: int, name: str) -> Column:
         return F.max(F.when(F.col("age") == number, F.col(name)))
 
+    newest = ("hour_utc", "value", "reading_id", "load_ts")
     return (
         silver.withColumn("age", age)
         .where(F.col("age") <= 2)
         .groupBy(*SERIES)
         .agg(
-            *(of_row(1, name).alias(name) for name in ("hour_utc", "value", "reading_id", "load_ts")),
+            *(of_row(1, name).alias(name) for name in newest),
             of_row(2, "hour_utc").alias("previous_hour"),
             of_row(2, "value").alias("previous_value"),
         )

@@ -53,7 +53,7 @@ class Backfill:
         """
         is_wanted = reduce(or_, (within("ts_utc", *chunk) for chunk in chunks))
         days = [day for chunk in chunks for day in days_in(*chunk)]
-        self.raw.overwrite(self._readings.where(is_wanted).dropDuplicates(["reading_id"]), days)
+        self.raw.overwrite(self._readings.where(is_wanted).distinct(), days)
         finished = {_note(chunk): True for chunk in chunks}
         self.silver.merge(valid_readings(self.raw.read(days), self._rules), days, **finished)
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.ingest.drift import AgreedField, judge_runs
-from airstrata.ingest.pages import results
+from airstrata.ingest.pages import record_count
 from airstrata.monitoring.alerts import record_data_alerts
 from airstrata.sources.inputs import API_PAGES
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table, TableSpec
 
-ADMITTED_PAGES = TableSpec("admitted_pages", API_PAGES, daily_by="load_ts")
+ADMITTED_PAGES = TableSpec("admitted_pages", API_PAGES, monthly_by="load_ts")
 
 
 def screen_runs(lake: Lakehouse, pages: DataFrame, shape: list[AgreedField]) -> DataFrame:
@@ -39,7 +39,7 @@ def admit_pages(lake: Lakehouse, pages: DataFrame, shape: list[AgreedField]) ->
     """Store the good pages of the runs that pass; return the verdicts with the pages stored."""
     verdicts = screen_runs(lake, pages, shape)
     table = Table(lake, ADMITTED_PAGES)
-    good = pages.where(results().isNotNull()).dropDuplicates(["request_id"])
-    table.insert_new(without_tripped_runs(good, verdicts), ["request_id"], origin=pages)
+    good = without_tripped_runs(pages.where(record_count().isNotNull()).distinct(), verdicts)
+    table.insert_new(good, ["request_id"], table.time_span(pages))
     stored = table.read().groupBy("run_id").agg(F.count("*").alias("admitted_pages"))
     return verdicts.join(stored, "run_id", "left").fillna({"admitted_pages": 0})

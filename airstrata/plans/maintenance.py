@@ -22,7 +22,12 @@ from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table
 from airstrata.storage.versions import partition_of
 from airstrata.streaming.pages import GOOD_PAGES, REJECTED_PAGES
-from airstrata.streaming.readings import DELIVERED_ONCE, HOURLY_INCREMENTS
+from airstrata.streaming.readings import (
+    COUNTED_READINGS,
+    DELIVERED_ONCE,
+    FEED_HEALTH,
+    HOURLY_INCREMENTS,
+)
 from airstrata.streaming.watchdogs import BURST_ALERTS, DELIVERY_SPANS, FINAL_FAILURES
 
 MAX_WRITES_PER_PARTITION = 24
@@ -48,8 +53,10 @@ TABLES = (
     DATA_ALERTS,
     GOOD_PAGES,
     REJECTED_PAGES,
+    COUNTED_READINGS,
     HOURLY_INCREMENTS,
     DELIVERED_ONCE,
+    FEED_HEALTH,
     DELIVERY_SPANS,
     FINAL_FAILURES,
     BURST_ALERTS,

@@ -47,7 +47,7 @@ class Transform:
             feed = self.silver.feed
             rejected = rejected_readings(readings, after, self._rules, feed, before)
             arrivals = readings.select("load_ts").union(before.select("load_ts"))
-            self.quarantine.insert_new(rejected, feed.identity, origin=arrivals)
+            self.quarantine.insert_new(rejected, feed.identity, self.quarantine.time_span(arrivals))
 
         self.silver.merge(valid_readings(readings, self._rules), before_commit=set_aside, **notes)
 

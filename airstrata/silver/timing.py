@@ -24,22 +24,14 @@ def resolve_clocks(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     A wall time is a ``gap`` if the clocks skipped it and ``ambiguous`` if they showed it twice.
     The source's own UTC stamp wins; ``mismatch`` marks loggers whose two stamps disagree.
     """
-    local, derived = F.col("ts_local"), F.col("derived_utc")
-    offset_next_day = clock.to_local(derived + DAY, zone) - (derived + DAY)
-    alternative = local - offset_next_day
-    kind = (
-        F.when(local.isNull(), "missing")
-        .when(clock.to_local(derived, zone) != local, "gap")
-        .when((alternative != derived) & (clock.to_local(alternative, zone) == local), "ambiguous")
-        .otherwise("regular")
-    )
+    local = F.col("ts_local")
     return (
         drop_copies(readings, "reading_id", "location_id", "ts_utc", "ts_local")
         .withColumn("derived_utc", clock.to_utc(local, zone))
         .select(
             "reading_id",
             "location_id",
-            kind.alias("clock_kind"),
+            F.coalesce(clock.wall_time_kind(local, zone), F.lit("missing")).alias("clock_kind"),
             "derived_utc",
             F.coalesce("ts_utc", "derived_utc").alias("resolved_utc"),
             F.coalesce(clock.to_local("ts_utc", zone) != local, F.lit(False)).alias("mismatch"),
@@ -78,7 +70,7 @@ def monthly_lateness(readings: DataFrame) -> DataFrame:
 
 
 def late_windows(readings: DataFrame) -> DataFrame:
-    """Each station's hours that got late data, joined into ranges; the reprocess job takes these."""
+    """Each station's hours that got late data, joined into ranges that can be reprocessed."""
     hours = (
         _timed(readings)
         .where(is_late())

@@ -30,10 +30,10 @@ class Mart(Table):
         super()._update(write, replaced, notes)
         self._point_view()
 
-    def _write(self, rows: DataFrame, scope: Scope = None) -> list[str]:
+    def _write(self, rows: DataFrame, scope: Scope = None, rebalance: bool = False) -> list[str]:
         # A plain table ignores surplus columns; for a mart they mean that its declaration is stale.
         require_schema(rows.schema, self.spec.schema, self.view)
-        return super()._write(rows, scope)
+        return super()._write(rows, scope, rebalance)
 
     def _point_view(self) -> None:
         if folders := self.version().folders:

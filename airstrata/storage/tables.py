@@ -6,13 +6,14 @@ them. Partitions are days or months; lists of such dates are all that is ever co
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airstrata.functions.clock import day_of, month_of
+from airstrata.functions.clock import EPOCH, at, day_of, month_of
 from airstrata.operators.joins import join_null_safe
 from airstrata.schemas import no_rows_sql, require_schema
 from airstrata.storage import files
@@ -25,6 +26,8 @@ _PERIOD = "period"
 
 # The partitions in which these dates lie; ``None`` stands for the whole table.
 Scope = Collection[date] | None
+# The least and the greatest value of the time column by which a table is partitioned.
+TimeSpan = tuple[datetime, datetime]
 
 
 class WriteConflict(RuntimeError):
@@ -41,9 +44,9 @@ class TableSpec:
     monthly_by: str | None = None
 
     @property
-    def is_partitioned(self) -> bool:
-        """Whether parts of the table can be replaced on their own."""
-        return bool(self.daily_by or self.monthly_by)
+    def time_column(self) -> str | None:
+        """The column by which the table is partitioned, if it is."""
+        return self.daily_by or self.monthly_by
 
     def period(self) -> Column:
         """The partition of a row."""
@@ -80,13 +83,25 @@ class Table:
         """The rows of some partitions or of all. No other partition's files are even listed."""
         return self._scan(self.spec.select((version or self.version()).folders, scope))
 
+    def read_span(self, span: TimeSpan, version: Version | None = None) -> DataFrame:
+        """The rows of a stretch of time. Within a partition, files outside it are skipped."""
+        version, (first, last) = version or self.version(), span
+        later = [day for day in version.partitions() if first.date() < day <= last.date()]
+        is_inside = F.col(self.spec.time_column).between(at(first), at(last))
+        return self.read([first.date(), *later], version).where(is_inside)
+
+    def time_span(self, rows: DataFrame) -> TimeSpan:
+        """A stretch of time into which all ``rows`` fall."""
+        first, last = rows.agg(F.min(self.spec.time_column), F.max(self.spec.time_column)).first()
+        return first or EPOCH, last or EPOCH
+
     def partitions_of(self, rows: DataFrame) -> list[date]:
         """The partitions into which ``rows`` fall, in ascending order."""
         return sorted(period for (period,) in rows.select(self.spec.period()).distinct().collect())
 
     def overwrite(self, rows: DataFrame, scope: Scope = None, **notes: Any) -> None:
         """Make ``rows`` the content of ``scope``. A partition that gets no rows is emptied."""
-        self._update(lambda _: self._write(rows, scope), scope, notes)
+        self._update(lambda _: self._write(rows, scope, rebalance=True), scope, notes)
 
     def rewrite(
         self,
@@ -103,7 +118,7 @@ class Table:
 
         def write(seen: Version) -> list[str]:
             stored = self.read(scope, seen)
-            folders = self._write(change(stored), scope)
+            folders = self._write(change(stored), scope, rebalance=True)
             if before_commit:
                 before_commit(stored, self._scan(folders))
             return folders
@@ -111,22 +126,20 @@ class Table:
         self._update(write, scope, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` without reading or rewriting the stored ones."""
+        """Add ``rows`` without a shuffle, and without reading or rewriting the stored ones."""
         self._update(lambda _: self._write(rows), [], notes)
 
     def insert_new(
-        self, rows: DataFrame, key: Sequence[str], origin: DataFrame | None = None, **notes: Any
+        self, rows: DataFrame, key: Sequence[str], span: TimeSpan | None = None, **notes: Any
     ) -> None:
         """Append those ``rows`` whose key is not stored yet, so that a repeat adds nothing.
 
-        If a key always falls into the same partition, pass the input from which the rows were
-        made as ``origin``: only its partitions are then searched.
+        If a key always has the same time, pass a ``span`` that covers the rows: only that is then
+        searched, so the work does not grow with the table.
         """
 
         def write(seen: Version) -> list[str]:
-            if not seen.folders:
-                return self._write(rows)
-            stored = self.read(None if origin is None else self.partitions_of(origin), seen)
+            stored = self.read_span(span, seen) if span else self.read(None, seen)
             return self._write(join_null_safe(rows, stored.select(*key), key, "left_anti"))
 
         self._update(write, [], notes)
@@ -151,24 +164,24 @@ class Table:
                 return
         raise WriteConflict(f"{self.spec.name}: gave up after {MAX_WRITE_ATTEMPTS} attempts")
 
-    def _write(self, rows: DataFrame, scope: Scope = None) -> list[str]:
+    def _write(self, rows: DataFrame, scope: Scope = None, rebalance: bool = False) -> list[str]:
         rows = rows.select(*self.spec.schema.names)
         require_schema(rows.schema, self.spec.schema, self.spec.name)
         target = files.OwnFolder(self._spark, self.path, _WRITE_PREFIX)
         self._own_writes[target.name] = target
-        if self.spec.is_partitioned:
-            # Rebalancing gives a small partition one file and a large one many tasks.
-            dated = rows.withColumn(_PERIOD, self.spec.period()).hint("rebalance", _PERIOD)
-            dated.write.partitionBy(_PERIOD).parquet(target.path)
-        else:
-            rows.write.parquet(target.path)
+        partitioning = {_PERIOD: self.spec.period()} if self.spec.time_column else {}
+        rows = rows.withColumns(partitioning)
+        if rebalance:
+            # This gives a small partition one file, and a large one many tasks.
+            rows = rows.hint("rebalance", *partitioning)
+        rows.write.partitionBy(*partitioning).parquet(target.path)
         folders = self._folders_of(target.name)
         if self.spec.select(folders, scope) != folders:
             raise ValueError(f"{self.spec.name}: rows lie outside the partitions to replace")
         return folders
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self.spec.is_partitioned:
+        if not self.spec.time_column:
             return [write]
         names = files.names_in(self._spark, f"{self.path}/{write}", f"{_PERIOD}=")
         return [f"{write}/{name}" for name in names]

@@ -10,15 +10,15 @@ from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 from airstrata.streaming.job import StreamJob
 
-GOOD_PAGES = TableSpec("landed_pages", columns(API_PAGES, records=BIGINT), daily_by="load_ts")
-REJECTED_PAGES = TableSpec("rejected_pages", API_PAGES, daily_by="load_ts")
+GOOD_PAGES = TableSpec("landed_pages", columns(API_PAGES, records=BIGINT), monthly_by="load_ts")
+REJECTED_PAGES = TableSpec("rejected_pages", API_PAGES, monthly_by="load_ts")
 
 
 class PageIntake(StreamJob):
     """Stores each request exactly once, as a good page or as a reject.
 
     The tables themselves remember which requests came, so a repeat is caught however late it is.
-    A repeat has the same load day, and only that partition's ids are read.
+    A repeat has the same load time, so only the ids of the batch's own stretch of time are read.
     """
 
     name = "page_intake"
@@ -31,10 +31,10 @@ class PageIntake(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pages = batch.dropDuplicates(["request_id"]).withColumn("records", record_count()).persist()
-        is_good = F.col("records").isNotNull()
+        is_good, span = F.col("records").isNotNull(), self.good.time_span(batch)
         try:
-            self.good.insert_new(pages.where(is_good), ["request_id"], origin=pages)
-            self.rejected.insert_new(pages.where(~is_good), ["request_id"], origin=pages)
+            self.good.insert_new(pages.where(is_good), ["request_id"], span)
+            self.rejected.insert_new(pages.where(~is_good), ["request_id"], span)
         finally:
             pages.unpersist()
 

@@ -11,7 +11,7 @@ from airstrata.monitoring.alerts import failure_time
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.streaming.pages import PageIntake
-from airstrata.streaming.readings import LiveHourly, LoadDedup, TransformOnArrival
+from airstrata.streaming.readings import FeedHealth, LiveHourly, LoadDedup, TransformOnArrival
 from airstrata.streaming.watchdogs import AlertThrottle, SilenceWatch
 
 
@@ -41,6 +41,13 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.replay(Inputs(spark, data_dir).raw_readings, F.col("load_ts"))
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that landed each hour per pollutant, and how many were invalid or late."""
+    inputs = Inputs(spark, data_dir)
+    job = FeedHealth(*_workplace(spark), inputs.unit_rules)
+    return job.replay(inputs.raw_readings, F.col("load_ts"))
+
+
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of more than three hours in which a station delivered nothing."""
     job = SilenceWatch(*_workplace(spark))

@@ -1,31 +1,34 @@
-"""Stream jobs over raw readings: the transform, a live hourly view, and deduplication."""
+"""Stream jobs over raw readings: the transform, live views, and deduplication."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import HOUR
+from airstrata.functions.clock import HOUR, from_instant, to_instant
 from airstrata.functions.numeric import nan_as_null
 from airstrata.plans.transform import Transform
 from airstrata.quality.gate import Run
 from airstrata.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
-from airstrata.silver.cleaning import READINGS, SILVER_KEY, valid_readings
+from airstrata.silver.cleaning import READINGS, SILVER_KEY, convert_units, is_valid, valid_readings
+from airstrata.silver.timing import is_late
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 from airstrata.streaming.job import StreamJob
-from airstrata.streaming.state import append_batch, first_sightings
+from airstrata.streaming.state import first_sightings, has_batch
 
+_STATION_HOUR = columns(location_id=BIGINT, pollutant=STRING, hour_utc=TIMESTAMP)
+_LOAD_COUNTS = ("row_count", "invalid_count", "late_count")
+
+COUNTED_READINGS = TableSpec(
+    "live_counted_readings",
+    columns(_STATION_HOUR, value=DOUBLE, reading_id=BIGINT, load_ts=TIMESTAMP, batch_id=BIGINT),
+    monthly_by="load_ts",
+)
 HOURLY_INCREMENTS = TableSpec(
     "live_hourly_increments",
-    columns(
-        location_id=BIGINT,
-        pollutant=STRING,
-        hour_utc=TIMESTAMP,
-        reading_count=BIGINT,
-        sum_value=DOUBLE,
-        max_value=DOUBLE,
-    ),
+    columns(_STATION_HOUR, reading_count=BIGINT, sum_value=DOUBLE, max_value=DOUBLE),
+    monthly_by="hour_utc",
 )
 DELIVERED_ONCE = TableSpec(
     "live_readings",
@@ -37,6 +40,12 @@ DELIVERED_ONCE = TableSpec(
         reading_id=BIGINT,
         raw_value=DOUBLE,
     ),
+    monthly_by="load_ts",
+)
+FEED_HEALTH = TableSpec(
+    "live_feed_health",
+    columns(load_hour=TIMESTAMP, pollutant=STRING, **dict.fromkeys(_LOAD_COUNTS, BIGINT)),
+    monthly_by="load_hour",
 )
 
 
@@ -73,26 +82,30 @@ class LiveHourly(StreamJob):
 
     def __init__(self, lake: Lakehouse, inbox: str, rules: DataFrame) -> None:
         super().__init__(lake, inbox)
-        self.increments = Table(lake, HOURLY_INCREMENTS)
+        self._counted = Table(lake, COUNTED_READINGS)
+        self._increments = Table(lake, HOURLY_INCREMENTS)
         self._rules = rules
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         in_time = stream.where(F.col("load_ts") <= F.col("ts_utc") + self.max_lateness)
         valid = valid_readings(in_time, self._rules)
-        return first_sightings(valid, ["reading_id", *SILVER_KEY, "value"])
+        return valid.select(*SILVER_KEY, "value", "reading_id", "load_ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        increments = batch.groupBy(*SILVER_KEY).agg(
+        if has_batch(self._increments, batch_id):
+            return
+        new = first_sightings(self._counted, batch, "reading_id", batch_id)
+        increments = new.groupBy(*SILVER_KEY).agg(
             F.count("*").alias("reading_count"),
             F.sum("value").alias("sum_value"),
             F.max("value").alias("max_value"),
         )
-        append_batch(self.increments, increments, batch_id)
+        self._increments.append(increments, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Per station, pollutant and hour: the number of readings, their mean and their maximum."""
-        readings = F.sum("reading_count")
-        return self.increments.read().groupBy(*SILVER_KEY).agg(
+        increments, readings = self._increments.read(), F.sum("reading_count")
+        return increments.groupBy(*SILVER_KEY).agg(
             readings.alias("reading_count"),
             (F.sum("sum_value") / readings).alias("mean_value"),
             F.max("max_value").alias("max_value"),
@@ -100,26 +113,66 @@ class LiveHourly(StreamJob):
 
 
 class LoadDedup(StreamJob):
-    """Drops records that one load delivered twice. A restatement by another load gets through."""
+    """Drops records that one load delivered twice. A restatement by another load gets through.
+
+    Copies share their load time, so a batch is compared only with the stored rows of its own
+    loads. Older loads are never read again, and nothing stays in memory between batches.
+    """
 
     name = "load_dedup"
     schema = READINGS.schema
 
     def __init__(self, lake: Lakehouse, inbox: str) -> None:
         super().__init__(lake, inbox)
-        self.kept = Table(lake, DELIVERED_ONCE)
+        self._kept = Table(lake, DELIVERED_ONCE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(
-            stream.where(F.col("ts_utc").isNotNull()),
-            ["location_id", "sensor_id", "ts_utc", "load_ts"],
+        return stream.where(F.col("ts_utc").isNotNull()).select(*DELIVERED_ONCE.schema.names)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        key = ["location_id", "sensor_id", "ts_utc", "load_ts"]
+        once = batch.groupBy(*key).agg(
             F.min("reading_id").alias("reading_id"),
             F.min_by(nan_as_null("raw_value"), "reading_id").alias("raw_value"),
         )
+        self._kept.insert_new(once, key, self._kept.time_span(batch))
+
+    def result(self) -> DataFrame:
+        """Every row that was let through."""
+        return self._kept.read()
+
+
+class FeedHealth(StreamJob):
+    """How many rows land each hour, and how many of them are invalid or late.
+
+    The state is three counts per hour and pollutant. The watermark closes an hour once loads have
+    moved a week past it, so files have to land within a week of their turn.
+    """
+
+    name = "feed_health"
+    schema = READINGS.schema
+
+    def __init__(self, lake: Lakehouse, inbox: str, rules: DataFrame) -> None:
+        super().__init__(lake, inbox)
+        self._updates = Table(lake, FEED_HEALTH)
+        self._rules = rules
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        counts = (F.count("*"), F.count_if(~is_valid()), F.count_if(is_late()))
+        return (
+            convert_units(stream, self._rules)
+            .withColumn("loaded", to_instant("load_ts"))
+            .withWatermark("loaded", "7 days")
+            .groupBy(F.window("loaded", "1 hour"), "pollutant")
+            .agg(*(count.alias(name) for name, count in zip(_LOAD_COUNTS, counts, strict=True)))
+            .withColumn("load_hour", from_instant(F.col("window.start")))
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        append_batch(self.kept, batch, batch_id)
+        self._updates.append(batch)
 
     def result(self) -> DataFrame:
-        """Every row that was let through."""
-        return self.kept.read()
+        """The counts per load hour and pollutant, which is null for rows that match no rule."""
+        # Counts only grow, so the greatest is the latest, and a replayed batch does no harm.
+        latest = [F.max(name).alias(name) for name in _LOAD_COUNTS]
+        return self._updates.read().groupBy("load_hour", "pollutant").agg(*latest)

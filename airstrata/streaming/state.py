@@ -1,4 +1,9 @@
-"""What streams remember across batches. A hot key is always reduced before it is shuffled."""
+"""What streams remember across batches.
+
+Memory that grows with the rows is kept in tables, not in Spark's state store. That store would
+hold every key of a large catch-up batch on the executors, send all rows of a hot key to one task,
+and drop rows that land behind its watermark.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -6,48 +11,26 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import HOUR, month_of, to_instant
+from airstrata.functions.clock import month_of
 from airstrata.operators.spans import merge_spans
 from airstrata.storage.tables import Table
 
-# How far behind the newest load a row may land and still be processed by ``first_sightings``.
-MAX_DISORDER = HOUR
-
-
-def first_sightings(
-    stream: DataFrame, key: Sequence[str], *aggregates: Column, disorder: timedelta = MAX_DISORDER
-) -> DataFrame:
-    """Emit each ``key`` of a load once, in the batch in which it first occurs (in update mode).
-
-    The watermark follows ``load_ts``, so the keys of old loads are forgotten, while a reading is
-    never dropped for its time of measurement.
-
-    ``dropDuplicates`` would send all copies of a key to one task. This is an aggregation instead:
-    it notes the first and the last batch that held the key, and the key is new if they are one.
-    """
-    batch = F.col("_batch")
-    return (
-        stream.withColumns({"_loaded": to_instant("load_ts"), "_batch": F.current_timestamp()})
-        .withWatermark("_loaded", f"{disorder.total_seconds():.0f} seconds")
-        .groupBy("_loaded", *key)
-        .agg((F.min(batch) == F.max(batch)).alias("_is_new"), *aggregates)
-        .where("_is_new")
-        .drop("_loaded", "_is_new")
-    )
-
 
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether a table that notes ``batch_id`` with each write holds this batch already."""
     return batch_id <= table.version().notes.get("batch_id", -1)
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append the outcome of a batch exactly once, however often the batch is replayed."""
-    if has_batch(table, batch_id):
-        # The stream's state only moves on if the batch is computed.
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.append(rows, batch_id=batch_id)
+def first_sightings(seen: Table, batch: DataFrame, identity: str, batch_id: int) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch held; the same again after a replay.
+
+    Rows that share their ``identity`` are copies. Each is stored in ``seen``, with the id of the
+    batch that first held it. Only the stretch of time that the batch covers is searched.
+    """
+    span = seen.time_span(batch)
+    tagged = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    seen.insert_new(tagged, [identity], span)
+    return seen.read_span(span).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 class SpanLog:

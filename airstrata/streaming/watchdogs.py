@@ -17,7 +17,7 @@ from airstrata.sources.inputs import TASK_ATTEMPTS
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 from airstrata.streaming.job import StreamJob
-from airstrata.streaming.state import SpanLog
+from airstrata.streaming.state import SpanLog, first_sightings
 
 DELIVERY_SPANS = TableSpec(
     "station_delivery_spans",
@@ -111,11 +111,7 @@ class AlertThrottle(StreamJob):
         return failures.select("attempt_id", "client_id", "job", failure_time().alias("failed_ts"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A failure is stored with the batch that first held it, and only that batch counts it.
-        tagged = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._failures.insert_new(tagged, ["attempt_id"], origin=batch)
-        stored = self._failures.read(self._failures.partitions_of(batch))
-        new = stored.where(F.col("batch_id") == batch_id).withColumns(
+        new = first_sightings(self._failures, batch, "attempt_id", batch_id).withColumns(
             {"failure_count": F.lit(1), "first_attempt_id": F.col("attempt_id")}
         )
         self._bursts.extend(new, "failed_ts", batch_id)

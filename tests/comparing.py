@@ -12,7 +12,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

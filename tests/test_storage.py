@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstrata.plans.maintenance import compact
-from airstrata.schemas import BIGINT, DATE, SchemaMismatch, columns, from_values
+from airstrata.schemas import BIGINT, DATE, TIMESTAMP, SchemaMismatch, columns, from_values
 from airstrata.storage import files, tables
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.marts import Mart
 from airstrata.storage.scratch import materialize, scratch_folder
 from airstrata.storage.tables import Table, TableSpec, WriteConflict
-from tests.rows import day, values
+from tests.rows import day, hour, values
 from tests.stops import Stopped, stop_before_commit
 
 SCHEMA = columns(id=BIGINT, day=DATE)
@@ -75,13 +75,23 @@ def test_a_stop_leaves_the_old_rows_and_notes(lake, rows):
 def test_insert_new_adds_each_key_once_even_a_null(lake, rows):
     table = Table(lake, DAILY)
     table.insert_new(rows({1: 0, None: 0}), ["id"])
-    batch = rows({1: 0, None: 0, 2: 1})
-    table.insert_new(batch, ["id"], origin=batch)
-    table.insert_new(batch, ["id"], origin=batch)
+    for _ in range(2):
+        table.insert_new(rows({1: 0, None: 0, 2: 1}), ["id"])
     assert values(table.read(), "id") == [1, 2, None]
     assert table.version().number == 2
 
 
+def test_a_time_span_reads_no_other_month(spark, lake):
+    schema = columns(id=BIGINT, at=TIMESTAMP)
+    table = Table(lake, TableSpec("times", schema, monthly_by="at"))
+    table.append(from_values(spark, schema, [(n, hour(n)) for n in (-1, 4, 5, 800, 801, 2000)]))
+    span = table.time_span(from_values(spark, schema, [(0, hour(5)), (0, hour(800))]))
+    assert values(table.read_span(span), "id") == [5, 800]
+    assert sorted(table.read_span(span).inputFiles()) == sorted(
+        table.read([day(0), day(31)]).inputFiles()
+    )
+
+
 @pytest.mark.parametrize(("rival_day", "attempts"), [(0, 2), (1, 1)])
 def test_a_rewrite_starts_again_only_if_a_rival_changed_its_days(lake, rows, rival_day, attempts):
     calls = []

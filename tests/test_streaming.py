@@ -4,7 +4,7 @@ from pyspark.errors import StreamingQueryException
 from airstrata.functions.clock import MICROSECOND, MINUTE
 from airstrata.plans.alerting import outbox
 from airstrata.streaming.pages import PageIntake
-from airstrata.streaming.readings import LiveHourly, LoadDedup, TransformOnArrival
+from airstrata.streaming.readings import FeedHealth, LiveHourly, LoadDedup, TransformOnArrival
 from airstrata.streaming.watchdogs import AlertThrottle, SilenceWatch
 from tests.rows import attempt, frame, hour, page, reading, record, values
 from tests.stops import Stopped, stop_before_commit
@@ -71,13 +71,24 @@ def test_live_hours_count_a_reading_once_and_only_if_it_is_in_time(lake, rules):
     assert values(job.result(), "reading_count", "mean_value") == [(1, 1.0), (2, 20.0)]
 
 
-def test_copies_are_dropped_across_batches_and_old_loads_are_forgotten(lake):
+def test_copies_are_dropped_across_batches_in_any_order_without_memory(lake):
     job = LoadDedup(lake, lake.path("inbox"))
     deliver(job, reading(1, hour(0), 1.0), reading(2, None, 2.0))
     copy, restated = reading(3, hour(0), 3.0), reading(4, hour(0), 4.0, load_ts=hour(2))
     deliver_twice(job, copy, restated)
-    query = deliver(job, restated, reading(5, hour(-9000), 5.0, load_ts=hour(100)))
-    assert values(job.result(), "reading_id") == [1, 4, 5]
+    deliver(job, restated, reading(5, hour(-9000), 5.0, load_ts=hour(900)))
+    query = deliver(job, copy, reading(6, hour(1), 6.0))
+    assert values(job.result(), "reading_id") == [1, 4, 5, 6]
+    assert not query.lastProgress.stateOperators
+
+
+def test_feed_health_adds_up_across_batches_and_forgets_closed_hours(lake, rules):
+    job = FeedHealth(lake, lake.path("inbox"), rules)
+    deliver(job, reading(1, hour(0), 1.0))
+    deliver_twice(job, reading(2, hour(0), -1.0), reading(3, hour(-5), 1.0, load_ts=hour(1)))
+    query = deliver(job, reading(4, hour(900), 1.0))
+    counts = values(job.result(), "load_hour", "row_count", "invalid_count", "late_count")
+    assert counts == [(hour(1), 3, 1, 1), (hour(901), 1, 0, 0)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
