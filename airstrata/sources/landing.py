@@ -35,13 +35,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A line that is not JSON, or does not say what was requested, has its text in ``corrupt_line``
     and affects no other line. A filter on ``location_id`` skips the other locations' folders.
     """
-    lines = spark.read.schema(columns(value=STRING, location_id=BIGINT)).text(folder)
+    lines = spark.read.schema(columns(value=STRING)).text(folder)
+    # Before anything has landed, there is no folder from which the column could come.
+    location = F.col("location_id") if "location_id" in lines.columns else F.lit(None)
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt_line"}
     parsed = F.from_json("value", columns(LINE, corrupt_line=STRING), options)
     # A generator keeps Spark from parsing a line once per filter, or only the fields that a query
     # selects, which would make it depend on the query whether a line is corrupt.
     pages = lines.where(F.trim("value") != "").select(
-        "*", F.col("_metadata.file_path").alias("file"), F.inline(F.array(parsed))
+        "value",
+        location.cast(BIGINT).alias("location_id"),
+        F.col("_metadata.file_path").alias("file"),
+        F.inline(F.array(parsed)),
     )
     gaps = [F.col(name).isNull() for name in LINE.names if name not in _OPTIONAL_FIELDS]
     corrupt = F.when(reduce(or_, gaps), F.col("value")).otherwise(F.col("corrupt_line"))

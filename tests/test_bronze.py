@@ -150,6 +150,10 @@ def test_a_rebuild_removes_what_the_source_withdrew(spark, lake, rules):
     assert gold_means(lake) == [10.0]
 
 
+def test_an_empty_landing_zone_has_no_pages(lake, tmp_path):
+    assert landing.readable_pages(scan_landing(lake, str(tmp_path))).isEmpty()
+
+
 def test_landed_pages_come_back_exactly_and_a_corrupt_line_harms_no_other(spark, lake, tmp_path):
     sent = pages(
         spark,
