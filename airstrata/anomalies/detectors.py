@@ -22,7 +22,11 @@ MIN_PEERS = 3
 
 
 def baseline_outliers(silver: DataFrame, hours: int = 168, threshold: float = 4.0) -> DataFrame:
-    """Rows more than ``threshold`` standard deviations from the mean of the ``hours`` before."""
+    """Rows more than ``threshold`` standard deviations from the mean of the ``hours`` before.
+
+    Baselines come from running sums, which lose the last digits. In the rare series where those
+    decide whether a baseline varies enough to be used, it is measured again value by value.
+    """
     numbered, series = along_series(silver)
     value, count, mean = F.col("value"), F.col("baseline_count"), F.col("baseline_mean")
     sums = numbered.withColumns(
@@ -33,14 +37,19 @@ def baseline_outliers(silver: DataFrame, hours: int = 168, threshold: float = 4.
         }
     )
     variance = F.try_divide(F.col("squares") - F.col("total") * mean, count - 1)
+    spread = F.col("baseline_sd")
+    score = F.try_divide(value - mean, spread)
+    is_close_call = F.col("is_far") & (F.abs(spread - MIN_STANDARD_DEVIATION) < MIN_SPREAD)
+    exact = F.stddev_samp(value).over(series.rangeBetween(-hours, -1))
     return (
-        sums.where(count >= MIN_BASELINE_HOURS)
-        .withColumn("baseline_mean", F.try_divide("total", count))
+        sums.withColumn("baseline_mean", F.try_divide("total", count))
         .withColumn("baseline_sd", F.sqrt(F.greatest(variance, F.lit(0.0))))
-        .where(F.col("baseline_sd") >= MIN_STANDARD_DEVIATION)
-        .withColumn("score", F.try_divide(value - mean, "baseline_sd"))
-        .where(exceeds(F.abs("score"), threshold))
-        .select(*SILVER_KEY, "value", "baseline_count", "baseline_mean", "baseline_sd", "score")
+        .withColumn("is_far", (count >= MIN_BASELINE_HOURS) & exceeds(F.abs(score), threshold))
+        .withColumn("remeasure", F.bool_or(is_close_call).over(Window.partitionBy(*SERIES)))
+        .where(F.col("is_far") | F.col("remeasure"))
+        .withColumn("baseline_sd", F.when(F.col("remeasure"), exact).otherwise(spread))
+        .where(F.col("is_far") & (spread >= MIN_STANDARD_DEVIATION))
+        .select(*SILVER_KEY, value, count, mean, spread, score.alias("score"))
     )
 
 

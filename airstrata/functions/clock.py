@@ -97,7 +97,7 @@ def to_utc(ts_local: Column | str, zone: str = LOCAL_ZONE) -> Column:
 
 
 def wall_time_kind(ts_local: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    """``gap`` if the clocks skipped a time, ``ambiguous`` if they showed it twice, or ``regular``."""
+    """``gap`` if the clocks skipped a time, ``ambiguous`` if it came twice, else ``regular``."""
 
     def offset_at(micros: Column) -> Column:
         return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), zone)) - micros

@@ -13,7 +13,7 @@ from airstrata.marts import (
     rankings,
     series,
 )
-from airstrata.silver.cleaning import SILVER_KEY, keep_latest, silver_of, valid_readings
+from airstrata.silver.cleaning import SILVER_KEY, keep_latest, silver_of, valid_of, valid_readings
 from airstrata.sources.inputs import Inputs
 from airstrata.stations.sites import group_into_sites
 from airstrata.storage.lakehouse import Lakehouse
@@ -22,8 +22,7 @@ from airstrata.storage.tables import Table
 
 def station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly figures per station and pollutant over all sensors and sub-hourly readings."""
-    inputs = Inputs(spark, data_dir)
-    return aggregates.station_hours(valid_readings(inputs.raw_readings, inputs.unit_rules))
+    return aggregates.station_hours(valid_of(Inputs(spark, data_dir)))
 
 
 def station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,8 @@ def station_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_mean_vs_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's annual means against the annual limits."""
     inputs = Inputs(spark, data_dir)
-    return exceedances.annual_means(_limited_silver(inputs, "annual_limit"), inputs.pollutant_limits)
+    silver = _limited_silver(inputs, "annual_limit")
+    return exceedances.annual_means(silver, inputs.pollutant_limits)
 
 
 def exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,16 +154,13 @@ def value_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily numbers of delivering stations and sensors, and of stations seen in 30 days."""
-    inputs = Inputs(spark, data_dir)
-    return network.daily_counts(valid_readings(inputs.raw_readings, inputs.unit_rules))
+    return network.daily_counts(valid_of(Inputs(spark, data_dir)))
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and all-time distinct counts, estimated from stored daily sketches."""
-    inputs = Inputs(spark, data_dir)
-    valid = valid_readings(inputs.raw_readings, inputs.unit_rules)
     sketches = Table(Lakehouse.scratch(spark, "sketches"), network.DAILY_SKETCHES)
-    sketches.overwrite(network.daily_sketches(valid))
+    sketches.overwrite(network.daily_sketches(valid_of(Inputs(spark, data_dir))))
     return network.estimated_counts(sketches.read())
 
 

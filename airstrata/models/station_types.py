@@ -22,7 +22,8 @@ def daily_profiles(silver: DataFrame, pollutant: str, zone: str = LOCAL_ZONE) ->
     """
     curve, profile = F.col("curve"), F.col("profile")
     by_hour = F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"]
-    rounded = F.transform(profile, lambda value: comparable(value))
+    scaled = F.transform(curve, lambda mean: mean / F.col("level"))
+    rounded = F.transform(profile, comparable)
     return (
         silver.where(F.col("pollutant") == pollutant)
         .groupBy("location_id", local_hour("hour_utc", zone).alias("hour"))
@@ -30,7 +31,7 @@ def daily_profiles(silver: DataFrame, pollutant: str, zone: str = LOCAL_ZONE) ->
         .groupBy("location_id")
         .agg(by_hour.alias("curve"), F.avg("mean").alias("level"))
         .where((F.array_size(curve) == HOURS_PER_DAY) & (F.col("level") > 0))
-        .select("location_id", F.transform(curve, lambda mean: mean / F.col("level")).alias("profile"))
+        .select("location_id", scaled.alias("profile"))
         .withColumn("peak_hour", (F.array_position(rounded, F.array_max(rounded)) - 1).cast("int"))
     )
 

@@ -75,7 +75,8 @@ def _with_overlap_count(runs: DataFrame) -> DataFrame:
             F.lit(int(not is_start)).alias("ends"),
         )
 
-    events = runs.select("*", F.inline(F.array(event("started_ts", True), event("ended_ts", False))))
+    both_ends = F.array(event("started_ts", True), event("ended_ts", False))
+    events = runs.select("*", F.inline(both_ends))
     swept = with_running(events, _QUEUE, ["moment", "turn"], ["starts", "ends"])
     others_begun = F.col("running_starts") - has_length.cast("int")
     balance = F.when(F.col("ends") == 1, others_begun).otherwise(-F.col("running_ends"))

@@ -20,8 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if links.isEmpty():
             break
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab"))
-        merge = links.groupBy(F.col("a").alias("node")).agg(F.min(lowest)["id"].alias("component"))
+        ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab"]
+        lowest = F.min(F.least(*ends))["id"]
+        merge = links.groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
         merges.append(merge)
         links = _stored_links(_rename_end(_rename_end(links, "a", merge), "b", merge))
 

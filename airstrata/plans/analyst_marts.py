@@ -103,7 +103,7 @@ MARTS = {
 def publish_analyst_marts(
     lake: Lakehouse, inputs: Inputs, run: Run, feed: Feed = READINGS, names: Iterable[str] = MARTS
 ) -> dict[str, Audit]:
-    """Write, audit and publish each named mart. One that fails keeps its view and stops no other."""
+    """Write, audit and publish each named mart. A failed audit holds back only its own mart."""
     audited = AuditedData(lake, inputs, run.as_of, feed)
     return {name: _publish(lake, MARTS[name], audited, run) for name in names}
 

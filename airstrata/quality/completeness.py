@@ -83,9 +83,8 @@ def hour_grid(converted: DataFrame, start: datetime, end: datetime) -> DataFrame
     return (
         series.withColumn("hour_utc", F.explode(hours))
         .join(best, SILVER_KEY, "left")
-        .select(
-            *SILVER_KEY, F.when(has_value, F.col("value")).alias("value"), status.alias("hour_status")
-        )
+        .withColumn("value", F.when(has_value, F.col("value")))
+        .select(*SILVER_KEY, "value", status.alias("hour_status"))
     )
 
 

@@ -23,14 +23,12 @@ def daily_verdicts(converted: DataFrame, max_age: timedelta = MAX_AGE) -> DataFr
     )
     so_far = Window.orderBy(day)
     until = F.coalesce(F.date_sub(F.lead(day).over(so_far), 1), day)
+    own_count = F.when(F.col("calendar_day") == day, F.col("valid_count")).otherwise(0)
     every_day = (
         loaded.withColumns({"until": until, "newest_hour": F.max("newest_hour").over(so_far)})
         .withColumn("calendar_day", F.explode(F.sequence(day, "until")))
-        .select(
-            F.col("calendar_day").alias("load_day"),
-            F.when(F.col("calendar_day") == day, F.col("valid_count")).otherwise(0).alias("valid_count"),
-            "newest_hour",
-        )
+        .withColumn("valid_count", own_count)
+        .select(F.col("calendar_day").alias("load_day"), "valid_count", "newest_hour")
     )
     age = elapsed("newest_hour", F.date_add(day, 1).cast("timestamp_ntz"), HOUR)
     verdict = (
@@ -55,9 +53,8 @@ def station_freshness(
 ) -> DataFrame:
     """The age at ``as_of`` of each station's newest valid reading, for all stations ever seen."""
     is_seen = is_valid() & (F.greatest("ts_utc", "load_ts") < at(as_of))
-    seen = converted.select(
-        "location_id", *(F.when(is_seen, F.col(name)).alias(name) for name in ("hour_utc", "load_ts"))
-    )
+    times = [F.when(is_seen, F.col(name)).alias(name) for name in ("hour_utc", "load_ts")]
+    seen = converted.select("location_id", *times)
     age = F.col("age_hours")
     status = (
         F.when(age.isNull(), "never")

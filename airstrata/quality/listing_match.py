@@ -7,7 +7,7 @@ from airstrata.functions.clock import day_of, distinct_hours_of_day
 
 
 def orphans(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Station days with readings whose station was never listed, or is missing from that day's list.
+    """Station days with readings whose station was never listed, or is not on that day's list.
 
     A day without any snapshot cannot show that a station was missing.
     """

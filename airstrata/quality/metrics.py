@@ -1,9 +1,13 @@
-"""Where readings end up: in silver, or in quarantine and why."""
+"""Where readings end up: in silver, or in quarantine and why.
+
+Each station hour with valid readings has exactly one clean reading. So to count clean readings it
+is enough to count those hours; which reading wins need not be worked out.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import HOUR, day_of, elapsed
+from airstrata.functions.clock import HOUR, day_of, distinct_hours_of_day, elapsed
 from airstrata.operators.dedup import drop_copies
 from airstrata.silver.cleaning import SERIES, is_valid
 from airstrata.silver.quarantine import DUPLICATE
@@ -11,11 +15,7 @@ from airstrata.silver.timing import is_late
 
 
 def daily_outcomes(converted: DataFrame) -> DataFrame:
-    """Readings per day, pollutant and outcome: ``clean``, or the first reason for rejection.
-
-    Each station hour with valid readings has exactly one clean reading. So it is enough to count
-    those hours; which reading wins need not be worked out.
-    """
+    """Readings per day, pollutant and outcome: ``clean``, or the first reason for rejection."""
     value, day_pollutant = F.col("value"), ["day_utc", "pollutant"]
     fault = (
         F.when(F.col("ts_utc").isNull(), "no_time")
@@ -29,21 +29,16 @@ def daily_outcomes(converted: DataFrame) -> DataFrame:
         F.coalesce("day_utc", day_of("load_ts")).alias("day_utc"),
         F.coalesce("pollutant", F.lit("unknown")).alias("pollutant"),
         fault.alias("fault"),
-        "location_id",
-        "hour_utc",
-    )
-    counts = (
-        judged.distinct()
-        .groupBy(*day_pollutant, "fault")
-        .agg(F.count("*").alias("readings"), F.count_distinct("location_id", "hour_utc").alias("hours"))
     )
-    readings, hours = F.col("readings"), F.col("hours")
-    outcomes = F.when(
-        F.col("fault").isNull(), F.create_map(F.lit("clean"), hours, F.lit(DUPLICATE), readings - hours)
-    ).otherwise(F.create_map("fault", readings))
-    count = F.col("reading_count")
+    counts = judged.distinct().groupBy(*day_pollutant, "fault").count()
+    kept = _covered_days(converted).groupBy(*day_pollutant).agg(F.sum("hours").alias("hours"))
+
+    readings, hours, count = F.col("count"), F.col("hours"), F.col("reading_count")
+    of_valid = F.create_map(F.lit("clean"), hours, F.lit(DUPLICATE), readings - hours)
+    outcomes = F.when(F.col("fault").isNull(), of_valid).otherwise(F.create_map("fault", readings))
     return (
-        counts.select(*day_pollutant, F.explode(outcomes).alias("outcome", "reading_count"))
+        counts.join(kept, day_pollutant, "left")
+        .select(*day_pollutant, F.explode(outcomes).alias("outcome", "reading_count"))
         .where(count > 0)
         .withColumn("share", count / F.sum(count).over(Window.partitionBy(*day_pollutant)))
     )
@@ -51,50 +46,74 @@ def daily_outcomes(converted: DataFrame) -> DataFrame:
 
 def station_scorecard(converted: DataFrame) -> DataFrame:
     """Per station: invalid, duplicate and late readings, and how fully it covers its own time."""
-    judged = converted.withColumns(
-        {"valid_hour": F.when(is_valid(), F.col("hour_utc")), "is_late": is_late()}
+    judged = converted.withColumns({"is_valid": is_valid(), "is_late": is_late()})
+    delivered = (
+        drop_copies(judged, "reading_id", "location_id", "is_valid", "is_late")
+        .groupBy("location_id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if("is_valid").alias("valid"),
+            F.count_if("is_late").alias("late_count"),
+        )
     )
-    series = (
-        drop_copies(judged, "reading_id", *SERIES, "valid_hour", "is_late")
+    span = elapsed(F.min("first_hour"), F.max("last_hour"), HOUR) + 1
+    covered = (
+        _covered_days(converted)
         .groupBy(*SERIES)
+        .agg(F.sum("hours").alias("hours"), span.alias("span"))
+        .groupBy("location_id")
         .agg(
-            F.count("*").alias("readings"),
-            F.count("valid_hour").alias("valid"),
-            F.count_distinct("valid_hour").alias("kept"),
-            F.count_if("is_late").alias("late"),
-            (elapsed(F.min("valid_hour"), F.max("valid_hour"), HOUR) + 1).alias("span"),
+            F.sum("hours").alias("silver_count"),
+            F.count("*").alias("pollutant_count"),
+            F.sum("span").alias("expected_hours"),
         )
     )
-    readings, valid, kept = F.sum("readings"), F.sum("valid"), F.sum("kept")
-    return series.groupBy("location_id").agg(
-        readings.alias("reading_count"),
+    readings, valid = F.col("reading_count"), F.col("valid")
+    stations = delivered.join(covered, "location_id", "left").fillna(0)
+    return stations.select(
+        "location_id",
+        "reading_count",
         (readings - valid).alias("invalid_count"),
-        (valid - kept).alias("duplicate_count"),
-        kept.alias("silver_count"),
-        F.sum("late").alias("late_count"),
+        (valid - F.col("silver_count")).alias("duplicate_count"),
+        "silver_count",
+        "late_count",
         (valid / readings).alias("valid_share"),
-        F.count("span").alias("pollutant_count"),
-        F.zeroifnull(F.sum("span")).alias("expected_hours"),
-        (kept / F.sum("span")).alias("completeness"),
+        "pollutant_count",
+        "expected_hours",
+        F.try_divide("silver_count", "expected_hours").alias("completeness"),
     )
 
 
 def reconcile(readings: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Per load day, count each layer on its own and see whether the input is fully accounted for."""
+    """Per load day, count each layer on its own and see whether all input is accounted for."""
 
     def per_day(rows: DataFrame, **counts: Column) -> DataFrame:
         aggregates = [count.alias(name) for name, count in counts.items()]
         return rows.groupBy(day_of("load_ts").alias("load_day")).agg(*aggregates)
 
     rows, is_duplicate = F.count("*"), F.col("reasons") == DUPLICATE
-    received = per_day(readings, input_rows=rows, repeated_rows=rows - F.count_distinct("reading_id"))
+    repeats = rows - F.count_distinct("reading_id")
     rejected = per_day(
         quarantine, duplicate_rows=F.count_if(is_duplicate), invalid_rows=F.count_if(~is_duplicate)
     )
     accounted = sum(map(F.col, ("repeated_rows", "silver_rows", "duplicate_rows", "invalid_rows")))
     return (
-        received.join(per_day(silver, silver_rows=rows), "load_day", "full")
+        per_day(readings, input_rows=rows, repeated_rows=repeats)
+        .join(per_day(silver, silver_rows=rows), "load_day", "full")
         .join(rejected, "load_day", "full")
         .fillna(0)
         .withColumn("balanced", F.col("input_rows") == accounted)
     )
+
+
+def _covered_days(converted: DataFrame) -> DataFrame:
+    """Per series and day, the number of ``hours`` with a valid reading, and the first and last."""
+    return (
+        converted.where(is_valid())
+        .groupBy(*SERIES, "day_utc")
+        .agg(
+            distinct_hours_of_day("hour_utc").alias("hours"),
+            F.min("hour_utc").alias("first_hour"),
+            F.max("hour_utc").alias("last_hour"),
+        )
+    )

@@ -9,7 +9,7 @@ from airstrata.silver.cleaning import READINGS, SERIES, SILVER_KEY
 
 
 def daily_change_sets(valid: DataFrame) -> DataFrame:
-    """For each load day and silver key it touches: insert, update or unchanged, with both values."""
+    """For each load day and key that it touches: insert, update or unchanged, with both values."""
     batches = keep_greatest(
         valid.withColumn("load_day", day_of("load_ts")),
         key=["hour_utc", *SERIES, "load_day"],

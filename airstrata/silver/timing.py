@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions import clock
-from airstrata.functions.clock import DAY, HOUR, LOCAL_ZONE, MINUTE
+from airstrata.functions.clock import HOUR, LOCAL_ZONE, MINUTE
 from airstrata.operators.dedup import drop_copies
 from airstrata.operators.quantiles import histogram_quantile
 from airstrata.operators.spans import aggregate_streaks

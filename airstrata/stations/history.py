@@ -1,8 +1,8 @@
 """The station dimension as a slowly changing dimension of type 2.
 
-A version holds over ``[valid_from, valid_to)``. It ends at the first snapshot that lists the station
-differently or not at all, so a station that returns opens a new version. Days without any snapshot
-say nothing and end nothing.
+A version holds over ``[valid_from, valid_to)``. It ends at the first snapshot that lists the
+station differently or not at all, so a station that returns opens a new version. Days without any
+snapshot say nothing and end nothing.
 """
 
 from collections.abc import Sequence

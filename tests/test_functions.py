@@ -41,7 +41,8 @@ def test_seasons_and_weekends_go_by_the_local_calendar(evaluate):
 def test_month_chunks_may_be_partial_at_both_ends():
     start, end = date(2024, 12, 15), date(2025, 2, 2)
     january, february = date(2025, 1, 1), date(2025, 2, 1)
-    assert clock.month_chunks(start, end) == [(start, january), (january, february), (february, end)]
+    expected = [(start, january), (january, february), (february, end)]
+    assert clock.month_chunks(start, end) == expected
     assert clock.month_chunks(january, february) == [(january, february)]
     assert clock.month_chunks(end, start) == []
 

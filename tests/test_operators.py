@@ -69,7 +69,8 @@ def test_exact_quantiles(spark, keyed):
     for row in found:
         group = [value for key, _, value in keyed if key == row.key]
         assert row.value_count == len(group)
-        assert [row[name] for name in shares] == pytest.approx(np.quantile(group, [*shares.values()]))
+        expected = np.quantile(group, list(shares.values()))
+        assert [row[name] for name in shares] == pytest.approx(expected)
 
 
 def test_spans_merge_the_same_at_once_and_in_two_steps(spark, keyed):
