@@ -8,9 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from airstrata.functions.clock import at, within
 from airstrata.ingest.drift import agreed_shape
 from airstrata.named_queries import named_queries
 from airstrata.plans import alerting, maintenance
@@ -55,10 +53,8 @@ def run_transform(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
     run = _run_of(options)
     if FEEDS[options.feed] is PAGE_RECORDS:
         return _report("silver", transform_arrivals(lake, inputs.unit_rules, run))
-    batch = inputs.raw_readings.where(F.col("load_ts") < at(run.as_of))
-    if options.loaded_since:
-        batch = batch.where(within("load_ts", options.loaded_since, run.as_of))
-    return _report("silver", Transform(lake, inputs.unit_rules).run(batch, run))
+    transform = Transform(lake, inputs.unit_rules)
+    return _report("silver", transform.catch_up(inputs.raw_readings, run, options.loaded_since))
 
 
 def run_audit(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
@@ -80,6 +76,12 @@ def run_marts(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
     return max(_report(name, audit) for name, audit in audits.items())
 
 
+def run_learn(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
+    """Learn each series' normal levels, against which later audits score new hours."""
+    transform = Transform(lake, inputs.unit_rules, FEEDS[options.feed])
+    transform.learn_normal_levels(inputs.station_snapshots)
+
+
 def run_snapshot(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Apply a day's station list to the type 2 dimension; without a day, load all history."""
     dimension = StationDimension(lake)
@@ -163,7 +165,7 @@ def build_parser() -> ArgumentParser:
     """The options of all commands."""
     parser = ArgumentParser(prog="airstrata", description=__doc__)
     parser.add_argument("--inputs", required=True, help="folder of the input tables")
-    parser.add_argument("--lake", required=True, help="folder of the stored tables")
+    parser.add_argument("--lake", help="folder of the stored tables; without it, a scratch one")
     parser.add_argument("--namespace", default="air", help="catalog database of the views")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -172,15 +174,19 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    def add_audited(name: str, command: Command) -> ArgumentParser:
+    def add_with_feed(name: str, command: Command) -> ArgumentParser:
         options = add(name, command)
-        options.add_argument("--as-of", type=utc_time, required=True, help="the run's time")
-        options.add_argument("--run-id", help="by default derived from the run's time")
         options.add_argument(
             "--feed", choices=FEEDS, default=READINGS.name, help="raw readings or bronze's records"
         )
         return options
 
+    def add_audited(name: str, command: Command) -> ArgumentParser:
+        options = add_with_feed(name, command)
+        options.add_argument("--as-of", type=utc_time, required=True, help="the run's time")
+        options.add_argument("--run-id", help="by default derived from the run's time")
+        return options
+
     ingest = add("ingest", run_ingest)
     ingest.add_argument("--start", type=utc_time, required=True)
     ingest.add_argument("--end", type=utc_time, required=True, help="exclusive")
@@ -188,11 +194,11 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("--ignore-drift", action="store_true", help="let all runs through")
 
     transform = add_audited("transform", run_transform)
-    transform.add_argument("--loaded-since", type=utc_time, help="skip readings loaded earlier")
+    transform.add_argument("--loaded-since", type=utc_time, help="by default, since the last run")
     add_audited("audit", run_audit)
     add_audited("publish", run_publish)
     add_audited("marts", run_marts).add_argument("--only", nargs="+", choices=MARTS)
-
+    add_with_feed("learn", run_learn)
     add("snapshot", run_snapshot).add_argument("--day", type=date.fromisoformat)
 
     backfill = add("backfill", run_backfill)
@@ -226,7 +232,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit status."""
     options = build_parser().parse_args(arguments)
     spark = spark or build_session()
-    lake = Lakehouse(spark, options.namespace, options.lake)
+    if options.lake:
+        lake = Lakehouse(spark, options.namespace, options.lake)
+    else:
+        lake = Lakehouse.scratch(spark, options.namespace)
     return options.command(lake, Inputs(spark, options.inputs), options) or 0
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.ingest.pages import record_count
+from airstrata.operators.dedup import collapse_copies
 
 LOCATION_WINDOW = ["window_start", "location_id"]
 FETCH = [*LOCATION_WINDOW, "run_id"]
@@ -43,4 +44,4 @@ def fetch_outcomes(counted: DataFrame) -> DataFrame:
 def pages_of(fetches: DataFrame, counted: DataFrame, pages: DataFrame) -> DataFrame:
     """The counted rows of ``fetches``, once each, with their bodies and their ``records``."""
     wanted = counted.join(fetches, FETCH, "left_semi").select("request_id", "records")
-    return pages.dropDuplicates(["request_id"]).join(wanted, "request_id")
+    return collapse_copies(pages, ["request_id"]).join(wanted, "request_id")

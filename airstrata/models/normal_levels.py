@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from airstrata.functions.clock import HOURS_PER_DAY, SEASONS, local_hour, season_number
+from airstrata.quality.checks import WARN, Check, run_checks
 from airstrata.schemas import BIGINT, DOUBLE, STRING, columns
 from airstrata.silver.cleaning import SERIES, SILVER_KEY
 from airstrata.stations.listings import UNKNOWN_PLACE, with_station
@@ -75,6 +76,12 @@ def score_readings(model: DataFrame, silver: DataFrame, threshold: float = 4.0)
     )
 
 
+def check_anomalies(model: DataFrame, silver: DataFrame) -> DataFrame:
+    """An audit result with the number of anomalous rows. They may be real, so it only warns."""
+    check = Check("seasonal_anomaly", "value", WARN, F.count_if("is_anomaly"))
+    return run_checks(score_readings(model, silver), [check])
+
+
 def _slot() -> Column:
     """The position of a row's season and local hour in ``normals``."""
     return season_number("hour_utc") * HOURS_PER_DAY + local_hour("hour_utc")

@@ -27,3 +27,13 @@ def drop_copies(rows: DataFrame, identity: str, *wanted: str) -> DataFrame:
     Only the ``wanted`` columns are kept, so no other column is read or shuffled.
     """
     return rows.select(identity, *wanted).distinct()
+
+
+def collapse_copies(rows: DataFrame, identity: Sequence[str], *summed: str) -> DataFrame:
+    """Like ``drop_copies``, but keeps all columns and adds up the ``summed`` ones.
+
+    The result is partitioned by ``identity`` alone, so a join on that needs no further shuffle.
+    """
+    content = F.first(F.struct(*rows.drop(*identity, *summed).columns)).alias("_content")
+    totals = [F.sum(name).alias(name) for name in summed]
+    return rows.groupBy(*identity).agg(content, *totals).select(*identity, "_content.*", *summed)

@@ -1,21 +1,28 @@
 """The transform job: write silver, audit it, and publish gold only if the audit passes."""
 
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from airstrata.functions.clock import within
+from airstrata.models.normal_levels import NORMAL_LEVELS, check_anomalies, fit_normal_levels
 from airstrata.plans.gold import DailyGold, gold_rows
 from airstrata.quality.gate import PASS, Audit, AuditLog, Run, check_silver
-from airstrata.schemas import differing_columns
+from airstrata.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns, differing_columns
 from airstrata.silver.cleaning import READINGS, Feed, valid_readings
 from airstrata.silver.quarantine import quarantine_spec, rejected_readings
-from airstrata.silver.store import SilverTable, silver_spec
+from airstrata.silver.store import SilverTable
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table
 from airstrata.storage.versions import Version
 
+# What gold needs of a silver that was built elsewhere.
+CANDIDATE = columns(
+    location_id=BIGINT, pollutant=STRING, hour_utc=TIMESTAMP, day_utc=DATE, value=DOUBLE
+)
+
 
 class Transform:
     """The stages ``load``, ``audit`` and ``publish``, or all three as ``run``.
@@ -29,6 +36,7 @@ class Transform:
         self.quarantine = Table(lake, quarantine_spec(feed))
         self.gold = DailyGold(lake, feed)
         self.audits = AuditLog(lake, self.silver.spec.name)
+        self._normal_levels = Table(lake, NORMAL_LEVELS)
         self._rules = rules
 
     def run(self, readings: DataFrame, run: Run) -> Audit:
@@ -36,6 +44,14 @@ class Transform:
         self.load(readings)
         return self.release(run)
 
+    def catch_up(self, all_readings: DataFrame, run: Run, since: datetime | None = None) -> Audit:
+        """Like ``run``, for the readings that arrived between the last catch-up and this one."""
+        noted = self.silver.version().notes.get("loaded_until")
+        reached = datetime.fromisoformat(noted) if noted else datetime.min
+        arrived = all_readings.where(within("load_ts", since or reached, run.as_of))
+        self.load(arrived, loaded_until=max(reached, run.as_of).isoformat())
+        return self.release(run)
+
     def load(self, readings: DataFrame, **notes: Any) -> None:
         """Merge the valid readings into silver and quarantine the rest.
 
@@ -54,12 +70,15 @@ class Transform:
     def audit(self, run: Run) -> Audit:
         """Check the stored days that are not yet published, and the newest day for freshness.
 
-        A key lies within one day, so days that passed earlier need not be read again.
+        A key lies within one day, so days that passed earlier need not be read again. Once normal
+        levels have been learnt, hours that are far from them are counted as a warning.
         """
         version = self.silver.version()
         pending = self.pending_days(version)
         rows = self._as_written([*pending, *version.partitions()[-1:]] if pending else [], version)
         results = check_silver(rows, self.silver.spec.schema, self._rules, run)
+        if self._normal_levels.version().folders and rows.schema == self.silver.spec.schema:
+            results = results.union(check_anomalies(self._normal_levels.read(), rows))
         return self.audits.decide(run, results, version.number)
 
     def publish(self, run: Run) -> bool:
@@ -72,6 +91,11 @@ class Transform:
         self._publish(audit, run)
         return audit
 
+    def learn_normal_levels(self, snapshots: DataFrame) -> None:
+        """Fit the model by which later audits score new hours, to the silver that is published."""
+        published = self.silver.read(version=self.silver.version(self.gold.silver_version()))
+        self._normal_levels.overwrite(fit_normal_levels(published, snapshots))
+
     def pending_days(self, version: Version | None = None) -> list[date]:
         """The days of silver that have changed since gold was last published."""
         return (version or self.silver.version()).changed_since(self.gold.silver_version())
@@ -104,7 +128,7 @@ def offer_candidate(lake: Lakehouse, candidate: DataFrame, rules: DataFrame, run
     The candidate is written where no view reaches, and what was written is what gets audited.
     """
     written = materialize(candidate, "candidate")
-    results = check_silver(written, silver_spec().schema, rules, run)
+    results = check_silver(written, CANDIDATE, rules, run)
     audit = AuditLog(lake, "silver_candidate").decide(run, results)
     if audit.verdict == PASS:
         DailyGold(lake).overwrite(gold_rows(written, run.run_id))

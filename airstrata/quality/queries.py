@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstrata.functions.clock import DAY
 from airstrata.quality import completeness, freshness, listing_match, metrics
 from airstrata.quality.gate import CHECK_RESULT, AuditLog, Run, check_raw
-from airstrata.silver.cleaning import convert_units, is_valid, silver_of
+from airstrata.silver.cleaning import convert_units, silver_of, valid_of
 from airstrata.silver.quarantine import rejected_readings
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
@@ -43,14 +43,13 @@ def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed stations delivered usable data each day, and since when the others have not."""
     inputs = Inputs(spark, data_dir)
-    valid = _converted(inputs).where(is_valid())
-    return listing_match.listed_station_activity(valid, inputs.station_snapshots)
+    return listing_match.listed_station_activity(valid_of(inputs), inputs.station_snapshots)
 
 
 def row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that no row is lost: each day's input is silver plus quarantine plus exact repeats."""
     inputs = Inputs(spark, data_dir)
-    readings, silver = inputs.raw_readings, silver_of(inputs)
+    readings, silver = inputs.raw_readings.drop("ts_local", "remark"), silver_of(inputs)
     quarantine = rejected_readings(readings, silver, inputs.unit_rules)
     return metrics.reconcile(readings, silver, quarantine)
 
@@ -67,7 +66,7 @@ def station_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_monthly(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Observed against expected hours for every series and month of a year."""
-    valid = _converted(Inputs(spark, data_dir)).where(is_valid())
+    valid = valid_of(Inputs(spark, data_dir))
     return completeness.monthly_completeness(valid, date(year, 1, 1), date(year + 1, 1, 1))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from airstrata.functions.clock import day_of, with_hour
 from airstrata.operators.dedup import keep_greatest
-from airstrata.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, columns
+from airstrata.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, columns
 from airstrata.sources.inputs import RAW_READINGS, Inputs
 
 SERIES = ["location_id", "pollutant"]
@@ -29,6 +29,7 @@ PAGE_RECORD = columns(
     unit=STRING,
     raw_value=DOUBLE,
     ts_utc=TIMESTAMP,
+    uncastable=BOOLEAN,
     load_ts=TIMESTAMP,
 )
 

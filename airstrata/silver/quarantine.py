@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.operators.dedup import collapse_copies
 from airstrata.schemas import BIGINT, STRING, columns
 from airstrata.silver.cleaning import READINGS, Feed, convert_units, is_valid, mark_known_parameters
 from airstrata.storage.tables import TableSpec
@@ -31,22 +32,21 @@ def rejected_readings(
     Losers are found by an anti join on the reading's identity after copies are collapsed, so
     neither a crowded hour nor a much-repeated row piles up in one task.
     """
-    delivered = feed.schema.names
-    rivals = readings.select(*delivered, F.lit(1).alias("copies"))
+    delivered, identity = readings.columns, list(feed.identity)
+    rivals = readings.withColumn("copies", F.lit(1))
     if silver_before is not None:
         rivals = rivals.unionByName(silver_before.select(*delivered, F.lit(0).alias("copies")))
-    distinct = rivals.groupBy(*feed.identity).agg(
-        *(F.first(name).alias(name) for name in delivered if name not in feed.identity),
-        F.greatest(F.sum("copies"), F.lit(1)).alias("copies"),
-    )
-    rejected = distinct.join(silver, list(feed.identity), "left_anti")
+    rejected = collapse_copies(rivals, identity, "copies").join(silver, identity, "left_anti")
     judged = mark_known_parameters(convert_units(rejected, rules), rules)
-    return judged.select(*delivered, "copies", _reasons().alias("reasons"))
+    copies = F.greatest("copies", F.lit(1))
+    return judged.select(*delivered, copies.alias("copies"), _reasons(delivered).alias("reasons"))
 
 
-def _reasons() -> Column:
+def _reasons(delivered: list[str]) -> Column:
     value = F.col("value")
     applies = {
+        # Only a feed that is parsed from text can hold a value or time that cannot be read.
+        "uncastable": F.col("uncastable") if "uncastable" in delivered else F.lit(False),
         "no_time": F.col("ts_utc").isNull(),
         "unknown_parameter": ~F.col("is_known"),
         "unknown_unit": F.col("is_known") & F.col("pollutant").isNull(),

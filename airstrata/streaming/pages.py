@@ -30,7 +30,7 @@ class PageIntake(StreamJob):
         self.rejected = Table(lake, REJECTED_PAGES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        pages = batch.dropDuplicates(["request_id"]).withColumn("records", record_count()).persist()
+        pages = batch.distinct().withColumn("records", record_count()).persist()
         is_good, span = F.col("records").isNotNull(), self.good.time_span(batch)
         try:
             self.good.insert_new(pages.where(is_good), ["request_id"], span)

@@ -9,6 +9,7 @@ from airstrata.plans.gold import DailyGold
 from airstrata.plans.landing_scan import CORRUPT_LINES, scan_landing
 from airstrata.quality.gate import PASS, AuditLog, Run
 from airstrata.silver.cleaning import PAGE_RECORDS
+from airstrata.silver.quarantine import quarantine_spec
 from airstrata.sources import landing
 from airstrata.storage import files
 from airstrata.storage.tables import Table
@@ -125,11 +126,16 @@ def test_the_breaker_trips_above_a_fifth_and_admits_nothing_twice(spark, lake):
 
 def test_the_transform_runs_only_when_bronze_has_received_records(spark, lake, rules):
     assert transform_arrivals(lake, rules, RUN) is None
-    load_bronze(lake, pages(spark, page(1, 1, hour(0), [record(hour(0), "12.5"), "no object"])))
+    elements = [record(hour(0), "12.5"), record(hour(0), "n/a"), "no object"]
+    load_bronze(lake, pages(spark, page(1, 1, hour(0), elements)))
     with stop_before_commit("gold_daily_records"):
         transform_arrivals(lake, rules, RUN)
     assert transform_arrivals(lake, rules, RUN).verdict == PASS
     assert gold_means(lake) == [12.5]
+    assert values(Table(lake, quarantine_spec(PAGE_RECORDS)).read(), "record_no", "reasons") == [
+        (1, "uncastable,null_value"),
+        (2, "no_time,unknown_parameter,null_value"),
+    ]
 
     load_bronze(lake, pages(spark, page(2, 2, hour(1), [])))
     assert transform_arrivals(lake, rules, RUN) is None

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 
 from airstrata.plans.alerting import outbox
 from airstrata.plans.gold import DailyGold, gold_rows
-from airstrata.plans.transform import Transform, offer_candidate
+from airstrata.plans.transform import CANDIDATE, Transform, offer_candidate
 from airstrata.quality.gate import EMPTY, FAIL, PASS, Run
 from airstrata.schemas import STRING, columns
 from airstrata.silver.cleaning import keep_latest, valid_readings
-from airstrata.silver.store import SilverTable, silver_rows
+from airstrata.silver.store import SilverTable
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
-from tests.rows import day, hour, reading, readings, values
+from tests.rows import day, hour, listings, reading, readings, values
 from tests.stops import stop_before_commit
 
 FIRST_RUN = Run("first", hour(2))
@@ -158,8 +158,26 @@ def test_stages_run_alone_and_only_the_audited_version_is_published(spark, lake,
     assert last.pending_days() == [day(0)]
 
 
+def test_catching_up_takes_only_what_arrived_since_the_last_run(spark, transform):
+    history = readings(spark, reading(1, hour(0), 10.0), reading(2, hour(24), 20.0))
+    transform.catch_up(history, FIRST_RUN)
+    assert gold_means(transform) == [10.0]
+    transform.catch_up(history, Run("next day", hour(26)))
+    assert values(transform.gold.visible(), "run_id") == ["first", "next day"]
+
+
+def test_an_hour_far_from_the_learnt_level_warns_but_is_published(spark, transform):
+    usual = [reading(number, hour(-number), 20.0 + number % 2) for number in range(60)]
+    transform.run(readings(spark, *usual), FIRST_RUN)
+    transform.learn_normal_levels(listings(spark))
+    assert transform.run(readings(spark, reading(99, hour(1), 400.0)), SECOND_RUN).verdict == PASS
+    warnings = transform.audits.results("second").where("status = 'warn'")
+    assert values(warnings, "check_name", "failed_rows") == [("seasonal_anomaly", 1)]
+
+
 def test_a_candidate_replaces_gold_only_if_it_passes(spark, lake, rules):
-    silver = silver_rows(valid_readings(readings(spark, reading(1, hour(0), 10.0)), rules))
+    valid = valid_readings(readings(spark, reading(1, hour(0), 10.0)), rules)
+    silver = valid.select(*CANDIDATE.names)
     assert offer_candidate(lake, silver.limit(0), rules, FIRST_RUN).verdict == EMPTY
     assert offer_candidate(lake, silver.drop("value"), rules, FIRST_RUN).verdict == FAIL
     assert DailyGold(lake).visible().isEmpty()
