@@ -38,6 +38,11 @@ def record_count() -> Column:
     return F.array_size(results("boolean")).cast("bigint")
 
 
+def with_record_count(pages: DataFrame) -> DataFrame:
+    """Add ``records``. It comes from a generator, so that a filter on it parses no body again."""
+    return pages.withColumn("records", F.explode(F.array(record_count())))
+
+
 def page_records(pages: DataFrame, *page_columns: str) -> DataFrame:
     """One typed row per element of each good page, with the named columns of its page.
 

@@ -52,10 +52,10 @@ def require_schema(actual: StructType, declared: StructType, table: str) -> None
         raise SchemaMismatch(f"{table}: columns differ from the declaration: {differing}")
 
 
-def no_rows_sql(schema: StructType) -> str:
-    """A query without rows that has this schema."""
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame, which the optimiser leaves out of unions and joins."""
     nulls = [f"CAST(NULL AS {item.dataType.simpleString()}) AS `{item.name}`" for item in schema]
-    return f"SELECT {', '.join(nulls)} WHERE false"
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def from_values(spark: SparkSession, schema: StructType, values: Iterable[tuple]) -> DataFrame:

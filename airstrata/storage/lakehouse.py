@@ -10,6 +10,12 @@ from airstrata.storage import files
 from airstrata.storage.scratch import scratch_folder
 
 
+def sql_text(text: str) -> str:
+    """A quoted SQL string, for the statements that take no parameter markers."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 class Lakehouse:
     """A folder for tables and a catalog namespace for views. Test builds get their own pair.
 
@@ -22,8 +28,7 @@ class Lakehouse:
         self.spark = spark
         self.namespace = namespace
         self.location = files.qualified(spark, location)
-        quoted = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{quoted}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {sql_text(self.location)}")
         registered = unquote(spark.catalog.getDatabase(namespace).locationUri)
         if files.qualified(spark, registered) != self.location:
             raise ValueError(f"namespace {namespace} already lies at {registered}")

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from airstrata.schemas import no_rows_sql, require_schema
-from airstrata.storage.lakehouse import Lakehouse
+from airstrata.schemas import require_schema
+from airstrata.storage.lakehouse import Lakehouse, sql_text
 from airstrata.storage.tables import Scope, Table, TableSpec
 from airstrata.storage.versions import Version
 
@@ -13,13 +13,19 @@ from airstrata.storage.versions import Version
 class Mart(Table):
     """A table behind the view ``<namespace>.<name>``.
 
-    The view names the folders of one version and is switched by a single statement, so it never
-    shows a half-written state. Opening the mart repairs a view that a stop left one version behind.
+    Published folders become partitions of a catalog table, and the view selects those of one
+    version. A single statement switches it, so it never shows a half-written state. Opening the
+    mart repairs a view that a stop left one version behind.
     """
 
     def __init__(self, lake: Lakehouse, spec: TableSpec) -> None:
         super().__init__(lake, spec)
         self.view = f"{lake.namespace}.{spec.name}"
+        self._published = f"{self.view}_folders"
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._published} ({spec.schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY (folder STRING) LOCATION {sql_text(self.path)}"
+        )
         self._point_view()
 
     def visible(self) -> DataFrame:
@@ -36,10 +42,16 @@ class Mart(Table):
         return super()._write(rows, scope, rebalance)
 
     def _point_view(self) -> None:
+        is_current = "false"
         if folders := self.version().folders:
-            names = ", ".join(f"`{name}`" for name in self.spec.schema.names)
-            query = f"SELECT {names} FROM parquet.`{self.path}/{{{','.join(folders)}}}`"
-        else:
-            query = no_rows_sql(self.spec.schema)
+            partitions = " ".join(
+                f"PARTITION (folder = '{folder}') LOCATION {sql_text(f'{self.path}/{folder}')}"
+                for folder in folders
+            )
+            self._spark.sql(f"ALTER TABLE {self._published} ADD IF NOT EXISTS {partitions}")
+            is_current = f"folder IN ({', '.join(map(sql_text, folders))})"
+        names = ", ".join(f"`{name}`" for name in self.spec.schema.names)
         verb = "ALTER" if self._spark.catalog.tableExists(self.view) else "CREATE OR REPLACE"
-        self._spark.sql(f"{verb} VIEW {self.view} AS {query}")
+        self._spark.sql(
+            f"{verb} VIEW {self.view} AS SELECT {names} FROM {self._published} WHERE {is_current}"
+        )

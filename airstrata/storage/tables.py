@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from airstrata.functions.clock import EPOCH, at, day_of, month_of
 from airstrata.operators.joins import join_null_safe
-from airstrata.schemas import no_rows_sql, require_schema
+from airstrata.schemas import no_rows, require_schema
 from airstrata.storage import files
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.versions import Version, VersionLog, partition_of
@@ -189,7 +189,7 @@ class Table:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """Folders never change, so the stages of a job can share one listing of their files."""
         if not folders:
-            return self._spark.sql(no_rows_sql(self.spec.schema))
+            return no_rows(self._spark, self.spec.schema)
         scan = self._last_scan
         if not scan or scan[0] != folders:
             paths = [f"{self.path}/{folder}" for folder in folders]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.ingest.pages import record_count
+from airstrata.ingest.pages import with_record_count
 from airstrata.schemas import BIGINT, columns
 from airstrata.sources.inputs import API_PAGES
 from airstrata.storage.lakehouse import Lakehouse
@@ -30,13 +30,10 @@ class PageIntake(StreamJob):
         self.rejected = Table(lake, REJECTED_PAGES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        pages = batch.distinct().withColumn("records", record_count()).persist()
-        is_good, span = F.col("records").isNotNull(), self.good.time_span(batch)
-        try:
-            self.good.insert_new(pages.where(is_good), ["request_id"], span)
-            self.rejected.insert_new(pages.where(~is_good), ["request_id"], span)
-        finally:
-            pages.unpersist()
+        pages, span = with_record_count(batch), self.good.time_span(batch)
+        is_good = F.col("records").isNotNull()
+        self.good.insert_new(pages.where(is_good).distinct(), ["request_id"], span)
+        self.rejected.insert_new(pages.where(~is_good).distinct(), ["request_id"], span)
 
     def result(self) -> DataFrame:
         """Per location and window, the good and rejected pages and their records."""

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airstrata.functions.clock import HOUR, from_instant, to_instant
 from airstrata.functions.numeric import nan_as_null
@@ -49,6 +50,10 @@ FEED_HEALTH = TableSpec(
 )
 
 
+def _reading_columns(*names: str) -> StructType:
+    return StructType([READINGS.schema[name] for name in names])
+
+
 class TransformOnArrival(StreamJob):
     """Runs the transform job on every batch. Without new files, nothing runs or is published."""
 
@@ -77,7 +82,9 @@ class LiveHourly(StreamJob):
     """
 
     name = "live_hourly"
-    schema = READINGS.schema
+    schema = _reading_columns(
+        "reading_id", "location_id", "parameter", "unit", "raw_value", "ts_utc", "load_ts"
+    )
     max_lateness = 6 * HOUR
 
     def __init__(self, lake: Lakehouse, inbox: str, rules: DataFrame) -> None:
@@ -120,14 +127,14 @@ class LoadDedup(StreamJob):
     """
 
     name = "load_dedup"
-    schema = READINGS.schema
+    schema = DELIVERED_ONCE.schema
 
     def __init__(self, lake: Lakehouse, inbox: str) -> None:
         super().__init__(lake, inbox)
         self._kept = Table(lake, DELIVERED_ONCE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("ts_utc").isNotNull()).select(*DELIVERED_ONCE.schema.names)
+        return stream.where(F.col("ts_utc").isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         key = ["location_id", "sensor_id", "ts_utc", "load_ts"]
@@ -150,7 +157,9 @@ class FeedHealth(StreamJob):
     """
 
     name = "feed_health"
-    schema = READINGS.schema
+    schema = _reading_columns("parameter", "unit", "raw_value", "ts_utc", "load_ts")
+    # The state is tiny on any cluster, and every partition of it costs files in each batch.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, lake: Lakehouse, inbox: str, rules: DataFrame) -> None:
         super().__init__(lake, inbox)
