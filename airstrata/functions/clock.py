@@ -4,7 +4,9 @@
 zone and give wrong answers around its clock changes. Nothing here depends on that zone.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,12 @@ def within(ts: Column | str, start: date, end: date) -> Column:
     return (_column(ts) >= at(start)) & (_column(ts) < at(end))
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column is one of ``days``. ``isin`` would call the JVM for each of them."""
+    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
 def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     """Whole units from ``start`` to ``end``, rounded down; negative if ``end`` is earlier."""
     micros, size = _micros_between(start, end), F.lit(unit // MICROSECOND)
@@ -149,10 +157,11 @@ def month_chunks(start: date, end: date) -> list[tuple[date, date]]:
     if start >= end:
         return []
     edges = [start, *(day for day in days_in(start + DAY, end) if day.day == 1), end]
-    return list(zip(edges, edges[1:]))
+    return list(pairwise(edges))
 
 
 def explode_month_chunks(start: date, end: date) -> Column:
-    """Repeat each row once per month of ``[start, end)``, as ``chunk_start`` and ``chunk_end``."""
-    chunks = [F.struct(F.lit(first), F.lit(after)) for first, after in month_chunks(start, end)]
-    return F.inline(F.array(*chunks).cast("array<struct<chunk_start: date, chunk_end: date>>"))
+    """Repeat each row per month of ``[start, end)``, with the chunk's number, start and end."""
+    numbered = enumerate(month_chunks(start, end))
+    chunks = F.array(*(F.struct(*map(F.lit, (number, *chunk))) for number, chunk in numbered))
+    return F.inline(chunks.cast("array<struct<chunk_no: int, chunk_start: date, chunk_end: date>>"))

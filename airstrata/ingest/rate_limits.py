@@ -29,12 +29,17 @@ def plan_requests(
     ``seq`` numbers the requests and ``planned_ts`` is the earliest minute, counted from the full
     hour ``begin_at``, at which each may be made.
     """
-    requests = sensors.select("location_id", "sensor_id", explode_month_chunks(start, end))
-    numbered = with_position(requests, [], ["chunk_start", "location_id", "sensor_id"])
-    seq, hourly = F.col("position"), min(limit.per_hour, limit.per_minute * (HOUR // MINUTE))
+    sensor, seq = ["location_id", "sensor_id"], F.col("seq")
+    hourly = min(limit.per_hour, limit.per_minute * (HOUR // MINUTE))
     hours, minutes = F.floor(seq / hourly), F.floor(seq % hourly / limit.per_minute)
-    planned = at(begin_at) + hours * HOUR + minutes * MINUTE
-    return numbered.select(*requests.columns, seq.alias("seq"), planned.alias("planned_ts"))
+    # Every month asks for the sensors in the same order, so they are sorted only once.
+    return (
+        with_position(sensors.select(*sensor), [], sensor)
+        .select("*", explode_month_chunks(start, end))
+        .withColumn("seq", F.col("chunk_no") * F.col("group_size") + F.col("position"))
+        .select(*sensor, "chunk_start", "chunk_end", "seq")
+        .withColumn("planned_ts", at(begin_at) + hours * HOUR + minutes * MINUTE)
+    )
 
 
 def hourly_usage(pages: DataFrame, limit: RateLimit = RateLimit()) -> DataFrame:

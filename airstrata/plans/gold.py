@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.clock import on_days
 from airstrata.marts.aggregates import STATION_DAY, station_days
 from airstrata.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, columns
 from airstrata.silver.cleaning import READINGS, Feed, keep_latest
@@ -53,7 +54,7 @@ class DailyGold(Mart):
         self, silver: DataFrame, days: Collection[date], run_id: str, silver_version: int
     ) -> None:
         """Recompute ``days`` from their silver. A station day that has left silver leaves gold."""
-        recomputed, is_kept = gold_rows(silver, run_id), ~F.col("day_utc").isin(list(days))
+        recomputed, is_kept = gold_rows(silver, run_id), ~on_days("day_utc", days)
         self.rewrite(
             days,
             lambda stored: stored.where(is_kept).unionByName(recomputed),
@@ -68,7 +69,7 @@ class DailyGold(Mart):
         """
         touched = materialize(arrived.select(*STATION_DAY).distinct(), "touched")
         days = [day for (day,) in touched.select("day_utc").distinct().collect()]
-        hours = keep_latest(history.where(F.col("day_utc").isin(days)), self._feed)
+        hours = keep_latest(history.where(on_days("day_utc", days)), self._feed)
         recomputed = gold_rows(hours.join(touched, STATION_DAY, "left_semi"), run_id)
         self.rewrite(
             days,

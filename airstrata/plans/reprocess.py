@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import HOUR, HOURS_PER_DAY, MICROSECOND, day_of, elapsed
+from airstrata.functions.clock import HOUR, HOURS_PER_DAY, MICROSECOND, day_of, elapsed, on_days
 from airstrata.operators.compare import same_rows
 from airstrata.silver.store import SilverTable, silver_rows
 from airstrata.storage.scratch import materialize
@@ -51,12 +51,12 @@ def reprocess(silver: SilverTable, valid: DataFrame, tickets: DataFrame) -> Data
     Unlike a merge, this also removes a covered row that is no longer valid. Before the change
     becomes visible, the other rows of the rewritten days are compared with what they were.
     """
-    known_days = [*silver.version().partitions(), *silver.partitions_of(valid)]
+    known_days = {*silver.version().partitions(), *silver.partitions_of(valid)}
     if not known_days:
         return silver.read().withColumn("reprocessed", F.lit(False))
     cover = materialize(ticket_cover(tickets, min(known_days), max(known_days)), "cover")
-    days = silver.partitions_of(cover)
-    covered = with_cover(valid.where(F.col("day_utc").isin(days)), cover).where("reprocessed")
+    days = known_days.intersection(silver.partitions_of(cover))
+    covered = with_cover(valid.where(on_days("day_utc", days)), cover).where("reprocessed")
     redone = silver_rows(covered, silver.feed)
 
     def uncovered(rows: DataFrame) -> DataFrame:

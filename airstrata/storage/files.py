@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there already."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, target = _resolve(spark, path)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from airstrata.schemas import require_schema
+from airstrata.storage import files
 from airstrata.storage.lakehouse import Lakehouse, sql_text
 from airstrata.storage.tables import Scope, Table, TableSpec
 from airstrata.storage.versions import Version
@@ -22,6 +23,7 @@ class Mart(Table):
         super().__init__(lake, spec)
         self.view = f"{lake.namespace}.{spec.name}"
         self._published = f"{self.view}_folders"
+        files.make_folder(self._spark, self.path)
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._published} ({spec.schema.toDDL()}) USING parquet"
             f" PARTITIONED BY (folder STRING) LOCATION {sql_text(self.path)}"
