@@ -16,7 +16,7 @@ from airstrata.plans.analyst_marts import MARTS, publish_analyst_marts
 from airstrata.plans.backfill import Backfill
 from airstrata.plans.bronze import ingest_window
 from airstrata.plans.from_bronze import rebuild_silver, transform_arrivals
-from airstrata.plans.landing_scan import scan_landing
+from airstrata.plans.landing_scan import landed_pages
 from airstrata.plans.reprocess import reprocess
 from airstrata.plans.station_dimension import StationDimension
 from airstrata.plans.transform import Transform
@@ -24,16 +24,14 @@ from airstrata.plans.working_window import WORKING_DAYS, WorkingWindow
 from airstrata.quality.gate import FAIL, Audit, Run
 from airstrata.schemas import from_values
 from airstrata.session import build_session
-from airstrata.silver.cleaning import PAGE_RECORDS, READINGS, valid_of
+from airstrata.silver.cleaning import FEEDS, PAGE_RECORDS, READINGS, valid_of
 from airstrata.silver.store import SilverTable
 from airstrata.sources.inputs import RERUN_REQUESTS, Inputs
-from airstrata.sources.landing import readable_pages
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.streaming.pages import PageIntake
 from airstrata.streaming.readings import FeedHealth, LiveHourly, LoadDedup, TransformOnArrival
 from airstrata.streaming.watchdogs import AlertThrottle, SilenceWatch
 
-FEEDS = {feed.name: feed for feed in (READINGS, PAGE_RECORDS)}
 PLAIN_STREAMS = {job.name: job for job in (PageIntake, LoadDedup, SilenceWatch, AlertThrottle)}
 CLEANING_STREAMS = {job.name: job for job in (TransformOnArrival, LiveHourly, FeedHealth)}
 
@@ -42,10 +40,10 @@ Command = Callable[[Lakehouse, Inputs, Namespace], int | None]
 
 def run_ingest(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Load the pages of a time window into bronze, behind the drift circuit breaker."""
-    landing = options.landing
-    pages = readable_pages(scan_landing(lake, landing)) if landing else inputs.api_pages
+    window = options.start, options.end
+    pages = landed_pages(lake, options.landing, *window) if options.landing else inputs.api_pages
     shape = None if options.ignore_drift else agreed_shape(inputs.payload_fields)
-    print(f"{ingest_window(lake, pages, options.start, options.end, shape)} records loaded")
+    print(f"{ingest_window(lake, pages, *window, shape)} records loaded")
 
 
 def run_transform(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
@@ -151,8 +149,8 @@ def run_maintain(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Compact crowded partitions, and print the folders that no table uses any more."""
     for table in maintenance.all_tables(lake):
         maintenance.compact(table)
-        for folder in table.unused_folders():
-            print(f"{table.path}/{folder}")
+    for path in maintenance.removable_folders(lake):
+        print(path)
 
 
 def utc_time(text: str) -> datetime:

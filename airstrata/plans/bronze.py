@@ -54,14 +54,12 @@ def load_bronze(lake: Lakehouse, pages: DataFrame) -> int:
     counted = materialize(counted_requests(pages), "requests")
     offered = fetch_outcomes(counted).where("succeeded")
     seen = bronze.version()
-    if seen.folders:
-        newest = _newer_than(bronze.read(bronze.partitions_of(counted), seen), offered)
-    else:
-        newest = _newer_than(bronze.read([]), offered)
-    newest = materialize(newest, "fetches")
+    held = bronze.read(bronze.partitions_of(counted) if seen.folders else [], seen)
+    newest = materialize(_newer_than(held, offered), "fetches")
     records_by_day = dict(newest.groupBy(BRONZE_PAGES.period()).sum("records").collect())
 
     def replace_windows(stored: DataFrame) -> DataFrame:
+        # If another load has finished meanwhile, some of these fetches may be outdated by now.
         is_unrivalled = bronze.version().number == seen.number
         winners = newest if is_unrivalled else materialize(_newer_than(stored, newest), "fetches")
         untouched = stored.join(winners, LOCATION_WINDOW, "left_anti")
@@ -76,8 +74,8 @@ def load_bronze(lake: Lakehouse, pages: DataFrame) -> int:
 
 def _newer_than(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Per location and window, the latest offered fetch, unless the stored one is as late."""
-    held = fetch_outcomes(stored.withColumn("started_ts", F.col("load_ts")))
-    rivals = held.withColumn("is_stored", F.lit(True)).unionByName(
+    holders = fetch_outcomes(stored.withColumn("started_ts", F.col("load_ts")))
+    rivals = holders.withColumn("is_stored", F.lit(True)).unionByName(
         offered.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
     )
     recency = ["run_id", "last_request_id", "page_count", "is_stored"]

@@ -1,10 +1,14 @@
 """Reading the landing zone for the ingest job, with corrupt lines kept for inspection."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from airstrata.functions.clock import within
 from airstrata.schemas import BIGINT, STRING, columns
 from airstrata.sources import landing
 from airstrata.storage.lakehouse import Lakehouse
+from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table, TableSpec
 
 CORRUPT_LINES = TableSpec(
@@ -17,3 +21,9 @@ def scan_landing(lake: Lakehouse, folder: str) -> DataFrame:
     lines = landing.read_lines(lake.spark, folder)
     Table(lake, CORRUPT_LINES).overwrite(landing.corrupt_lines(lines))
     return lines
+
+
+def landed_pages(lake: Lakehouse, folder: str, start: datetime, end: datetime) -> DataFrame:
+    """The pages of the windows that begin in ``[start, end)``, parsed once for all later steps."""
+    pages = landing.readable_pages(scan_landing(lake, folder))
+    return materialize(pages.where(within("window_start", start, end)), "landed")

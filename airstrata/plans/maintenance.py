@@ -1,4 +1,4 @@
-"""Housekeeping: merging the many small files that hourly appends leave behind."""
+"""Housekeeping: merging the small files of hourly appends, and finding folders that can go."""
 
 from collections import Counter
 from datetime import date
@@ -10,12 +10,12 @@ from airstrata.plans.analyst_marts import MARTS
 from airstrata.plans.backfill import BRONZE_READINGS
 from airstrata.plans.bronze import BRONZE_PAGES
 from airstrata.plans.circuit_breaker import ADMITTED_PAGES
-from airstrata.plans.gold import gold_spec
+from airstrata.plans.gold import DailyGold, gold_spec
 from airstrata.plans.landing_scan import CORRUPT_LINES
 from airstrata.plans.station_dimension import STATION_VERSIONS, STORED_SNAPSHOTS
 from airstrata.plans.working_window import WORKING_READINGS
 from airstrata.quality.gate import AUDIT_RESULTS
-from airstrata.silver.cleaning import PAGE_RECORDS, READINGS
+from airstrata.silver.cleaning import FEEDS
 from airstrata.silver.quarantine import quarantine_spec
 from airstrata.silver.store import silver_spec
 from airstrata.storage.lakehouse import Lakehouse
@@ -38,11 +38,7 @@ TABLES = (
     STORED_SNAPSHOTS,
     ADMITTED_PAGES,
     CORRUPT_LINES,
-    *(
-        spec(feed)
-        for feed in (READINGS, PAGE_RECORDS)
-        for spec in (silver_spec, quarantine_spec, gold_spec)
-    ),
+    *(spec(feed) for feed in FEEDS.values() for spec in (silver_spec, quarantine_spec, gold_spec)),
     WORKING_READINGS,
     STATION_VERSIONS,
     *(mart.spec for mart in MARTS.values()),
@@ -75,3 +71,18 @@ def compact(table: Table, max_writes: int = MAX_WRITES_PER_PARTITION) -> list[da
     if crowded:
         table.rewrite(crowded, lambda stored: stored)
     return crowded
+
+
+def removable_folders(lake: Lakehouse) -> list[str]:
+    """The paths that no job needs any more, provided that none is writing right now.
+
+    Silver is kept from its last published version on, because the analysts' marts read that one.
+    """
+    published = {
+        silver_spec(feed).name: DailyGold(lake, feed).silver_version() for feed in FEEDS.values()
+    }
+    return [
+        f"{table.path}/{folder}"
+        for table in all_tables(lake)
+        for folder in table.unused_folders(keep_from=published.get(table.spec.name))
+    ]

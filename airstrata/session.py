@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     # Adaptive execution splits the partitions of a hot station in joins and table writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Ten years of one hourly series fit into a window's buffer without going through the sorter.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "100000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every batch of a job has the same plans, so their compiled code is kept and shared.

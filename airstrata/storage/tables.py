@@ -144,11 +144,16 @@ class Table:
 
         self._update(write, [], notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders below ``path`` that were replaced, abandoned, or are being written right now."""
+    def unused_folders(self, keep_from: int | None = None) -> list[str]:
+        """Folders below ``path`` that were replaced, abandoned, or are being written right now.
+
+        With ``keep_from``, that version and all later ones count as in use.
+        """
         writes = files.names_in(self._spark, self.path, _WRITE_PREFIX)
         found = {folder for write in writes for folder in self._folders_of(write)}
-        return sorted(found.difference(self.version().folders))
+        latest = self.version().number
+        kept = range(latest if keep_from is None else keep_from, latest + 1)
+        return sorted(found.difference(*(self.version(number).folders for number in kept)))
 
     def remove_own_unused(self) -> None:
         """Free the unused folders that this object wrote. Those of other runs are left alone."""

@@ -5,6 +5,7 @@ from airstrata.cross_checks import cross_check_sql
 from airstrata.plans.maintenance import TABLES
 from airstrata.plans.working_window import WorkingWindow
 from airstrata.silver.store import SilverTable
+from airstrata.sources import landing
 from airstrata.sources.inputs import Inputs
 from airstrata.storage import files
 from airstrata.streaming.watchdogs import AlertThrottle
@@ -52,9 +53,12 @@ def test_backfill_transform_and_marts(spark, lake, command, assert_equals_sql, c
     assert unused and all(files.exists(spark, folder) for folder in unused)
 
 
-def test_ingest_transform_and_rebuild(spark, lake, command, assert_equals_sql, tiny_dir, capsys):
-    (as_of,) = Inputs(spark, tiny_dir).api_pages.selectExpr("max(window_end)").first()
-    command("ingest --start 2025-01-01 --end 2027-01-01 --ignore-drift")
+def test_ingest_transform_and_rebuild(lake, command, assert_equals_sql, tiny_dir, tmp_path, capsys):
+    spark = lake.spark
+    pages = Inputs(spark, tiny_dir).api_pages
+    landing.write_lines(pages.withColumn("line", landing.page_line()), str(tmp_path))
+    (as_of,) = pages.selectExpr("max(window_end)").first()
+    command(f"ingest --start 2025-01-01 --end 2027-01-01 --landing {tmp_path} --ignore-drift")
     for _ in range(2):
         assert command(f"transform --feed records --as-of {as_of.isoformat()}") == 0
     assert capsys.readouterr().out.endswith("silver: PASS\nsilver: no new data\n")

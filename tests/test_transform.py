@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from airstrata.plans.alerting import outbox
 from airstrata.plans.gold import DailyGold, gold_rows
+from airstrata.plans.maintenance import removable_folders
 from airstrata.plans.transform import CANDIDATE, Transform, offer_candidate
 from airstrata.quality.gate import EMPTY, FAIL, PASS, Run
 from airstrata.schemas import STRING, columns
@@ -158,6 +159,15 @@ def test_stages_run_alone_and_only_the_audited_version_is_published(spark, lake,
     assert last.pending_days() == [day(0)]
 
 
+def test_the_published_version_of_silver_is_kept_until_gold_moves_on(spark, lake, published):
+    (folder,) = published.silver.version().folders
+    path = f"{published.silver.path}/{folder}"
+    published.load(readings(spark, reading(3, hour(2), 30.0)))
+    assert path not in removable_folders(lake)
+    published.release(SECOND_RUN)
+    assert path in removable_folders(lake)
+
+
 def test_catching_up_takes_only_what_arrived_since_the_last_run(spark, transform):
     history = readings(spark, reading(1, hour(0), 10.0), reading(2, hour(24), 20.0))
     transform.catch_up(history, FIRST_RUN)
