@@ -40,8 +40,8 @@ Command = Callable[[Lakehouse, Inputs, Namespace], int | None]
 
 def run_ingest(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Load the pages of a time window into bronze, behind the drift circuit breaker."""
-    window = options.start, options.end
-    pages = landed_pages(lake, options.landing, *window) if options.landing else inputs.api_pages
+    window, landing = (options.start, options.end), options.landing
+    pages = landed_pages(lake, landing, *window) if landing else inputs.pages_of_windows(*window)
     shape = None if options.ignore_drift else agreed_shape(inputs.payload_fields)
     print(f"{ingest_window(lake, pages, *window, shape)} records loaded")
 
@@ -52,7 +52,7 @@ def run_transform(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
     if FEEDS[options.feed] is PAGE_RECORDS:
         return _report("silver", transform_arrivals(lake, inputs.unit_rules, run))
     transform = Transform(lake, inputs.unit_rules)
-    return _report("silver", transform.catch_up(inputs.raw_readings, run, options.loaded_since))
+    return _report("silver", transform.catch_up(inputs, run, options.loaded_since))
 
 
 def run_audit(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:

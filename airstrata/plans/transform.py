@@ -5,7 +5,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from airstrata.functions.clock import within
 from airstrata.models.normal_levels import NORMAL_LEVELS, check_anomalies, fit_normal_levels
 from airstrata.plans.gold import DailyGold, gold_rows
 from airstrata.quality.gate import PASS, Audit, AuditLog, Run, check_silver
@@ -13,6 +12,7 @@ from airstrata.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns,
 from airstrata.silver.cleaning import READINGS, Feed, valid_readings
 from airstrata.silver.quarantine import quarantine_spec, rejected_readings
 from airstrata.silver.store import SilverTable
+from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table
@@ -44,11 +44,11 @@ class Transform:
         self.load(readings)
         return self.release(run)
 
-    def catch_up(self, all_readings: DataFrame, run: Run, since: datetime | None = None) -> Audit:
+    def catch_up(self, inputs: Inputs, run: Run, since: datetime | None = None) -> Audit:
         """Like ``run``, for the readings that arrived between the last catch-up and this one."""
         noted = self.silver.version().notes.get("loaded_until")
         reached = datetime.fromisoformat(noted) if noted else datetime.min
-        arrived = all_readings.where(within("load_ts", since or reached, run.as_of))
+        arrived = inputs.readings_loaded(since or reached, run.as_of)
         self.load(arrived, loaded_until=max(reached, run.as_of).isoformat())
         return self.release(run)
 

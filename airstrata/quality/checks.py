@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstrata.functions.clock import at, distinct_hours_of_day
-from airstrata.schemas import differing_columns
+from airstrata.schemas import BIGINT, STRING, columns, differing_columns
 
 ERROR = "error"
 WARN = "warn"
 
+_COUNTED = columns(check_name=STRING, column_name=STRING, severity=STRING, failed_rows=BIGINT)
+CHECK_RESULT = columns(_COUNTED, status=STRING)
+
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -78,15 +81,16 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     passes = defaultdict(list)
     for check in checks:
         passes[check.per or any_grouping].append(check)
-    return reduce(DataFrame.union, (_run_pass(rows, *item) for item in passes.items()))
+    counted = [_run_pass(rows, per, sharing) for per, sharing in passes.items()]
+    return _with_status(reduce(DataFrame.union, counted))
 
 
 def check_schema(rows: DataFrame, declared: StructType, severity: str = ERROR) -> DataFrame:
     """One result row that counts and names the missing, undeclared and retyped columns."""
     differing = differing_columns(rows.schema, declared)
-    failed = F.lit(len(differing)).cast("bigint")
-    result = _result("schema", ",".join(differing) or "*", severity, failed)
-    return rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(F.array(result)))
+    labels = map(F.lit, ("schema", ",".join(differing) or "*", severity))
+    one_row = rows.sparkSession.range(0, 1, numPartitions=1)
+    return _with_status(one_row.select(*labels, F.lit(len(differing)).cast("bigint")))
 
 
 def _is_complete(key: Sequence[str]) -> Column:
@@ -100,19 +104,17 @@ def _run_pass(rows: DataFrame, per: Sequence[str], checks: Sequence[Check]) -> D
         .agg(*(check.count.alias(name) for name, check in numbered.items()))
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in numbered))
     )
-    results = []
+    cells = []
     for name, check in numbered.items():
         failed = (F.col(name) == 0).cast("bigint") if check.wants_any else F.col(name)
-        results.append(_result(check.name, check.column, check.severity, failed))
-    return totals.select(F.inline(F.array(*results)))
-
-
-def _result(name: str, column: str, severity: str, failed_rows: Column) -> Column:
-    status = F.when(failed_rows == 0, "pass").otherwise("fail" if severity == ERROR else "warn")
-    return F.struct(
-        F.lit(name).alias("check_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(severity).alias("severity"),
-        failed_rows.alias("failed_rows"),
-        status.alias("status"),
+        cells += [F.lit(check.name), F.lit(check.column), F.lit(check.severity), failed]
+    return totals.select(F.stack(F.lit(len(checks)), *cells))
+
+
+def _with_status(counted: DataFrame) -> DataFrame:
+    status = (
+        F.when(F.col("failed_rows") == 0, "pass")
+        .when(F.col("severity") == ERROR, "fail")
+        .otherwise("warn")
     )
+    return counted.toDF(*_COUNTED.names).withColumn("status", status)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from airstrata.functions.clock import HOUR
 from airstrata.monitoring.alerts import record_data_alert
 from airstrata.quality import checks
-from airstrata.quality.checks import WARN, Check
+from airstrata.quality.checks import CHECK_RESULT, WARN, Check
 from airstrata.schemas import BIGINT, STRING, columns, differing_columns
 from airstrata.silver.cleaning import (
     SERIES,
@@ -32,9 +32,6 @@ PASS = "PASS"
 FAIL = "FAIL"
 EMPTY = "EMPTY"
 
-CHECK_RESULT = columns(
-    check_name=STRING, column_name=STRING, severity=STRING, failed_rows=BIGINT, status=STRING
-)
 AUDIT_RESULTS = TableSpec(
     "audit_results", columns(CHECK_RESULT, run_id=STRING, table_name=STRING, table_version=BIGINT)
 )

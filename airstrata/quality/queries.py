@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.functions.clock import DAY
 from airstrata.quality import completeness, freshness, listing_match, metrics
-from airstrata.quality.gate import CHECK_RESULT, AuditLog, Run, check_raw
+from airstrata.quality.checks import CHECK_RESULT
+from airstrata.quality.gate import AuditLog, Run, check_raw
 from airstrata.silver.cleaning import convert_units, silver_of, valid_of
 from airstrata.silver.quarantine import rejected_readings
 from airstrata.sources.inputs import Inputs

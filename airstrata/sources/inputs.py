@@ -1,11 +1,13 @@
 """The input tables: their schemas, and a reader for a folder that holds them as Parquet."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from airstrata.functions.clock import at, day_of, within
 from airstrata.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
 from airstrata.storage import files
 
@@ -83,7 +85,11 @@ PAYLOAD_FIELDS = columns(field_name=STRING, json_type=STRING, is_required=BOOLEA
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with one Parquet file or dataset ``<table>.parquet`` per input table."""
+    """A folder with one Parquet file or dataset ``<table>.parquet`` per input table.
+
+    Spark skips no Parquet data by a zone-less timestamp. So that hourly jobs need not scan all
+    history, partition ``raw_readings`` by ``load_day`` and ``api_pages`` by ``window_day``.
+    """
 
     spark: SparkSession
     folder: str
@@ -128,11 +134,27 @@ class Inputs:
         """The fields that a record in a response body is agreed to have."""
         return self._read("payload_fields", PAYLOAD_FIELDS)
 
+    def readings_loaded(self, start: datetime, end: datetime) -> DataFrame:
+        """The raw readings that arrived in ``[start, end)``."""
+        return self._read_window("raw_readings", RAW_READINGS, "load_ts", "load_day", start, end)
+
+    def pages_of_windows(self, start: datetime, end: datetime) -> DataFrame:
+        """The pages of the windows that begin in ``[start, end)``."""
+        return self._read_window("api_pages", API_PAGES, "window_start", "window_day", start, end)
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table))
+        return self.spark.read.schema(schema).parquet(self._path(table)).to(schema)
+
+    def _read_window(
+        self, table: str, schema: StructType, ts: str, day: str, start: datetime, end: datetime
+    ) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(self._path(table))
+        if day in rows.columns:
+            rows = rows.where(F.col(day).between(day_of(at(start)), day_of(at(end))))
+        return rows.where(within(ts, start, end)).to(schema)
 
     def _lookup(self, table: str, schema: StructType) -> DataFrame:
         """Mark a table for broadcast if its files are small; a larger one is joined by shuffle."""

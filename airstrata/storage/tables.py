@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airstrata.functions.clock import EPOCH, at, day_of, month_of
+from airstrata.functions.clock import EPOCH, at, day_of, hour_number, month_of
 from airstrata.operators.joins import join_null_safe
-from airstrata.schemas import no_rows, require_schema
+from airstrata.schemas import BIGINT, TIMESTAMP, columns, no_rows, require_schema
 from airstrata.storage import files
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.versions import Version, VersionLog, partition_of
@@ -23,6 +23,8 @@ from airstrata.storage.versions import Version, VersionLog, partition_of
 MAX_WRITE_ATTEMPTS = 10
 _WRITE_PREFIX = "write-"
 _PERIOD = "period"
+# Spark skips no Parquet data by a zone-less timestamp, so files also hold its hour as a number.
+_HOUR_NO = "_hour_no"
 
 # The partitions in which these dates lie; ``None`` stands for the whole table.
 Scope = Collection[date] | None
@@ -81,14 +83,19 @@ class Table:
 
     def read(self, scope: Scope = None, version: Version | None = None) -> DataFrame:
         """The rows of some partitions or of all. No other partition's files are even listed."""
-        return self._scan(self.spec.select((version or self.version()).folders, scope))
+        folders = self.spec.select((version or self.version()).folders, scope)
+        return self._scan(folders).drop(_HOUR_NO)
 
     def read_span(self, span: TimeSpan, version: Version | None = None) -> DataFrame:
-        """The rows of a stretch of time. Within a partition, files outside it are skipped."""
+        """The rows of a stretch of time. Within a partition, files of other hours are skipped."""
         version, (first, last) = version or self.version(), span
         later = [day for day in version.partitions() if first.date() < day <= last.date()]
-        is_inside = F.col(self.spec.time_column).between(at(first), at(last))
-        return self.read([first.date(), *later], version).where(is_inside)
+        return (
+            self._scan(self.spec.select(version.folders, [first.date(), *later]))
+            .where(F.col(_HOUR_NO).between(hour_number(at(first)), hour_number(at(last))))
+            .where(F.col(self.spec.time_column).between(at(first), at(last)))
+            .drop(_HOUR_NO)
+        )
 
     def time_span(self, rows: DataFrame) -> TimeSpan:
         """A stretch of time into which all ``rows`` fall."""
@@ -120,7 +127,7 @@ class Table:
             stored = self.read(scope, seen)
             folders = self._write(change(stored), scope, rebalance=True)
             if before_commit:
-                before_commit(stored, self._scan(folders))
+                before_commit(stored, self._scan(folders).drop(_HOUR_NO))
             return folders
 
         self._update(write, scope, notes)
@@ -174,8 +181,11 @@ class Table:
         require_schema(rows.schema, self.spec.schema, self.spec.name)
         target = files.OwnFolder(self._spark, self.path, _WRITE_PREFIX)
         self._own_writes[target.name] = target
-        partitioning = {_PERIOD: self.spec.period()} if self.spec.time_column else {}
+        time_column = self.spec.time_column
+        partitioning = {_PERIOD: self.spec.period()} if time_column else {}
         rows = rows.withColumns(partitioning)
+        if time_column and self.spec.schema[time_column].dataType == TIMESTAMP:
+            rows = rows.withColumn(_HOUR_NO, hour_number(time_column))
         if rebalance:
             # This gives a small partition one file, and a large one many tasks.
             rows = rows.hint("rebalance", *partitioning)
@@ -193,11 +203,11 @@ class Table:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """Folders never change, so the stages of a job can share one listing of their files."""
+        schema, scan = columns(self.spec.schema, **{_HOUR_NO: BIGINT}), self._last_scan
         if not folders:
-            return no_rows(self._spark, self.spec.schema)
-        scan = self._last_scan
+            return no_rows(self._spark, schema)
         if not scan or scan[0] != folders:
             paths = [f"{self.path}/{folder}" for folder in folders]
-            scan = folders, self._spark.read.schema(self.spec.schema).parquet(*paths)
+            scan = folders, self._spark.read.schema(schema).parquet(*paths)
             self._last_scan = scan
         return scan[1]

@@ -81,15 +81,17 @@ def test_insert_new_adds_each_key_once_even_a_null(lake, rows):
     assert table.version().number == 2
 
 
-def test_a_time_span_reads_no_other_month(spark, lake):
+def test_a_time_span_reads_no_other_month_and_skips_the_files_of_other_hours(spark, lake):
     schema = columns(id=BIGINT, at=TIMESTAMP)
     table = Table(lake, TableSpec("times", schema, monthly_by="at"))
-    table.append(from_values(spark, schema, [(n, hour(n)) for n in (-1, 4, 5, 800, 801, 2000)]))
+    for number in (-1, 4, 5, 800, 801, 2000):
+        table.append(from_values(spark, schema, [(number, hour(number))]))
     span = table.time_span(from_values(spark, schema, [(0, hour(5)), (0, hour(800))]))
-    assert values(table.read_span(span), "id") == [5, 800]
-    assert sorted(table.read_span(span).inputFiles()) == sorted(
-        table.read([day(0), day(31)]).inputFiles()
-    )
+    found = table.read_span(span)
+    assert sorted(row.id for row in found.collect()) == [5, 800]
+    assert len(found.inputFiles()) == 4
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2
 
 
 @pytest.mark.parametrize(("rival_day", "attempts"), [(0, 2), (1, 1)])

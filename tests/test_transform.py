@@ -4,6 +4,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from airstrata.functions.clock import day_of
 from airstrata.plans.alerting import outbox
 from airstrata.plans.gold import DailyGold, gold_rows
 from airstrata.plans.maintenance import removable_folders
@@ -12,6 +13,7 @@ from airstrata.quality.gate import EMPTY, FAIL, PASS, Run
 from airstrata.schemas import STRING, columns
 from airstrata.silver.cleaning import keep_latest, valid_readings
 from airstrata.silver.store import SilverTable
+from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 from tests.rows import day, hour, listings, reading, readings, values
@@ -168,11 +170,16 @@ def test_the_published_version_of_silver_is_kept_until_gold_moves_on(spark, lake
     assert path in removable_folders(lake)
 
 
-def test_catching_up_takes_only_what_arrived_since_the_last_run(spark, transform):
-    history = readings(spark, reading(1, hour(0), 10.0), reading(2, hour(24), 20.0))
-    transform.catch_up(history, FIRST_RUN)
+def test_catching_up_reads_only_what_arrived_since_the_last_run(spark, transform, tmp_path):
+    folder = tmp_path / "raw_readings.parquet"
+    history = readings(spark, reading(1, hour(0), 10.0), reading(2, hour(48), 20.0))
+    history.withColumn("load_day", day_of("load_ts")).write.parquet(str(folder), None, "load_day")
+    transform.catch_up(Inputs(spark, str(tmp_path)), Run("first", hour(24), max_age=None))
     assert gold_means(transform) == [10.0]
-    transform.catch_up(history, Run("next day", hour(26)))
+
+    # The first day's file is deliberately ruined, to show that it is not read again.
+    next(folder.glob(f"load_day={day(0)}/*.parquet")).write_text("ruined")
+    transform.catch_up(Inputs(spark, str(tmp_path)), Run("next day", hour(50)))
     assert values(transform.gold.visible(), "run_id") == ["first", "next day"]
 
 
