@@ -12,11 +12,11 @@ POLLUTANTS = ("pm25", "pm10", "no2", "o3", "so2")
 def pollutant_code(parameter: Column | str) -> Column:
     """Reduce a spelling such as ``PM2.5`` or ``NO₂`` to lower-case ASCII letters and digits."""
     plain_digits = F.translate(parameter, "₀₁₂₃₄₅₆₇₈₉", "0123456789")
-    return F.lower(F.regexp_replace(plain_digits, "[^A-Za-z0-9]", ""))
+    return keyword(F.regexp_replace(plain_digits, "[^A-Za-z0-9]", ""))
 
 
 def keyword(text: Column | str) -> Column:
-    """A country or status code without outer spaces and with ASCII letters in lower case."""
+    """A code, such as a country or status, without outer spaces and in ASCII lower case."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
 
 

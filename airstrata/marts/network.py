@@ -6,6 +6,7 @@ from pyspark.sql.types import BinaryType
 
 from airstrata.schemas import DATE, STRING, columns
 from airstrata.silver.cleaning import SERIES
+from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import TableSpec
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
@@ -25,17 +26,17 @@ def daily_counts(valid: DataFrame, trailing_days: int = 30) -> DataFrame:
     pause, and takes it away ``trailing_days`` after it was last seen. A running sum does the rest.
     """
     day, pollutant_day = F.col("day_utc"), ["pollutant", "day_utc"]
-    deliveries = valid.select(*SERIES, "sensor_id", "day_utc").distinct()
+    deliveries = materialize(valid.select(*SERIES, "sensor_id", "day_utc").distinct(), "deliveries")
     sensors = deliveries.groupBy(*pollutant_day).agg(
         F.count_distinct("sensor_id").alias("sensor_count")
     )
 
     own_days = Window.partitionBy(*SERIES).orderBy(day)
-    station_days = deliveries.drop("sensor_id").distinct().withColumns(
-        {
-            "since_previous": F.datediff(day, F.lag(day).over(own_days)),
-            "until_next": F.datediff(F.lead(day).over(own_days), day),
-        }
+    station_days = (
+        deliveries.drop("sensor_id")
+        .distinct()
+        .withColumn("since_previous", F.datediff(day, F.lag(day).over(own_days)))
+        .withColumn("until_next", F.datediff(F.lead(day).over(own_days), day))
     )
 
     def is_pause(gap: str) -> Column:

@@ -10,6 +10,7 @@ from airstrata.stations.history import VERSION, apply_snapshot, build_history
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.marts import Mart
 from airstrata.storage.tables import Table, TableSpec
+from airstrata.storage.versions import Version
 
 STORED_SNAPSHOTS = TableSpec("bronze_station_snapshots", STATION_SNAPSHOTS, daily_by="snapshot_day")
 STATION_VERSIONS = TableSpec("gold_stations", VERSION)
@@ -34,20 +35,21 @@ class StationDimension:
     def run(self, listings: DataFrame, day: date) -> None:
         """Store and apply the listings of ``day``. A day without any changes nothing.
 
-        If the day is older than the last one applied, or a stored day was skipped, the history is
-        rebuilt from the stored snapshots instead.
+        If the day is older than the last one applied, or a stopped run stored some other day
+        without applying it, the history is rebuilt from the stored snapshots instead.
         """
         snapshot = listings.where(F.col("snapshot_day") == day)
         if snapshot.isEmpty():
             return
         self.snapshots.overwrite(snapshot, [day])
-        stored, applied = self.snapshots.version().partitions(), self.applied_day() or date.min
-        if day < applied or any(applied < other < day for other in stored):
+        stored = self.snapshots.version()
+        unapplied = stored.changed_since(self.stations.version().notes.get("snapshots_version", 0))
+        if unapplied != [day] or day < stored.partitions()[-1]:
             self.rebuild()
             return
         snapshot = self.snapshots.read([day])
         self.stations.rewrite(
-            None, lambda history: apply_snapshot(history, snapshot, day), day=day.isoformat()
+            None, lambda history: apply_snapshot(history, snapshot, day), **_progress(stored)
         )
 
     def load_history(self, listings: DataFrame) -> None:
@@ -58,6 +60,10 @@ class StationDimension:
     def rebuild(self) -> None:
         """Build the dimension anew from all stored snapshots."""
         stored = self.snapshots.version()
-        if days := stored.partitions():
+        if stored.folders:
             history = build_history(self.snapshots.read(version=stored))
-            self.stations.overwrite(history, day=days[-1].isoformat())
+            self.stations.overwrite(history, **_progress(stored))
+
+
+def _progress(snapshots: Version) -> dict[str, str | int]:
+    return {"day": snapshots.partitions()[-1].isoformat(), "snapshots_version": snapshots.number}

@@ -12,8 +12,8 @@ from airstrata.sources.inputs import API_PAGES
 
 # The location is the folder's name and is not repeated in the lines.
 LINE = StructType([column for column in API_PAGES if column.name != "location_id"])
-# A request that timed out has no status and no body. Every other field has to be there.
-_OPTIONAL_FIELDS = ("http_status", "payload")
+# Without these, a page cannot be given its place in bronze. Any other field may be missing.
+_PLACING_FIELDS = ("request_id", "run_id", "window_start")
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -48,7 +48,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.inline(F.array(parsed)),
     )
-    gaps = [F.col(name).isNull() for name in LINE.names if name not in _OPTIONAL_FIELDS]
+    gaps = [F.col(name).isNull() for name in _PLACING_FIELDS]
     corrupt = F.when(reduce(or_, gaps), F.col("value")).otherwise(F.col("corrupt_line"))
     return pages.withColumn("corrupt_line", corrupt).drop("value")
 

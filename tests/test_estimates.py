@@ -4,24 +4,11 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from airstrata.cross_checks import expand
+from airstrata.cross_checks import cross_check_sql
 from airstrata.marts.distributions import PERCENTILES
 from airstrata.marts.queries import distinct_counts_approx, value_percentiles_approx
 from tests.comparing import run_sql
 
-EXACT_COUNTS = expand("""
-SELECT pollutant, coalesce(month, 'all') AS period, count(DISTINCT day_utc) AS day_count,
-       count(DISTINCT location_id) AS station_count, count(DISTINCT sensor_id) AS sensor_count,
-       count(DISTINCT (location_id, hour_utc)) AS station_hours
-FROM (SELECT *, strftime(ts_utc, '%Y-%m') AS month FROM {{valid_readings}})
-GROUP BY pollutant, ROLLUP (month)
-""")
-SORTED_VALUES = expand("""
-SELECT pollutant, coalesce(year, 'all') AS period, list(value ORDER BY value) AS ascending
-FROM (SELECT *, strftime(ts_utc, '%Y') AS year FROM {{silver}})
-GROUP BY pollutant, ROLLUP (year)
-""")
-
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
@@ -34,7 +21,7 @@ def by_period(table):
 
 def test_distinct_counts_are_within_five_per_cent(spark, data_dir):
     estimates = by_period(distinct_counts_approx(spark, data_dir).toArrow())
-    exact = by_period(run_sql(EXACT_COUNTS, data_dir))
+    exact = by_period(run_sql(cross_check_sql("exact_distinct_counts"), data_dir))
     assert estimates.keys() == exact.keys()
     for period, estimate in estimates.items():
         assert estimate["day_count"] == exact[period]["day_count"]
@@ -44,7 +31,7 @@ def test_distinct_counts_are_within_five_per_cent(spark, data_dir):
 
 def test_percentiles_are_within_half_a_per_cent_of_their_rank(spark, data_dir):
     estimates = by_period(value_percentiles_approx(spark, data_dir).toArrow())
-    exact = by_period(run_sql(SORTED_VALUES, data_dir))
+    exact = by_period(run_sql(cross_check_sql("sorted_values"), data_dir))
     assert estimates.keys() == exact.keys()
     for period, estimate in estimates.items():
         ascending = exact[period]["ascending"]

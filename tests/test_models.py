@@ -9,24 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from airstrata.cross_checks import cross_check_sql, expand
+from airstrata.cross_checks import cross_check_sql
 from airstrata.functions.clock import at
 from airstrata.models.normal_levels import fit_normal_levels, score_readings
 from airstrata.models.queries import anomaly_seasonal_model, o3_model, station_profile_clusters
 from airstrata.models.station_types import cluster_profiles
 from airstrata.schemas import BIGINT, DOUBLE, columns, from_values
 from airstrata.silver.cleaning import keep_latest, valid_readings
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 from tests.rows import day, hour, listing, listings, reading, readings, values
 
-HOURLY_NO2_MEANS = expand("""
-SELECT location_id, list(mean ORDER BY local_hour) AS curve
-FROM (SELECT location_id, hour(wall_time) AS local_hour, avg(value) AS mean
-      FROM {{local_silver}} WHERE pollutant = 'no2' GROUP BY ALL)
-GROUP BY location_id HAVING count(*) = 24 ORDER BY location_id
-""")
-NEW_HOURS = expand("SELECT value FROM {{silver}} WHERE hour_utc >= '2025-12-02'")
-
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "sample_dir"])
 def test_the_ozone_model_clearly_beats_a_line_on_held_out_days(request, spark, tables):
@@ -46,7 +38,7 @@ def test_the_ozone_model_clearly_beats_a_line_on_held_out_days(request, spark, t
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_every_station_is_nearest_to_the_centre_of_its_own_cluster(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    stations = run_sql(HOURLY_NO2_MEANS, data_dir)
+    stations = run_sql(cross_check_sql("daily_no2_curves"), data_dir)
     curves = np.array(stations["curve"].to_pylist())
     profiles = curves / curves.mean(axis=1, keepdims=True)
 
@@ -92,8 +84,10 @@ def test_a_lone_spike_is_an_anomaly_but_rush_hour_and_regional_smog_are_not(spar
 
 
 def test_every_new_hour_is_scored_and_few_are_flagged(spark, sample_dir):
-    scored = anomaly_seasonal_model(spark, sample_dir).toArrow().to_pandas()
-    assert len(scored) == run_sql(NEW_HOURS, sample_dir).num_rows
+    new_hours = run_sql(cross_check_sql("hours_to_score"), sample_dir)
+    result = anomaly_seasonal_model(spark, sample_dir).toArrow()
+    assert_same_rows(result.select(new_hours.column_names), new_hours)
+    scored = result.to_pandas()
     assert 0 < scored.is_anomaly.mean() < 0.03
 
     known = scored.dropna(subset="score")

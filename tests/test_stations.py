@@ -61,6 +61,14 @@ def test_a_stopped_day_is_not_half_applied_and_the_next_run_catches_up(spark, di
     assert spans(dimension.stations.visible()) == spans(build_history(snapshots))
 
 
+def test_a_stopped_correction_of_an_old_day_is_not_forgotten(spark, dimension):
+    dimension.load_history(listings(spark, listing(1, day(0)), listing(2, day(1))))
+    with stop_before_commit("gold_stations"):
+        dimension.run(listings(spark, listing(3, day(0), status="closed")), day(0))
+    dimension.run(listings(spark, listing(4, day(2))), day(2))
+    assert values(dimension.stations.visible(), "valid_from") == [day(0), day(1)]
+
+
 def test_hashes_are_equal_exactly_when_the_attributes_are(spark, awkward_dir):
     history = build_history(Inputs(spark, awkward_dir).station_snapshots)
     versions = history.join(explain_versions(history), ["location_id", "valid_from"]).collect()
