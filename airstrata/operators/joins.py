@@ -2,9 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+BYTES_PER_FIELD = 16
+
+
+def broadcast_if_small(rows: DataFrame, *strings: Column | str) -> DataFrame:
+    """Measure ``rows`` and mark them for broadcast if they are small; else they join by shuffle.
+
+    ``strings`` are the columns of varying length. Measuring runs the plan, so pass stored rows.
+    """
+    lengths = (F.coalesce(F.octet_length(column), F.lit(0)) for column in strings)
+    row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("bigint"))
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"

@@ -53,6 +53,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def claim_folder(spark: SparkSession, folder: str, file_name: str, text: str) -> bool:
     """Create ``folder`` with one small file in it, in one step; false if someone else was first.
 
@@ -61,11 +71,7 @@ def claim_folder(spark: SparkSession, folder: str, file_name: str, text: str) ->
     """
     file_system, target = _resolve(spark, folder)
     draft = target.suffix(f".draft-{uuid4().hex}")
-    stream = file_system.create(draft.suffix(f"/{file_name}"), False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, f"{draft.toString()}/{file_name}", text.encode())
     return file_system.rename(draft, target) and read_text(spark, f"{folder}/{file_name}") == text
 
 
