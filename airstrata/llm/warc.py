@@ -136,7 +136,7 @@ def _revisits(captures: DataFrame) -> DataFrame:
         F.max(F.struct("page_id", "url", "date")).alias("original"), F.count("*").alias("copies")
     )
     originals = materialize(originals.where("copies > 1").drop("copies"), "originals")
-    revisits = digests.select("page_id", "content").join(originals, "content")
+    revisits = digests.select("page_id", "content").distinct().join(originals, "content")
     revisits = materialize(revisits.where("page_id < original.page_id"), "revisits")
     return broadcast_if_small(revisits, "content", "original.url", "original.date")
 
