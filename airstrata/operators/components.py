@@ -23,6 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab"]
         lowest = F.min(F.least(*ends))["id"]
         merge = links.groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
+        # Stored, so that adaptive execution can split the links of a hub in the joins below.
+        merge = materialize(merge, "merge")
         merges.append(merge)
         links = _stored_links(_rename_end(_rename_end(links, "a", merge), "b", merge))
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.storage.scratch import materialize
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
@@ -20,6 +22,14 @@ def broadcast_if_small(rows: DataFrame, *strings: Column | str) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
+def stored_lookup(rows: DataFrame, label: str, *strings: Column | str) -> DataFrame:
+    """An aggregate, stored for a join back to its rows, and broadcast if it is small.
+
+    Adaptive execution splits a hot key of a shuffle join only if neither side is an aggregate.
+    """
+    return broadcast_if_small(materialize(rows, label), *strings)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
