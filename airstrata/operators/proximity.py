@@ -22,6 +22,7 @@ _AXES = ("x", "y", "z")
 _SPLIT = 4
 # At this depth a cube is as small as the rounding error of its coordinates.
 _DEEPEST_LEVEL = 20
+_MAX_SALTS = 64
 
 
 def link_nearby(points: DataFrame, radius: float) -> DataFrame:
@@ -47,14 +48,25 @@ def link_nearby(points: DataFrame, radius: float) -> DataFrame:
 
 
 def _boxes_in_reach(spots: DataFrame, radius: float, cell_side: float) -> DataFrame:
-    """Pair each spot with disjoint boxes that together hold exactly the spots in its reach."""
+    """Pair each spot with disjoint boxes that together hold exactly the spots in its reach.
+
+    A crowded cube means much work on few bytes, which adaptive execution would not split. So the
+    spots are salted, and each salt gets a copy of the boxes.
+    """
+    tasks = spots.sparkSession.sparkContext.defaultParallelism
+    salts, key = min(tasks, _MAX_SALTS), ["parent", "salt"]
+    own_salt = F.pmod(F.hash(*_AXES), F.lit(salts))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     probes = _surrounding_cubes(spots, radius, cell_side * _SPLIT)
     reached = []
     for level in range(_DEEPEST_LEVEL + 1):
         nearest = _squared_distance(lambda below, above: F.greatest(below, above, F.lit(0.0)))
         farthest = _squared_distance(F.least) if level < _DEEPEST_LEVEL else nearest
+        boxes = _boxes(spots, cell_side, level).withColumn("salt", every_salt)
         touched = (
-            probes.join(_boxes(spots, cell_side, level), "parent")
+            probes.withColumn("salt", own_salt)
+            .repartition(tasks, *key)
+            .join(boxes.repartition(tasks, *key), key)
             .where(nearest <= radius**2)
             .withColumn("is_whole", farthest <= radius**2)
             .select(*_AXES, *(f"min_{axis}" for axis in _AXES), "weight", "is_whole")
