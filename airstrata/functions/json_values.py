@@ -11,6 +11,27 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SCALAR = rf"{_STRING}|[-+.0-9eE]++|true|false|null|\s++"
+# How deeply the values beside a repeated key may be nested for it to be found.
+_NESTING = 32
+
+
+def simplified(text: Column) -> Column:
+    """JSON text without two things that Spark's parser refuses although they are valid.
+
+    Of the members of an object that have the same key, only the last stays. A number of over 900
+    digits is cut to 400, which is the same double.
+    """
+    inside = rf"(?:{_SCALAR}|[,:])*+"
+    for _ in range(_NESTING - 1):
+        inside = rf"(?:{_SCALAR}|[,:]|[\[{{]{inside}[\]}}])*+"
+    rest = rf"\s*+:(?:{_SCALAR}|[\[{{]{inside}[\]}}])++,\s*+"
+    overridden = rf"({_STRING}){rest}(?=(?:(?!\1){_STRING}{rest})*+\1\s*+:)"
+    long_number = r"([0-9][0-9.]{398,399}[0-9])[0-9.]{500,}"
+    # Every other string is matched as well and put back, so nothing inside one is taken for JSON.
+    return F.regexp_replace(text, rf"{overridden}|({_STRING})|{long_number}", "$2$3")
+
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object``, ``null`` or ``absent``."""

@@ -1,5 +1,7 @@
 """Reading response bodies. A *good page* has status 200 and a JSON object with a results array."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,34 @@ RECORD = (
 # All top-level fields of a record, known or not.
 MEMBERS = "map<string, variant>"
 
+# No body can know this text, so finding it right after a body shows that the body was one value.
+_SEAL = uuid4().hex
+
 
 def parsed_page() -> Column:
-    """The parsed response of a page with status 200, else null."""
-    # The parser stops after the first value. Inside an envelope, text after it is an error.
-    enveloped = F.concat(F.lit('[{"body":'), "payload", F.lit("}]"))
-    return F.when(F.col("http_status") == 200, F.try_parse_json(enveloped))
+    """The response of a page with status 200 as the first element of an array; else null.
+
+    The parser stops after the first value, so on its own it would accept text after it. A body that
+    it refuses is tried again without what is valid JSON but beyond the parser.
+    """
+
+    def parse(body: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SEAL}"]')))
+
+    body = F.when(F.col("http_status") == 200, F.col("payload"))
+    parsed = F.array(F.coalesce(parse(body), parse(js.simplified(body))))
+    return F.get(F.filter(parsed, lambda page: F.try_variant_get(page, "$[1]", "string") == _SEAL), 0)
 
 
 def results(element_type: str, parsed: Column | None = None) -> Column:
     """The elements of a good page, else null. One that cannot take the type is a null element."""
     parsed = parsed_page() if parsed is None else parsed
-    return F.try_variant_get(parsed, "$[0].body.results", f"array<{element_type}>")
+    return F.try_variant_get(parsed, "$[0].results", f"array<{element_type}>")
 
 
 def announced_total(parsed: Column) -> Column:
     """How many records the source says that there are on all pages, if it gives a number."""
-    return js.as_integer(F.try_variant_get(parsed, "$[0].body.meta.found", "variant"))
+    return js.as_integer(F.try_variant_get(parsed, "$[0].meta.found", "variant"))
 
 
 def record_count() -> Column:

@@ -49,6 +49,12 @@ ODD_BODIES = (
     '{"Results": []}',
     '{"results": []} trailing',
     '{"results": []} {"results": []}',
+    '{"results":[]},"x":1',
+    '{"results":[]}}] <html>',
+    '{"results":[]}] <html>',
+    '{"results":[]},"x"',
+    '{"meta": {"page": 1, "page": [2]}, "results": [{"value": 1}, {"value": 2}]}',
+    '{"results": [{"value": 1, "notes": ' + "7" * 1200 + "}]}",
     '[{"results": []}]',
     ' \n{"meta": {"found": ">100"}, "results": []}\t',
     '{"meta": {"found": 3.0}, "results": [null, 7, "text", [], {}, [{"value": 1}]]}',
