@@ -22,9 +22,10 @@ from airstrata.stations.listings import UNKNOWN_PLACE, with_station
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import TableSpec
 
-MIN_TRAINING_HOURS = 48
 # A thinly measured hour of a season leans on the season's mean as on this many observations.
 PRIOR_HOURS = 2.0
+# A short series fits its own normals too well, so its noise leans on the pollutant's likewise.
+PRIOR_NOISE_HOURS = 12.0
 # Even a series that never varied is allowed about ten per cent of noise.
 MIN_NOISE = 0.1
 
@@ -42,37 +43,43 @@ NORMAL_LEVELS = TableSpec(
 
 
 def fit_normal_levels(history: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The model for every series with enough silver rows in ``history``."""
+    """The model for every series in the silver rows ``history``, however short."""
     located = with_station(_normals(history), snapshots, "region").fillna({"region": UNKNOWN_PLACE})
     normals = materialize(located, "normals")
     own, peers = F.col("departure"), F.col("peer_departure")
     # A least-squares slope, drawn towards 0 where the peers hardly ever departed.
     weight = F.sum(own * peers) / (F.sum(peers * peers) + 1)
     unexplained = F.avg(own * own) - 2 * weight * F.avg(own * peers) + weight**2 * F.avg(peers**2)
-    noise = F.sqrt(F.greatest(unexplained, F.lit(MIN_NOISE**2)))
     coupling = (
         _with_departures(history, normals)
         .groupBy(*SERIES)
-        .agg(weight.alias("peer_weight"), noise.alias("noise"))
+        .agg(weight.alias("peer_weight"), unexplained.alias("variance"), F.count("*").alias("hours"))
     )
-    return normals.join(coupling, SERIES).select(*NORMAL_LEVELS.schema.names)
+    coupling = materialize(coupling, "coupling")
+    squares = F.col("variance") * F.col("hours")
+    usual = coupling.groupBy("pollutant").agg((F.sum(squares) / F.sum("hours")).alias("usual"))
+    variance = (squares + PRIOR_NOISE_HOURS * F.col("usual")) / (F.col("hours") + PRIOR_NOISE_HOURS)
+    noise = F.sqrt(F.greatest(variance, F.lit(MIN_NOISE**2)))
+    fitted = normals.join(coupling.join(usual, "pollutant"), SERIES).withColumn("noise", noise)
+    return fitted.select(*NORMAL_LEVELS.schema.names)
 
 
 def score_readings(model: DataFrame, silver: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Each silver row with its ``expected_value``, its ``score`` in units of noise, and a flag.
 
-    A series that the model does not know has a null score and is not flagged.
+    A series that the model does not know is judged as an average station of its pollutant. If the
+    pollutant is unknown too, the score and the flag are null.
     """
     surprise = F.col("departure") - F.col("peer_weight") * F.col("peer_departure")
     score = surprise / F.col("noise")
     expected = F.expm1(F.log1p("value") - surprise)
-    return _with_departures(silver, model).select(
+    return _with_departures(silver, model.unionByName(_stand_ins(model, silver))).select(
         *SILVER_KEY,
         "value",
         F.when(expected < 0, 0.0).otherwise(expected).alias("expected_value"),
         "peer_count",
         score.alias("score"),
-        F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("is_anomaly"),
+        (F.abs(score) > threshold).alias("is_anomaly"),
     )
 
 
@@ -82,6 +89,26 @@ def check_anomalies(model: DataFrame, silver: DataFrame) -> DataFrame:
     return run_checks(score_readings(model, silver), [check])
 
 
+def _stand_ins(model: DataFrame, silver: DataFrame) -> DataFrame:
+    """Model rows for the unknown series. Their noise includes how much stations differ."""
+    slots = (
+        model.select("*", F.posexplode("normals").alias("slot", "normal"))
+        .groupBy("pollutant", "slot")
+        .agg(
+            F.avg("normal").alias("normal"),
+            F.avg("peer_weight").alias("peer_weight"),
+            (F.var_pop("normal") + F.avg(F.col("noise") ** 2)).alias("variance"),
+        )
+    )
+    average = slots.groupBy("pollutant").agg(
+        F.lit(UNKNOWN_PLACE).alias("region"),
+        F.sort_array(F.collect_list(F.struct("slot", "normal")))["normal"].alias("normals"),
+        F.avg("peer_weight").alias("peer_weight"),
+        F.sqrt(F.avg("variance")).alias("noise"),
+    )
+    return silver.select(*SERIES).distinct().join(model, SERIES, "anti").join(average, "pollutant")
+
+
 def _slot() -> Column:
     """The position of a row's season and local hour in ``normals``."""
     return season_number("hour_utc") * HOURS_PER_DAY + local_hour("hour_utc")
@@ -105,9 +132,7 @@ def _normals(history: DataFrame) -> DataFrame:
         .agg(
             F.map_from_entries(F.collect_list(F.struct("slot", "normal"))).alias("measured"),
             (F.sum("total") / F.sum("hours")).alias("mean"),
-            F.sum("hours").alias("hours"),
         )
-        .where(F.col("hours") >= MIN_TRAINING_HOURS)
         .select(*SERIES, every_slot.alias("normals"))
     )
 

@@ -62,10 +62,16 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, peaks, cluster
 
 def test_a_lone_spike_is_an_anomaly_but_rush_hour_and_regional_smog_are_not(spark, rules):
     random, ids = Random(4), count()
-    smog, spike, drop, newcomer = 250, (1, 255), (2, 260), 9
+    smog, spike, drop, newcomer, short_series = 250, (1, 255), (2, 260), 9, 8
     weather = [random.gauss(0, 0.4) for _ in range(264)]
     weather[smog] = 1.5
-    rows = [reading(next(ids), hour(smog), 500.0, location_id=newcomer)]
+    rows = [
+        reading(next(ids), hour(245), 500.0, location_id=newcomer),
+        reading(next(ids), hour(246), 20 * math.exp(weather[246]), location_id=newcomer),
+        *(reading(next(ids), hour(n), 20.0, location_id=short_series) for n in range(3)),
+        reading(next(ids), hour(243), 500.0, location_id=short_series),
+        reading(next(ids), hour(245), 500.0, parameter="o3"),
+    ]
     for station, number in product(range(6), range(264)):
         usual = 60 if number % 24 == 7 else 20
         fault = {spike: 5, drop: 0.1}.get((station, number), 1)
@@ -77,10 +83,11 @@ def test_a_lone_spike_is_an_anomaly_but_rush_hour_and_regional_smog_are_not(spar
     is_new = F.col("hour_utc") >= at(hour(240))
     model = fit_normal_levels(silver.where(~is_new), snapshots)
     scored = score_readings(model, silver.where(is_new)).collect()
-    assert len(scored) == 6 * 24 + 1
+    assert len(scored) == 6 * 24 + 4
     flagged = {(row.location_id, row.hour_utc) for row in scored if row.is_anomaly}
-    assert flagged == {(station, hour(number)) for station, number in (spike, drop)}
-    assert [row.score for row in scored if row.location_id == newcomer] == [None]
+    faults = (spike, drop, (newcomer, 245), (short_series, 243))
+    assert flagged == {(station, hour(number)) for station, number in faults}
+    assert [(row.score, row.is_anomaly) for row in scored if row.pollutant == "o3"] == [(None, None)]
 
 
 def test_every_new_hour_is_scored_and_few_are_flagged(spark, sample_dir):
