@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.numeric import nan_as_null
+from airstrata.functions.numeric import comparable, nan_as_null
 from airstrata.functions.text import POLLUTANTS, pollutant_code
 from airstrata.operators.dedup import drop_copies
 from airstrata.silver.cleaning import convert_units, is_valid, mark_known_parameters
 
+# Units are used by different stations, whose levels differ by less than this factor.
+MAX_LEVEL_RATIO = 4.0
+
 
 def parameter_spellings(
     readings: DataFrame, rules: DataFrame, pollutants: Sequence[str] = POLLUTANTS
@@ -38,8 +41,11 @@ def parameter_spellings(
 def unit_usage(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each unit in which a known parameter arrives, and what converting it gives.
 
-    A unit without a rule has no ``pollutant`` and loses all its readings. A ``level_ratio``, the
-    unit's mean against the pollutant's, that is far from 1 points to a wrong factor.
+    A unit without a rule has no ``pollutant`` and loses all its readings. A unit's level is the
+    geometric mean of its positive values, implausible ones included. ``level_ratio`` sets it against
+    the median level of the pollutant's other units, so a wrong factor cannot hide behind its own
+    weight. The ``verdict`` is ``no_rule``, ``too_high``, ``too_low``, ``plausible``, or ``unjudged``
+    where there is nothing to compare.
     """
     known = readings.join(rules, "parameter", "left_semi")
     distinct = drop_copies(known, "reading_id", "parameter", "unit", "raw_value", "ts_utc")
@@ -51,9 +57,25 @@ def unit_usage(readings: DataFrame, rules: DataFrame) -> DataFrame:
             F.count_if(is_valid()).alias("valid_count"),
             F.count_if(nan_as_null("value") > F.col("max_plausible")).alias("implausible_count"),
             F.avg(F.when(is_valid(), F.col("value"))).alias("mean_value"),
+            F.avg(F.when(F.col("value") < float("inf"), F.log("value"))).alias("level"),
         )
     )
-    pollutant = Window.partitionBy("pollutant")
-    total = F.sum(F.col("mean_value") * F.col("valid_count")).over(pollutant)
-    pooled = F.try_divide(total, F.sum("valid_count").over(pollutant))
-    return units.withColumn("level_ratio", F.try_divide("mean_value", pooled))
+    # A pollutant has no more levels than it has rules.
+    levels = F.sort_array(F.collect_list("level").over(Window.partitionBy("pollutant")))
+    own_place = F.array_position("levels", F.col("level")) - 1
+    others = F.filter("levels", lambda _, place: place != own_place)
+    middle = (F.get(others, ((F.size(others) - lower) / 2).cast("int")) for lower in (0, 1))
+    ratio = comparable("level_ratio")
+    verdict = (
+        F.when(F.col("pollutant").isNull(), "no_rule")
+        .when(ratio.isNull(), "unjudged")
+        .when(ratio > MAX_LEVEL_RATIO, "too_high")
+        .when(ratio < 1 / MAX_LEVEL_RATIO, "too_low")
+        .otherwise("plausible")
+    )
+    return (
+        units.withColumn("levels", levels)
+        .withColumn("level_ratio", F.exp(F.col("level") - sum(middle) / 2))
+        .withColumn("verdict", verdict)
+        .drop("level", "levels")
+    )

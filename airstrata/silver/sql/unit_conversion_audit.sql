@@ -1,12 +1,19 @@
 WITH units AS (
     SELECT parameter, unit, pollutant, count(*) AS reading_count, count(*) FILTER (is_valid) AS valid_count,
            count(*) FILTER (NOT isnan(value) AND value > max_plausible) AS implausible_count,
-           avg(value) FILTER (is_valid) AS mean_value
+           avg(value) FILTER (is_valid) AS mean_value,
+           avg(CASE WHEN value > 0 AND isfinite(value) THEN ln(value) END) AS level
     FROM (SELECT DISTINCT * FROM {{converted_readings}})
     WHERE parameter IN (SELECT parameter FROM unit_rules) GROUP BY ALL
 ),
-pollutants AS (
-    SELECT pollutant, avg(value) AS pooled FROM (SELECT DISTINCT * FROM {{valid_readings}}) GROUP BY ALL
+compared AS (
+    SELECT * EXCLUDE (level), exp(level - (
+        SELECT median(other.level) FROM units other
+        WHERE other.pollutant = own.pollutant AND (other.parameter != own.parameter OR other.unit != own.unit)
+    )) AS level_ratio
+    FROM units own
 )
-SELECT units.*, mean_value / nullif(pooled, 0) AS level_ratio
-FROM units LEFT JOIN pollutants USING (pollutant)
+SELECT *, CASE WHEN pollutant IS NULL THEN 'no_rule' WHEN level_ratio IS NULL THEN 'unjudged'
+               WHEN round(level_ratio, 6) > 4 THEN 'too_high' WHEN round(level_ratio, 6) < 0.25 THEN 'too_low'
+               ELSE 'plausible' END AS verdict
+FROM compared

@@ -16,8 +16,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and rows in any order. Doubles may differ by the order of summation."""
+    """The same columns, types and rows, in any order. Doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
 
