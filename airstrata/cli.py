@@ -5,28 +5,32 @@ Every command can be repeated after a stop. The exit status is 1 if an audit hel
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from airstrata.ingest.drift import agreed_shape
+from airstrata.functions.clock import DAY, days_in
 from airstrata.named_queries import named_queries
 from airstrata.plans import alerting, maintenance
 from airstrata.plans.analyst_marts import MARTS, publish_analyst_marts
 from airstrata.plans.backfill import Backfill
-from airstrata.plans.bronze import ingest_window
+from airstrata.plans.bronze import Bronze, ingest_window
 from airstrata.plans.from_bronze import rebuild_silver, transform_arrivals
 from airstrata.plans.landing_scan import landed_pages
-from airstrata.plans.reprocess import reprocess
+from airstrata.plans.lineage import publish_lineage
+from airstrata.plans.quality_marts import publish_quality_marts
+from airstrata.plans.reprocess import reprocess, reprocess_from_bronze, tickets_for_all
+from airstrata.plans.restatement import roll_out, rules_in_force
 from airstrata.plans.station_dimension import StationDimension
 from airstrata.plans.transform import Transform
 from airstrata.plans.working_window import WORKING_DAYS, WorkingWindow
 from airstrata.quality.gate import FAIL, Audit, Run
 from airstrata.schemas import from_values
 from airstrata.session import build_session
-from airstrata.silver.cleaning import FEEDS, PAGE_RECORDS, READINGS, valid_of
-from airstrata.silver.store import SilverTable
-from airstrata.sources.inputs import RERUN_REQUESTS, Inputs
+from airstrata.silver.cleaning import FEEDS, PAGE_RECORDS, READINGS
+from airstrata.sources.file_index import measured_readings
+from airstrata.sources.inputs import RERUN_REQUESTS, UNIT_RULES, Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.streaming.pages import PageIntake
 from airstrata.streaming.readings import FeedHealth, LiveHourly, LoadDedup, TransformOnArrival
@@ -42,28 +46,27 @@ def run_ingest(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Load the pages of a time window into bronze, behind the drift circuit breaker."""
     window, landing = (options.start, options.end), options.landing
     pages = landed_pages(lake, landing, *window) if landing else inputs.pages_of_windows(*window)
-    shape = None if options.ignore_drift else agreed_shape(inputs.payload_fields)
-    print(f"{ingest_window(lake, pages, *window, shape)} records loaded")
+    fields = None if options.ignore_drift else inputs.payload_fields
+    print(f"{ingest_window(lake, pages, *window, fields)} records loaded")
 
 
 def run_transform(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
     """Clean new readings into silver, audit it, and publish daily gold if the audit passes."""
-    run = _run_of(options)
-    if FEEDS[options.feed] is PAGE_RECORDS:
-        return _report("silver", transform_arrivals(lake, inputs.unit_rules, run))
-    transform = Transform(lake, inputs.unit_rules)
+    transform, run = _transform_of(lake, inputs, options), _run_of(options)
+    if transform.feed is PAGE_RECORDS:
+        return _report("silver", transform_arrivals(lake, transform.rules, run))
     return _report("silver", transform.catch_up(inputs, run, options.loaded_since))
 
 
 def run_audit(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
     """Repeat only the audit stage of a transform run."""
-    transform = Transform(lake, inputs.unit_rules, FEEDS[options.feed])
+    transform = _transform_of(lake, inputs, options)
     return _report("silver", transform.audit(_run_of(options)))
 
 
 def run_publish(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Repeat only the publish stage of a transform run."""
-    transform = Transform(lake, inputs.unit_rules, FEEDS[options.feed])
+    transform = _transform_of(lake, inputs, options)
     print("gold published" if transform.publish(_run_of(options)) else "gold unchanged")
 
 
@@ -74,9 +77,22 @@ def run_marts(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
     return max(_report(name, audit) for name, audit in audits.items())
 
 
+def run_quality(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
+    """Publish the data-quality marts from stored silver and quarantine."""
+    loaded = inputs.readings_loaded(datetime.min, options.as_of)
+    rules = rules_in_force(lake, inputs.unit_rules)
+    audits = publish_quality_marts(lake, loaded, rules, _run_of(options))
+    return max(_report(name, audit) for name, audit in audits.items())
+
+
+def run_lineage(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
+    """Publish which runs and pages are behind each daily figure made from bronze."""
+    return _report("lineage", publish_lineage(lake, _run_of(options)))
+
+
 def run_learn(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Learn each series' normal levels, against which later audits score new hours."""
-    transform = Transform(lake, inputs.unit_rules, FEEDS[options.feed])
+    transform = _transform_of(lake, inputs, options)
     transform.learn_normal_levels(inputs.station_snapshots)
 
 
@@ -92,46 +108,58 @@ def run_snapshot(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
 
 def run_backfill(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Load a date range in month chunks, skipping those that are finished."""
-    job = Backfill(lake, inputs.raw_readings, inputs.unit_rules)
+    job = Backfill(lake, measured_readings(lake, inputs), rules_in_force(lake, inputs.unit_rules))
     loaded = job.run(options.start, options.end, options.chunks_per_step, options.max_chunks)
     print(f"{len(loaded)} chunks loaded, {len(job.unfinished(options.start, options.end))} left")
 
 
 def run_working_window(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Advance the rolling working table."""
-    WorkingWindow(lake).advance(valid_of(inputs), options.as_of, options.days)
+    readings, rules = measured_readings(lake, inputs), rules_in_force(lake, inputs.unit_rules)
+    WorkingWindow(lake, readings, rules).advance(options.as_of, options.days)
 
 
 def run_reprocess(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Redo the silver of the given station windows; without any, of the operators' tickets."""
-    given = [
-        (number, int(location), utc_time(start), utc_time(end), None)
-        for number, (location, start, end) in enumerate(options.window or [])
-    ]
-    tickets = from_values(lake.spark, RERUN_REQUESTS, given) if given else inputs.rerun_requests
-    reprocess(SilverTable(lake), valid_of(inputs), tickets)
+    layer, tickets = _transform_of(lake, inputs, options), _tickets_of(lake, inputs, options)
+    if layer.feed is PAGE_RECORDS:
+        reprocess_from_bronze(layer, Bronze(lake), tickets)
+    else:
+        reprocess(layer, measured_readings(lake, inputs), tickets)
+
+
+def run_restate(lake: Lakehouse, inputs: Inputs, options: Namespace) -> int:
+    """Roll out a new edition of the unit rules over stored history; later runs then use it."""
+    edition = lake.spark.read.schema(UNIT_RULES).parquet(options.rules)
+    run = replace(_run_of(options), max_age=None)
+    return _report("silver", roll_out(lake, inputs.unit_rules, edition, run, FEEDS[options.feed]))
 
 
 def run_rebuild(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Rebuild silver from bronze, which removes the records that the source has withdrawn."""
-    compared = rebuild_silver(lake, inputs.unit_rules, options.run_id)
+    rules = rules_in_force(lake, inputs.unit_rules, PAGE_RECORDS)
+    compared = rebuild_silver(lake, rules, Run(options.run_id, _now()))
     compared.groupBy("status").count().orderBy("status").show()
 
 
 def run_alerts(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
-    """Record alerts for failed tasks, missed deadlines and ingest runs without data."""
-    alerting.record_alerts(lake, inputs.task_attempts, inputs.api_pages)
+    """Record alerts for bursts of failures, missed deadlines and ingest runs without data."""
+    alerting.record_alerts(lake, inputs.task_attempts, alerting.digest_requests(lake, inputs))
     alerting.outbox(lake).groupBy("kind").count().orderBy("kind").show()
 
 
 def run_stream(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
     """Process the files that have landed in an inbox, once or at an interval."""
     if options.job in CLEANING_STREAMS:
-        job = CLEANING_STREAMS[options.job](lake, options.inbox, inputs.unit_rules)
+        rules = rules_in_force(lake, inputs.unit_rules)
+        job = CLEANING_STREAMS[options.job](lake, options.inbox, rules)
     else:
         job = PLAIN_STREAMS[options.job](lake, options.inbox)
     if options.every:
-        job.start(processingTime=options.every).awaitTermination()
+        query = job.start(processingTime=options.every)
+        while not query.awaitTermination(int(DAY.total_seconds())):
+            if options.keep_versions:
+                maintenance.maintain(lake, _now(), options.keep_versions)
     else:
         job.drain()
 
@@ -146,10 +174,9 @@ def run_query(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
 
 
 def run_maintain(lake: Lakehouse, inputs: Inputs, options: Namespace) -> None:
-    """Compact crowded partitions, and print the folders that no table uses any more."""
-    for table in maintenance.all_tables(lake):
-        maintenance.compact(table)
-    for path in maintenance.removable_folders(lake):
+    """Compact crowded partitions, and print the folders that no retained version uses any more."""
+    maintenance.maintain(lake, _now(), options.keep_versions, options.max_writes)
+    for path in maintenance.removable_folders(lake, options.keep_versions):
         print(path)
 
 
@@ -180,7 +207,9 @@ def build_parser() -> ArgumentParser:
         return options
 
     def add_audited(name: str, command: Command) -> ArgumentParser:
-        options = add_with_feed(name, command)
+        return add_timed(add_with_feed(name, command))
+
+    def add_timed(options: ArgumentParser) -> ArgumentParser:
         options.add_argument("--as-of", type=utc_time, required=True, help="the run's time")
         options.add_argument("--run-id", help="by default derived from the run's time")
         return options
@@ -196,6 +225,8 @@ def build_parser() -> ArgumentParser:
     add_audited("audit", run_audit)
     add_audited("publish", run_publish)
     add_audited("marts", run_marts).add_argument("--only", nargs="+", choices=MARTS)
+    add_timed(add("quality", run_quality))
+    add_timed(add("lineage", run_lineage))
     add_with_feed("learn", run_learn)
     add("snapshot", run_snapshot).add_argument("--day", type=date.fromisoformat)
 
@@ -209,8 +240,11 @@ def build_parser() -> ArgumentParser:
     window.add_argument("--as-of", type=utc_time, required=True)
     window.add_argument("--days", type=int, default=WORKING_DAYS)
 
-    tickets = add("reprocess", run_reprocess)
+    tickets = add_with_feed("reprocess", run_reprocess)
     tickets.add_argument("--window", nargs=3, action="append", metavar=("STATION", "START", "END"))
+    tickets.add_argument("--all-stations", nargs=2, type=utc_time, metavar=("START", "END"))
+    edition = add_audited("restate", run_restate)
+    edition.add_argument("--rules", required=True, help="the new edition, as Parquet")
     add("rebuild", run_rebuild).add_argument("--run-id", required=True)
     add("alerts", run_alerts)
 
@@ -218,11 +252,15 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=[*PLAIN_STREAMS, *CLEANING_STREAMS])
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files land")
     stream.add_argument("--every", help="keep running, with an interval such as '1 minute'")
+    stream.add_argument("--keep-versions", type=int, help="with --every, also maintain daily")
 
     query = add("query", run_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--output", help="a new folder for the result as Parquet")
-    add("maintain", run_maintain)
+
+    maintain = add("maintain", run_maintain)
+    maintain.add_argument("--keep-versions", type=int, default=maintenance.KEPT_VERSIONS)
+    maintain.add_argument("--max-writes", type=int, default=maintenance.MAX_WRITES_PER_PARTITION)
     return parser
 
 
@@ -237,6 +275,33 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return options.command(lake, Inputs(spark, options.inputs), options) or 0
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _transform_of(lake: Lakehouse, inputs: Inputs, options: Namespace) -> Transform:
+    feed = FEEDS[options.feed]
+    return Transform(lake, rules_in_force(lake, inputs.unit_rules, feed), feed)
+
+
+def _tickets_of(lake: Lakehouse, inputs: Inputs, options: Namespace) -> DataFrame:
+    if not (options.window or options.all_stations):
+        return inputs.rerun_requests
+    given = [
+        (number, int(location), utc_time(start), utc_time(end), None)
+        for number, (location, start, end) in enumerate(options.window or [])
+    ]
+    tickets = from_values(lake.spark, RERUN_REQUESTS, given)
+    if not options.all_stations:
+        return tickets
+    (start, end), transform = options.all_stations, _transform_of(lake, inputs, options)
+    days = days_in(start.date(), end.date() + DAY)
+    is_raw = transform.feed is READINGS
+    source = measured_readings(lake, inputs).on_days(days) if is_raw else Bronze(lake).reaching(days)
+    stations = source.select("location_id").union(transform.silver.read(days).select("location_id"))
+    return tickets.unionByName(tickets_for_all(stations, start, end), allowMissingColumns=True)
+
+
 def _run_of(options: Namespace) -> Run:
     return Run(options.run_id or f"{options.as_of:%Y%m%dT%H%M%S}", options.as_of)
 

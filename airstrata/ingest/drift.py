@@ -1,95 +1,90 @@
-"""Noticing that the source has changed the shape of its records."""
+"""Noticing that the source has changed the shape of its records.
 
-from dataclasses import dataclass
+A record's *shape* is its top-level fields with their JSON types. Bodies are reduced to shapes where
+they are read. There are few different ones, and only those meet the table of agreed fields
+(``field_name``, ``json_type``, ``is_required``), which may have any size.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions import json_values as js
 from airstrata.functions.clock import day_of
 from airstrata.ingest.pages import MEMBERS, results
-from airstrata.operators.dedup import drop_copies
+from airstrata.storage.scratch import materialize
 
-MAX_AGREED_FIELDS = 1000
 
+def field_profile(pages: DataFrame, agreed_fields: DataFrame) -> DataFrame:
+    """Count records per load day, field and JSON type, and say how that departs from the agreed."""
+    objects = _elements(pages).groupBy(day_of("load_ts").alias("load_day"), "shape").count()
+    shapes = materialize(objects, "shapes").where(F.col("shape").isNotNull())
+    present = shapes.select("load_day", F.inline("shape"), F.col("count").alias("records"))
 
-@dataclass(frozen=True)
-class AgreedField:
-    """A top-level field that records are agreed to have."""
-
-    field_name: str
-    json_type: str
-    is_required: bool
-
-
-def agreed_shape(payload_fields: DataFrame) -> list[AgreedField]:
-    """Load the agreed fields. They are a schema, so they become part of the query plan."""
-    rows = payload_fields.take(MAX_AGREED_FIELDS + 1)
-    if len(rows) > MAX_AGREED_FIELDS:
-        raise ValueError(f"a record cannot be declared with over {MAX_AGREED_FIELDS} fields")
-    return [AgreedField(row.field_name, row.json_type, row.is_required) for row in rows]
-
-
-def field_profile(pages: DataFrame, shape: list[AgreedField]) -> DataFrame:
-    """Count records per load day, field and JSON type, and say how that departs from ``shape``."""
-    name, json_type = F.col("field_name"), F.col("json_type")
-    agreed = [field.field_name for field in shape]
-    required = [field.field_name for field in shape if field.is_required]
-    agreed_types = F.map_from_arrays(_texts(agreed), _texts([field.json_type for field in shape]))
-    is_retyped = ~json_type.isin("absent", "null", F.try_element_at(agreed_types, name))
-    status = (
-        F.when(~name.isin(agreed), "added")
-        .when((json_type == "absent") & name.isin(required), "removed")
-        .when(is_retyped, "retyped")
-        .otherwise("expected")
+    # A field is absent from all of a day's records, less those that have it.
+    days = shapes.groupBy("load_day").agg(F.sum("count").alias("records"))
+    calendar = days.agg(F.collect_list(F.struct("load_day", "records"))).scalar()
+    absences = agreed_fields.select("field_name", calendar.alias("calendar"))
+    absences = absences.select("field_name", F.inline("calendar")).unionByName(
+        present.select("field_name", "load_day", (-F.col("records")).alias("records"))
     )
-    return (
-        drop_copies(pages, "request_id", "load_ts", "http_status", "payload")
-        .withColumn("load_day", day_of("load_ts"))
-        .select("load_day", F.explode(results(MEMBERS)).alias("members"))
-        .withColumn("field_name", F.explode(F.array_union(F.map_keys("members"), _texts(agreed))))
-        .withColumn("json_type", js.json_type(F.try_element_at("members", name)))
+    counts = (
+        present.unionByName(absences.withColumn("json_type", F.lit("absent")))
         .groupBy("load_day", "field_name", "json_type")
-        .agg(F.count("*").alias("records"))
-        .withColumn("status", status)
+        .agg(F.sum("records").alias("records"))
+        .where("records > 0")
+    )
+    json_type = F.col("json_type")
+    status = (
+        F.when(F.col("agreed_type").isNull(), "added")
+        .when((json_type == "absent") & F.col("is_required"), "removed")
+        .when(~json_type.isin("absent", "null", F.col("agreed_type")), "retyped")
+        .otherwise("expected")
     )
+    agreed = agreed_fields.withColumnRenamed("json_type", "agreed_type")
+    return counts.join(agreed, "field_name", "left").select(*counts.columns, status.alias("status"))
 
 
-def judge_runs(pages: DataFrame, shape: list[AgreedField], tolerated: float = 0.2) -> DataFrame:
+def judge_runs(pages: DataFrame, agreed_fields: DataFrame, tolerated: float = 0.2) -> DataFrame:
     """Per run, count good pages, records and broken records.
 
-    A run has ``tripped`` the breaker if more than the ``tolerated`` share of its records is broken.
+    A record is broken if it is no object, or a required field is absent or of another type. A run has
+    ``tripped`` the breaker if more than the ``tolerated`` share of its records is broken.
     """
-    element_no = F.col("element_no")
-    opens_good_page = F.col("is_good") & (F.zeroifnull(element_no) == 0)
+    opens_good_page = F.col("is_good") & (F.zeroifnull("element_no") == 0)
+    shapes = _elements(pages).groupBy("run_id", "shape").agg(
+        F.max("load_ts").alias("last_load_ts"),
+        F.count_if(opens_good_page).alias("good_pages"),
+        F.count("element_no").alias("records"),
+    )
+    required = agreed_fields.where("is_required").withColumnRenamed("json_type", "agreed_type")
+    fits = F.col("is_required") & F.col("json_type").isin("null", F.col("agreed_type"))
+    is_broken = F.col("shape").isNull() | (F.col("fitting") < required.count())
     counts = (
-        drop_copies(pages, "request_id", "run_id", "load_ts", "http_status", "payload")
-        .select("run_id", "load_ts", results(MEMBERS).alias("results"))
-        .withColumn("is_good", F.col("results").isNotNull())
-        .select("*", F.posexplode_outer("results").alias("element_no", "members"))
+        shapes.select("*", F.inline_outer("shape"))
+        .join(required, "field_name", "left")
+        .groupBy(*shapes.columns)
+        .agg(F.count_if(fits).alias("fitting"))
         .groupBy("run_id")
         .agg(
-            F.max("load_ts").alias("last_load_ts"),
-            F.count_if(opens_good_page).alias("good_pages"),
-            F.count(element_no).alias("records"),
-            F.count_if(element_no.isNotNull() & _is_broken(shape)).alias("broken_records"),
+            F.max("last_load_ts").alias("last_load_ts"),
+            F.sum("good_pages").alias("good_pages"),
+            F.sum("records").alias("records"),
+            F.sum(F.when(is_broken, F.col("records")).otherwise(0)).alias("broken_records"),
         )
     )
     broken_share = F.try_divide("broken_records", "records")
     return counts.withColumn("tripped", F.coalesce(broken_share > tolerated, F.lit(False)))
 
 
-def _is_broken(shape: list[AgreedField]) -> Column:
-    """Whether a record is no object, or a required field is absent or of another type."""
-    faults = [
-        ~js.json_type(F.try_element_at("members", F.lit(field.field_name))).isin(
-            "null", field.json_type
-        )
-        for field in shape
-        if field.is_required
-    ]
-    return F.array_contains(F.array(F.col("members").isNull(), *faults), True)
-
-
-def _texts(values: list[str]) -> Column:
-    return F.lit(values).cast("array<string>")
+def _elements(pages: DataFrame) -> DataFrame:
+    """One row per element of each distinct request, or one without a number if it has none."""
+    types = F.transform_values("members", lambda _, value: js.json_type(value))
+    shape = F.map_entries(types).cast("array<struct<field_name: string, json_type: string>>")
+    request = ["request_id", "run_id", "load_ts"]
+    return (
+        pages.select(*request, results(MEMBERS).alias("results"))
+        .withColumn("is_good", F.col("results").isNotNull())
+        .select(*request, "is_good", F.posexplode_outer("results").alias("element_no", "members"))
+        .select(*request, "is_good", "element_no", shape.alias("shape"))
+        .distinct()
+    )

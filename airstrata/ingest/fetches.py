@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airstrata.ingest.pages import record_count
 from airstrata.operators.dedup import collapse_copies
+from airstrata.operators.joins import broadcast_if_small
 
 LOCATION_WINDOW = ["window_start", "location_id"]
 FETCH = [*LOCATION_WINDOW, "run_id"]
@@ -17,15 +18,16 @@ PAGE = [*FETCH, "sensor_id", "page"]
 
 
 def counted_requests(pages: DataFrame) -> DataFrame:
-    """Per page of a fetch, the ``request_id`` that counts and its ``records`` (null if bad)."""
-    return (
-        pages.withColumn("records", record_count())
-        .groupBy(*PAGE)
-        .agg(
-            F.max("request_id").alias("request_id"),
-            F.max_by("records", "request_id").alias("records"),
-            F.min("load_ts").alias("started_ts"),
-        )
+    """Per page of a fetch, the ``request_id`` that counts and its ``records`` (null if bad).
+
+    Pages that have their ``records`` already are not parsed again.
+    """
+    parsed = pages if "records" in pages.columns else pages.withColumn("records", record_count())
+    return parsed.groupBy(*PAGE).agg(
+        F.max("request_id").alias("request_id"),
+        F.max_by("records", "request_id").alias("records"),
+        F.min("load_ts").alias("started_ts"),
+        F.max("window_end").alias("window_end"),
     )
 
 
@@ -36,6 +38,7 @@ def fetch_outcomes(counted: DataFrame) -> DataFrame:
         succeeded.alias("succeeded"),
         F.when(succeeded, F.sum("records")).otherwise(0).alias("records"),
         F.min("started_ts").alias("started_ts"),
+        F.max("window_end").alias("window_end"),
         F.max("request_id").alias("last_request_id"),
         F.count("*").alias("page_count"),
     )
@@ -44,4 +47,6 @@ def fetch_outcomes(counted: DataFrame) -> DataFrame:
 def pages_of(fetches: DataFrame, counted: DataFrame, pages: DataFrame) -> DataFrame:
     """The counted rows of ``fetches``, once each, with their bodies and their ``records``."""
     wanted = counted.join(fetches, FETCH, "left_semi").select("request_id", "records")
-    return collapse_copies(pages, ["request_id"]).join(wanted, "request_id")
+    # Failed and outdated bodies are dropped before any shuffle, unless there are very many pages.
+    chosen = pages.drop("records").join(broadcast_if_small(wanted), "request_id")
+    return collapse_copies(chosen, ["request_id"])

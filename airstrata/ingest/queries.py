@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.ingest import drift, outcomes, pagination, rate_limits
 from airstrata.ingest.pages import page_records
-from airstrata.operators.dedup import drop_copies
 from airstrata.sources.inputs import Inputs
 from airstrata.stations.sensors import listed_sensors
 
@@ -14,8 +13,7 @@ from airstrata.stations.sensors import listed_sensors
 def payload_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every good page as a typed row; bad fields are null and fail nothing."""
     page = ["request_id", "location_id", "sensor_id"]
-    pages = drop_copies(Inputs(spark, data_dir).api_pages, *page, "http_status", "payload")
-    records = page_records(pages, *page)
+    records = page_records(Inputs(spark, data_dir).api_pages, *page).distinct()
     key = ["request_id", "record_no"]
     return records.select(*key, *records.drop(*key).columns)
 
@@ -44,7 +42,7 @@ def ingest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the fields that were added, removed or retyped against the agreed list."""
     inputs = Inputs(spark, data_dir)
-    return drift.field_profile(inputs.api_pages, drift.agreed_shape(inputs.payload_fields))
+    return drift.field_profile(inputs.api_pages, inputs.payload_fields)
 
 
 def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,11 @@ def pooled_mean() -> list[Column]:
     return [hours.alias("hour_count"), mean.alias("mean_value")]
 
 
+def mean_over(rows: DataFrame) -> list[Column]:
+    """``hourly_mean`` for silver rows, and ``pooled_mean`` for rows that stand for several hours."""
+    return pooled_mean() if "hour_count" in rows.columns else hourly_mean()
+
+
 def station_hours(valid: DataFrame) -> DataFrame:
     """Hourly figures over all of a station's sensors and sub-hourly readings.
 

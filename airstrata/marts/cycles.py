@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import LOCAL_ZONE, is_weekend, local_hour, season
+from airstrata.functions.clock import LOCAL_ZONE, is_weekend, local_hour, month_of, season
 from airstrata.functions.numeric import comparable
-from airstrata.marts.aggregates import hourly_mean, pooled_mean
-from airstrata.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, columns
+from airstrata.marts.aggregates import hourly_mean, mean_over, pooled_mean
+from airstrata.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, columns
 from airstrata.silver.cleaning import SERIES
 from airstrata.stations.listings import UNKNOWN_PLACE, with_station
 from airstrata.storage.tables import TableSpec
@@ -34,6 +34,27 @@ DAILY_CYCLE = TableSpec(
         is_peak=BOOLEAN,
     ),
 )
+CYCLE_CELLS = TableSpec(
+    "partial_cycle_cells",
+    columns(
+        location_id=BIGINT,
+        pollutant=STRING,
+        hour_utc=TIMESTAMP,
+        hour_count=BIGINT,
+        mean_value=DOUBLE,
+    ),
+    monthly_by="hour_utc",
+)
+
+
+def cycle_cells(silver: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """About 48 rows per series and month, which give the same cycles as the ``silver`` they sum up.
+
+    A cell's hours share their local season, kind of day and hour, so its first stands for them all.
+    """
+    alike = (part("hour_utc", zone) for part in (season, is_weekend, local_hour))
+    cells = silver.groupBy(*SERIES, month_of("hour_utc"), *alike)
+    return cells.agg(F.min("hour_utc").alias("hour_utc"), *hourly_mean())
 
 
 def winter_against_summer(
@@ -45,7 +66,8 @@ def winter_against_summer(
         silver.withColumn("season", season("hour_utc", zone))
         .where(F.col("season").isin(seasons))
         .groupBy(*SERIES, "season")
-        .agg(F.count("*").alias("hours"), F.sum("value").alias("total"))
+        .agg(*mean_over(silver))
+        .withColumns({"hours": F.col("hour_count"), "total": F.expr("hour_count * mean_value")})
     )
 
     def sum_in(name: str, measure: str) -> Column:
@@ -72,7 +94,7 @@ def daily_cycle(silver: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     # Stations are pooled first, so that the time zone is applied once per hour and not per row.
     cycle = (
         silver.groupBy("pollutant", "hour_utc")
-        .agg(*hourly_mean())
+        .agg(*mean_over(silver))
         .withColumns({"day_type": day_type, "local_hour": local_hour("hour_utc", zone)})
         .groupBy("pollutant", "day_type", "local_hour")
         .agg(*pooled_mean())

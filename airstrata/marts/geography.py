@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.numeric import comparable
-from airstrata.marts.aggregates import hourly_mean, pooled_mean
+from airstrata.marts.aggregates import hourly_mean, mean_over, pooled_mean
 from airstrata.schemas import BIGINT, DOUBLE, INT, STRING, columns
 from airstrata.silver.cleaning import SERIES
 from airstrata.stations.listings import UNKNOWN_PLACE, with_station
@@ -26,7 +26,10 @@ REGION_RANKS = TableSpec(
 
 
 def rank_regions(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each region's yearly mean, ranked from both ends. Stations without a region are left out."""
+    """Each region's yearly mean, ranked from both ends. Stations without a region are left out.
+
+    Daily gold may stand in for ``silver``.
+    """
     regions = (
         _regional_station_years(silver, snapshots)
         .groupBy("pollutant", "year_utc", "region")
@@ -88,5 +91,5 @@ def roll_up(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def _regional_station_years(silver: DataFrame, snapshots: DataFrame) -> DataFrame:
-    years = silver.groupBy(*SERIES, F.year("day_utc").alias("year_utc")).agg(*hourly_mean())
+    years = silver.groupBy(*SERIES, F.year("day_utc").alias("year_utc")).agg(*mean_over(silver))
     return with_station(years, snapshots, "region").where(F.col("region").isNotNull())

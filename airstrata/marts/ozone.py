@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import HOUR, LOCAL_ZONE, elapsed, local_hour
-from airstrata.schemas import BIGINT, DOUBLE, columns
+from airstrata.functions.clock import HOUR, LOCAL_ZONE, elapsed, local_hour, month_of
+from airstrata.schemas import BIGINT, DATE, DOUBLE, columns
 from airstrata.storage.tables import TableSpec
 
 OZONE_FITS = TableSpec(
@@ -19,6 +19,19 @@ OZONE_FITS = TableSpec(
         intercept=DOUBLE,
     ),
 )
+_GASES = ("o3", "no2")
+_MOMENTS = {"mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
+PAIR_MOMENTS = TableSpec(
+    "partial_pair_moments",
+    columns(
+        location_id=BIGINT,
+        month_start=DATE,
+        pair_count=BIGINT,
+        covariance=DOUBLE,
+        **{f"{moment}_{gas}": DOUBLE for gas in _GASES for moment in _MOMENTS},
+    ),
+    monthly_by="month_start",
+)
 
 MIN_PAIRS_FOR_FIT = 3
 # The first and the last local hour that count as daytime.
@@ -36,24 +49,47 @@ def hourly_pairs(silver: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def station_fits(pairs: DataFrame) -> DataFrame:
+def monthly_moments(pairs: DataFrame) -> DataFrame:
+    """Per station and month, all that ``station_fits`` needs to know of its ``hourly_pairs``."""
+    return pairs.groupBy("location_id", month_of("hour_utc").alias("month_start")).agg(
+        F.count("*").alias("pair_count"),
+        F.covar_pop("o3_value", "no2_value").alias("covariance"),
+        *(
+            take(f"{gas}_value").alias(f"{moment}_{gas}")
+            for gas in _GASES
+            for moment, take in _MOMENTS.items()
+        ),
+    )
+
+
+def station_fits(moments: DataFrame) -> DataFrame:
     """Per station, the correlation and the least-squares line of ozone on nitrogen dioxide.
 
     They are null where there are too few pairs or one of the gases never varies.
     """
-    o3, no2 = F.col("o3_value"), F.col("no2_value")
-    can_fit = (
-        (F.count("*") >= MIN_PAIRS_FOR_FIT) & (F.min(o3) < F.max(o3)) & (F.min(no2) < F.max(no2))
-    )
-    covariance = F.when(can_fit, F.covar_pop(o3, no2))
-    slope = F.try_divide(covariance, F.var_pop(no2))
-    return pairs.groupBy("location_id").agg(
-        F.count("*").alias("pair_count"),
-        F.avg(o3).alias("mean_o3"),
-        F.avg(no2).alias("mean_no2"),
-        F.try_divide(covariance, F.stddev_pop(o3) * F.stddev_pop(no2)).alias("correlation"),
+    pairs, station = F.col("pair_count"), Window.partitionBy("location_id")
+
+    def shift(mean: str) -> Column:
+        """How far a month's mean lies from the station's."""
+        return F.col(mean) - F.sum(pairs * F.col(mean)).over(station) / F.sum(pairs).over(station)
+
+    def pooled(monthly: Column) -> Column:
+        return F.sum(pairs * monthly) / F.sum(pairs)
+
+    o3_varies, no2_varies = (F.min(f"min_{gas}") < F.max(f"max_{gas}") for gas in _GASES)
+    can_fit = (F.sum(pairs) >= MIN_PAIRS_FOR_FIT) & o3_varies & no2_varies
+    mean_o3, mean_no2 = (pooled(F.col(f"mean_{gas}")) for gas in _GASES)
+    var_o3, var_no2 = (pooled(F.expr(f"var_{gas} + shift_{gas} * shift_{gas}")) for gas in _GASES)
+    covariance = F.when(can_fit, pooled(F.expr("covariance + shift_o3 * shift_no2")))
+    slope = F.try_divide(covariance, var_no2)
+    shifted = moments.withColumns({f"shift_{gas}": shift(f"mean_{gas}") for gas in _GASES})
+    return shifted.groupBy("location_id").agg(
+        F.sum(pairs).alias("pair_count"),
+        mean_o3.alias("mean_o3"),
+        mean_no2.alias("mean_no2"),
+        F.try_divide(covariance, F.sqrt(var_o3 * var_no2)).alias("correlation"),
         slope.alias("slope"),
-        (F.avg(o3) - slope * F.avg(no2)).alias("intercept"),
+        (mean_o3 - slope * mean_no2).alias("intercept"),
     )
 
 

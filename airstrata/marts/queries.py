@@ -118,7 +118,7 @@ def o3_no2_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def o3_no2_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly nitrogen dioxide suppresses ozone at each station."""
-    return ozone.station_fits(o3_no2_pairs(spark, data_dir))
+    return ozone.station_fits(ozone.monthly_moments(o3_no2_pairs(spark, data_dir)))
 
 
 def o3_by_no2_bin(spark: SparkSession, data_dir: str) -> DataFrame:

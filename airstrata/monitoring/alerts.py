@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.functions.clock import MINUTE
 from airstrata.operators.dedup import keep_greatest
 from airstrata.schemas import BIGINT, INT, STRING, TIMESTAMP, columns, from_values
 from airstrata.storage.lakehouse import Lakehouse
@@ -13,6 +14,10 @@ from airstrata.storage.tables import Table, TableSpec
 # A task is tried once and retried twice.
 MAX_TRIES = 3
 TASK = ["run_id", "task", "location_id"]
+# A burst is the final failures of a client's job that follow each other within the quiet time.
+BURST_KEY = ["client_id", "job"]
+BURST_MEASURES = {"failure_count": F.sum, "first_attempt_id": F.min}
+QUIET_TIME = 10 * MINUTE
 
 TASK_ALERTS = TableSpec(
     "task_alerts",
@@ -51,6 +56,36 @@ def failure_time() -> Column:
     return F.coalesce("ended_ts", "started_ts")
 
 
+def final_failures(attempts: DataFrame) -> DataFrame:
+    """The attempts that are final failures, with their ``failed_ts``."""
+    failures = attempts.where(is_final_failure())
+    return failures.select("attempt_id", *BURST_KEY, failure_time().alias("failed_ts"))
+
+
+def as_bursts(failures: DataFrame) -> DataFrame:
+    """Each of the ``final_failures`` as a burst of one, ready to be merged with others."""
+    return failures.select(
+        *BURST_KEY,
+        F.col("failed_ts").alias("first_ts"),
+        F.col("failed_ts").alias("last_ts"),
+        F.lit(1).alias("failure_count"),
+        F.col("attempt_id").alias("first_attempt_id"),
+    )
+
+
+def record_burst_alerts(lake: Lakehouse, bursts: DataFrame) -> None:
+    """Store one alert for each burst that has none yet, with its number of failures so far."""
+    subject = F.format_string(
+        "%s: final task failures of client %d: %d", "job", "client_id", "failure_count"
+    )
+    alerts = bursts.select(
+        F.concat_ws("/", *BURST_KEY, F.col("first_ts").cast("string")).alias("about"),
+        F.col("first_ts").alias("alert_ts"),
+        subject.alias("subject"),
+    )
+    record_data_alerts(lake, "tasks_failed", alerts)
+
+
 def failed_tasks(attempts: DataFrame) -> DataFrame:
     """One alert row for each task whose last attempt is a final failure."""
     # An earlier try neither alerts nor outranks a late one, so it need not be shuffled.

@@ -1,18 +1,23 @@
 """Whether two DataFrames hold the same rows, as a repeated or partial run has to show."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether both hold the same rows equally often, judged by their number and a checksum.
+def checksum(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their 64-bit hashes, whatever their order."""
+    return tuple(rows.agg(*map(F.sum, _summands(rows))).first())
+
 
-    Unlike ``exceptAll``, this shuffles nothing. The checksum is the sum of 64-bit row hashes.
-    """
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether both have the same ``checksum``. Unlike ``exceptAll``, this shuffles nothing."""
     signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
+    return not any(signed.agg(*(F.sum(F.col("_sign") * part) for part in _summands(left))).first())
+
+
+def _summands(rows: DataFrame) -> list[Column]:
     # The hash function skips nulls, so where they are goes in as well.
-    row_hash = F.xxhash64(*left.columns, *(F.col(name).isNull() for name in left.columns))
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
     # Added up in 16-bit pieces, the sums stay far from overflow for any number of rows.
     pieces = [F.shiftright(row_hash, bits).bitwiseAND(0xFFFF) for bits in range(0, 64, 16)]
-    balances = signed.agg(F.sum("_sign"), *(F.sum(F.col("_sign") * piece) for piece in pieces))
-    return not any(balances.first())
+    return [F.lit(1), *pieces]

@@ -3,21 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.ingest.fetches import PAGE
 from airstrata.ingest.outcomes import run_outcomes
-from airstrata.monitoring.alerts import (
-    DATA_ALERTS,
-    TASK_ALERTS,
-    record_data_alerts,
-    record_task_alerts,
-)
+from airstrata.ingest.pages import with_record_count
+from airstrata.monitoring import alerts
+from airstrata.monitoring.alerts import DATA_ALERTS, record_data_alerts
 from airstrata.monitoring.runs import overrunning_runs
+from airstrata.operators.spans import merge_spans
+from airstrata.schemas import BIGINT, columns
+from airstrata.sources.file_index import digested_pages
+from airstrata.sources.inputs import API_PAGES, Inputs
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.tables import Table
+from airstrata.storage.tables import Table, TableSpec
+
+# All that the alerts need to know of a request. A repeated row changes no outcome.
+_DIGEST = [API_PAGES[name] for name in (*PAGE, "window_end", "request_id", "load_ts")]
+REQUEST_DIGESTS = TableSpec(
+    "request_digests", columns(_DIGEST, records=BIGINT), monthly_by="load_ts"
+)
+
+
+def digest_requests(lake: Lakehouse, inputs: Inputs) -> DataFrame:
+    """Every request with its number of ``records``. Only the bodies in new files are parsed."""
+    digests, finished = Table(lake, REQUEST_DIGESTS), digested_pages(lake, inputs)
+    new = finished.unread()
+    digests.append(with_record_count(new))
+    finished.add(new)
+    return digests.read()
 
 
 def record_alerts(lake: Lakehouse, attempts: DataFrame, pages: DataFrame) -> None:
-    """Record each failed task, missed deadline and ingest run without data, once."""
-    record_task_alerts(lake, attempts)
+    """Record each burst of failed tasks, missed deadline and ingest run without data, once.
+
+    ``pages`` may be their digests. The single tasks behind a burst are kept in ``task_alerts``.
+    """
+    alerts.record_task_alerts(lake, attempts)
+    failures = alerts.as_bursts(alerts.final_failures(attempts).distinct())
+    bursts = merge_spans(failures, alerts.BURST_KEY, alerts.QUIET_TIME, alerts.BURST_MEASURES)
+    alerts.record_burst_alerts(lake, bursts)
 
     overruns = overrunning_runs(attempts).select(
         F.concat_ws("/", "job", "run_id").alias("about"),
@@ -41,10 +64,4 @@ def outbox(lake: Lakehouse) -> DataFrame:
 
     ``kind`` and ``about`` identify an alert for good, so a notifier can remember what it has sent.
     """
-    tasks = Table(lake, TASK_ALERTS).read()
-    return tasks.select(
-        F.lit("task_failed").alias("kind"),
-        F.col("attempt_id").cast("string").alias("about"),
-        "alert_ts",
-        "subject",
-    ).unionByName(Table(lake, DATA_ALERTS).read())
+    return Table(lake, DATA_ALERTS).read().select("kind", "about", "alert_ts", "subject")

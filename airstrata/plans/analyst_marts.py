@@ -10,22 +10,26 @@ from airstrata.functions.clock import DAY, MICROSECOND, days_in
 from airstrata.marts import aggregates, cycles, exceedances, geography, ozone
 from airstrata.marts.overview import OVERVIEW_DAYS, STATION_OVERVIEW, station_overview
 from airstrata.plans.gold import DailyGold
-from airstrata.quality import checks, completeness
-from airstrata.quality.gate import PASS, Audit, AuditLog, Run
+from airstrata.plans.publishing import publish_checked
+from airstrata.quality import completeness
+from airstrata.quality.gate import Audit, Run
 from airstrata.silver.cleaning import READINGS, SERIES, Feed
 from airstrata.silver.store import SilverTable
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.marts import Mart
-from airstrata.storage.scratch import materialize
-from airstrata.storage.tables import TableSpec
+from airstrata.storage.tables import Table, TableSpec
 
 
 class AuditedData:
-    """Published daily gold, and the version of silver from which it was made."""
+    """Published daily gold, and the version of silver from which it was made.
+
+    Marts over all history come from daily gold or from stored monthly sums, so a publication reads
+    only the silver of the last days and of the months that have changed.
+    """
 
     def __init__(self, lake: Lakehouse, inputs: Inputs, as_of: datetime, feed: Feed) -> None:
         gold = DailyGold(lake, feed)
+        self._lake = lake
         self._days = gold.read()
         self._silver = SilverTable(lake, feed)
         self._version = self._silver.version(gold.silver_version())
@@ -49,28 +53,46 @@ class AuditedData:
 
     def seasons(self) -> DataFrame:
         """Winter against summer per region."""
-        return cycles.winter_against_summer(self._hours(), self._snapshots)
+        return cycles.winter_against_summer(self._cycle_cells(), self._snapshots)
 
     def daily_cycle(self) -> DataFrame:
         """Means by local hour."""
-        return cycles.daily_cycle(self._hours())
+        return cycles.daily_cycle(self._cycle_cells())
 
     def regions(self) -> DataFrame:
         """The regions' yearly ranks."""
-        return geography.rank_regions(self._hours(), self._snapshots)
+        return geography.rank_regions(self._days, self._snapshots)
 
     def ozone(self) -> DataFrame:
         """Each station's line of ozone on nitrogen dioxide."""
-        return ozone.station_fits(ozone.hourly_pairs(self._hours()))
+        moments = self._monthly_sums(
+            ozone.PAIR_MOMENTS, lambda hours: ozone.monthly_moments(ozone.hourly_pairs(hours))
+        )
+        return ozone.station_fits(moments)
 
     def completeness(self) -> DataFrame:
         """Observed against expected hours, from the start of the year to the end of today."""
         today = (self._as_of - MICROSECOND).date()
-        return completeness.monthly_completeness(self._hours(), date(today.year, 1, 1), today + DAY)
+        return completeness.monthly_completeness(self._days, date(today.year, 1, 1), today + DAY)
 
-    def _hours(self, days: Sequence[date] | None = None) -> DataFrame:
+    def _hours(self, days: Sequence[date]) -> DataFrame:
         return self._silver.read(days, self._version)
 
+    def _cycle_cells(self) -> DataFrame:
+        return self._monthly_sums(cycles.CYCLE_CELLS, cycles.cycle_cells)
+
+    def _monthly_sums(self, spec: TableSpec, sum_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of a table of sums, after redoing the months in which silver has changed."""
+        table, source = Table(self._lake, spec), self._silver.spec.name
+        stored = table.version()
+        summed = stored.notes["silver_version"] if stored.notes.get("source") == source else 0
+        months = {day.replace(day=1) for day in self._version.changed_since(summed)}
+        if months or not summed:
+            days = [day for day in self._version.partitions() if day.replace(day=1) in months]
+            notes = {"source": source, "silver_version": self._version.number}
+            table.overwrite(sum_up(self._hours(days)), months if summed else None, **notes)
+        return table.read()
+
 
 @dataclass(frozen=True)
 class AnalystMart:
@@ -105,14 +127,7 @@ def publish_analyst_marts(
 ) -> dict[str, Audit]:
     """Write, audit and publish each named mart. A failed audit holds back only its own mart."""
     audited = AuditedData(lake, inputs, run.as_of, feed)
-    return {name: _publish(lake, MARTS[name], audited, run) for name in names}
-
-
-def _publish(lake: Lakehouse, mart: AnalystMart, audited: AuditedData, run: Run) -> Audit:
-    rows = materialize(mart.rows(audited), mart.spec.name)
-    key_checks = [*map(checks.not_null, mart.key), checks.unique(mart.key)]
-    results = checks.check_schema(rows, mart.spec.schema).union(checks.run_checks(rows, key_checks))
-    audit = AuditLog(lake, mart.spec.name).decide(run, results)
-    if audit.verdict == PASS:
-        Mart(lake, mart.spec).overwrite(rows)
-    return audit
+    return {
+        mart.spec.name: publish_checked(lake, mart.spec, mart.key, mart.rows(audited), run)
+        for mart in map(MARTS.get, names)
+    }

@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import days_in, month_chunks, month_of, within
-from airstrata.silver.cleaning import valid_readings
-from airstrata.silver.store import SilverTable
+from airstrata.functions.clock import days_in, month_chunks, month_of
+from airstrata.silver.layer import SilverLayer
+from airstrata.sources.file_index import FileIndex
 from airstrata.sources.inputs import RAW_READINGS
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
@@ -21,13 +19,13 @@ BRONZE_READINGS = TableSpec("bronze_readings", RAW_READINGS, daily_by="ts_utc")
 
 
 class Backfill:
-    """Loads readings, by their time of measurement, into a raw table and into silver."""
+    """Loads readings, by their time of measurement, into a raw table, silver and quarantine."""
 
-    def __init__(self, lake: Lakehouse, readings: DataFrame, rules: DataFrame) -> None:
+    def __init__(self, lake: Lakehouse, readings: FileIndex, rules: DataFrame) -> None:
         self.raw = Table(lake, BRONZE_READINGS)
-        self.silver = SilverTable(lake)
+        self._layer = SilverLayer(lake, rules)
+        self.silver = self._layer.silver
         self._readings = readings
-        self._rules = rules
 
     def unfinished(self, start: date, end: date) -> list[Chunk]:
         """The month chunks of ``[start, end)`` that have not been loaded completely."""
@@ -51,11 +49,10 @@ class Backfill:
 
         The merge also marks the chunks as finished, so none is ever marked without its rows.
         """
-        is_wanted = reduce(or_, (within("ts_utc", *chunk) for chunk in chunks))
         days = [day for chunk in chunks for day in days_in(*chunk)]
-        self.raw.overwrite(self._readings.where(is_wanted).distinct(), days)
+        self.raw.overwrite(self._readings.on_days(days).distinct(), days)
         finished = {_note(chunk): True for chunk in chunks}
-        self.silver.merge(valid_readings(self.raw.read(days), self._rules), days, **finished)
+        self._layer.load(self.raw.read(days), **finished)
 
     def summary(self) -> DataFrame:
         """What the two tables hold, per month and station."""

@@ -1,27 +1,73 @@
 """The ingest job: landed pages go into bronze as received, a whole location window at a time."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import within
-from airstrata.ingest.drift import AgreedField
+from airstrata.functions.clock import MICROSECOND, day_of, hour_number, within
 from airstrata.ingest.fetches import LOCATION_WINDOW, counted_requests, fetch_outcomes, pages_of
 from airstrata.operators.dedup import keep_greatest
-from airstrata.plans.circuit_breaker import screen_runs, without_tripped_runs
-from airstrata.schemas import BIGINT, columns
+from airstrata.operators.joins import broadcast_if_small
+from airstrata.plans.circuit_breaker import admit_pages
+from airstrata.schemas import BIGINT, STRING, columns
 from airstrata.sources.inputs import API_PAGES
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table, TableSpec
+from airstrata.storage.versions import Version, partition_of
 
+_RECENCY = ["run_id", "last_request_id", "page_count"]
+_LOAD = [*LOCATION_WINDOW, "load_id"]
+
+# What supersedes here is a whole fetch, which ``_stored_fetches`` sums up in these columns.
 BRONZE_PAGES = TableSpec(
-    "bronze_pages", columns(API_PAGES, records=BIGINT), daily_by="window_start"
+    "bronze_pages",
+    columns(API_PAGES, records=BIGINT, load_id=STRING),
+    daily_by="window_start",
+    key=LOCATION_WINDOW,
+    newest_by=[*_RECENCY, "load_id"],
 )
 # The signal to the transform: this note of the table changes whenever a load brings records.
 ARRIVAL_NOTE = "arrival"
+_LONG_WINDOW_NOTE = "long window"
+
+
+class Bronze(Table):
+    """The stored pages. A load only adds its fetches; readers see the latest one of each window.
+
+    So no load rewrites another's pages, and loads that overlap never have to start again.
+    """
+
+    def __init__(self, lake: Lakehouse) -> None:
+        super().__init__(lake, BRONZE_PAGES)
+
+    def added_since(self, number: int, version: Version) -> DataFrame:
+        """The pages of ``version`` that were written after the version ``number``."""
+        added = set(version.folders).difference(self.version(number).folders)
+        _, layered = self.spec.split(self.spec.select(version.folders, set(map(partition_of, added))))
+        pages = self.scan(added)
+        return pages.join(self._superseded(self.scan(layered)), _LOAD, "anti") if layered else pages
+
+    def long_windows(self) -> list[tuple[date, date]]:
+        """The first and last days of the windows that span several."""
+        notes = (note for note in self.version().notes if note.startswith(_LONG_WINDOW_NOTE))
+        return [tuple(map(date.fromisoformat, note.split()[-2:])) for note in notes]
+
+    def reaching(self, days: Collection[date]) -> DataFrame:
+        """At least those pages whose windows reach into some of ``days``."""
+        earlier = [a for a, b in self.long_windows() if any(a <= day <= b for day in days)]
+        return self.read([*earlier, *days])
+
+    def _without_superseded(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._superseded(rows), _LOAD, "anti")
+
+    def _superseded(self, pages: DataFrame) -> DataFrame:
+        """The loads of windows that were fetched again. Finding them reads no body."""
+        ranked = _stored_fetches(pages).withColumn("rank", F.expr(self.spec.rank_sql()))
+        return broadcast_if_small(ranked.where("rank > 1").select(*_LOAD), "load_id")
 
 
 def ingest_window(
@@ -29,15 +75,15 @@ def ingest_window(
     pages: DataFrame,
     start: datetime,
     end: datetime,
-    shape: list[AgreedField] | None = None,
+    agreed_fields: DataFrame | None = None,
 ) -> int:
     """Load the windows that begin in ``[start, end)``, and count the records loaded.
 
-    With an agreed ``shape``, runs whose records break it are held back.
+    With ``agreed_fields``, runs whose records break that shape are held back.
     """
     pages = pages.where(within("window_start", start, end))
-    if shape is not None:
-        pages = without_tripped_runs(pages, screen_runs(lake, pages, shape))
+    if agreed_fields is not None:
+        _, pages = admit_pages(lake, pages, agreed_fields)
     return load_bronze(lake, pages)
 
 
@@ -50,33 +96,34 @@ def load_bronze(lake: Lakehouse, pages: DataFrame) -> int:
 
     Loads may overlap. Each window ends up with its latest run's pages, whoever finishes first.
     """
-    bronze = Table(lake, BRONZE_PAGES)
+    bronze = Bronze(lake)
     counted = materialize(counted_requests(pages), "requests")
     offered = fetch_outcomes(counted).where("succeeded")
-    seen = bronze.version()
-    held = bronze.read(bronze.partitions_of(counted) if seen.folders else [], seen)
+    own_hours = counted.agg(F.collect_set(hour_number("window_start")))
+    held = bronze.read_hours(own_hours.first()[0] if bronze.version().folders else [])
     newest = materialize(_newer_than(held, offered), "fetches")
-    records_by_day = dict(newest.groupBy(BRONZE_PAGES.period()).sum("records").collect())
-
-    def replace_windows(stored: DataFrame) -> DataFrame:
-        # If another load has finished meanwhile, some of these fetches may be outdated by now.
-        is_unrivalled = bronze.version().number == seen.number
-        winners = newest if is_unrivalled else materialize(_newer_than(stored, newest), "fetches")
-        untouched = stored.join(winners, LOCATION_WINDOW, "left_anti")
-        return untouched.unionByName(pages_of(winners, counted, pages))
-
-    records = sum(records_by_day.values())
-    if records_by_day:
-        signal = {ARRIVAL_NOTE: uuid4().hex} if records else {}
-        bronze.rewrite(records_by_day.keys(), replace_windows, **signal)
+    last_day = F.max(day_of(F.col("window_end") - MICROSECOND))
+    days = newest.groupBy(BRONZE_PAGES.period()).agg(last_day, F.sum("records")).collect()
+    records = sum(count for _, _, count in days)
+    if days:
+        notes = {f"{_LONG_WINDOW_NOTE} {a} {b}": True for a, b, _ in days if b and b > a}
+        load_id = uuid4().hex
+        signal = {ARRIVAL_NOTE: load_id} if records else {}
+        loaded = pages_of(newest, counted, pages).withColumn("load_id", F.lit(load_id))
+        bronze.append(loaded, **notes, **signal)
     return records
 
 
+def _stored_fetches(pages: DataFrame) -> DataFrame:
+    return pages.groupBy(*_LOAD, "run_id").agg(
+        F.max("request_id").alias("last_request_id"), F.count("*").alias("page_count")
+    )
+
+
 def _newer_than(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Per location and window, the latest offered fetch, unless the stored one is as late."""
-    holders = fetch_outcomes(stored.withColumn("started_ts", F.col("load_ts")))
-    rivals = holders.withColumn("is_stored", F.lit(True)).unionByName(
-        offered.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
+    rivals = offered.withColumn("is_stored", F.lit(False)).unionByName(
+        _stored_fetches(stored).withColumn("is_stored", F.lit(True)), allowMissingColumns=True
     )
-    recency = ["run_id", "last_request_id", "page_count", "is_stored"]
-    return keep_greatest(rivals, LOCATION_WINDOW, recency, ["records"]).where(~F.col("is_stored"))
+    latest = keep_greatest(rivals, LOCATION_WINDOW, [*_RECENCY, "is_stored"], ["records", "window_end"])
+    return latest.where(~F.col("is_stored"))

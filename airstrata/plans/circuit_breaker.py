@@ -3,43 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.ingest.drift import AgreedField, judge_runs
-from airstrata.ingest.pages import record_count
+from airstrata.ingest.drift import judge_runs
+from airstrata.ingest.pages import with_record_count
 from airstrata.monitoring.alerts import record_data_alerts
-from airstrata.sources.inputs import API_PAGES
+from airstrata.operators.joins import broadcast_if_small
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
-from airstrata.storage.tables import Table, TableSpec
 
-ADMITTED_PAGES = TableSpec("admitted_pages", API_PAGES, monthly_by="load_ts")
 
+def admit_pages(
+    lake: Lakehouse, pages: DataFrame, agreed_fields: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Judge every run, record an alert for each that trips, and stage the others' pages for bronze.
 
-def screen_runs(lake: Lakehouse, pages: DataFrame, shape: list[AgreedField]) -> DataFrame:
-    """Judge every run in ``pages``, record an alert for each that trips, and give the verdicts."""
-    verdicts = materialize(judge_runs(pages, shape), "verdicts")
+    Returns the verdicts and the written pages with their ``records``. Bad pages stay among them,
+    with null records, since they tell the load which fetches failed.
+    """
+    verdicts = materialize(judge_runs(pages, agreed_fields), "verdicts")
     subject = F.format_string(
         "Run %d was held back: %d of %d records break the agreed shape",
         *("run_id", "broken_records", "records"),
     )
-    alerts = verdicts.where("tripped").select(
+    tripped = verdicts.where("tripped")
+    alerts = tripped.select(
         F.col("run_id").cast("string").alias("about"),
         F.col("last_load_ts").alias("alert_ts"),
         subject.alias("subject"),
     )
     record_data_alerts(lake, "schema_drift", alerts)
-    return verdicts.drop("last_load_ts")
-
-
-def without_tripped_runs(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The pages of the runs that were let through."""
-    return pages.join(verdicts.where("tripped"), "run_id", "left_anti")
-
-
-def admit_pages(lake: Lakehouse, pages: DataFrame, shape: list[AgreedField]) -> DataFrame:
-    """Store the good pages of the runs that pass; return the verdicts with the pages stored."""
-    verdicts = screen_runs(lake, pages, shape)
-    table = Table(lake, ADMITTED_PAGES)
-    good = without_tripped_runs(pages.where(record_count().isNotNull()).distinct(), verdicts)
-    table.insert_new(good, ["request_id"], table.time_span(pages))
-    stored = table.read().groupBy("run_id").agg(F.count("*").alias("admitted_pages"))
-    return verdicts.join(stored, "run_id", "left").fillna({"admitted_pages": 0})
+    admitted = pages.join(broadcast_if_small(tripped.select("run_id")), "run_id", "left_anti")
+    return verdicts.drop("last_load_ts"), materialize(with_record_count(admitted), "admitted")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.ingest.pages import page_records
-from airstrata.plans.bronze import ARRIVAL_NOTE, BRONZE_PAGES
+from airstrata.plans.bronze import ARRIVAL_NOTE, Bronze
 from airstrata.plans.transform import Transform
 from airstrata.quality.checks import WARN, Check, run_checks
 from airstrata.quality.gate import Audit, AuditLog, Run
@@ -16,10 +16,10 @@ from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table
 
 
-def parse_readings(pages: DataFrame) -> DataFrame:
+def parse_readings(pages: DataFrame, *page_columns: str) -> DataFrame:
     """The pages' records as readings, stored so that later stages do not each parse the bodies."""
-    records = page_records(pages, "request_id", "location_id", "sensor_id", "load_ts")
-    return materialize(records.select(*PAGE_RECORDS.schema.names), "records")
+    records = page_records(pages, "request_id", "location_id", "sensor_id", "load_ts", *page_columns)
+    return materialize(records.select(*PAGE_RECORDS.schema.names, *page_columns), "records")
 
 
 def transform_arrivals(lake: Lakehouse, rules: DataFrame, run: Run) -> Audit | None:
@@ -27,17 +27,16 @@ def transform_arrivals(lake: Lakehouse, rules: DataFrame, run: Run) -> Audit | N
 
     Returns ``None``, having written nothing, if there is nothing to do.
     """
-    transform, bronze = Transform(lake, rules, PAGE_RECORDS), Table(lake, BRONZE_PAGES)
+    transform, bronze = Transform(lake, rules, PAGE_RECORDS), Bronze(lake)
     current, progress = bronze.version(), transform.silver.version().notes
     arrival = current.notes.get(ARRIVAL_NOTE)
     if arrival != progress.get("bronze_arrival"):
-        days = current.changed_since(progress.get("bronze_version", 0))
-        readings = parse_readings(bronze.read(days, current))
+        readings = parse_readings(bronze.added_since(progress.get("bronze_version", 0), current))
         transform.load(readings, bronze_arrival=arrival, bronze_version=current.number)
     return transform.release(run) if transform.pending_days() else None
 
 
-def rebuild_silver(lake: Lakehouse, rules: DataFrame, run_id: str) -> DataFrame:
+def rebuild_silver(lake: Lakehouse, rules: DataFrame, run: Run) -> DataFrame:
     """Replace silver and quarantine with what bronze now holds, and compare with the old silver.
 
     A merge never deletes, so a record that the source has withdrawn stays in silver until it is
@@ -46,7 +45,7 @@ def rebuild_silver(lake: Lakehouse, rules: DataFrame, run_id: str) -> DataFrame:
     """
     silver, quarantine = SilverTable(lake, PAGE_RECORDS), Table(lake, quarantine_spec(PAGE_RECORDS))
     before = silver.read()
-    records = parse_readings(Table(lake, BRONZE_PAGES).read())
+    records = parse_readings(Bronze(lake).read())
     silver.overwrite(silver_rows(valid_readings(records, rules), PAGE_RECORDS))
     after = silver.read()
     quarantine.overwrite(rejected_readings(records, after, rules, PAGE_RECORDS))
@@ -56,7 +55,7 @@ def rebuild_silver(lake: Lakehouse, rules: DataFrame, run_id: str) -> DataFrame:
         Check(kind, "value", WARN, F.count_if(F.col("status") == kind))
         for kind in ("changed", "withdrawn", "added")
     ]
-    AuditLog(lake, "silver_rebuild").store(run_id, run_checks(compared, warnings))
+    AuditLog(lake, "silver_rebuild").store(run, run_checks(compared, warnings))
     return compared
 
 

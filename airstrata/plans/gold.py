@@ -6,16 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import on_days
 from airstrata.marts.aggregates import STATION_DAY, station_days
 from airstrata.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, columns
-from airstrata.silver.cleaning import READINGS, Feed, keep_latest
+from airstrata.silver.cleaning import READINGS, Feed
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.marts import Mart
-from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import TableSpec
 
-# ``run_id`` names the run that last computed a row.
+# The run that last computed a row, and the version of silver that it read.
+STAMP = ("run_id", "silver_version")
 STATION_DAYS = columns(
     location_id=BIGINT,
     pollutant=STRING,
@@ -26,17 +25,25 @@ STATION_DAYS = columns(
     max_value=DOUBLE,
     is_valid_day=BOOLEAN,
     run_id=STRING,
+    silver_version=BIGINT,
 )
 
 
 def gold_spec(feed: Feed = READINGS) -> TableSpec:
     """The daily gold table of a feed. It has a 24th of silver's rows, hence monthly partitions."""
-    return TableSpec(f"gold_daily_{feed.name}", STATION_DAYS, monthly_by="day_utc")
+    return TableSpec(
+        f"gold_daily_{feed.name}",
+        STATION_DAYS,
+        monthly_by="day_utc",
+        key=STATION_DAY,
+        newest_by=["silver_version"],
+    )
 
 
-def gold_rows(silver: DataFrame, run_id: str) -> DataFrame:
+def gold_rows(silver: DataFrame, run_id: str, silver_version: int = 0) -> DataFrame:
     """The mart's rows for these silver rows."""
-    return station_days(silver).withColumn("run_id", F.lit(run_id))
+    stamp = F.lit(run_id), F.lit(silver_version).cast("bigint")
+    return station_days(silver).withColumns(dict(zip(STAMP, stamp, strict=True)))
 
 
 class DailyGold(Mart):
@@ -44,34 +51,35 @@ class DailyGold(Mart):
 
     def __init__(self, lake: Lakehouse, feed: Feed = READINGS) -> None:
         super().__init__(lake, gold_spec(feed))
-        self._feed = feed
 
     def silver_version(self) -> int:
         """The number of the audited version of silver that the mart reflects."""
         return self.version().notes.get("silver_version", 0)
 
-    def refresh_days(
-        self, silver: DataFrame, days: Collection[date], run_id: str, silver_version: int
+    def refresh(
+        self,
+        silver: DataFrame,
+        changed: DataFrame,
+        run_id: str,
+        silver_version: int,
+        thinned: Collection[date] = (),
     ) -> None:
-        """Recompute ``days`` from their silver. A station day that has left silver leaves gold."""
-        recomputed, is_kept = gold_rows(silver, run_id), ~on_days("day_utc", days)
-        self.rewrite(
-            days,
-            lambda stored: stored.where(is_kept).unionByName(recomputed),
-            silver_version=silver_version,
-        )
+        """Recompute the station days into which the rows ``changed`` fall, and write only those.
 
-    def refresh_station_days(self, history: DataFrame, arrived: DataFrame, run_id: str) -> None:
-        """Recompute only the station days into which the valid readings ``arrived`` fall.
-
-        ``history`` is stored silver or all valid readings, the new ones included. A touched day is
-        computed afresh from all its hours, so a restated hour is never counted twice.
+        A station day is computed afresh from all its hours in ``silver``, so a restated hour is never
+        counted twice. If rows may have left silver, pass all changed days as ``thinned``: their
+        months are then rewritten, so that a station day that has left silver leaves gold.
         """
-        touched = materialize(arrived.select(*STATION_DAY).distinct(), "touched")
-        days = [day for (day,) in touched.select("day_utc").distinct().collect()]
-        hours = keep_latest(history.where(on_days("day_utc", days)), self._feed)
-        recomputed = gold_rows(hours.join(touched, STATION_DAY, "left_semi"), run_id)
-        self.rewrite(
-            days,
-            lambda stored: stored.join(touched, STATION_DAY, "left_anti").unionByName(recomputed),
-        )
+        if not self.silver_version():
+            self.overwrite(gold_rows(silver, run_id, silver_version), silver_version=silver_version)
+            return
+        touched = changed.select(*STATION_DAY).distinct()
+        recomputed = gold_rows(silver.join(touched, STATION_DAY, "semi"), run_id, silver_version)
+        if thinned:
+            self.rewrite(
+                thinned,
+                lambda stored: stored.join(touched, STATION_DAY, "anti").unionByName(recomputed),
+                silver_version=silver_version,
+            )
+        else:
+            self.append(recomputed, silver_version=silver_version)

@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from airstrata.functions.clock import within
 from airstrata.schemas import BIGINT, STRING, columns
 from airstrata.sources import landing
+from airstrata.sources.file_index import LANDED_FILES, FileIndex
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table, TableSpec
@@ -17,13 +17,22 @@ CORRUPT_LINES = TableSpec(
 
 
 def scan_landing(lake: Lakehouse, folder: str) -> DataFrame:
-    """Return all landed lines, after storing the corrupt ones in place of the last scan's."""
-    lines = landing.read_lines(lake.spark, folder)
-    Table(lake, CORRUPT_LINES).overwrite(landing.corrupt_lines(lines))
-    return lines
+    """Return all landed lines, after storing the corrupt ones of the files that are new."""
+    return _indexed(lake, folder).rows
 
 
 def landed_pages(lake: Lakehouse, folder: str, start: datetime, end: datetime) -> DataFrame:
-    """The pages of the windows that begin in ``[start, end)``, parsed once for all later steps."""
-    pages = landing.readable_pages(scan_landing(lake, folder))
-    return materialize(pages.where(within("window_start", start, end)), "landed")
+    """The pages of the windows that begin in ``[start, end)``, parsed once for all later steps.
+
+    Only new files and those that hold such windows are opened.
+    """
+    return materialize(landing.readable_pages(_indexed(lake, folder).between(start, end)), "landed")
+
+
+def _indexed(lake: Lakehouse, folder: str) -> FileIndex:
+    lines = landing.read_lines(lake.spark, folder)
+    index = FileIndex(lake, LANDED_FILES, folder, lines, "window_start")
+    new = index.unread()
+    Table(lake, CORRUPT_LINES).insert_new(landing.corrupt_lines(new), ["file"])
+    index.add(new)
+    return index

@@ -1,88 +1,184 @@
-"""Housekeeping: merging the small files of hourly appends, and finding folders that can go."""
+"""Housekeeping: merging the folders of hourly appends, and freeing or listing replaced ones.
 
-from collections import Counter
-from datetime import date
+The library removes only folders that the same process wrote. That frees all in a process that loads
+and maintains, such as a long-running stream; what other processes left is listed for retention tools.
+"""
 
+from collections import defaultdict
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+
+from airstrata.marts.cycles import CYCLE_CELLS
 from airstrata.marts.network import DAILY_SKETCHES
+from airstrata.marts.ozone import PAIR_MOMENTS
 from airstrata.models.normal_levels import NORMAL_LEVELS
 from airstrata.monitoring.alerts import DATA_ALERTS, TASK_ALERTS
+from airstrata.operators.compare import checksum
+from airstrata.plans.alerting import REQUEST_DIGESTS
 from airstrata.plans.analyst_marts import MARTS
 from airstrata.plans.backfill import BRONZE_READINGS
-from airstrata.plans.bronze import BRONZE_PAGES
-from airstrata.plans.circuit_breaker import ADMITTED_PAGES
-from airstrata.plans.gold import DailyGold, gold_spec
+from airstrata.plans.bronze import BRONZE_PAGES, Bronze
+from airstrata.plans.gold import gold_spec
 from airstrata.plans.landing_scan import CORRUPT_LINES
+from airstrata.plans.lineage import LINEAGE
+from airstrata.plans.quality_marts import QUALITY_MARTS
+from airstrata.plans.restatement import edition_spec
 from airstrata.plans.station_dimension import STATION_VERSIONS, STORED_SNAPSHOTS
 from airstrata.plans.working_window import WORKING_READINGS
 from airstrata.quality.gate import AUDIT_RESULTS
+from airstrata.schemas import BIGINT, STRING, TIMESTAMP, columns, from_values
 from airstrata.silver.cleaning import FEEDS
 from airstrata.silver.quarantine import quarantine_spec
 from airstrata.silver.store import silver_spec
+from airstrata.sources import file_index
+from airstrata.storage import files
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.tables import Table
-from airstrata.storage.versions import partition_of
+from airstrata.storage.marts import Mart
+from airstrata.storage.tables import Table, TableSpec
+from airstrata.storage.versions import Version, partition_of
 from airstrata.streaming.pages import GOOD_PAGES, REJECTED_PAGES
-from airstrata.streaming.readings import (
-    COUNTED_READINGS,
-    DELIVERED_ONCE,
-    FEED_HEALTH,
-    HOURLY_INCREMENTS,
-)
+from airstrata.streaming.readings import COUNTED_READINGS, DELIVERED_ONCE, FEED_HEALTH, LIVE_HOURS
 from airstrata.streaming.watchdogs import BURST_ALERTS, DELIVERY_SPANS, FINAL_FAILURES
 
 MAX_WRITES_PER_PARTITION = 24
+KEPT_VERSIONS = 24
 
+FREED_STORAGE = TableSpec(
+    "freed_storage",
+    columns(run_ts=TIMESTAMP, table_name=STRING, freed_files=BIGINT, freed_bytes=BIGINT),
+    monthly_by="run_ts",
+)
+VIEWED = (
+    *map(gold_spec, FEEDS.values()),
+    STATION_VERSIONS,
+    *(mart.spec for mart in MARTS.values()),
+    *QUALITY_MARTS,
+    LINEAGE,
+    LIVE_HOURS,
+)
 TABLES = (
     BRONZE_PAGES,
     BRONZE_READINGS,
     STORED_SNAPSHOTS,
-    ADMITTED_PAGES,
     CORRUPT_LINES,
-    *(spec(feed) for feed in FEEDS.values() for spec in (silver_spec, quarantine_spec, gold_spec)),
+    *(spec(feed) for feed in FEEDS.values() for spec in (silver_spec, quarantine_spec, edition_spec)),
     WORKING_READINGS,
-    STATION_VERSIONS,
-    *(mart.spec for mart in MARTS.values()),
+    *VIEWED,
+    CYCLE_CELLS,
+    PAIR_MOMENTS,
     DAILY_SKETCHES,
     NORMAL_LEVELS,
     AUDIT_RESULTS,
     TASK_ALERTS,
     DATA_ALERTS,
+    REQUEST_DIGESTS,
     GOOD_PAGES,
     REJECTED_PAGES,
     COUNTED_READINGS,
-    HOURLY_INCREMENTS,
     DELIVERED_ONCE,
     FEED_HEALTH,
     DELIVERY_SPANS,
     FINAL_FAILURES,
     BURST_ALERTS,
+    file_index.READING_FILES,
+    file_index.TRANSFORMED_FILES,
+    file_index.LANDED_FILES,
+    file_index.DIGESTED_FILES,
+    FREED_STORAGE,
 )
+_GOLD_OF = {silver_spec(feed).name: gold_spec(feed) for feed in FEEDS.values()}
 
 
-def all_tables(lake: Lakehouse) -> list[Table]:
-    """Every table that a job may keep in the lakehouse, whether or not it has been written."""
-    return [Table(lake, spec) for spec in TABLES]
+def maintain(
+    lake: Lakehouse,
+    as_of: datetime,
+    kept_versions: int = KEPT_VERSIONS,
+    max_writes: int = MAX_WRITES_PER_PARTITION,
+) -> DataFrame:
+    """Compact every table, free what its last ``kept_versions`` do not need, and record how much.
 
+    With 1 for both numbers, nothing but the current rows stays. Readers see the same rows
+    throughout, which is checked for each partition that loses a folder.
+    """
+    freed = []
+    for table in stored_tables(lake):
+        before = table.version().number
+        if compact(table, max_writes) and (gold := _gold_of(lake, table)):
+            # The compacted version has the rows of the audited one, so it can stand in for it.
+            if _published(gold) == before == table.version().number - 1:
+                gold.note(silver_version=before + 1)
+        version, keep_from = table.version(), _first_kept(lake, table, kept_versions)
+        if losing := set(map(partition_of, table.unused_folders(keep_from))):
+            seen = checksum(table.read(losing, version))
+            freed.append((as_of, table.spec.name, *table.remove_own_unused(keep_from)))
+            if checksum(table.read(losing, version)) != seen:
+                raise OSError(f"{table.spec.name}: readers see other rows than before")
+    report = from_values(lake.spark, FREED_STORAGE.schema, [row for row in freed if row[-1]])
+    Table(lake, FREED_STORAGE).append(report)
+    return report
 
-def compact(table: Table, max_writes: int = MAX_WRITES_PER_PARTITION) -> list[date]:
-    """Rewrite the partitions that more than ``max_writes`` writes have added to, and list them."""
-    writes = Counter(map(partition_of, table.version().folders))
-    crowded = sorted(partition for partition, count in writes.items() if count > max_writes)
-    if crowded:
-        table.rewrite(crowded, lambda stored: stored)
-    return crowded
 
+def stored_tables(lake: Lakehouse) -> list[Table]:
+    """The tables that jobs have written to the lakehouse."""
+    present = files.names_in(lake.spark, lake.location, "")
+    return [
+        Bronze(lake) if spec is BRONZE_PAGES else (Mart if spec in VIEWED else Table)(lake, spec)
+        for spec in TABLES
+        if spec.name in present
+    ]
 
-def removable_folders(lake: Lakehouse) -> list[str]:
-    """The paths that no job needs any more, provided that none is writing right now.
 
-    Silver is kept from its last published version on, because the analysts' marts read that one.
+def compact(table: Table, max_writes: int = MAX_WRITES_PER_PARTITION) -> list[date]:
+    """Merge the folders of the partitions that have more than ``max_writes``, and list those.
+
+    A folder that is over twice the size of all others together is left as it is, unless only one may
+    stay. So a trickle of late rows never causes a whole day to be written again.
     """
-    published = {
-        silver_spec(feed).name: DailyGold(lake, feed).silver_version() for feed in FEEDS.values()
-    }
+
+    def size(folder: str) -> int:
+        return files.size_in_bytes(table.spark, f"{table.path}/{folder}")
+
+    def choose(version: Version) -> list[str]:
+        chosen = []
+        for folders in _crowded(version, max_writes).values():
+            *small, (largest_size, largest) = sorted((size(name), name) for name in folders)
+            stays = max_writes > 1 and largest_size > 2 * sum(size for size, _ in small)
+            chosen += [name for name in folders if not (stays and name == largest)]
+        return chosen
+
+    crowded = sorted(_crowded(table.version(), max_writes))
+    table.merge_folders(choose)
+    return crowded
+
+
+def removable_folders(lake: Lakehouse, kept_versions: int = 1) -> list[str]:
+    """The paths that no job needs any more, provided that none is writing right now."""
     return [
         f"{table.path}/{folder}"
-        for table in all_tables(lake)
-        for folder in table.unused_folders(keep_from=published.get(table.spec.name))
+        for table in stored_tables(lake)
+        for folder in table.unused_folders(_first_kept(lake, table, kept_versions))
     ]
+
+
+def _crowded(version: Version, max_writes: int) -> dict[date, list[str]]:
+    by_partition = defaultdict(list)
+    for folder in version.folders:
+        by_partition[partition_of(folder)].append(folder)
+    return {day: folders for day, folders in by_partition.items() if len(folders) > max_writes}
+
+
+def _first_kept(lake: Lakehouse, table: Table, kept_versions: int) -> int:
+    """Silver is also kept from its published version on, because later jobs compare with that."""
+    if kept_versions < 1:
+        raise ValueError("the current version has to be kept")
+    first, gold = max(table.version().number - kept_versions + 1, 0), _gold_of(lake, table)
+    return min(first, _published(gold)) if gold else first
+
+
+def _gold_of(lake: Lakehouse, table: Table) -> Table | None:
+    return Table(lake, _GOLD_OF[table.spec.name]) if table.spec.name in _GOLD_OF else None
+
+
+def _published(gold: Table) -> int:
+    return gold.version().notes.get("silver_version", 0)

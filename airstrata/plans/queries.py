@@ -4,6 +4,7 @@ Each takes a session and the folder of the input tables, runs a job over them in
 the way that production would over time, and returns what is stored at the end.
 """
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import reduce
@@ -12,19 +13,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import DAY, HOUR, at, within
+from airstrata.functions.clock import DAY, HOUR, at, day_of, with_hour, within
 from airstrata.functions.numeric import nan_as_null
-from airstrata.ingest.drift import agreed_shape
-from airstrata.ingest.fetches import counted_requests, fetch_outcomes, pages_of
+from airstrata.ingest.fetches import LOCATION_WINDOW, counted_requests, fetch_outcomes, pages_of
 from airstrata.marts.overview import OVERVIEW_DAYS, STATION_OVERVIEW, station_overview
 from airstrata.plans import alerting
 from airstrata.plans.analyst_marts import MARTS, publish_analyst_marts
 from airstrata.plans.backfill import Backfill
-from airstrata.plans.bronze import BRONZE_PAGES, load_bronze
+from airstrata.plans.bronze import Bronze, load_bronze
 from airstrata.plans.circuit_breaker import admit_pages
 from airstrata.plans.from_bronze import parse_readings, rebuild_silver, transform_arrivals
-from airstrata.plans.gold import DailyGold, gold_rows
-from airstrata.plans.reprocess import reprocess
+from airstrata.plans.gold import STAMP, DailyGold
+from airstrata.plans.lineage import LINEAGE, publish_lineage
+from airstrata.plans.maintenance import maintain
+from airstrata.plans.quality_marts import QUALITY_DAYS, publish_quality_marts
+from airstrata.plans.reprocess import reprocess, reprocess_from_bronze, tickets_for_all
 from airstrata.plans.station_dimension import StationDimension
 from airstrata.plans.transform import Transform
 from airstrata.plans.working_window import WorkingWindow
@@ -36,9 +39,12 @@ from airstrata.silver.cleaning import (
     valid_of,
     valid_readings,
 )
+from airstrata.silver.cover import with_cover
+from airstrata.silver.layer import SilverLayer
 from airstrata.silver.store import SilverTable
 from airstrata.silver.timing import is_late
 from airstrata.sources.deliveries import split_deliveries
+from airstrata.sources.file_index import measured_readings
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.marts import Mart
@@ -79,7 +85,10 @@ def concurrent_window_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_circuit_breaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's broken records, whether it tripped the breaker, and its pages that got through."""
     inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "breaker")
-    return admit_pages(lake, inputs.api_pages, agreed_shape(inputs.payload_fields))
+    verdicts, admitted = admit_pages(lake, inputs.api_pages, inputs.payload_fields)
+    good = admitted.where(F.col("records").isNotNull())
+    written = good.groupBy("run_id").agg(F.count_distinct("request_id").alias("admitted_pages"))
+    return verdicts.join(written, "run_id", "left").fillna({"admitted_pages": 0})
 
 
 def transform_publish(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END) -> DataFrame:
@@ -87,7 +96,7 @@ def transform_publish(spark: SparkSession, data_dir: str, as_of: datetime = YEAR
     inputs = Inputs(spark, data_dir)
     transform = Transform(Lakehouse.scratch(spark, "transform"), inputs.unit_rules)
     transform.run(inputs.raw_readings, Run("full-load", as_of))
-    return transform.gold.visible().drop("run_id")
+    return transform.gold.visible().drop(*STAMP)
 
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +106,7 @@ def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     if load_bronze(lake, inputs.api_pages):
         (as_of,) = inputs.api_pages.select(F.max("window_end")).first()
         transform_arrivals(lake, inputs.unit_rules, Run("full-load", as_of))
-    return gold.visible().drop("min_value", "is_valid_day", "run_id")
+    return gold.visible().drop("min_value", "is_valid_day", *STAMP)
 
 
 def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,18 +147,19 @@ def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, first_load_until: datetime = datetime(2025, 10, 27, 12)
 ) -> DataFrame:
     """Gold built from the early loads and then refreshed where the later ones touch it."""
-    valid, gold = valid_of(Inputs(spark, data_dir)), DailyGold(Lakehouse.scratch(spark, "refresh"))
+    inputs = Inputs(spark, data_dir)
+    transform = Transform(Lakehouse.scratch(spark, "refresh"), inputs.unit_rules)
     is_early = F.col("load_ts") < at(first_load_until)
-    gold.overwrite(gold_rows(keep_latest(valid.where(is_early)), "first"))
-    gold.refresh_station_days(valid, valid.where(~is_early), "refresh")
-    marked = gold.visible().withColumn("refreshed", F.col("run_id") == "refresh")
-    return marked.drop("min_value", "is_valid_day", "run_id")
+    for run_id, is_due in (("first", is_early), ("refresh", ~is_early)):
+        transform.run(inputs.raw_readings.where(is_due), _of_history(run_id))
+    marked = transform.gold.visible().withColumn("refreshed", F.col("run_id") == "refresh")
+    return marked.drop("min_value", "is_valid_day", *STAMP)
 
 
 def backfill_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """What a year's backfill stored; it is stopped half-way, resumed, and loads January twice."""
-    inputs = Inputs(spark, data_dir)
-    job = Backfill(Lakehouse.scratch(spark, "backfill"), inputs.raw_readings, inputs.unit_rules)
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "backfill")
+    job = Backfill(lake, measured_readings(lake, inputs), inputs.unit_rules)
     start, end = date(year, 1, 1), date(year + 1, 1, 1)
     before_stop = job.run(start, end, chunks_per_step=6, max_chunks=6)
     job.run(start, end, chunks_per_step=6)
@@ -161,22 +171,102 @@ def rolling_window_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END
 ) -> DataFrame:
     """The 30-day working table, built four days before ``as_of`` and then advanced to it."""
-    valid = valid_of(Inputs(spark, data_dir))
-    window = WorkingWindow(Lakehouse.scratch(spark, "working"))
-    window.advance(valid, as_of - 4 * DAY)
-    window.advance(valid, as_of)
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "working")
+    window = WorkingWindow(lake, measured_readings(lake, inputs), inputs.unit_rules)
+    window.advance(as_of - 4 * DAY)
+    window.advance(as_of)
     return window.read().select(*SILVER_KEY, "value", "reading_id", "load_ts")
 
 
 def reprocess_requested_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built from punctual readings, after the operators' tickets were reprocessed."""
-    inputs = Inputs(spark, data_dir)
-    valid, silver = valid_of(inputs), SilverTable(Lakehouse.scratch(spark, "reprocess"))
-    silver.merge(valid.where(~is_late()))
-    redone = reprocess(silver, valid, inputs.rerun_requests)
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "reprocess")
+    layer = SilverLayer(lake, inputs.unit_rules)
+    layer.load(with_hour(inputs.raw_readings, "ts_utc").where(~is_late()))
+    cover = reprocess(layer, measured_readings(lake, inputs), inputs.rerun_requests)
+    redone = with_cover(layer.silver.read(), cover)
     return redone.select(*SILVER_KEY, "value", "reading_id", "reprocessed")
 
 
+def reprocess_bronze_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver built from each window's first fetch, after redoing some hours from bronze.
+
+    Those are the hours of the operators' tickets and, for all stations, of New Year's morning.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "redo")
+    pages, bronze = inputs.api_pages, Bronze(lake)
+    load_bronze(lake, pages)
+    counted = materialize(counted_requests(pages), "requests")
+    succeeded = fetch_outcomes(counted).where("succeeded")
+    firsts = succeeded.groupBy(*LOCATION_WINDOW).agg(F.min("run_id").alias("run_id"))
+    transform = Transform(lake, inputs.unit_rules, PAGE_RECORDS)
+    transform.run(parse_readings(pages_of(firsts, counted, pages)), _of_history("first-fetches"))
+
+    morning = tickets_for_all(bronze.read(), YEAR_END, YEAR_END + 12 * HOUR)
+    tickets = morning.union(inputs.rerun_requests.select(*morning.columns))
+    cover = reprocess_from_bronze(transform, bronze, tickets)
+    transform.release(_of_history("reprocess"))
+    redone = with_cover(transform.silver.read(), cover)
+    return redone.select(*SILVER_KEY, "value", "request_id", "reprocessed")
+
+
+def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs and pages behind each daily figure that was published from the fetcher's pages."""
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "lineage")
+    load_bronze(lake, inputs.api_pages)
+    transform_arrivals(lake, inputs.unit_rules, _of_history("full-load"))
+    publish_lineage(lake, _of_history("full-load"))
+    return Mart(lake, LINEAGE).visible()
+
+
+def quality_marts_publish(
+    spark: SparkSession, data_dir: str, first_load_until: datetime = datetime(2025, 7, 1, 12)
+) -> DataFrame:
+    """Where each station day's readings are stored, after two loads that were each published."""
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "quality")
+    readings, layer = inputs.raw_readings, SilverLayer(lake, inputs.unit_rules)
+    is_early = F.col("load_ts") < at(first_load_until)
+    layer.load(readings.where(is_early))
+    publish_quality_marts(lake, readings.where(is_early), layer.rules, _of_history("first"))
+    layer.load(readings.where(~is_early))
+    publish_quality_marts(lake, readings, layer.rules, _of_history("second"))
+    return Mart(lake, QUALITY_DAYS).visible()
+
+
+def storage_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per layer and day, the rows seen before and after maintenance, and those left in its files.
+
+    Pages and readings are loaded in three deliveries each, the second of them twice.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "maintenance")
+    transform = Transform(lake, inputs.unit_rules)
+    pages = split_deliveries(inputs.api_pages, F.col("run_id"), 3)
+    readings = split_deliveries(inputs.raw_readings, F.col("load_ts"), 3)
+    for delivery in (0, 1, 2, 1):
+        load_bronze(lake, pages[delivery])
+        transform.run(readings[delivery], _of_history(f"delivery-{delivery}"))
+    layers = {
+        "bronze": (Bronze(lake), F.col("window_start")),
+        "silver": (transform.silver, F.col("ts_utc")),
+        "quarantine": (transform.quarantine, F.coalesce("ts_utc", "load_ts")),
+        "gold": (transform.gold, F.col("day_utc")),
+    }
+
+    def counted(rows_of: Callable[[Table], DataFrame], name: str) -> DataFrame:
+        days = (
+            rows_of(table).select(F.lit(layer).alias("layer"), day_of(ts).alias("day_utc"))
+            for layer, (table, ts) in layers.items()
+        )
+        grouped = reduce(DataFrame.union, days).groupBy("layer", "day_utc")
+        return grouped.agg(F.count("*").alias(name))
+
+    before = materialize(counted(Table.read, "rows_before"), "before")
+    maintain(lake, YEAR_END, kept_versions=1, max_writes=1)
+    after = before.join(counted(Table.read, "rows_after"), ["layer", "day_utc"], "full")
+    stored = counted(lambda table: table.scan(table.all_folders()), "stored_rows")
+    return after.join(stored, ["layer", "day_utc"], "full").fillna(0)
+
+
 def station_dimension_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension, with the last three days applied one by one and the last twice."""
     listings = Inputs(spark, data_dir).station_snapshots
@@ -214,11 +304,16 @@ def analyst_marts_publish(
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All that a notifier has to send: failed tasks, missed deadlines, and runs without data."""
+    """All that a notifier has to send: bursts of failures, missed deadlines, runs without data."""
     inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark, "outbox")
-    alerting.record_alerts(lake, inputs.task_attempts, inputs.api_pages)
+    alerting.record_alerts(lake, inputs.task_attempts, alerting.digest_requests(lake, inputs))
     return alerting.outbox(lake)
 
 
+def _of_history(run_id: str) -> Run:
+    """A run over past data, which is not held back for its age."""
+    return Run(run_id, YEAR_END, max_age=None)
+
+
 def _bronze_contents(lake: Lakehouse) -> DataFrame:
-    return Table(lake, BRONZE_PAGES).read().drop("client_id", "http_status", "payload")
+    return Bronze(lake).read().drop("client_id", "http_status", "payload", "load_id")

@@ -1,70 +1,60 @@
-"""The reprocess job: redo the silver of chosen stations and hours, and nothing else."""
+"""The reprocess job: redo the silver of chosen stations and hours, and nothing else.
 
-from datetime import date
+A ticket has ``location_id``, ``window_start`` and ``window_end``. Overlapping tickets act once. Gold
+follows with the next audit that passes.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from airstrata.functions.clock import HOUR, HOURS_PER_DAY, MICROSECOND, day_of, elapsed, on_days
-from airstrata.operators.compare import same_rows
-from airstrata.silver.store import SilverTable, silver_rows
-from airstrata.storage.scratch import materialize
+from collections.abc import Collection
+from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-class CollateralChange(RuntimeError):
-    """Reprocessing would have altered a row that no ticket covers. The table is unchanged."""
+from airstrata.functions.clock import EPOCH, at, day_of, with_hour
+from airstrata.operators.joins import stored_lookup
+from airstrata.plans.bronze import Bronze
+from airstrata.plans.from_bronze import parse_readings
+from airstrata.silver.cover import covered_days, inside, ticket_cover
+from airstrata.silver.layer import SilverLayer
+from airstrata.sources.file_index import FileIndex
 
 
-def ticket_cover(tickets: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per station and day of a range, a bit mask of the hours that some ticket covers.
+def reprocess(layer: SilverLayer, readings: FileIndex, tickets: DataFrame) -> DataFrame:
+    """Redo the tickets' hours from all raw readings, late ones included, and return their cover.
 
-    A ticket has ``location_id``, ``window_start`` and ``window_end``. However many tickets overlap,
-    a station day has one row, so a join with the cover never multiplies readings.
+    Only the files that hold readings of the tickets' days are opened.
     """
-    first = F.greatest(day_of("window_start"), F.lit(first_day))
-    last = F.least(day_of(F.col("window_end") - MICROSECOND), F.lit(last_day))
-
-    def hours_before(moment: str) -> Column:
-        """The mask of the day's hours that begin before ``moment``."""
-        hours = -elapsed(moment, F.col("day_utc").cast("timestamp_ntz"), HOUR)
-        clamped = F.least(F.greatest(hours, F.lit(0)), F.lit(HOURS_PER_DAY)).cast("int")
-        return F.call_function("shiftleft", F.lit(1), clamped) - 1
-
-    return (
-        tickets.where((F.col("window_start") < F.col("window_end")) & (first <= last))
-        .withColumn("day_utc", F.explode(F.sequence(first, last)))
-        .groupBy("location_id", "day_utc")
-        .agg(F.bit_or(hours_before("window_end") - hours_before("window_start")).alias("hour_mask"))
-    )
-
-
-def with_cover(rows: DataFrame, cover: DataFrame) -> DataFrame:
-    """Add ``reprocessed``: whether a ticket covers the row's station and hour."""
-    is_covered = F.getbit(F.zeroifnull("hour_mask"), F.hour("hour_utc")) == 1
-    joined = rows.join(cover, ["location_id", "day_utc"], "left")
-    return joined.withColumn("reprocessed", is_covered).drop("hour_mask")
+    cover = _cover(layer, tickets, readings.days())
+    layer.redo(cover, inside(readings.on_days(covered_days(cover)), cover))
+    return cover
 
 
-def reprocess(silver: SilverTable, valid: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Replace the covered keys with the silver of ``valid``; return the table, marked by cover.
+def reprocess_from_bronze(layer: SilverLayer, bronze: Bronze, tickets: DataFrame) -> DataFrame:
+    """Redo the tickets' hours from the stored pages whose windows hold them; return their cover.
 
-    Unlike a merge, this also removes a covered row that is no longer valid. Before the change
-    becomes visible, the other rows of the rewritten days are compared with what they were.
+    This picks up late, restated and withdrawn records. Only the pages of the tickets' stations and
+    days are parsed, and bronze stays as it is.
     """
-    known_days = {*silver.version().partitions(), *silver.partitions_of(valid)}
-    if not known_days:
-        return silver.read().withColumn("reprocessed", F.lit(False))
-    cover = materialize(ticket_cover(tickets, min(known_days), max(known_days)), "cover")
-    days = known_days.intersection(silver.partitions_of(cover))
-    covered = with_cover(valid.where(on_days("day_utc", days)), cover).where("reprocessed")
-    redone = silver_rows(covered, silver.feed)
+    last_days = [last for _, last in bronze.long_windows()]
+    cover = _cover(layer, tickets, [*bronze.version().partitions(), *last_days])
+    wanted = cover.select(F.col("location_id").alias("station"), "covered_day")
+    in_window = F.col("covered_day").between(day_of("window_start"), day_of("window_end"))
+    pages = bronze.reaching(covered_days(cover)).join(
+        wanted, (F.col("location_id") == F.col("station")) & in_window, "left_semi"
+    )
+    records, hour = parse_readings(pages, "window_start", "window_end"), F.col("hour_utc")
+    is_asked_for = (hour >= F.col("window_start")) & (hour < F.col("window_end"))
+    timed = with_hour(inside(records, cover), "ts_utc").where(is_asked_for).drop("hour_utc")
+    layer.redo(cover, timed.unionByName(records.where(F.col("ts_utc").isNull())))
+    return cover
+
 
-    def uncovered(rows: DataFrame) -> DataFrame:
-        return with_cover(rows, cover).where(~F.col("reprocessed")).drop("reprocessed")
+def tickets_for_all(stations: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """A ticket for ``[start, end)`` for every ``location_id`` in ``stations``."""
+    window = {"window_start": at(start), "window_end": at(end)}
+    return stations.select("location_id").distinct().withColumns(window)
 
-    def verify(stored: DataFrame, written: DataFrame) -> None:
-        if not same_rows(uncovered(stored), uncovered(written)):
-            raise CollateralChange(f"{silver.spec.name}: rows outside the tickets differ")
 
-    silver.rewrite(days, lambda stored: uncovered(stored).unionByName(redone), verify)
-    return with_cover(silver.read(), cover)
+def _cover(layer: SilverLayer, tickets: DataFrame, source_days: Collection[date]) -> DataFrame:
+    known = [*layer.silver.version().partitions(), *source_days] or [EPOCH.date()]
+    return stored_lookup(ticket_cover(tickets, min(known), max(known)), "cover")

@@ -1,4 +1,6 @@
-SELECT 'task_failed' AS kind, attempt_id::VARCHAR AS about, alert_ts, subject FROM {{failure_alerts}}
+SELECT 'tasks_failed' AS kind, concat_ws('/', client_id, job, first_ts) AS about, first_ts AS alert_ts,
+       job || ': final task failures of client ' || client_id || ': ' || failure_count AS subject
+FROM {{stream_alert_throttle}}
 UNION ALL
 SELECT 'deadline', job || '/' || run_id, deadline_ts, job || ': run ' || run_id || ' missed its deadline'
 FROM {{deadline_overruns}}

@@ -1,7 +1,7 @@
 -- The valid records of all successful fetches. The lowest `precedence` of a key wins.
 WITH converted AS (
-    SELECT r.*, p.load_ts, u.pollutant, date_trunc('hour', r.ts_utc) AS hour_utc,
-           r.raw_value * u.factor AS value
+    SELECT r.*, p.load_ts, p.run_id, p.window_start, p.window_end, u.pollutant,
+           date_trunc('hour', r.ts_utc) AS hour_utc, r.raw_value * u.factor AS value
     FROM {{payload_extract}} r
     JOIN {{counted_pages}} p USING (request_id)
     JOIN unit_rules u USING (parameter, unit)

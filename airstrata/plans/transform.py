@@ -1,17 +1,20 @@
 """The transform job: write silver, audit it, and publish gold only if the audit passes."""
 
 from datetime import date, datetime
-from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airstrata.functions.clock import at
+from airstrata.marts.aggregates import STATION_DAY
 from airstrata.models.normal_levels import NORMAL_LEVELS, check_anomalies, fit_normal_levels
+from airstrata.operators.joins import join_null_safe
 from airstrata.plans.gold import DailyGold, gold_rows
-from airstrata.quality.gate import PASS, Audit, AuditLog, Run, check_silver
+from airstrata.quality.gate import EMPTY, PASS, Audit, AuditLog, Run, check_silver
 from airstrata.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns, differing_columns
-from airstrata.silver.cleaning import READINGS, Feed, valid_readings
-from airstrata.silver.quarantine import quarantine_spec, rejected_readings
-from airstrata.silver.store import SilverTable
+from airstrata.silver.cleaning import READINGS, Feed
+from airstrata.silver.layer import SilverLayer
+from airstrata.sources.file_index import transformed_readings
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
@@ -24,20 +27,19 @@ CANDIDATE = columns(
 )
 
 
-class Transform:
+class Transform(SilverLayer):
     """The stages ``load``, ``audit`` and ``publish``, or all three as ``run``.
 
-    Stages share nothing but what is stored, so after a stop any of them can be run alone. Days
+    Stages share nothing but what is stored, so after a stop any of them can be run alone. Changes
     that a failed audit held back stay pending and are audited again with the next run's.
     """
 
     def __init__(self, lake: Lakehouse, rules: DataFrame, feed: Feed = READINGS) -> None:
-        self.silver = SilverTable(lake, feed)
-        self.quarantine = Table(lake, quarantine_spec(feed))
+        super().__init__(lake, rules, feed)
         self.gold = DailyGold(lake, feed)
         self.audits = AuditLog(lake, self.silver.spec.name)
         self._normal_levels = Table(lake, NORMAL_LEVELS)
-        self._rules = rules
+        self._lake = lake
 
     def run(self, readings: DataFrame, run: Run) -> Audit:
         """Take a batch of raw readings through all stages."""
@@ -45,45 +47,48 @@ class Transform:
         return self.release(run)
 
     def catch_up(self, inputs: Inputs, run: Run, since: datetime | None = None) -> Audit:
-        """Like ``run``, for the readings that arrived between the last catch-up and this one."""
-        noted = self.silver.version().notes.get("loaded_until")
-        reached = datetime.fromisoformat(noted) if noted else datetime.min
-        arrived = inputs.readings_loaded(since or reached, run.as_of)
-        self.load(arrived, loaded_until=max(reached, run.as_of).isoformat())
-        return self.release(run)
-
-    def load(self, readings: DataFrame, **notes: Any) -> None:
-        """Merge the valid readings into silver and quarantine the rest.
+        """Like ``run``, for the input files that no catch-up has finished yet.
 
-        Silver rows that the batch displaces are quarantined too. That happens before the merge
-        becomes visible, so a stop never leaves a reading in neither table.
+        Progress is kept by file, so a file counts whenever it lands, whatever its rows' load times.
+        Rows loaded at the run's time or later wait, and their file with them. With ``since``, the
+        rows loaded from then on are read instead, finished or not.
         """
-
-        def set_aside(before: DataFrame, after: DataFrame) -> None:
-            feed = self.silver.feed
-            rejected = rejected_readings(readings, after, self._rules, feed, before)
-            arrivals = readings.select("load_ts").union(before.select("load_ts"))
-            self.quarantine.insert_new(rejected, feed.identity, self.quarantine.time_span(arrivals))
-
-        self.silver.merge(valid_readings(readings, self._rules), before_commit=set_aside, **notes)
+        if since:
+            return self.run(inputs.readings_loaded(since, run.as_of), run)
+        finished = transformed_readings(self._lake, inputs)
+        arrived = finished.unread()
+        self.load(arrived.where(F.col("load_ts") < at(run.as_of)))
+        finished.add(arrived, only_before=run.as_of)
+        return self.release(run)
 
     def audit(self, run: Run) -> Audit:
-        """Check the stored days that are not yet published, and the newest day for freshness.
+        """Check the station days that changed since gold was published, and silver's freshness.
 
-        A key lies within one day, so days that passed earlier need not be read again. Once normal
-        levels have been learnt, hours that are far from them are counted as a warning.
+        A key lies within one station day, so those that passed earlier need not be checked again.
+        With nothing pending, a repeated run keeps its stored audit. Once normal levels have been
+        learnt, hours that are far from them are counted as a warning.
         """
         version = self.silver.version()
         pending = self.pending_days(version)
-        rows = self._as_written([*pending, *version.partitions()[-1:]] if pending else [], version)
-        results = check_silver(rows, self.silver.spec.schema, self._rules, run)
+        if not pending and (stored := self.audits.verdict(run)).verdict != EMPTY:
+            return stored
+        newest_day, (added, removed) = version.partitions()[-1:], self._changed_folders(version)
+        if removed or len(added) == len(version.folders):
+            # Pending days may have been emptied; the newest one shows that silver as a whole is not.
+            rows, newest = self.silver.read([*pending, *newest_day], version), None
+        else:
+            touched = self.silver.scan(added).select(*STATION_DAY)
+            rows = join_null_safe(self.silver.read(pending, version), touched, STATION_DAY, "semi")
+            newest = self.silver.scan(self.silver.spec.select(version.folders, newest_day))
+        rows = self._as_written(rows, added)
+        results = check_silver(rows, self.silver.spec.schema, self.rules, run, newest)
         if self._normal_levels.version().folders and rows.schema == self.silver.spec.schema:
             results = results.union(check_anomalies(self._normal_levels.read(), rows))
         return self.audits.decide(run, results, version.number)
 
     def publish(self, run: Run) -> bool:
         """Refresh gold if the stored audit of this run passed; say whether gold changed."""
-        return self._publish(self.audits.verdict(run.run_id), run)
+        return self._publish(self.audits.verdict(run), run)
 
     def release(self, run: Run) -> Audit:
         """Audit, then publish if allowed."""
@@ -107,16 +112,21 @@ class Transform:
         audited = self.silver.version(audit.table_version)
         days = self.pending_days(audited)
         if days:
-            silver = self.silver.read(days, audited)
-            self.gold.refresh_days(silver, days, run.run_id, silver_version=audited.number)
+            added, removed = self._changed_folders(audited)
+            changed, silver = self.silver.scan(added + removed), self.silver.read(days, audited)
+            self.gold.refresh(silver, changed, run.run_id, audited.number, days if removed else ())
         return bool(days)
 
-    def _as_written(self, days: list[date], version: Version) -> DataFrame:
-        """Silver's rows; or, if the files of some write have another schema, that write's rows."""
-        rows = self.silver.read(days, version)
-        folders = self.silver.spec.select(version.folders, days)
+    def _changed_folders(self, version: Version) -> tuple[list[str], list[str]]:
+        """The folders that silver has gained and lost since gold was last published."""
+        now, then = set(version.folders), self.silver.version(self.gold.silver_version()).folders
+        return sorted(now.difference(then)), sorted(set(then) - now)
+
+    def _as_written(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """``rows``; or, if the files of some write have another schema, that write's rows."""
         for folder in {folder.partition("/")[0]: folder for folder in folders}.values():
             written = rows.sparkSession.read.parquet(f"{self.silver.path}/{folder}")
+            written = written.drop(*(name for name in written.columns if name.startswith("_")))
             if differing_columns(written.schema, rows.schema):
                 return written
         return rows

@@ -5,9 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import DAY, at, midnight, within
+from airstrata.functions.clock import DAY, HOUR, at, midnight, within
+from airstrata.silver.cleaning import valid_readings
 from airstrata.silver.store import merged_rows, silver_spec
+from airstrata.sources.file_index import FileIndex
 from airstrata.storage.lakehouse import Lakehouse
+from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table
 
 WORKING_DAYS = 30
@@ -17,17 +20,20 @@ WORKING_READINGS = silver_spec(prefix="working")
 class WorkingWindow(Table):
     """A small silver table for development and quick analyses."""
 
-    def __init__(self, lake: Lakehouse) -> None:
+    def __init__(self, lake: Lakehouse, readings: FileIndex, rules: DataFrame) -> None:
         super().__init__(lake, WORKING_READINGS)
+        self._readings = readings
+        self._rules = rules
 
-    def advance(self, valid: DataFrame, as_of: datetime, days: int = WORKING_DAYS) -> None:
+    def advance(self, as_of: datetime, days: int = WORKING_DAYS) -> None:
         """Bring the table to the ``days`` before ``as_of``. The result equals a fresh build.
 
         Only the valid readings that the last advance could not see are merged, and only their days
-        are rewritten. Expired days leave the table; their files are removed at once if this object
+        are rewritten. Expired days leave the table; their files are removed at once if this process
         wrote them, and are otherwise listed by ``unused_folders``.
         """
         current, start = self.version(), as_of - days * DAY
+        valid = valid_readings(self._readings.between(start, as_of + HOUR), self._rules)
         arrived = valid.where(_is_known(start, as_of))
         if current.notes:
             old_start, old_as_of = map(datetime.fromisoformat, current.notes["window"])
@@ -35,6 +41,7 @@ class WorkingWindow(Table):
                 raise ValueError(f"the working table is at {old_as_of} and cannot go back")
             arrived = arrived.where(~_is_known(old_start, old_as_of))
 
+        arrived = materialize(arrived, "arrived")
         expiring = [day for day in current.partitions() if midnight(day) < start]
         self.rewrite(
             [*expiring, *self.partitions_of(arrived)],

@@ -33,20 +33,20 @@ COMPLETENESS = TableSpec(
 )
 
 
-def monthly_completeness(valid: DataFrame, start: date, end: date) -> DataFrame:
+def observed_days(valid: DataFrame) -> DataFrame:
+    """Per series and day, the ``hour_count`` of the hours with a valid reading."""
+    hours = distinct_hours_of_day("hour_utc")
+    return valid.groupBy(*SERIES, "day_utc").agg(hours.alias("hour_count"))
+
+
+def monthly_completeness(days: DataFrame, start: date, end: date) -> DataFrame:
     """Observed against expected hours per series and month of ``[start, end)``, empty months too.
 
-    ``valid`` may be silver or valid readings; only their distinct hours matter.
+    ``days`` is daily gold or ``observed_days``.
     """
-    # Hours outside the range fall into one null group, which still shows that the series exists.
-    hour = F.when(within("hour_utc", start, end), F.col("hour_utc"))
-    months = (
-        valid.select(*SERIES, hour.alias("hour_utc"))
-        .groupBy(*SERIES, day_of("hour_utc").alias("day_utc"))
-        .agg(distinct_hours_of_day("hour_utc").alias("hours"))
-        .groupBy(*SERIES, month_of("day_utc").alias("month"))
-        .agg(F.sum("hours").alias("hours"))
-    )
+    # Days outside the range fall into one null group, which still shows that the series exists.
+    month = F.when((F.col("day_utc") >= start) & (F.col("day_utc") < end), month_of("day_utc"))
+    months = days.groupBy(*SERIES, month.alias("month")).agg(F.sum("hour_count").alias("hours"))
     entry = F.when(F.col("month").isNotNull(), F.struct("month", "hours"))
     expected = 24 * F.datediff("chunk_end", "chunk_start").cast("bigint")
     observed = F.zeroifnull(F.try_element_at("by_month", month_of("chunk_start")))

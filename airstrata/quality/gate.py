@@ -4,10 +4,11 @@ Dirt in the source is expected and goes to quarantine. What the gate looks for i
 guarantee: a repeated key, a changed schema, a value that cleaning let through, or stale data.
 """
 
+import time
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,7 @@ from airstrata.functions.clock import HOUR
 from airstrata.monitoring.alerts import record_data_alert
 from airstrata.quality import checks
 from airstrata.quality.checks import CHECK_RESULT, WARN, Check
-from airstrata.schemas import BIGINT, STRING, columns, differing_columns
+from airstrata.schemas import BIGINT, DATE, STRING, columns, differing_columns
 from airstrata.silver.cleaning import (
     SERIES,
     SILVER_KEY,
@@ -32,8 +33,20 @@ PASS = "PASS"
 FAIL = "FAIL"
 EMPTY = "EMPTY"
 
+# A repeated audit gets a higher ``attempt``, and its rows supersede all of the earlier one.
 AUDIT_RESULTS = TableSpec(
-    "audit_results", columns(CHECK_RESULT, run_id=STRING, table_name=STRING, table_version=BIGINT)
+    "audit_results",
+    columns(
+        CHECK_RESULT,
+        run_id=STRING,
+        run_day=DATE,
+        attempt=BIGINT,
+        table_name=STRING,
+        table_version=BIGINT,
+    ),
+    daily_by="run_day",
+    key=["run_day", "run_id", "table_name"],
+    newest_by=["attempt"],
 )
 
 
@@ -55,8 +68,17 @@ class Audit:
     table_version: int | None = None
 
 
-def check_silver(silver: DataFrame, declared: StructType, rules: DataFrame, run: Run) -> DataFrame:
-    """The gate's checks on silver rows. Rows with a broken schema are not looked into."""
+def check_silver(
+    silver: DataFrame,
+    declared: StructType,
+    rules: DataFrame,
+    run: Run,
+    newest: DataFrame | None = None,
+) -> DataFrame:
+    """The gate's checks on silver rows. Rows with a broken schema are not looked into.
+
+    If the rows are only a part of silver, pass its ``newest`` day to judge freshness by.
+    """
     shape = checks.check_schema(silver, declared)
     if differing_columns(silver.schema, declared):
         return shape.union(checks.run_checks(silver, [checks.not_empty()]))
@@ -67,8 +89,12 @@ def check_silver(silver: DataFrame, declared: StructType, rules: DataFrame, run:
         checks.unique_hours(SERIES, "hour_utc"),
         checks.accepted_values("pollutant", F.col("max_plausible").isNotNull()),
         checks.accepted_range("value", is_plausible()),
-        *_freshness("hour_utc", run),
     ]
+    freshness = _freshness("hour_utc", run)
+    if newest is None:
+        content += freshness
+    elif freshness:
+        shape = shape.union(checks.run_checks(newest, freshness))
     return shape.union(checks.run_checks(silver.join(ceilings, "pollutant", "left"), content))
 
 
@@ -94,23 +120,26 @@ class AuditLog:
         self._table_name = table_name
         self._results = Table(lake, AUDIT_RESULTS)
 
-    def store(self, run_id: str, results: DataFrame, table_version: int | None = None) -> None:
-        """Store results in place of the run's earlier ones. Other runs' results stay."""
+    def store(self, run: Run, results: DataFrame, table_version: int | None = None) -> None:
+        """Store results in place of the run's earlier ones. No stored result is read or written."""
         labels = {
-            "run_id": F.lit(run_id),
+            "run_id": F.lit(run.run_id),
+            "run_day": F.lit(run.as_of.date()),
+            # The low digits tell apart two audits that start from the same version.
+            "attempt": F.lit(10**9 * self._results.version().number + time.time_ns() % 10**9),
             "table_name": F.lit(self._table_name),
-            "table_version": F.lit(table_version).cast("bigint"),
+            "table_version": F.lit(table_version),
         }
-        labelled, is_own = results.withColumns(labels), self._belongs_to(run_id)
-        self._results.rewrite(None, lambda stored: stored.where(~is_own).unionByName(labelled))
+        self._results.append(results.withColumns(labels).to(AUDIT_RESULTS.schema))
 
-    def results(self, run_id: str) -> DataFrame:
-        """The stored results of a run."""
-        return self._results.read().where(self._belongs_to(run_id))
+    def results(self, run: Run) -> DataFrame:
+        """The stored results of a run. Only those of its day are read."""
+        is_own = (F.col("run_id") == run.run_id) & (F.col("table_name") == self._table_name)
+        return self._results.read([run.as_of.date()]).where(is_own)
 
-    def verdict(self, run_id: str) -> Audit:
+    def verdict(self, run: Run) -> Audit:
         """What the stored results of a run come to."""
-        results = self.results(run_id).collect()
+        results = self.results(run).collect()
         failing = [row for row in results if row.failed_rows]
         if not results or any(row.check_name == "not_empty" for row in failing):
             return Audit(EMPTY)
@@ -119,17 +148,14 @@ class AuditLog:
 
     def decide(self, run: Run, results: DataFrame, table_version: int | None = None) -> Audit:
         """Store results, give the verdict, and record an alert if it is a failure."""
-        self.store(run.run_id, results, table_version)
-        audit = self.verdict(run.run_id)
+        self.store(run, results, table_version)
+        audit = self.verdict(run)
         if audit.verdict == FAIL:
             about, failed = f"{self._table_name}/{run.run_id}", ", ".join(audit.failed_checks)
             subject = f"Run {run.run_id} did not publish {self._table_name}; failed: {failed}"
             record_data_alert(self._lake, "audit_failed", about, run.as_of, subject)
         return audit
 
-    def _belongs_to(self, run_id: str) -> Column:
-        return (F.col("run_id") == run_id) & (F.col("table_name") == self._table_name)
-
 
 def _freshness(column: str, run: Run) -> list[Check]:
     return [] if run.max_age is None else [checks.freshness(column, run.as_of - run.max_age)]

@@ -20,8 +20,8 @@ def audit_checks(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END)
     """The gate's tests on uncleaned readings, as stored under a run id in a scratch lakehouse."""
     inputs, run = Inputs(spark, data_dir), Run(f"raw-{as_of:%Y%m%d-%H%M}", as_of)
     audits = AuditLog(Lakehouse.scratch(spark, "audit"), "raw_readings")
-    audits.store(run.run_id, check_raw(inputs.raw_readings, inputs.unit_rules, run))
-    return audits.results(run.run_id).select(*CHECK_RESULT.names)
+    audits.store(run, check_raw(inputs.raw_readings, inputs.unit_rules, run))
+    return audits.results(run).select(*CHECK_RESULT.names)
 
 
 def gate_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,8 @@ def station_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completeness_monthly(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Observed against expected hours for every series and month of a year."""
-    valid = valid_of(Inputs(spark, data_dir))
-    return completeness.monthly_completeness(valid, date(year, 1, 1), date(year + 1, 1, 1))
+    days = completeness.observed_days(valid_of(Inputs(spark, data_dir)))
+    return completeness.monthly_completeness(days, date(year, 1, 1), date(year + 1, 1, 1))
 
 
 def expected_hour_grid(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_END) -> DataFrame:

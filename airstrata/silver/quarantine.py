@@ -9,10 +9,12 @@ from airstrata.silver.cleaning import READINGS, Feed, convert_units, is_valid, m
 from airstrata.storage.tables import TableSpec
 
 DUPLICATE = "duplicate"
+# The reason of a stored reading that was no longer in the source when its hour was redone.
+WITHDRAWN = "withdrawn"
 
 
 def quarantine_spec(feed: Feed = READINGS) -> TableSpec:
-    """The quarantine table of a feed. It is only appended to, so months are small enough."""
+    """The quarantine table of a feed. It is rarely rewritten, so months are small enough."""
     schema = columns(feed.schema, copies=BIGINT, reasons=STRING)
     return TableSpec(f"quarantined_{feed.name}", schema, monthly_by="load_ts")
 

@@ -1,21 +1,25 @@
 """The stored silver table, partitioned by day and merged on its key."""
 
 from collections.abc import Callable, Collection
-from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airstrata.functions.clock import hour_number
 from airstrata.schemas import DATE, DOUBLE, STRING, TIMESTAMP, columns
 from airstrata.silver.cleaning import READINGS, SILVER_KEY, Feed, keep_latest
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
+from airstrata.storage.versions import Version
 
 
 def silver_spec(feed: Feed = READINGS, prefix: str = "silver") -> TableSpec:
     """A silver table. It keeps each reading as delivered, so a displaced one can be quarantined."""
     schema = columns(feed.schema, pollutant=STRING, hour_utc=TIMESTAMP, value=DOUBLE, day_utc=DATE)
-    return TableSpec(f"{prefix}_{feed.name}", schema, daily_by="day_utc")
+    # With the day in the key, a filter or join on station days is applied before rows are ranked.
+    key = [*SILVER_KEY, "day_utc"]
+    return TableSpec(f"{prefix}_{feed.name}", schema, "hour_utc", key=key, newest_by=feed.precedence)
 
 
 def silver_rows(valid: DataFrame, feed: Feed = READINGS) -> DataFrame:
@@ -40,15 +44,29 @@ class SilverTable(Table):
     def merge(
         self,
         valid: DataFrame,
-        days: Collection[date] | None = None,
+        hours: Collection[int] | None = None,
         before_commit: Callable[[DataFrame, DataFrame], None] | None = None,
         **notes: Any,
     ) -> None:
         """Merge valid readings. Batches may come in any order, and more than once.
 
-        Only the readings' days are read and written; pass ``days`` if they are known already.
+        The batch is compared with the stored rows of its own ``hours`` (pass their numbers if they
+        are known), and only the readings that win are written. ``before_commit(rivals, winners)``
+        runs while those are still hidden.
         """
-        days = self.partitions_of(valid) if days is None else days
-        self.rewrite(
-            days, lambda stored: merged_rows(stored, valid, self.feed), before_commit, **notes
-        )
+        if hours is None:
+            (hours,) = valid.agg(F.collect_set(hour_number("hour_utc"))).first()
+        offered, precedence = silver_rows(valid, self.feed), F.struct(*self.feed.precedence)
+        same_key = [F.col(name) == F.col(f"held_{name}") for name in SILVER_KEY]
+
+        def write(seen: Version) -> list[str]:
+            rivals = self.read_hours(hours, seen)
+            renamed = (F.col(name).alias(f"held_{name}") for name in SILVER_KEY)
+            held = rivals.select(*renamed, precedence.alias("held"))
+            winners = offered.join(held, [*same_key, precedence <= F.col("held")], "left_anti")
+            folders = self._write(winners, rebalance=True)
+            if before_commit:
+                before_commit(rivals, self.scan(folders))
+            return folders
+
+        self._update(write, [], notes)

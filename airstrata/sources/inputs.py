@@ -87,8 +87,8 @@ PAYLOAD_FIELDS = columns(field_name=STRING, json_type=STRING, is_required=BOOLEA
 class Inputs:
     """A folder with one Parquet file or dataset ``<table>.parquet`` per input table.
 
-    Spark skips no Parquet data by a zone-less timestamp. So that hourly jobs need not scan all
-    history, partition ``raw_readings`` by ``load_day`` and ``api_pages`` by ``window_day``.
+    Spark skips no Parquet data by a zone-less timestamp. So that the hourly ingest need not scan all
+    history, partition ``api_pages`` by ``window_day``. Other jobs find their files by a ``FileIndex``.
     """
 
     spark: SparkSession
@@ -142,16 +142,22 @@ class Inputs:
         """The pages of the windows that begin in ``[start, end)``."""
         return self._read_window("api_pages", API_PAGES, "window_start", "window_day", start, end)
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
+        """The file or folder of a table."""
         return f"{self.folder}/{table}.parquet"
 
+    def with_files(self, table: str, schema: StructType) -> DataFrame:
+        """A table's rows, each with the ``file`` that holds it."""
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        return rows.select(*schema.names, F.col("_metadata.file_path").alias("file"))
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table)).to(schema)
+        return self.spark.read.schema(schema).parquet(self.path(table)).to(schema)
 
     def _read_window(
         self, table: str, schema: StructType, ts: str, day: str, start: datetime, end: datetime
     ) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(self._path(table))
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
         if day in rows.columns:
             rows = rows.where(F.col(day).between(day_of(at(start)), day_of(at(end))))
         return rows.where(within(ts, start, end)).to(schema)
@@ -159,5 +165,5 @@ class Inputs:
     def _lookup(self, table: str, schema: StructType) -> DataFrame:
         """Mark a table for broadcast if its files are small; a larger one is joined by shuffle."""
         rows = self._read(table, schema)
-        is_small = files.size_in_bytes(self.spark, self._path(table)) <= MAX_BROADCAST_BYTES
+        is_small = files.size_in_bytes(self.spark, self.path(table)) <= MAX_BROADCAST_BYTES
         return F.broadcast(rows) if is_small else rows

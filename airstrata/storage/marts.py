@@ -1,6 +1,6 @@
 """Tables for consumers, who read them through a view with a stable name and a fixed schema."""
 
-from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -23,8 +23,8 @@ class Mart(Table):
         super().__init__(lake, spec)
         self.view = f"{lake.namespace}.{spec.name}"
         self._published = f"{self.view}_folders"
-        files.make_folder(self._spark, self.path)
-        self._spark.sql(
+        files.make_folder(self.spark, self.path)
+        self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._published} ({spec.schema.toDDL()}) USING parquet"
             f" PARTITIONED BY (folder STRING) LOCATION {sql_text(self.path)}"
         )
@@ -32,28 +32,49 @@ class Mart(Table):
 
     def visible(self) -> DataFrame:
         """The rows as consumers read them."""
-        return self._spark.table(self.view)
+        return self.spark.table(self.view)
 
-    def _update(self, write: Callable[[Version], list[str]], replaced: Scope, notes: dict) -> None:
-        super()._update(write, replaced, notes)
+    def remove_own_unused(self, keep_from: int | None = None) -> tuple[int, int]:
+        """Also drops from the catalog every folder that the view no longer shows.
+
+        The catalog table is external, so dropping a partition of it deletes no file.
+        """
+        entries = self.spark.sql(f"SHOW PARTITIONS {self._published}").collect()
+        known = {unquote(entry.partition.removeprefix("folder=")) for entry in entries}
+        if stale := known.difference(self._point_view()):
+            partitions = ", ".join(f"PARTITION (folder = {sql_text(folder)})" for folder in stale)
+            self.spark.sql(f"ALTER TABLE {self._published} DROP IF EXISTS {partitions}")
+        return super().remove_own_unused(keep_from)
+
+    def _commit(self, seen: Version, added: list[str], removed: list[str], notes: dict) -> bool:
+        is_in = super()._commit(seen, added, removed, notes)
         self._point_view()
+        return is_in
 
     def _write(self, rows: DataFrame, scope: Scope = None, rebalance: bool = False) -> list[str]:
         # A plain table ignores surplus columns; for a mart they mean that its declaration is stale.
         require_schema(rows.schema, self.spec.schema, self.view)
         return super()._write(rows, scope, rebalance)
 
-    def _point_view(self) -> None:
-        is_current = "false"
+    def _point_view(self) -> list[str]:
+        """Let the view show the current version, and return its folders."""
         if folders := self.version().folders:
             partitions = " ".join(
                 f"PARTITION (folder = '{folder}') LOCATION {sql_text(f'{self.path}/{folder}')}"
                 for folder in folders
             )
-            self._spark.sql(f"ALTER TABLE {self._published} ADD IF NOT EXISTS {partitions}")
-            is_current = f"folder IN ({', '.join(map(sql_text, folders))})"
+            self.spark.sql(f"ALTER TABLE {self._published} ADD IF NOT EXISTS {partitions}")
+
+        def rows_in(some: list[str]) -> str:
+            is_listed = f"folder IN ({', '.join(map(sql_text, some))})" if some else "false"
+            return f"FROM {self._published} WHERE {is_listed}"
+
         names = ", ".join(f"`{name}`" for name in self.spec.schema.names)
-        verb = "ALTER" if self._spark.catalog.tableExists(self.view) else "CREATE OR REPLACE"
-        self._spark.sql(
-            f"{verb} VIEW {self.view} AS SELECT {names} FROM {self._published} WHERE {is_current}"
-        )
+        settled, layered = self.spec.split(folders)
+        query = f"SELECT {names} {rows_in(settled)}"
+        if layered:
+            ranked = f"SELECT *, {self.spec.rank_sql()} AS _rank {rows_in(layered)}"
+            query += f" UNION ALL SELECT {names} FROM ({ranked}) WHERE _rank = 1"
+        verb = "ALTER" if self.spark.catalog.tableExists(self.view) else "CREATE OR REPLACE"
+        self.spark.sql(f"{verb} VIEW {self.view} AS {query}")
+        return folders

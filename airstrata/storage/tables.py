@@ -1,26 +1,32 @@
 """Parquet tables with the writes that make a job safe to stop, repeat and overlap.
 
-Plain Parquet has no ``MERGE`` or ``DELETE``, so rows change by replacing the partitions that hold
-them. Partitions are days or months; lists of such dates are all that is ever collected.
+Plain Parquet has no ``MERGE`` or ``DELETE``. Hourly jobs append rows that supersede stored ones, so
+what they write follows their batch; rarer changes replace the partitions that hold the rows.
+Partitions are days or months; lists of such dates, or of hours, are all that is ever collected.
 """
 
+import random
+import time
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airstrata.functions.clock import EPOCH, at, day_of, hour_number, month_of
+from airstrata.functions.clock import EPOCH, HOUR, at, day_of, hour_number, month_of
+from airstrata.operators.compare import same_rows
 from airstrata.operators.joins import join_null_safe
 from airstrata.schemas import BIGINT, TIMESTAMP, columns, no_rows, require_schema
 from airstrata.storage import files
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.versions import Version, VersionLog, partition_of
 
-MAX_WRITE_ATTEMPTS = 10
+MAX_BACK_OFF_SECONDS = 30.0
 _WRITE_PREFIX = "write-"
 _PERIOD = "period"
 # Spark skips no Parquet data by a zone-less timestamp, so files also hold its hour as a number.
@@ -31,19 +37,23 @@ Scope = Collection[date] | None
 # The least and the greatest value of the time column by which a table is partitioned.
 TimeSpan = tuple[datetime, datetime]
 
-
-class WriteConflict(RuntimeError):
-    """Other writers kept changing the same partitions. Nothing of this write is visible."""
+# The finished writes of this process, by path. No other folder of a table is ever removed.
+_own_writes: dict[str, files.OwnFolder] = {}
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declaration of a table. It may be partitioned by the day or month of a time column."""
+    """The declaration of a table. It may be partitioned by the day or month of a time column.
+
+    With a ``key``, an appended row supersedes those of its key that are lower in ``newest_by``.
+    """
 
     name: str
     schema: StructType
     daily_by: str | None = None
     monthly_by: str | None = None
+    key: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
 
     @property
     def time_column(self) -> str | None:
@@ -61,21 +71,33 @@ class TableSpec:
         wanted = {day.replace(day=1) if self.monthly_by else day for day in scope}
         return [folder for folder in folders if partition_of(folder) in wanted]
 
+    def split(self, folders: Sequence[str]) -> tuple[list[str], list[str]]:
+        """The folders that can be read as they are, and those that may hold superseded rows."""
+        writes = Counter(map(partition_of, folders) if self.key else ())
+        layered = [folder for folder in folders if writes[partition_of(folder)] > 1]
+        return sorted(set(folders).difference(layered)), layered
+
+    def rank_sql(self) -> str:
+        """An expression that is 1 for the rows that no other supersedes."""
+        order = ", ".join(f"{name} DESC" for name in self.newest_by)
+        return f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {order})"
+
 
 class Table:
     """A table in a lakehouse. Every write becomes visible as a whole, with its ``notes``, or never.
 
-    Writers may overlap. One whose partitions were changed meanwhile starts again from the new
-    rows, so no change is lost. Written files never change, so readers need no lock.
+    Writers may overlap. One that depends on partitions that were changed meanwhile waits a moment
+    and starts again, so no change is lost. Written files never change, so readers need no lock.
     """
 
     def __init__(self, lake: Lakehouse, spec: TableSpec) -> None:
         self.spec = spec
         self.path = lake.path(spec.name)
-        self._spark = lake.spark
+        self.spark = lake.spark
         self._log = VersionLog(lake.spark, f"{self.path}/_versions")
-        self._own_writes: dict[str, files.OwnFolder] = {}
-        self._last_scan: tuple[Sequence[str], DataFrame] | None = None
+        self._unfinished: dict[str, files.OwnFolder] = {}
+        # Folders never change, so the stages of a job can share one listing of their files.
+        self._listed = lru_cache(maxsize=4)(self._list)
 
     def version(self, number: int | None = None) -> Version:
         """The current state of the table, or an earlier one."""
@@ -83,19 +105,28 @@ class Table:
 
     def read(self, scope: Scope = None, version: Version | None = None) -> DataFrame:
         """The rows of some partitions or of all. No other partition's files are even listed."""
-        folders = self.spec.select((version or self.version()).folders, scope)
-        return self._scan(folders).drop(_HOUR_NO)
+        return self._current_rows(self.spec.select((version or self.version()).folders, scope))
 
     def read_span(self, span: TimeSpan, version: Version | None = None) -> DataFrame:
         """The rows of a stretch of time. Within a partition, files of other hours are skipped."""
         version, (first, last) = version or self.version(), span
         later = [day for day in version.partitions() if first.date() < day <= last.date()]
-        return (
-            self._scan(self.spec.select(version.folders, [first.date(), *later]))
-            .where(F.col(_HOUR_NO).between(hour_number(at(first)), hour_number(at(last))))
-            .where(F.col(self.spec.time_column).between(at(first), at(last)))
-            .drop(_HOUR_NO)
-        )
+        folders = self.spec.select(version.folders, [first.date(), *later])
+        in_hours = F.col(_HOUR_NO).between(hour_number(at(first)), hour_number(at(last)))
+        in_span = F.col(self.spec.time_column).between(at(first), at(last))
+        return self._current_rows(folders, in_hours & in_span)
+
+    def read_hours(self, numbers: Collection[int], version: Version | None = None) -> DataFrame:
+        """The rows of the hours with these ``hour_number``s; files of other hours are skipped."""
+        days = {(EPOCH + number * HOUR).date() for number in numbers}
+        folders = self.spec.select((version or self.version()).folders, days)
+        listed = ", ".join(map(str, numbers)) if folders else "NULL"
+        return self._current_rows(folders, F.expr(f"{_HOUR_NO} IN ({listed})"))
+
+    def scan(self, folders: Collection[str], is_wanted: Column | None = None) -> DataFrame:
+        """All that some folders hold, superseded rows included."""
+        rows = self._listed(tuple(sorted(folders)))
+        return (rows if is_wanted is None else rows.where(is_wanted)).drop(_HOUR_NO)
 
     def time_span(self, rows: DataFrame) -> TimeSpan:
         """A stretch of time into which all ``rows`` fall."""
@@ -127,14 +158,31 @@ class Table:
             stored = self.read(scope, seen)
             folders = self._write(change(stored), scope, rebalance=True)
             if before_commit:
-                before_commit(stored, self._scan(folders).drop(_HOUR_NO))
+                before_commit(stored, self.scan(folders))
             return folders
 
         self._update(write, scope, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` without a shuffle, and without reading or rewriting the stored ones."""
-        self._update(lambda _: self._write(rows), [], notes)
+        """Add ``rows`` without reading the stored ones, and so without conflict with any writer."""
+        folders = self._write(rows, rebalance=True)
+        self._update(lambda _: folders, [], notes, is_blind=True)
+
+    def merge_folders(self, choose: Callable[[Version], list[str]]) -> None:
+        """Write the chosen folders anew, one per partition, without rows superseded among them."""
+        seen = self.version()
+        while chosen := choose(seen):
+            rows = self._current_rows(chosen)
+            merged = self._write(rows, rebalance=True)
+            if not same_rows(rows, self.scan(merged)):
+                raise OSError(f"{self.spec.name}: merged folders differ from what they replace")
+            if self._commit(seen, merged, chosen, {}):
+                return
+            seen = self.version()
+
+    def note(self, **notes: Any) -> None:
+        """Save notes without changing any row."""
+        self._update(lambda _: [], [], notes)
 
     def insert_new(
         self, rows: DataFrame, key: Sequence[str], span: TimeSpan | None = None, **notes: Any
@@ -147,40 +195,68 @@ class Table:
 
         def write(seen: Version) -> list[str]:
             stored = self.read_span(span, seen) if span else self.read(None, seen)
-            return self._write(join_null_safe(rows, stored.select(*key), key, "left_anti"))
+            new = join_null_safe(rows, stored.select(*key), key, "left_anti")
+            return self._write(new, rebalance=bool(self.spec.daily_by))
 
         self._update(write, [], notes)
 
+    def all_folders(self) -> set[str]:
+        """Every folder with data below ``path``, whether or not a version names it."""
+        writes = files.names_in(self.spark, self.path, _WRITE_PREFIX)
+        return {folder for write in writes for folder in self._folders_of(write)}
+
     def unused_folders(self, keep_from: int | None = None) -> list[str]:
         """Folders below ``path`` that were replaced, abandoned, or are being written right now.
 
         With ``keep_from``, that version and all later ones count as in use.
         """
-        writes = files.names_in(self._spark, self.path, _WRITE_PREFIX)
-        found = {folder for write in writes for folder in self._folders_of(write)}
-        latest = self.version().number
+        found, latest = self.all_folders(), self.version().number
         kept = range(latest if keep_from is None else keep_from, latest + 1)
         return sorted(found.difference(*(self.version(number).folders for number in kept)))
 
-    def remove_own_unused(self) -> None:
-        """Free the unused folders that this object wrote. Those of other runs are left alone."""
-        for folder in self.unused_folders():
+    def remove_own_unused(self, keep_from: int | None = None) -> tuple[int, int]:
+        """Free the unused folders that this process wrote, and count their files and bytes.
+
+        Folders of other processes, and writes that are still running, are left alone.
+        """
+        # A write that finishes from here on may be in a version that is newer than those seen below.
+        finished, freed_files, freed_bytes = dict(_own_writes), 0, 0
+        for folder in self.unused_folders(keep_from):
             write, _, partition = folder.partition("/")
-            if write in self._own_writes:
-                self._own_writes[write].remove(partition)
+            if own := finished.get(f"{self.path}/{write}"):
+                freed_files += len(files.names_in(self.spark, f"{self.path}/{folder}", "part-"))
+                freed_bytes += files.size_in_bytes(self.spark, f"{self.path}/{folder}")
+                own.remove(partition)
+        return freed_files, freed_bytes
 
-    def _update(self, write: Callable[[Version], list[str]], replaced: Scope, notes: dict) -> None:
-        for _ in range(MAX_WRITE_ATTEMPTS):
+    def _update(
+        self,
+        write: Callable[[Version], list[str]],
+        replaced: Scope,
+        notes: dict,
+        is_blind: bool = False,
+    ) -> None:
+        """Try until the write is in. Every lost attempt means that another writer got through."""
+        longest_wait = 0.05
+        while True:
             seen = self.version()
-            if self._log.commit(seen, write(seen), self.spec.select(seen.folders, replaced), notes):
+            if self._commit(seen, write(seen), self.spec.select(seen.folders, replaced), notes):
                 return
-        raise WriteConflict(f"{self.spec.name}: gave up after {MAX_WRITE_ATTEMPTS} attempts")
+            if not is_blind:
+                longest_wait = min(2 * longest_wait, MAX_BACK_OFF_SECONDS)
+                time.sleep(random.uniform(0, longest_wait))
+
+    def _commit(self, seen: Version, added: list[str], removed: list[str], notes: dict) -> bool:
+        is_in = self._log.commit(seen, added, removed, notes)
+        for write in {folder.partition("/")[0] for folder in added} if is_in else ():
+            _own_writes[f"{self.path}/{write}"] = self._unfinished.pop(write)
+        return is_in
 
     def _write(self, rows: DataFrame, scope: Scope = None, rebalance: bool = False) -> list[str]:
         rows = rows.select(*self.spec.schema.names)
         require_schema(rows.schema, self.spec.schema, self.spec.name)
-        target = files.OwnFolder(self._spark, self.path, _WRITE_PREFIX)
-        self._own_writes[target.name] = target
+        target = files.OwnFolder(self.spark, self.path, _WRITE_PREFIX)
+        self._unfinished[target.name] = target
         time_column = self.spec.time_column
         partitioning = {_PERIOD: self.spec.period()} if time_column else {}
         rows = rows.withColumns(partitioning)
@@ -193,21 +269,30 @@ class Table:
         folders = self._folders_of(target.name)
         if self.spec.select(folders, scope) != folders:
             raise ValueError(f"{self.spec.name}: rows lie outside the partitions to replace")
+        if not folders:
+            self._unfinished.pop(target.name).remove()
         return folders
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.spec.time_column:
             return [write]
-        names = files.names_in(self._spark, f"{self.path}/{write}", f"{_PERIOD}=")
+        names = files.names_in(self.spark, f"{self.path}/{write}", f"{_PERIOD}=")
         return [f"{write}/{name}" for name in names]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """Folders never change, so the stages of a job can share one listing of their files."""
-        schema, scan = columns(self.spec.schema, **{_HOUR_NO: BIGINT}), self._last_scan
+    def _current_rows(self, folders: Sequence[str], is_wanted: Column | None = None) -> DataFrame:
+        settled, layered = self.spec.split(folders)
+        rows = self.scan(settled, is_wanted)
+        if not layered:
+            return rows
+        return rows.unionByName(self._without_superseded(self.scan(layered, is_wanted)))
+
+    def _without_superseded(self, rows: DataFrame) -> DataFrame:
+        """A write holds a key once, so no window is larger than a partition's number of writes."""
+        ranked = rows.withColumn("_rank", F.expr(self.spec.rank_sql()))
+        return ranked.where("_rank = 1").drop("_rank")
+
+    def _list(self, folders: tuple[str, ...]) -> DataFrame:
+        schema = columns(self.spec.schema, **{_HOUR_NO: BIGINT})
         if not folders:
-            return no_rows(self._spark, schema)
-        if not scan or scan[0] != folders:
-            paths = [f"{self.path}/{folder}" for folder in folders]
-            scan = folders, self._spark.read.schema(schema).parquet(*paths)
-            self._last_scan = scan
-        return scan[1]
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))

@@ -20,15 +20,13 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     schema: ClassVar[StructType]
-    # Spark settings for this job alone. With any, the stream runs in a session of its own.
-    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, lake: Lakehouse, inbox: str) -> None:
         self.lake = lake
         self.inbox = inbox
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming steps, stateful ones included, that come before ``process``."""
+        """The streaming steps that come before ``process``."""
         return stream
 
     @abstractmethod
@@ -41,10 +39,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream; the arguments are those of ``DataStreamWriter.trigger``."""
-        session = self.lake.spark.newSession() if self.settings else self.lake.spark
-        for name, value in self.settings.items():
-            session.conf.set(name, value)
-        stream = session.readStream.schema(self.schema).parquet(self.inbox)
+        stream = self.lake.spark.readStream.schema(self.schema).parquet(self.inbox)
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")

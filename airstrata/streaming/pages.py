@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.ingest.pages import with_record_count
+from airstrata.operators.dedup import collapse_copies
 from airstrata.schemas import BIGINT, columns
 from airstrata.sources.inputs import API_PAGES
 from airstrata.storage.lakehouse import Lakehouse
@@ -32,8 +33,9 @@ class PageIntake(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pages, span = with_record_count(batch), self.good.time_span(batch)
         is_good = F.col("records").isNotNull()
-        self.good.insert_new(pages.where(is_good).distinct(), ["request_id"], span)
-        self.rejected.insert_new(pages.where(~is_good).distinct(), ["request_id"], span)
+        for table, wanted in ((self.good, is_good), (self.rejected, ~is_good)):
+            once = collapse_copies(pages.where(wanted), ["request_id"])
+            table.insert_new(once, ["request_id"], span)
 
     def result(self) -> DataFrame:
         """Per location and window, the good and rejected pages and their records."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.monitoring.alerts import failure_time
+from airstrata.plans.gold import STAMP
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.streaming.pages import PageIntake
@@ -25,7 +26,7 @@ def stream_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold after the transform ran on each delivery of raw readings."""
     inputs = Inputs(spark, data_dir)
     job = TransformOnArrival(*_workplace(spark), inputs.unit_rules)
-    return job.replay(inputs.raw_readings, F.col("load_ts")).drop("is_valid_day", "run_id")
+    return job.replay(inputs.raw_readings, F.col("load_ts")).drop("is_valid_day", *STAMP)
 
 
 def stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

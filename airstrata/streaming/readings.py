@@ -1,12 +1,13 @@
 """Stream jobs over raw readings: the transform, live views, and deduplication."""
 
-from datetime import UTC, datetime
+from collections.abc import Collection
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airstrata.functions.clock import HOUR, from_instant, to_instant
+from airstrata.functions.clock import HOUR, hour_number, with_hour
 from airstrata.functions.numeric import nan_as_null
 from airstrata.plans.transform import Transform
 from airstrata.quality.gate import Run
@@ -14,6 +15,7 @@ from airstrata.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
 from airstrata.silver.cleaning import READINGS, SILVER_KEY, convert_units, is_valid, valid_readings
 from airstrata.silver.timing import is_late
 from airstrata.storage.lakehouse import Lakehouse
+from airstrata.storage.marts import Mart
 from airstrata.storage.tables import Table, TableSpec
 from airstrata.streaming.job import StreamJob
 from airstrata.streaming.state import first_sightings, has_batch
@@ -24,12 +26,16 @@ _LOAD_COUNTS = ("row_count", "invalid_count", "late_count")
 COUNTED_READINGS = TableSpec(
     "live_counted_readings",
     columns(_STATION_HOUR, value=DOUBLE, reading_id=BIGINT, load_ts=TIMESTAMP, batch_id=BIGINT),
-    monthly_by="load_ts",
+    daily_by="load_ts",
 )
-HOURLY_INCREMENTS = TableSpec(
-    "live_hourly_increments",
-    columns(_STATION_HOUR, reading_count=BIGINT, sum_value=DOUBLE, max_value=DOUBLE),
-    monthly_by="hour_utc",
+LIVE_HOURS = TableSpec(
+    "live_hours",
+    columns(
+        _STATION_HOUR, reading_count=BIGINT, mean_value=DOUBLE, max_value=DOUBLE, batch_id=BIGINT
+    ),
+    daily_by="hour_utc",
+    key=SILVER_KEY,
+    newest_by=["batch_id"],
 )
 DELIVERED_ONCE = TableSpec(
     "live_readings",
@@ -77,8 +83,8 @@ class TransformOnArrival(StreamJob):
 class LiveHourly(StreamJob):
     """Hourly figures over all valid readings that arrive within ``max_lateness`` of being taken.
 
-    Each batch stores what its new readings add to each hour, and ``result`` adds that up. So open
-    hours are visible at once, and a logger with a clock in the future cannot close any.
+    Each batch writes the new figures of the station hours that it touches to the view ``live_hours``.
+    So open hours are visible at once, and a logger with a clock in the future cannot close any.
     """
 
     name = "live_hourly"
@@ -90,7 +96,7 @@ class LiveHourly(StreamJob):
     def __init__(self, lake: Lakehouse, inbox: str, rules: DataFrame) -> None:
         super().__init__(lake, inbox)
         self._counted = Table(lake, COUNTED_READINGS)
-        self._increments = Table(lake, HOURLY_INCREMENTS)
+        self._hours = Mart(lake, LIVE_HOURS)
         self._rules = rules
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -99,24 +105,31 @@ class LiveHourly(StreamJob):
         return valid.select(*SILVER_KEY, "value", "reading_id", "load_ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self._increments, batch_id):
+        if has_batch(self._hours, batch_id):
             return
         new = first_sightings(self._counted, batch, "reading_id", batch_id)
-        increments = new.groupBy(*SILVER_KEY).agg(
-            F.count("*").alias("reading_count"),
-            F.sum("value").alias("sum_value"),
-            F.max("value").alias("max_value"),
+        (hours,) = new.agg(F.collect_set(hour_number("hour_utc"))).first()
+        singles = new.select(*SILVER_KEY, F.lit(1), "value", "value", F.lit(batch_id))
+        readings = F.sum("reading_count")
+        merged = (
+            self._hours.read_hours(hours)
+            .union(singles)
+            .groupBy(*SILVER_KEY)
+            .agg(
+                readings.alias("reading_count"),
+                (F.sum(F.col("mean_value") * F.col("reading_count")) / readings).alias("mean_value"),
+                F.max("max_value").alias("max_value"),
+                F.max("batch_id").alias("batch_id"),
+            )
         )
-        self._increments.append(increments, batch_id=batch_id)
+        self._hours.append(merged.where(F.col("batch_id") == batch_id), batch_id=batch_id)
 
-    def result(self) -> DataFrame:
-        """Per station, pollutant and hour: the number of readings, their mean and their maximum."""
-        increments, readings = self._increments.read(), F.sum("reading_count")
-        return increments.groupBy(*SILVER_KEY).agg(
-            readings.alias("reading_count"),
-            (F.sum("sum_value") / readings).alias("mean_value"),
-            F.max("max_value").alias("max_value"),
-        )
+    def result(self, days: Collection[date] | None = None) -> DataFrame:
+        """Per station, pollutant and hour: the number of readings, their mean and their maximum.
+
+        With ``days``, no other day's files are opened.
+        """
+        return self._hours.read(days).drop("batch_id")
 
 
 class LoadDedup(StreamJob):
@@ -152,36 +165,29 @@ class LoadDedup(StreamJob):
 class FeedHealth(StreamJob):
     """How many rows land each hour, and how many of them are invalid or late.
 
-    The state is three counts per hour and pollutant. The watermark closes an hour once loads have
-    moved a week past it, so files have to land within a week of their turn.
+    Counts add up, so each batch stores its own. Files may land in any order and however late.
     """
 
     name = "feed_health"
     schema = _reading_columns("parameter", "unit", "raw_value", "ts_utc", "load_ts")
-    # The state is tiny on any cluster, and every partition of it costs files in each batch.
-    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, lake: Lakehouse, inbox: str, rules: DataFrame) -> None:
         super().__init__(lake, inbox)
-        self._updates = Table(lake, FEED_HEALTH)
+        self._counts = Table(lake, FEED_HEALTH)
         self._rules = rules
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if has_batch(self._counts, batch_id):
+            return
         counts = (F.count("*"), F.count_if(~is_valid()), F.count_if(is_late()))
-        return (
-            convert_units(stream, self._rules)
-            .withColumn("loaded", to_instant("load_ts"))
-            .withWatermark("loaded", "7 days")
-            .groupBy(F.window("loaded", "1 hour"), "pollutant")
+        added = (
+            with_hour(convert_units(batch, self._rules), "load_ts", "load_hour")
+            .groupBy("load_hour", "pollutant")
             .agg(*(count.alias(name) for name, count in zip(_LOAD_COUNTS, counts, strict=True)))
-            .withColumn("load_hour", from_instant(F.col("window.start")))
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._updates.append(batch)
+        self._counts.append(added, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """The counts per load hour and pollutant, which is null for rows that match no rule."""
-        # Counts only grow, so the greatest is the latest, and a replayed batch does no harm.
-        latest = [F.max(name).alias(name) for name in _LOAD_COUNTS]
-        return self._updates.read().groupBy("load_hour", "pollutant").agg(*latest)
+        totals = [F.sum(name).alias(name) for name in _LOAD_COUNTS]
+        return self._counts.read().groupBy("load_hour", "pollutant").agg(*totals)

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import EPOCH, HOUR, MINUTE, at, elapsed
 from airstrata.monitoring.alerts import (
+    BURST_KEY,
+    BURST_MEASURES,
     DATA_ALERTS,
-    failure_time,
-    is_final_failure,
+    QUIET_TIME,
+    as_bursts,
+    final_failures,
+    record_burst_alerts,
     record_data_alerts,
 )
 from airstrata.schemas import BIGINT, STRING, TIMESTAMP, columns
@@ -90,31 +94,24 @@ class SilenceWatch(StreamJob):
 
 
 class AlertThrottle(StreamJob):
-    """Keeps one alert per burst: final failures of a job at most ``quiet_time`` apart."""
+    """Keeps one alert per burst: final failures of a job at most ten minutes apart."""
 
     name = "alert_throttle"
     schema = TASK_ATTEMPTS
-    quiet_time = 10 * MINUTE
 
     def __init__(self, lake: Lakehouse, inbox: str) -> None:
         super().__init__(lake, inbox)
         self._failures = Table(lake, FINAL_FAILURES)
-        self._bursts = SpanLog(
-            Table(lake, BURST_ALERTS),
-            ["client_id", "job"],
-            self.quiet_time,
-            {"failure_count": F.sum, "first_attempt_id": F.min},
-        )
+        self._bursts = SpanLog(Table(lake, BURST_ALERTS), BURST_KEY, QUIET_TIME, BURST_MEASURES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        failures = stream.where(is_final_failure())
-        return failures.select("attempt_id", "client_id", "job", failure_time().alias("failed_ts"))
+        return final_failures(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = first_sightings(self._failures, batch, "attempt_id", batch_id).withColumns(
-            {"failure_count": F.lit(1), "first_attempt_id": F.col("attempt_id")}
-        )
-        self._bursts.extend(new, "failed_ts", batch_id)
+        new = first_sightings(self._failures, batch, "attempt_id", batch_id)
+        self._bursts.extend(as_bursts(new), "first_ts", batch_id)
+        earliest, _ = self._failures.time_span(batch)
+        record_burst_alerts(self.lake, self._bursts.open_since(earliest))
 
     def result(self) -> DataFrame:
         """One row per burst, with its first and last failure and their number."""

@@ -3,8 +3,10 @@
 import json
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -134,3 +136,17 @@ def values(rows: DataFrame, *names: str) -> list:
     """The sorted values of one column, or the sorted tuples of several; nulls come last."""
     found = sorted(rows.select(*names).collect(), key=lambda row: [(v is None, v) for v in row])
     return [row[0] if len(names) == 1 else tuple(row) for row in found]
+
+
+def land(folder: Path, table: str, file: str, *rows: dict) -> Path:
+    """Add a Parquet file to the input table ``raw_readings`` or ``api_pages`` in a folder."""
+    path = folder / f"{table}.parquet" / f"{file}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(RAW_READINGS if table == "raw_readings" else API_PAGES, rows), path)
+    return path
+
+
+def ruin(*files: Path) -> None:
+    """Deliberately overwrite files, to show that a job does not open them."""
+    for file in files:
+        file.write_text("ruined")

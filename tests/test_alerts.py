@@ -1,7 +1,7 @@
 from airstrata.monitoring.alerts import record_task_alerts
-from airstrata.plans.alerting import outbox, record_alerts
-from airstrata.sources.inputs import TASK_ATTEMPTS
-from tests.rows import attempt, frame, hour, page, pages, record, values
+from airstrata.plans.alerting import digest_requests, outbox, record_alerts
+from airstrata.sources.inputs import TASK_ATTEMPTS, Inputs
+from tests.rows import attempt, frame, hour, land, page, pages, record, ruin, values
 
 
 def test_only_a_task_that_finally_failed_alerts_and_only_once(spark, lake):
@@ -30,3 +30,21 @@ def test_the_outbox_gets_each_alert_once_and_none_for_a_single_empty_run(spark,
     for _ in range(2):
         record_alerts(lake, frame(spark, TASK_ATTEMPTS, slow_run), landed)
     assert values(outbox(lake), "kind", "about") == [("deadline", "ingest/1"), ("no_data", "3")]
+
+
+def test_a_storm_gives_the_notifier_one_alert_per_burst(spark, lake):
+    storm = [attempt(number, hour(number / 60)) for number in range(30)] + [attempt(99, hour(5))]
+    record_alerts(lake, frame(spark, TASK_ATTEMPTS, storm * 2), pages(spark))
+    assert values(outbox(lake).where("kind = 'tasks_failed'"), "alert_ts", "subject") == [
+        (hour(0), "ingest: final task failures of client 1: 30"),
+        (hour(5), "ingest: final task failures of client 1: 1"),
+    ]
+
+
+def test_the_alert_job_parses_each_file_once(spark, lake, tmp_path):
+    inputs = Inputs(spark, str(tmp_path))
+    first = land(tmp_path, "api_pages", "first", page(1, 1, hour(0), [record(hour(0), 1)]))
+    digest_requests(lake, inputs)
+    ruin(first)
+    land(tmp_path, "api_pages", "second", page(2, 2, hour(1), []))
+    assert values(digest_requests(lake, inputs), "request_id", "records") == [(1, 1), (2, 0)]

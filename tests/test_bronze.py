@@ -1,29 +1,39 @@
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
-from airstrata.ingest.drift import AgreedField
+from airstrata.ingest.drift import field_profile, judge_runs
+from airstrata.ingest.pages import page_records, with_record_count
 from airstrata.plans.alerting import outbox
-from airstrata.plans.bronze import ARRIVAL_NOTE, BRONZE_PAGES, ingest_window, load_bronze
+from airstrata.plans.bronze import ARRIVAL_NOTE, Bronze, ingest_window, load_bronze
 from airstrata.plans.circuit_breaker import admit_pages
 from airstrata.plans.from_bronze import rebuild_silver, transform_arrivals
 from airstrata.plans.gold import DailyGold
-from airstrata.plans.landing_scan import CORRUPT_LINES, scan_landing
+from airstrata.plans.landing_scan import CORRUPT_LINES, landed_pages, scan_landing
 from airstrata.quality.gate import PASS, AuditLog, Run
+from airstrata.schemas import from_values
 from airstrata.silver.cleaning import PAGE_RECORDS
 from airstrata.silver.quarantine import quarantine_spec
 from airstrata.sources import landing
+from airstrata.sources.inputs import PAYLOAD_FIELDS
 from airstrata.storage import files
 from airstrata.storage.tables import Table
-from tests.rows import hour, page, pages, record, values
+from tests.rows import hour, page, pages, record, ruin, values
 from tests.stops import stop_before_commit
 
 ONE_RECORD = [record(hour(0), 10)]
 RUN = Run("test", hour(2))
-SHAPE = [AgreedField("value", "number", True)]
+
+
+@pytest.fixture
+def fields(spark):
+    return from_values(spark, PAYLOAD_FIELDS, [("value", "number", True)])
 
 
 @pytest.fixture
 def bronze(lake):
-    return Table(lake, BRONZE_PAGES)
+    return Bronze(lake)
 
 
 def requests_in(table):
@@ -100,27 +110,28 @@ def test_overlapping_loads_lose_no_window_and_mix_none(spark, lake, bronze, monk
     assert requests_in(bronze) == [3, 4, 5]
 
 
-def test_ingest_takes_its_window_only_and_holds_back_a_drifted_run(spark, lake, bronze):
+def test_ingest_takes_its_window_only_and_holds_back_a_drifted_run(spark, lake, bronze, fields):
     landed = pages(
         spark,
         page(1, 1, hour(0), ONE_RECORD),
         page(2, 2, hour(1), [record(hour(1), "10")]),
         page(3, 3, hour(2), ONE_RECORD),
     )
-    ingest_window(lake, landed, hour(0), hour(2), SHAPE)
+    ingest_window(lake, landed, hour(0), hour(2), fields)
     assert requests_in(bronze) == [1]
     assert values(outbox(lake), "kind", "about") == [("schema_drift", "2")]
 
 
-def test_the_breaker_trips_above_a_fifth_and_admits_nothing_twice(spark, lake):
+def test_the_breaker_trips_above_a_fifth_and_alerts_once(spark, lake, fields):
     landed = pages(
         spark,
         page(1, 1, hour(0), [*ONE_RECORD * 3, record(hour(0), None), 7]),
         page(2, 2, hour(0), [*ONE_RECORD * 3, {}]),
     )
     for _ in range(2):
-        verdicts = values(admit_pages(lake, landed, SHAPE), "run_id", "tripped", "admitted_pages")
-        assert verdicts == [(1, False, 1), (2, True, 0)]
+        verdicts, admitted = admit_pages(lake, landed, fields)
+        assert values(verdicts, "run_id", "tripped") == [(1, False), (2, True)]
+        assert values(admitted, "request_id", "records") == [(1, 5)]
     assert outbox(lake).count() == 1
 
 
@@ -148,10 +159,10 @@ def test_a_rebuild_removes_what_the_source_withdrew(spark, lake, rules):
     load_bronze(lake, pages(spark, page(3, 2, hour(-1), [])))
     assert gold_means(lake) == [10.0, 30.0]
 
-    assert values(rebuild_silver(lake, rules, "one"), "status") == ["same", "withdrawn"]
-    warnings = AuditLog(lake, "silver_rebuild").results("one").where("status != 'pass'")
+    assert values(rebuild_silver(lake, rules, RUN), "status") == ["same", "withdrawn"]
+    warnings = AuditLog(lake, "silver_rebuild").results(RUN).where("status != 'pass'")
     assert values(warnings, "check_name", "status") == [("withdrawn", "warn")]
-    assert values(rebuild_silver(lake, rules, "two"), "status") == ["same"]
+    assert values(rebuild_silver(lake, rules, RUN), "status") == ["same"]
     transform_arrivals(lake, rules, RUN)
     assert gold_means(lake) == [10.0]
 
@@ -176,3 +187,61 @@ def test_landed_pages_come_back_exactly_and_a_corrupt_line_harms_no_other(spark,
     corrupt = Table(lake, CORRUPT_LINES).read()
     assert values(corrupt, "corrupt_line") == damaged
     assert all(file.endswith("location_id=1/cut.txt") for file in values(corrupt, "file"))
+
+
+def test_an_hour_is_loaded_and_parsed_without_touching_another(spark, lake, rules, bronze):
+    load_bronze(lake, pages(spark, page(1, 1, hour(0), ONE_RECORD)))
+    first = bronze.version()
+    load_bronze(lake, pages(spark, page(2, 2, hour(1), ONE_RECORD)))
+    assert values(bronze.scan(bronze.all_folders()), "request_id") == [1, 2]
+    assert values(bronze.added_since(first.number, bronze.version()), "request_id") == [2]
+
+
+def test_a_dozen_writers_of_different_hours_each_write_once(spark, lake, bronze):
+    loads = [pages(spark, page(number, number, hour(number), [])) for number in range(12)]
+    with ThreadPoolExecutor(len(loads)) as pool:
+        list(pool.map(lambda load: load_bronze(lake, load), loads))
+    assert requests_in(bronze) == list(range(12))
+    assert bronze.all_folders() == set(bronze.version().folders)
+
+
+def test_only_new_landed_files_and_those_of_the_window_are_opened(spark, lake, tmp_path):
+    def land(*sent):
+        lines = pages(spark, *sent).withColumn("line", landing.page_line())
+        landing.write_lines(lines, str(tmp_path))
+
+    land(page(1, 1, hour(0), []))
+    assert values(landed_pages(lake, str(tmp_path), hour(0), hour(1)), "request_id") == [1]
+    # The file no longer matches its checksum, so reading it would fail.
+    ruin(*Path(tmp_path).glob("*/part-*"))
+    land(page(2, 2, hour(1), []))
+    assert values(landed_pages(lake, str(tmp_path), hour(1), hour(2)), "request_id") == [2]
+
+
+def test_a_body_is_judged_as_it_stands_and_an_odd_field_costs_no_other(spark):
+    # Bodies that were made up for the test, each with the values of its records if it is good.
+    bodies = {
+        '{"results":[{"value":1},{"value":2,"value":3}]}': [1.0, 3.0],
+        '{"a": {"b": [{"c": "\\"c\\":"}], "b" : 1}, "results": [], "results": [{"value": 4}]}': [4.0],
+        '{"results":[{"value":5,"notes":' + "9" * 1200 + "}]}": [5.0],
+        '{"results":[{"value":0.25' + "0" * 1200 + "e1}]}": [2.5],
+        '{"results":[]},"x":1': None,
+        '{"results":[]}}] <html>': None,
+        '{"results":[]}]': None,
+        '{"a": nonsense, "a": 1, "results": []}': None,
+    }
+    sent = pages(spark, *(page(n, 1, hour(0), [], payload=body) for n, body in enumerate(bodies)))
+    wanted = list(enumerate(bodies.values()))
+    counts = values(with_record_count(sent), "request_id", "records")
+    assert counts == [(n, found and len(found)) for n, found in wanted]
+    records = values(page_records(sent, "request_id"), "request_id", "raw_value")
+    assert records == [(n, value) for n, found in wanted for value in found or ()]
+
+
+def test_any_number_of_fields_may_be_agreed(spark):
+    agreed = from_values(spark, PAYLOAD_FIELDS, [(f"f{n}", "number", True) for n in range(1001)])
+    whole = {f"f{n}": n for n in range(1001)}
+    landed = pages(spark, page(1, 1, hour(0), [whole, whole | {"f1000": "text"}]))
+    assert values(judge_runs(landed, agreed), "records", "broken_records") == [(2, 1)]
+    drifted = field_profile(landed, agreed).where("status != 'expected'")
+    assert values(drifted, "field_name", "status", "records") == [("f1000", "retyped", 1)]

@@ -3,13 +3,15 @@ import pytest
 from airstrata import cli
 from airstrata.cross_checks import cross_check_sql
 from airstrata.plans.maintenance import TABLES
-from airstrata.plans.working_window import WorkingWindow
+from airstrata.plans.working_window import WORKING_READINGS
 from airstrata.silver.store import SilverTable
 from airstrata.sources import landing
 from airstrata.sources.inputs import Inputs
 from airstrata.storage import files
+from airstrata.storage.tables import Table
 from airstrata.streaming.watchdogs import AlertThrottle
 from tests.comparing import assert_same_rows, run_sql
+from tests.rows import values
 
 
 @pytest.fixture
@@ -30,7 +32,7 @@ def assert_equals_sql(tiny_dir):
     return check
 
 
-def test_backfill_transform_and_marts(spark, lake, command, assert_equals_sql, capsys):
+def test_backfill_transform_and_marts(spark, lake, command, assert_equals_sql, capsys, monkeypatch):
     assert command("backfill --start 2024-12-01 --end 2025-07-01 --chunks-per-step 7") == 0
     assert command("audit --as-of 2026-01-01") == 1
     command("publish --as-of 2026-01-01")
@@ -48,7 +50,9 @@ def test_backfill_transform_and_marts(spark, lake, command, assert_equals_sql, c
     assert_equals_sql(spark.table(f"{lake.namespace}.gold_station_overview"), "dashboard_views")
 
     capsys.readouterr()
-    command("maintain")
+    # A new process knows of no earlier write, so it lists their folders and removes none.
+    monkeypatch.setattr("airstrata.storage.tables._own_writes", {})
+    command("maintain --keep-versions 1 --max-writes 1")
     unused = capsys.readouterr().out.splitlines()
     assert unused and all(files.exists(spark, folder) for folder in unused)
 
@@ -63,6 +67,8 @@ def test_ingest_transform_and_rebuild(lake, command, assert_equals_sql, tiny_dir
         assert command(f"transform --feed records --as-of {as_of.isoformat()}") == 0
     assert capsys.readouterr().out.endswith("silver: PASS\nsilver: no new data\n")
     assert_equals_sql(spark.table(f"{lake.namespace}.gold_daily_records"), "landing_to_gold")
+    assert command(f"lineage --as-of {as_of.isoformat()}") == 0
+    command("reprocess --feed records --all-stations 2026-01-01T00:00 2026-01-01T02:00")
     command("rebuild --run-id refresh")
     assert "withdrawn" not in capsys.readouterr().out
 
@@ -72,7 +78,7 @@ def test_snapshot_and_working_window(spark, lake, command, assert_equals_sql):
     command("snapshot --day 2025-12-31")
     assert_equals_sql(spark.table(f"{lake.namespace}.gold_stations"), "station_dimension_daily")
     command("working-window --as-of 2026-01-01")
-    assert_equals_sql(WorkingWindow(lake).read(), "rolling_window_refresh")
+    assert_equals_sql(Table(lake, WORKING_READINGS).read(), "rolling_window_refresh")
 
 
 def test_reprocess_takes_windows_from_the_command_line(lake, command):
@@ -82,6 +88,15 @@ def test_reprocess_takes_windows_from_the_command_line(lake, command):
     assert stored.where("location_id != 777 OR hour(hour_utc) >= 6").isEmpty()
 
 
+def test_a_new_edition_of_the_rules_holds_for_later_commands(spark, lake, command, rules, tmp_path):
+    rules.where("pollutant = 'no2'").write.parquet(f"{tmp_path}/edition")
+    assert command(f"restate --rules {tmp_path}/edition --as-of 2025-01-01") == 0
+    command("transform --as-of 2025-01-01")
+    assert values(SilverTable(lake).read().select("pollutant").distinct(), "pollutant") == ["no2"]
+    assert command("quality --as-of 2025-01-01") == 0
+    assert set(values(spark.table(f"{lake.namespace}.gold_quality_days"), "balanced")) == {True}
+
+
 def test_stream_alerts_and_query(spark, lake, command, assert_equals_sql, tiny_dir, tmp_path):
     Inputs(spark, tiny_dir).task_attempts.write.parquet(f"{tmp_path}/inbox")
     command(f"stream alert_throttle --inbox {tmp_path}/inbox")

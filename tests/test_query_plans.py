@@ -34,6 +34,7 @@ def test_no_report_pairs_all_rows_or_leaves_the_jvm(cautious, tiny_dir, plan_of,
     plan = plan_of(REPORTS[name](cautious, tiny_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     assert "remark" not in plan
+    assert not re.search(r"(partitioning\(|Keys \[).*payload#", plan)
 
 
 def test_silver_is_reduced_before_its_only_shuffle(cautious, tiny_dir, plan_of):

@@ -1,100 +1,199 @@
-"""The jobs that load data again: backfill, the working window, and reprocessing."""
+"""The jobs that load data again: backfill, the working window, reprocessing and restatement."""
 
 from datetime import date
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from airstrata.plans import reprocess as reprocessing
 from airstrata.plans.backfill import Backfill
-from airstrata.plans.reprocess import CollateralChange, reprocess
+from airstrata.plans.bronze import Bronze, load_bronze
+from airstrata.plans.from_bronze import transform_arrivals
+from airstrata.plans.reprocess import reprocess, reprocess_from_bronze
+from airstrata.plans.restatement import roll_out
+from airstrata.plans.transform import Transform
 from airstrata.plans.working_window import WorkingWindow
+from airstrata.quality.gate import PASS, Run
 from airstrata.schemas import from_values
-from airstrata.silver.cleaning import valid_readings
-from airstrata.silver.store import SilverTable, silver_rows
-from airstrata.sources.inputs import RERUN_REQUESTS
-from tests.rows import day, hour, reading, readings, values
+from airstrata.silver.cleaning import PAGE_RECORDS
+from airstrata.silver.cover import with_cover
+from airstrata.silver.layer import CollateralChange, SilverLayer
+from airstrata.silver.store import silver_rows
+from airstrata.sources.file_index import measured_readings
+from airstrata.sources.inputs import RERUN_REQUESTS, UNIT_RULES, Inputs
+from tests.rows import day, hour, land, page, pages, reading, readings, record, ruin, values
 from tests.stops import stop_before_commit
 
 MARCH, APRIL, MAY = date(2025, 3, 1), date(2025, 4, 1), date(2025, 5, 1)
 IN_APRIL = hour(31 * 24)
+RUN = Run("test", hour(99), max_age=None)
 
 
-def test_a_backfill_resumes_after_a_stop_and_never_duplicates(spark, lake, rules):
+@pytest.fixture
+def source(spark, lake, tmp_path):
+    """Opens an input folder afresh, after landing a file in it if there are rows."""
+
+    def opened(*rows, folder=tmp_path):
+        if rows:
+            land(folder, "raw_readings", "given", *rows)
+        return measured_readings(lake, Inputs(spark, str(folder)))
+
+    return opened
+
+
+def tickets(spark, *windows):
+    rows = [(n, 1, hour(start), hour(end), None) for n, (start, end) in enumerate(windows)]
+    return from_values(spark, RERUN_REQUESTS, rows)
+
+
+def test_a_backfill_resumes_after_a_stop_and_never_duplicates(lake, rules, source):
     rows = [reading(1, hour(-1), 1.0), reading(2, hour(0), 2.0), reading(3, IN_APRIL, 3.0)]
-    source = readings(spark, *rows, *rows, reading(4, IN_APRIL, -1.0), reading(5, None, 5.0))
-    assert Backfill(lake, source, rules).run(MARCH, MAY, max_chunks=1) == [(MARCH, APRIL)]
+    history = source(*rows, *rows, reading(4, IN_APRIL, -1.0), reading(5, None, 5.0))
+    assert Backfill(lake, history, rules).run(MARCH, MAY, max_chunks=1) == [(MARCH, APRIL)]
     with stop_before_commit("silver_readings"):
-        Backfill(lake, source, rules).run(MARCH, MAY)
+        Backfill(lake, history, rules).run(MARCH, MAY)
 
-    job = Backfill(lake, source, rules)
+    job = Backfill(lake, history, rules)
     assert job.run(MARCH, MAY) == [(APRIL, MAY)]
     assert job.run(MARCH, MAY) == []
     job.load([(MARCH, APRIL)])
     summary = values(job.summary(), "chunk_start", "raw_rows", "silver_rows", "sum_value")
     assert summary == [(MARCH, 1, 1, 2.0), (APRIL, 2, 1, 3.0)]
+    assert values(SilverLayer(lake, rules).quarantine.read(), "reading_id") == [4]
 
 
-def test_loading_a_chunk_again_drops_raw_days_that_left_the_source(spark, lake, rules):
+def test_loading_a_chunk_again_drops_raw_days_that_left_the_source(lake, rules, source, tmp_path):
     kept, withdrawn = reading(1, hour(0), 1.0), reading(2, hour(24), 2.0)
-    Backfill(lake, readings(spark, kept, withdrawn), rules).run(MARCH, APRIL)
-    job = Backfill(lake, readings(spark, kept), rules)
+    Backfill(lake, source(kept, withdrawn), rules).run(MARCH, APRIL)
+    job = Backfill(lake, source(kept, folder=tmp_path / "corrected"), rules)
     job.load([(MARCH, APRIL)])
     assert values(job.raw.read(), "reading_id") == [1]
 
 
-def test_the_working_window_expires_adds_and_restates(spark, lake, rules):
+def test_the_working_window_expires_adds_and_restates(lake, rules, source):
     hours = [reading(number, hour(number), 1.0) for number in (0, 29, 30, 47, 60, 77, 78)]
-    restated = reading(100, hour(30), 2.0, load_ts=hour(70))
-    valid = valid_readings(readings(spark, *hours, restated), rules)
-    window = WorkingWindow(lake)
-    window.advance(valid, hour(48), days=2)
+    history = source(*hours, reading(100, hour(30), 2.0, load_ts=hour(70)))
+    window = WorkingWindow(lake, history, rules)
+    window.advance(hour(48), days=2)
     assert values(window.read(), "reading_id") == [0, 29, 30]
     for _ in range(2):
-        window.advance(valid, hour(78), days=2)
+        WorkingWindow(lake, history, rules).advance(hour(78), days=2)
         assert values(window.read(), "reading_id") == [47, 60, 100]
     assert window.version().partitions() == [day(1), day(2)]
     assert window.unused_folders() == []
 
-    WorkingWindow(lake).advance(valid, hour(78), days=3)
+    window.advance(hour(78), days=3)
     assert values(window.read(), "reading_id") == [29, 47, 60, 100]
     with pytest.raises(ValueError, match="cannot go back"):
-        window.advance(valid, hour(48))
+        window.advance(hour(48))
 
 
-@pytest.fixture
-def silver(spark, lake, rules):
-    """Hours 22 to 26 of station 1, all with the value 1."""
-    table = SilverTable(lake)
-    rows = [reading(number, hour(number), 1.0) for number in range(22, 27)]
-    table.merge(valid_readings(readings(spark, *rows), rules))
-    return table
+def test_once_indexed_no_job_opens_a_file_outside_its_range(spark, lake, rules, source, tmp_path):
+    old = land(tmp_path, "raw_readings", "old", reading(1, hour(-2000), 1.0, load_ts=hour(5)))
+    source(reading(2, hour(0), 2.0)).days()
+    ruin(old)
+    Backfill(lake, source(), rules).run(MARCH, APRIL)
+    WorkingWindow(lake, source(), rules).advance(hour(48))
+    layer = SilverLayer(lake, rules)
+    reprocess(layer, source(), tickets(spark, (0, 24)))
+    assert values(layer.silver.read(), "reading_id") == [2]
 
 
-def tickets(spark, *windows):
-    rows = [(n, 1, hour(start), hour(end), None) for n, (start, end) in enumerate(windows)]
-    return from_values(spark, RERUN_REQUESTS, rows)
+@pytest.fixture
+def layer(spark, lake, rules):
+    """Hours 22 to 26 of station 1, all with the value 1."""
+    stored = SilverLayer(lake, rules)
+    stored.load(readings(spark, *(reading(number, hour(number), 1.0) for number in range(22, 27))))
+    return stored
 
 
-def test_reprocessing_changes_exactly_the_covered_hours(spark, rules, silver):
-    corrected = [reading(number, hour(number), 2.0) for number in (22, 23, 25, 26)]
-    valid = valid_readings(readings(spark, *corrected), rules)
+def test_reprocessing_changes_exactly_the_covered_hours(spark, layer, source):
+    corrected = source(*(reading(number, hour(number), 2.0) for number in (22, 23, 25, 26)))
     windows = tickets(spark, (22.5, 25), (23, 25.25), (27, 20), (26, 26))
     for _ in range(2):
-        assert values(reprocess(silver, valid, windows), "reading_id", "value", "reprocessed") == [
+        cover = reprocess(layer, corrected, windows)
+        marked = with_cover(layer.silver.read(), cover)
+        assert values(marked, "reading_id", "value", "reprocessed") == [
             (22, 1.0, False),
             (23, 2.0, True),
             (25, 2.0, True),
             (26, 1.0, False),
         ]
+        assert values(layer.quarantine.read(), "reading_id", "reasons") == [(24, "withdrawn")]
+        assert layer.silver.version().number == 2
 
 
-def test_reprocessing_that_strays_outside_its_tickets_is_refused(spark, rules, silver, monkeypatch):
+def test_reprocessing_that_strays_outside_its_tickets_is_refused(spark, layer, source, monkeypatch):
     def straying(valid, feed):
         return silver_rows(valid, feed).withColumn("location_id", F.col("location_id") + 1)
 
-    monkeypatch.setattr(reprocessing, "silver_rows", straying)
-    valid = valid_readings(readings(spark, reading(23, hour(23), 2.0)), rules)
+    monkeypatch.setattr("airstrata.silver.layer.silver_rows", straying)
     with pytest.raises(CollateralChange):
-        reprocess(silver, valid, tickets(spark, (23, 24)))
-    assert silver.version().number == 1
+        reprocess(layer, source(reading(23, hour(23), 2.0)), tickets(spark, (23, 24)))
+    assert layer.silver.version().number == 1
+
+
+@pytest.mark.parametrize("order", permutations(["backfill", "transform", "reprocess"]), ids="-".join)
+def test_each_reading_is_in_one_table_after_any_order_of_jobs(spark, lake, rules, source, order):
+    punctual = [reading(1, hour(0), 1.0), reading(2, hour(0), -1.0)]
+    history = source(*punctual, reading(3, hour(0), 3.0, load_ts=hour(50)))
+    layer, loaded = SilverLayer(lake, rules), set()
+    jobs = {
+        "backfill": lambda: Backfill(lake, history, rules).run(MARCH, APRIL),
+        "transform": lambda: layer.load(readings(spark, *punctual)),
+        "reprocess": lambda: reprocess(layer, history, tickets(spark, (0, 1))),
+    }
+    for name in order:
+        jobs[name]()
+        loaded |= {1, 2} if name == "transform" else {1, 2, 3}
+        clean, rejected = (table.read().select("reading_id") for table in tables_of(layer))
+        assert values(clean.union(rejected), "reading_id") == sorted(loaded)
+    assert values(clean, "reading_id") == [3]
+
+
+def tables_of(layer):
+    return layer.silver, layer.quarantine
+
+
+def test_reprocessing_from_bronze_drops_a_withdrawn_record_of_a_long_window(spark, lake, rules):
+    records = [record(hour(30), 10), record(hour(31), 30), record(hour(32), 50)]
+    load_bronze(lake, pages(spark, page(1, 1, hour(0), records, window_end=hour(72))))
+    transform_arrivals(lake, rules, RUN)
+    load_bronze(lake, pages(spark, page(2, 2, hour(0), [record(hour(31), 40)], window_end=hour(72))))
+
+    transform, bronze = Transform(lake, rules, PAGE_RECORDS), Bronze(lake).version()
+    reprocess_from_bronze(transform, Bronze(lake), tickets(spark, (30, 32)))
+    transform.release(RUN)
+    assert values(transform.silver.read(), "value") == [40.0, 50.0]
+    assert values(transform.quarantine.read(), "raw_value") == [10.0, 30.0]
+    assert values(transform.gold.visible(), "mean_value") == [45.0]
+    assert Bronze(lake).version() == bronze
+
+
+@pytest.mark.parametrize("stopped_table", ["silver_readings", "unit_rules_of_readings"])
+def test_a_new_edition_moves_readings_both_ways_even_after_a_stop(spark, lake, rules, stopped_table):
+    transform = Transform(lake, rules)
+    batch = [
+        reading(1, hour(0), 10.0),
+        reading(2, hour(0), 500.0, load_ts=hour(9)),
+        *[reading(3, None, 1.0, parameter="co")] * 2,
+        reading(4, hour(1), 7.0, parameter="co"),
+        reading(5, hour(48), 5.0, parameter="o3"),
+    ]
+    transform.run(readings(spark, *batch), RUN)
+    new_rules = [("pm10", "µg/m³", "pm10", 2.0, 100.0), ("co", "µg/m³", "co", 1.0, 100.0)]
+    edition, rollout = from_values(spark, UNIT_RULES, new_rules), Run("new", hour(99), None)
+    with stop_before_commit(stopped_table):
+        roll_out(lake, rules, edition, rollout)
+
+    assert roll_out(lake, rules, edition, rollout).verdict == PASS
+    assert values(transform.silver.read(), "reading_id", "value") == [(1, 20.0), (4, 7.0)]
+    assert values(transform.gold.visible(), "mean_value") == [7.0, 20.0]
+    assert values(transform.quarantine.read(), "reading_id", "copies", "reasons") == [
+        (2, 1, "implausible"),
+        (3, 2, "no_time"),
+        (5, 1, "unknown_parameter"),
+    ]
+    versions = [table.version() for table in tables_of(transform)]
+    assert roll_out(lake, rules, edition, rollout).verdict == PASS
+    assert [table.version() for table in tables_of(transform)] == versions

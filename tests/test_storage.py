@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from airstrata.plans.maintenance import compact
 from airstrata.schemas import BIGINT, DATE, TIMESTAMP, SchemaMismatch, columns, from_values
-from airstrata.storage import files, tables
+from airstrata.storage import files
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.marts import Mart
 from airstrata.storage.scratch import materialize, scratch_folder
-from airstrata.storage.tables import Table, TableSpec, WriteConflict
+from airstrata.storage.tables import Table, TableSpec
 from tests.rows import day, hour, values
 from tests.stops import Stopped, stop_before_commit
 
@@ -110,16 +110,18 @@ def test_a_rewrite_starts_again_only_if_a_rival_changed_its_days(lake, rows, riv
     assert len(calls) == attempts
 
 
-def test_a_writer_that_always_loses_gives_up(lake, rows, monkeypatch):
-    def lose(stored):
-        Table(lake, DAILY).append(rows({2: 0}))
-        return rows({1: 0})
+def test_a_writer_that_loses_a_dozen_times_still_gets_through(lake, rows, monkeypatch):
+    def lose_at_first(stored):
+        if table.version().number < 12:
+            Table(lake, DAILY).append(rows({2: 0}))
+        return stored.union(rows({1: 0}))
 
-    monkeypatch.setattr(tables, "MAX_WRITE_ATTEMPTS", 2)
+    waits = []
+    monkeypatch.setattr("airstrata.storage.tables.time", SimpleNamespace(sleep=waits.append))
     table = Table(lake, DAILY)
-    with pytest.raises(WriteConflict):
-        table.rewrite([day(0)], lose)
-    assert values(table.read(), "id") == [2, 2]
+    table.rewrite([day(0)], lose_at_first)
+    assert values(table.read(), "id") == [1] + [2] * 12
+    assert len(waits) == 12
 
 
 def test_of_many_writers_exactly_one_claims_a_folder(spark, tmp_path):
@@ -132,13 +134,16 @@ def test_of_many_writers_exactly_one_claims_a_folder(spark, tmp_path):
     assert all((tmp_path / f"{w // 8}/note").read_text() == f"writer {w}" for w in winners)
 
 
-def test_only_own_unused_folders_are_removed(lake, rows):
+def test_only_own_unused_folders_are_removed(lake, rows, monkeypatch):
     earlier_run, this_run = Table(lake, DAILY), Table(lake, DAILY)
     earlier_run.overwrite(rows({1: 0}))
     foreign = earlier_run.version().folders
+    # A new process knows of no earlier write.
+    monkeypatch.setattr("airstrata.storage.tables._own_writes", {})
     this_run.overwrite(rows({2: 0, 3: 1}))
     this_run.overwrite(rows({4: 0}), [day(0)])
-    this_run.remove_own_unused()
+    freed_files, freed_bytes = Table(lake, DAILY).remove_own_unused()
+    assert freed_files == 1 and freed_bytes > 0
     assert this_run.unused_folders() == foreign
     assert values(this_run.read(), "id") == [3, 4]
 
@@ -212,3 +217,33 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+def test_a_running_write_is_never_freed(lake, rows):
+    table = Table(lake, DAILY)
+    table.rewrite([day(0)], lambda _: rows({1: 0}), lambda *_: table.remove_own_unused())
+    assert values(table.read(), "id") == [1]
+
+
+def test_appended_rows_supersede_their_key_for_readers_and_views_alike(spark, lake):
+    schema = columns(SCHEMA, edition=BIGINT)
+    mart = Mart(lake, TableSpec("numbers", schema, "day", key=["id"], newest_by=["edition"]))
+    mart.append(from_values(spark, schema, [(1, day(0), 1), (2, day(0), 1), (3, day(1), 1)]))
+    mart.append(from_values(spark, schema, [(1, day(0), 2)]))
+    for _ in range(2):
+        for seen in (mart.read(), mart.visible()):
+            assert values(seen, "id", "edition") == [(1, 2), (2, 1), (3, 1)]
+        compact(mart, max_writes=1)
+        mart.remove_own_unused()
+    assert mart.scan(mart.all_folders()).count() == 3
+    assert spark.sql(f"SHOW PARTITIONS {mart.view}_folders").count() == 2
+
+
+def test_compaction_leaves_a_large_folder_beside_small_ones(spark, lake, rows):
+    table = Table(lake, DAILY)
+    table.append(spark.range(10, 20_000).withColumn("day", F.lit(day(0))))
+    (large,) = table.version().folders
+    for key in range(2):
+        table.append(rows({key: 0}))
+    assert compact(table, max_writes=2) == [day(0)]
+    assert len(table.version().folders) == 2 and large in table.version().folders

@@ -6,7 +6,7 @@ from airstrata.plans.alerting import outbox
 from airstrata.streaming.pages import PageIntake
 from airstrata.streaming.readings import FeedHealth, LiveHourly, LoadDedup, TransformOnArrival
 from airstrata.streaming.watchdogs import AlertThrottle, SilenceWatch
-from tests.rows import attempt, frame, hour, page, reading, record, values
+from tests.rows import attempt, day, frame, hour, page, reading, record, values
 from tests.stops import Stopped, stop_before_commit
 
 
@@ -69,6 +69,8 @@ def test_live_hours_count_a_reading_once_and_only_if_it_is_in_time(lake, rules):
     too_late = reading(4, hour(0), 90.0, load_ts=hour(6) + MICROSECOND)
     deliver_twice(job, first, just_in_time, too_late)
     assert values(job.result(), "reading_count", "mean_value") == [(1, 1.0), (2, 20.0)]
+    assert values(lake.spark.table(f"{lake.namespace}.live_hours"), "reading_count") == [1, 2]
+    assert all(f"={day(0)}/" in file for file in job.result([day(0)]).inputFiles())
 
 
 def test_copies_are_dropped_across_batches_in_any_order_without_memory(lake):
@@ -82,14 +84,14 @@ def test_copies_are_dropped_across_batches_in_any_order_without_memory(lake):
     assert not query.lastProgress.stateOperators
 
 
-def test_feed_health_adds_up_across_batches_and_forgets_closed_hours(lake, rules):
+def test_feed_health_adds_up_across_batches_in_any_order(lake, rules):
     job = FeedHealth(lake, lake.path("inbox"), rules)
     deliver(job, reading(1, hour(0), 1.0))
     deliver_twice(job, reading(2, hour(0), -1.0), reading(3, hour(-5), 1.0, load_ts=hour(1)))
-    query = deliver(job, reading(4, hour(900), 1.0))
+    deliver(job, reading(4, hour(900), 1.0))
+    deliver(job, reading(5, hour(0), 1.0))
     counts = values(job.result(), "load_hour", "row_count", "invalid_count", "late_count")
-    assert counts == [(hour(1), 3, 1, 1), (hour(901), 1, 0, 0)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert counts == [(hour(1), 4, 1, 1), (hour(901), 1, 0, 0)]
 
 
 def test_a_silence_is_reported_before_it_ends_and_alerted_once(lake):
@@ -117,3 +119,4 @@ def test_a_late_failure_joins_two_bursts_across_the_turn_of_the_month(lake):
     assert values(job.result(), "failure_count", "first_attempt_id") == [(1, 5), (1, 6)]
     deliver_twice(job, early, attempt(7, hour(0), error_kind=None))
     assert values(job.result(), "failure_count", "first_attempt_id") == [(3, 5)]
+    assert values(outbox(lake), "kind") == ["tasks_failed"] * 2

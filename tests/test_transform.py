@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import day_of
 from airstrata.plans.alerting import outbox
-from airstrata.plans.gold import DailyGold, gold_rows
-from airstrata.plans.maintenance import removable_folders
+from airstrata.plans.gold import DailyGold
+from airstrata.plans.maintenance import compact, removable_folders
 from airstrata.plans.transform import CANDIDATE, Transform, offer_candidate
 from airstrata.quality.gate import EMPTY, FAIL, PASS, Run
 from airstrata.schemas import STRING, columns
-from airstrata.silver.cleaning import keep_latest, valid_readings
+from airstrata.silver.cleaning import valid_readings
 from airstrata.silver.store import SilverTable
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
-from tests.rows import day, hour, listings, reading, readings, values
+from tests.rows import day, hour, land, listings, reading, readings, ruin, values
 from tests.stops import stop_before_commit
 
 FIRST_RUN = Run("first", hour(2))
@@ -71,7 +71,7 @@ def test_a_restatement_displaces_its_hour_unless_it_is_invalid(spark, published)
         (1, "duplicate", "kept"),
         (4, "negative", None),
     ]
-    assert set(values(published.audits.results("first"), "status")) == {"pass"}
+    assert set(values(published.audits.results(FIRST_RUN), "status")) == {"pass"}
 
 
 def test_merging_gives_the_same_in_any_order_and_leaves_other_days_alone(spark, rules):
@@ -165,6 +165,7 @@ def test_the_published_version_of_silver_is_kept_until_gold_moves_on(spark, lake
     (folder,) = published.silver.version().folders
     path = f"{published.silver.path}/{folder}"
     published.load(readings(spark, reading(3, hour(2), 30.0)))
+    compact(published.silver, max_writes=1)
     assert path not in removable_folders(lake)
     published.release(SECOND_RUN)
     assert path in removable_folders(lake)
@@ -188,7 +189,7 @@ def test_an_hour_far_from_the_learnt_level_warns_but_is_published(spark, transfo
     transform.run(readings(spark, *usual), FIRST_RUN)
     transform.learn_normal_levels(listings(spark))
     assert transform.run(readings(spark, reading(99, hour(1), 400.0)), SECOND_RUN).verdict == PASS
-    warnings = transform.audits.results("second").where("status = 'warn'")
+    warnings = transform.audits.results(SECOND_RUN).where("status = 'warn'")
     assert values(warnings, "check_name", "failed_rows") == [("seasonal_anomaly", 1)]
 
 
@@ -202,16 +203,54 @@ def test_a_candidate_replaces_gold_only_if_it_passes(spark, lake, rules):
     assert values(DailyGold(lake).visible(), "mean_value") == [10.0]
 
 
-def test_a_refresh_recomputes_only_touched_station_days(spark, lake, rules):
+def test_a_run_recomputes_and_writes_only_touched_station_days(spark, transform):
     old = [reading(1, hour(0), 10.0), reading(2, hour(1), 20.0)]
-    other_station = reading(3, hour(0), 5.0, location_id=2)
-    restated = reading(4, hour(0), 40.0, load_ts=hour(9))
-    history = valid_readings(readings(spark, *old, other_station, restated), rules)
-    gold = DailyGold(lake)
-    gold.overwrite(gold_rows(keep_latest(history.where("reading_id < 4")), "first"))
+    transform.run(readings(spark, *old, reading(3, hour(0), 5.0, location_id=2)), FIRST_RUN)
     for _ in range(2):
-        gold.refresh_station_days(history, history.where("reading_id = 4"), "second")
-        assert values(gold.visible(), "location_id", "hour_count", "mean_value", "run_id") == [
+        transform.run(readings(spark, reading(4, hour(0), 40.0, load_ts=hour(9))), SECOND_RUN)
+        gold = transform.gold.visible()
+        assert values(gold, "location_id", "hour_count", "mean_value", "run_id") == [
             (1, 2, 30.0, "second"),
             (2, 1, 5.0, "first"),
         ]
+        assert rows_ever_written(transform.gold) == 3
+
+
+def rows_ever_written(table):
+    return table.scan(table.all_folders()).count()
+
+
+def test_hourly_merges_write_no_more_than_arrives_and_a_replay_writes_nothing(spark, lake, rules):
+    silver, arrived = SilverTable(lake), 0
+    for now in range(24):
+        batch = [reading(100 * now + n, hour(now), 1.0, location_id=n) for n in range(5)]
+        batch += [
+            reading(100 * now + 10 + age, hour(now - age), 2.0, load_ts=hour(now + 1))
+            for age in (3, 30, 70)
+        ]
+        silver.merge(valid_readings(readings(spark, *batch), rules))
+        arrived += len(batch)
+    assert rows_ever_written(silver) == arrived
+    assert silver.read().count() == arrived - 21
+
+    folders, version = silver.all_folders(), silver.version()
+    silver.merge(valid_readings(readings(spark, *batch), rules))
+    assert (silver.all_folders(), silver.version()) == (folders, version)
+
+
+def test_repeating_a_run_or_its_audit_keeps_the_stored_pass(spark, transform, tmp_path):
+    land(tmp_path, "raw_readings", "first", reading(1, hour(0), 10.0))
+    for _ in range(2):
+        assert transform.catch_up(Inputs(spark, str(tmp_path)), FIRST_RUN).verdict == PASS
+        assert transform.audit(FIRST_RUN).verdict == PASS
+    assert set(values(transform.audits.results(FIRST_RUN), "status")) == {"pass"}
+
+
+def test_a_file_that_lands_after_a_run_is_read_whatever_its_load_time(spark, transform, tmp_path):
+    inputs = Inputs(spark, str(tmp_path))
+    first = land(tmp_path, "raw_readings", "on time", reading(1, hour(0), 10.0))
+    transform.catch_up(inputs, FIRST_RUN)
+    ruin(first)
+    land(tmp_path, "raw_readings", "delayed", reading(2, hour(1), 20.0, load_ts=hour(1.99)))
+    transform.catch_up(inputs, SECOND_RUN)
+    assert gold_means(transform) == [15.0]
