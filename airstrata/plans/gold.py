@@ -1,6 +1,6 @@
 """The daily gold mart, and its refresh from the part of silver that has changed."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,8 @@ from airstrata.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, columns
 from airstrata.silver.cleaning import READINGS, Feed
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.marts import Mart
-from airstrata.storage.tables import TableSpec
+from airstrata.storage.tables import Scope, Table, TableSpec
+from airstrata.storage.versions import Version
 
 # The run that last computed a row, and the version of silver that it read.
 STAMP = ("run_id", "silver_version")
@@ -70,16 +71,29 @@ class DailyGold(Mart):
         counted twice. If rows may have left silver, pass all changed days as ``thinned``: their
         months are then rewritten, so that a station day that has left silver leaves gold.
         """
-        if not self.silver_version():
-            self.overwrite(gold_rows(silver, run_id, silver_version), silver_version=silver_version)
-            return
         touched = changed.select(*STATION_DAY).distinct()
-        recomputed = gold_rows(silver.join(touched, STATION_DAY, "semi"), run_id, silver_version)
-        if thinned:
-            self.rewrite(
-                thinned,
-                lambda stored: stored.join(touched, STATION_DAY, "anti").unionByName(recomputed),
-                silver_version=silver_version,
-            )
-        else:
-            self.append(recomputed, silver_version=silver_version)
+        is_first = not self.silver_version()
+        hours = silver if is_first else silver.join(touched, STATION_DAY, "semi")
+        recomputed = gold_rows(hours, run_id, silver_version)
+
+        def write(seen: Version) -> list[str]:
+            if not thinned:
+                return self._write(recomputed, rebalance=True)
+            others = self.read(thinned, seen).join(touched, STATION_DAY, "anti")
+            return self._write(others.unionByName(recomputed), thinned, rebalance=True)
+
+        self._advance(silver_version, write, None if is_first else thinned)
+
+    def follow_compaction(self, silver: Table) -> None:
+        """Let a compacted silver stand in for the audited one, whose folders can then be freed."""
+        self._advance(silver.last_with_rows_of(self.silver_version()), lambda _: [], [])
+
+    def _advance(
+        self, silver_version: int, write: Callable[[Version], list[str]], replaced: Scope
+    ) -> None:
+        """Move on to a version of silver, unless an overlapping run has got that far already."""
+
+        def write_if_newer(seen: Version) -> list[str] | None:
+            return write(seen) if seen.notes.get("silver_version", 0) < silver_version else None
+
+        self._update(write_if_newer, replaced, {"silver_version": silver_version})

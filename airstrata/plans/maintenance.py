@@ -19,7 +19,7 @@ from airstrata.plans.alerting import REQUEST_DIGESTS
 from airstrata.plans.analyst_marts import MARTS
 from airstrata.plans.backfill import BRONZE_READINGS
 from airstrata.plans.bronze import BRONZE_PAGES, Bronze
-from airstrata.plans.gold import gold_spec
+from airstrata.plans.gold import DailyGold, gold_spec
 from airstrata.plans.landing_scan import CORRUPT_LINES
 from airstrata.plans.lineage import LINEAGE
 from airstrata.plans.quality_marts import QUALITY_MARTS
@@ -87,7 +87,6 @@ TABLES = (
     file_index.DIGESTED_FILES,
     FREED_STORAGE,
 )
-_GOLD_OF = {silver_spec(feed).name: gold_spec(feed) for feed in FEEDS.values()}
 
 
 def maintain(
@@ -103,11 +102,9 @@ def maintain(
     """
     freed = []
     for table in stored_tables(lake):
-        before = table.version().number
-        if compact(table, max_writes) and (gold := _gold_of(lake, table)):
-            # The compacted version has the rows of the audited one, so it can stand in for it.
-            if _published(gold) == before == table.version().number - 1:
-                gold.note(silver_version=before + 1)
+        compact(table, max_writes)
+        if gold := _gold_of(lake, table):
+            gold.follow_compaction(table)
         version, keep_from = table.version(), _first_kept(lake, table, kept_versions)
         if losing := set(map(partition_of, table.unused_folders(keep_from))):
             seen = checksum(table.read(losing, version))
@@ -173,12 +170,10 @@ def _first_kept(lake: Lakehouse, table: Table, kept_versions: int) -> int:
     if kept_versions < 1:
         raise ValueError("the current version has to be kept")
     first, gold = max(table.version().number - kept_versions + 1, 0), _gold_of(lake, table)
-    return min(first, _published(gold)) if gold else first
+    return min(first, gold.silver_version()) if gold else first
 
 
-def _gold_of(lake: Lakehouse, table: Table) -> Table | None:
-    return Table(lake, _GOLD_OF[table.spec.name]) if table.spec.name in _GOLD_OF else None
-
-
-def _published(gold: Table) -> int:
-    return gold.version().notes.get("silver_version", 0)
+def _gold_of(lake: Lakehouse, table: Table) -> DailyGold | None:
+    """The gold that is made from a table, if that is silver."""
+    feeds = (feed for feed in FEEDS.values() if silver_spec(feed) == table.spec)
+    return next((DailyGold(lake, feed) for feed in feeds), None)

@@ -28,6 +28,7 @@ from airstrata.storage.versions import Version, VersionLog, partition_of
 
 MAX_BACK_OFF_SECONDS = 30.0
 _WRITE_PREFIX = "write-"
+_MERGE_NOTE = "merged_after"
 _PERIOD = "period"
 # Spark skips no Parquet data by a zone-less timestamp, so files also hold its hour as a number.
 _HOUR_NO = "_hour_no"
@@ -176,13 +177,18 @@ class Table:
             merged = self._write(rows, rebalance=True)
             if not same_rows(rows, self.scan(merged)):
                 raise OSError(f"{self.spec.name}: merged folders differ from what they replace")
-            if self._commit(seen, merged, chosen, {}):
+            if self._commit(seen, merged, chosen, {_MERGE_NOTE: seen.number}):
                 return
             seen = self.version()
 
-    def note(self, **notes: Any) -> None:
-        """Save notes without changing any row."""
-        self._update(lambda _: [], [], notes)
+    def last_with_rows_of(self, number: int) -> int:
+        """The last version that follows from this one by nothing but ``merge_folders``."""
+        version = self.version(number)
+        for following in map(self.version, range(number + 1, self.version().number + 1)):
+            if following.notes.get(_MERGE_NOTE) == version.notes.get(_MERGE_NOTE):
+                break
+            version = following
+        return version.number
 
     def insert_new(
         self, rows: DataFrame, key: Sequence[str], span: TimeSpan | None = None, **notes: Any
@@ -231,16 +237,17 @@ class Table:
 
     def _update(
         self,
-        write: Callable[[Version], list[str]],
+        write: Callable[[Version], list[str] | None],
         replaced: Scope,
         notes: dict,
         is_blind: bool = False,
     ) -> None:
-        """Try until the write is in. Every lost attempt means that another writer got through."""
+        """Try until the write is in, or gives ``None``. Each lost attempt is another writer's win."""
         longest_wait = 0.05
         while True:
             seen = self.version()
-            if self._commit(seen, write(seen), self.spec.select(seen.folders, replaced), notes):
+            added, removed = write(seen), self.spec.select(seen.folders, replaced)
+            if added is None or self._commit(seen, added, removed, notes):
                 return
             if not is_blind:
                 longest_wait = min(2 * longest_wait, MAX_BACK_OFF_SECONDS)
