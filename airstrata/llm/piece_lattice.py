@@ -1,4 +1,9 @@
-"""The lattice of all ways to spell a text with a SentencePiece vocabulary, and its best paths."""
+"""The lattice of all ways to spell a text with a SentencePiece vocabulary, and its best paths.
+
+An edge scores its piece's log-probability. A BPE model has none and lists its pieces by frequency, so
+Zipf's law stands in. There an edge also pays ``DETOUR`` unless merging could have left it beside the
+best piece before it, which makes the best path the model's own encoding.
+"""
 
 import heapq
 from collections.abc import Iterator
@@ -9,12 +14,15 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from airstrata.llm.merge_order import NO_PIECE, MergeOrder
 from airstrata.llm.tasks import list_array
 from airstrata.llm.texts import Texts
 
 SPACE_MARK = "▁"
 # Scores are whole multiples of this, so that sums are exact and ties are real.
 SCORE_UNIT = 2.0**-16
+# Far more than other pieces could gain for the stretch of text that one edge changes.
+DETOUR = round(1024 / SCORE_UNIT)
 # The margin of a word that can be spelt in one way only.
 NO_ALTERNATIVE = 1 << 60
 
@@ -31,7 +39,7 @@ class PieceLattice:
         self.prefix = b" " if model.normalize("a").startswith(SPACE_MARK) else b""
         self.spellings = [b""] * len(model)
         self._byte_pieces = np.full(256, -1)
-        self._children, self._piece_at = {}, [-1]
+        self._children, self._piece_at, ordinary = {}, [NO_PIECE], {}
         for piece, name in enumerate(model.id_to_piece(list(range(len(model))))):
             if model.is_byte(piece):
                 self.spellings[piece] = bytes([int(name[1:-1], 16)])
@@ -39,9 +47,15 @@ class PieceLattice:
             elif not (model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece)):
                 self.spellings[piece] = name.replace(SPACE_MARK, " ").encode()
                 self._add_to_trie(piece)
+                ordinary[name] = piece
         if self._byte_pieces.min() < 0 or any(b" " in s.lstrip(b" ") for s in self.spellings):
             raise ValueError("the model needs byte fallback, and no piece may span two words")
-        self.scores = _log_probabilities(np.array(model.get_score(list(range(len(model))))))
+        scores, self._merges = np.array(model.get_score(list(range(len(model))))), None
+        # Whole numbers are a BPE model's merge ranks, negated.
+        if (scores == np.round(scores)).all():
+            self._merges, frequencies = MergeOrder(ordinary, -scores), 1 / np.arange(1, len(model) + 1)
+            scores = np.log(frequencies / frequencies.sum())
+        self.scores = np.round(scores / SCORE_UNIT).astype(np.int64)
         self.spelling_array = pa.array(self.spellings, pa.large_binary())
         self._score_list = self.scores.tolist()
         self._lengths = np.array([len(spelling) for spelling in self.spellings])
@@ -64,8 +78,8 @@ class PieceLattice:
                     piece, tail = tail
                     pieces.append(piece)
                 yield score, pieces
-            for start, piece in arriving[end]:
-                so_far = score + self._score_list[piece]
+            for start, piece, weight in arriving[end]:
+                so_far = score + weight
                 entry = (-so_far - forward[start], start, next(tie), so_far, (piece, tail))
                 heapq.heappush(agenda, entry)
 
@@ -76,11 +90,13 @@ class PieceLattice:
         bounds = words.bounds + np.arange(len(words.bounds))
         best, second = np.full((2, len(symbols)), _UNREACHED)
         best[bounds[:-1]] = 0
-        via = np.full(len(symbols), -1, np.int32)
+        via = np.full(len(symbols), NO_PIECE, np.int32)
         column = bounds[:-1]
         while (column := column[symbols[column] != _END]).size:
             for starts, ends, pieces in self._edges(symbols, column[best[column] > _UNREACHED]):
                 score, known = best[starts] + self.scores[pieces], best[ends]
+                if self._merges:
+                    score -= DETOUR * ~self._merges.all_stay_apart(via[starts], pieces)
                 second[ends] = np.maximum(second[ends], np.minimum(score, known))
                 best[ends] = np.maximum(score, known)
                 via[ends] = np.where(score > known, pieces, via[ends])
@@ -111,10 +127,10 @@ class PieceLattice:
         stuck = starts[is_stuck]
         yield stuck, stuck + 1, self._byte_pieces[symbols[stuck]]
 
-    def _forward(self, text: bytes) -> tuple[list[list[tuple[int, int]]], list[int]]:
-        """Per position, the ``(start, piece)`` of the edges that end there, and its Viterbi score."""
+    def _forward(self, text: bytes) -> tuple[list[list[tuple[int, int, int]]], list[int]]:
+        """Per position, the edges ``(start, piece, score)`` into it, and its Viterbi score."""
         arriving = [[] for _ in range(len(text) + 1)]
-        forward = [0] + [_UNREACHED] * len(text)
+        forward, via = [0] + [_UNREACHED] * len(text), [NO_PIECE] * (len(text) + 1)
         for start, byte in enumerate(text):
             if forward[start] == _UNREACHED:
                 continue
@@ -124,8 +140,12 @@ class PieceLattice:
                 if self._piece_at[node] >= 0:
                     leaving.append((end, self._piece_at[node]))
             for end, piece in leaving or [(start + 1, int(self._byte_pieces[byte]))]:
-                arriving[end].append((start, piece))
-                forward[end] = max(forward[end], forward[start] + self._score_list[piece])
+                weight = self._score_list[piece]
+                if self._merges and not self._merges.stay_apart(via[start], piece):
+                    weight -= DETOUR
+                arriving[end].append((start, piece, weight))
+                if forward[start] + weight > forward[end]:
+                    forward[end], via[end] = forward[start] + weight, piece
         return arriving, forward
 
     def _add_to_trie(self, piece: int) -> None:
@@ -133,16 +153,5 @@ class PieceLattice:
         for byte in self.spellings[piece]:
             node = self._children.setdefault(node * _SYMBOLS + byte, len(self._piece_at))
             if node == len(self._piece_at):
-                self._piece_at.append(-1)
+                self._piece_at.append(NO_PIECE)
         self._piece_at[node] = piece
-
-
-def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """A unigram model's scores as they are; a BPE model's through Zipf's law.
-
-    A BPE model lists its pieces by frequency and stores merge ranks, whose sums mean nothing.
-    """
-    if (scores == np.round(scores)).all():
-        frequencies = 1 / np.arange(1, len(scores) + 1)
-        scores = np.log(frequencies / frequencies.sum())
-    return np.round(scores / SCORE_UNIT).astype(np.int64)

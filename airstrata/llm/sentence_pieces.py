@@ -35,7 +35,7 @@ _ENCODED = pa.schema(
     }
 )
 # Each distinct word is segmented once per this much text.
-_SHARING_BYTES = 8 * 1024 * 1024
+_SHARING_BYTES = 16 * 1024 * 1024
 # Words are segmented in step up to this length, and longer ones one by one.
 _SHORT_WORD_BYTES = 64
 
@@ -43,11 +43,12 @@ _SHORT_WORD_BYTES = 64
 def encode(docs: DataFrame, model: str, n_best: int = N_BEST) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``ids``, ``score``, ``alternatives`` and ``round_trip``.
 
-    ``ids`` is the segmentation of the whole text with the highest ``score``, the sum of its pieces'
-    log-probabilities. ``alternatives`` are the next ``n_best - 1``, or as many as exist, best first.
-    Each has its ``score`` and the few ``edits`` in which it differs; ``segmentation`` spells it out.
-    Ties fall in a fixed order. ``round_trip`` confirms that ``ids`` decode to the text, which is
-    not normalised. For a BPE model the best path need not be what greedy merging gives.
+    ``ids`` is the segmentation of the whole text with the highest ``score`` in the lattice, which is
+    what the SentencePiece library encodes. ``alternatives`` are the next ``n_best - 1``, or as many
+    as exist, best first. Each has its ``score`` and the few ``edits`` in which it differs;
+    ``segmentation`` spells it out. Ties fall in a fixed order. ``round_trip`` confirms that ``ids``
+    decode to the text. For that, texts are not normalised, and a literal U+2581, which the library
+    would turn into a space, is spelt in bytes.
 
     Null and empty texts have no ids and no alternatives. Every row gives one row, whatever its id or
     length; other columns are dropped. Nothing is shuffled.

@@ -39,10 +39,11 @@ def test_token_counts_are_those_of_the_library(spark, tiny_dir):
     assert list(found.over_limit) == [count > 2048 for count in expected]
 
 
-def test_the_library_decodes_the_pieces_to_the_texts(spark, tiny_dir):
+def test_the_pieces_are_those_of_the_library_and_decode_to_the_texts(spark, tiny_dir):
     library = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{queries.PIECE_MODEL}")
     found = queries.piece_segmentations(spark, tiny_dir).toArrow().sort_by("doc_id").to_pydict()
-    assert library.decode(found["ids"]) == list(table(tiny_dir, "documents").sort_values("doc_id").text)
+    texts = list(table(tiny_dir, "documents").sort_values("doc_id").text)
+    assert found["ids"] == library.encode(texts) and library.decode(found["ids"]) == texts
     assert all(found["round_trip"])
 
 

@@ -4,8 +4,9 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from airstrata.llm.piece_lattice import SCORE_UNIT, PieceLattice
+from airstrata.llm.piece_lattice import DETOUR, SCORE_UNIT, SPACE_MARK, PieceLattice
 from airstrata.llm.sentence_pieces import decode, encode, segmentation
 from tests.llm.samples import ODD_TEXTS, documents, frame, odd_documents, words
 
@@ -20,31 +21,52 @@ def lattice():
     return PieceLattice(Path(os.environ["TOKENIZER_DIR"], MODEL).read_bytes())
 
 
-def best_scores(text, scores, n):
-    """Keeps the ``n`` best scores of every prefix, trying every piece that could end it."""
-    prefixes = [[0]]
-    for end in range(1, len(text) + 1):
-        starts = [start for start in range(end) if text[start:end] in scores]
-        reached = [score + scores[text[start:end]] for start in starts for score in prefixes[start]]
-        prefixes.append(sorted(reached, reverse=True)[:n])
+@pytest.fixture(scope="module")
+def library():
+    return SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{MODEL}")
+
+
+def best_scores(text, library, lattice):
+    """Keeps the best scores of every prefix, trying every piece that could end it.
+
+    All but the piece with which the library ends that prefix are detours.
+    """
+    marked, prefixes = f" {text}".replace(" ", SPACE_MARK), [[0]]
+    for end in range(1, len(marked) + 1):
+        usual = library.encode(text[: end - 1])[-1] if end > 1 else library[SPACE_MARK]
+        reached = [
+            score + lattice.scores[piece] - DETOUR * (piece != usual)
+            for start in range(end)
+            if (piece := library[marked[start:end]]) != library.unk_id()
+            for score in prefixes[start]
+        ]
+        prefixes.append(sorted(reached, reverse=True)[:N_BEST])
     return prefixes[-1]
 
 
-def test_the_segmentations_are_the_best_of_all_and_differ(spark, lattice):
+def test_the_best_segmentation_is_the_encoding_of_the_library(spark, library):
+    random = Random(17)
+    pieces = [library.id_to_piece(n) for n in range(FIRST_ORDINARY_PIECE, len(library))]
+    pieces = [piece.replace(SPACE_MARK, " ") for piece in pieces]
+    kinds = [pieces, pieces[:300], [" ", "  ", "\n", "\t", "-", "--", "a", "aa", "🫠", "<s>"]]
+    texts = ["".join(random.choices(kinds[n % 3], k=n % 60)) for n in range(900)]
+    encoded = encode(documents(spark, texts), MODEL, n_best=1)
+    assert [row.ids for row in encoded.collect()] == library.encode(texts)
+
+
+def test_the_segmentations_are_the_best_of_all_and_differ(spark, library, lattice):
     random = Random(2)
     texts = [" ".join(words(random, count)) for count in range(1, 30)]
     texts += ["1", "a", "aaaaaaa aaaaaaa", "the the the the the the", "ab" * 50 + "  cd", "   "]
     ranked = (segmentation(rank) for rank in range(1, N_BEST + 1))
     encoded = encode(documents(spark, texts), MODEL, N_BEST)
-    scores = dict(list(zip(lattice.spellings, lattice.scores.tolist()))[FIRST_ORDINARY_PIECE:])
     for row in encoded.withColumn("paths", F.array_compact(F.array(*ranked))).collect():
-        text = b" " + texts[row.doc_id].encode()
-        expected = best_scores(text, scores, N_BEST)
-        assert [lattice.scores[path].sum() for path in row.paths] == expected
+        expected = best_scores(texts[row.doc_id], library, lattice)
         claimed = [row.score, *(alternative.score for alternative in row.alternatives)]
         assert claimed == [score * SCORE_UNIT for score in expected]
-        assert len(set(map(tuple, row.paths))) == len(expected)
-        assert {b"".join(lattice.spellings[piece] for piece in path) for path in row.paths} == {text}
+        for path, score in zip(row.paths, expected, strict=True):
+            assert (lattice.scores[path].sum() - score) % DETOUR == 0
+            assert library.decode(path) == texts[row.doc_id] and row.paths.count(path) == 1
 
 
 def test_odd_rows_come_back_exactly_and_an_empty_table_stays_empty(spark):
