@@ -296,8 +296,10 @@ def _tickets_of(lake: Lakehouse, inputs: Inputs, options: Namespace) -> DataFram
         return tickets
     (start, end), transform = options.all_stations, _transform_of(lake, inputs, options)
     days = days_in(start.date(), end.date() + DAY)
-    is_raw = transform.feed is READINGS
-    source = measured_readings(lake, inputs).on_days(days) if is_raw else Bronze(lake).reaching(days)
+    if transform.feed is PAGE_RECORDS:
+        source = Bronze(lake).reaching(days)
+    else:
+        source = measured_readings(lake, inputs).on_days(days)
     stations = source.select("location_id").union(transform.silver.read(days).select("location_id"))
     return tickets.unionByName(tickets_for_all(stations, start, end), allowMissingColumns=True)
 

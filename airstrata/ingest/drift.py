@@ -47,8 +47,8 @@ def field_profile(pages: DataFrame, agreed_fields: DataFrame) -> DataFrame:
 def judge_runs(pages: DataFrame, agreed_fields: DataFrame, tolerated: float = 0.2) -> DataFrame:
     """Per run, count good pages, records and broken records.
 
-    A record is broken if it is no object, or a required field is absent or of another type. A run has
-    ``tripped`` the breaker if more than the ``tolerated`` share of its records is broken.
+    A record is broken if it is no object, or a required field is absent or of another type. A run
+    has ``tripped`` the breaker if more than the ``tolerated`` share of its records is broken.
     """
     opens_good_page = F.col("is_good") & (F.zeroifnull("element_no") == 0)
     shapes = _elements(pages).groupBy("run_id", "shape").agg(

@@ -31,7 +31,8 @@ def parsed_page() -> Column:
 
     body = F.when(F.col("http_status") == 200, F.col("payload"))
     parsed = F.array(F.coalesce(parse(body), parse(js.simplified(body))))
-    return F.get(F.filter(parsed, lambda page: F.try_variant_get(page, "$[1]", "string") == _SEAL), 0)
+    sealed = F.filter(parsed, lambda page: F.try_variant_get(page, "$[1]", "string") == _SEAL)
+    return F.get(sealed, 0)
 
 
 def results(element_type: str, parsed: Column | None = None) -> Column:

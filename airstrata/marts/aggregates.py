@@ -51,7 +51,7 @@ def pooled_mean() -> list[Column]:
 
 
 def mean_over(rows: DataFrame) -> list[Column]:
-    """``hourly_mean`` for silver rows, and ``pooled_mean`` for rows that stand for several hours."""
+    """``hourly_mean`` for silver rows, and ``pooled_mean`` for rows that sum up several."""
     return pooled_mean() if "hour_count" in rows.columns else hourly_mean()
 
 

@@ -53,7 +53,9 @@ def fit_normal_levels(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     coupling = (
         _with_departures(history, normals)
         .groupBy(*SERIES)
-        .agg(weight.alias("peer_weight"), unexplained.alias("variance"), F.count("*").alias("hours"))
+        .agg(
+            weight.alias("peer_weight"), unexplained.alias("variance"), F.count("*").alias("hours")
+        )
     )
     coupling = materialize(coupling, "coupling")
     squares = F.col("variance") * F.col("hours")

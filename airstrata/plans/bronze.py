@@ -47,7 +47,8 @@ class Bronze(Table):
     def added_since(self, number: int, version: Version) -> DataFrame:
         """The pages of ``version`` that were written after the version ``number``."""
         added = set(version.folders).difference(self.version(number).folders)
-        _, layered = self.spec.split(self.spec.select(version.folders, set(map(partition_of, added))))
+        days = set(map(partition_of, added))
+        _, layered = self.spec.split(self.spec.select(version.folders, days))
         pages = self.scan(added)
         return pages.join(self._superseded(self.scan(layered)), _LOAD, "anti") if layered else pages
 
@@ -125,5 +126,7 @@ def _newer_than(stored: DataFrame, offered: DataFrame) -> DataFrame:
     rivals = offered.withColumn("is_stored", F.lit(False)).unionByName(
         _stored_fetches(stored).withColumn("is_stored", F.lit(True)), allowMissingColumns=True
     )
-    latest = keep_greatest(rivals, LOCATION_WINDOW, [*_RECENCY, "is_stored"], ["records", "window_end"])
+    latest = keep_greatest(
+        rivals, LOCATION_WINDOW, [*_RECENCY, "is_stored"], ["records", "window_end"]
+    )
     return latest.where(~F.col("is_stored"))

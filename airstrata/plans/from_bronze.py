@@ -18,7 +18,9 @@ from airstrata.storage.tables import Table
 
 def parse_readings(pages: DataFrame, *page_columns: str) -> DataFrame:
     """The pages' records as readings, stored so that later stages do not each parse the bodies."""
-    records = page_records(pages, "request_id", "location_id", "sensor_id", "load_ts", *page_columns)
+    records = page_records(
+        pages, "request_id", "location_id", "sensor_id", "load_ts", *page_columns
+    )
     return materialize(records.select(*PAGE_RECORDS.schema.names, *page_columns), "records")
 
 

@@ -67,9 +67,9 @@ class DailyGold(Mart):
     ) -> None:
         """Recompute the station days into which the rows ``changed`` fall, and write only those.
 
-        A station day is computed afresh from all its hours in ``silver``, so a restated hour is never
-        counted twice. If rows may have left silver, pass all changed days as ``thinned``: their
-        months are then rewritten, so that a station day that has left silver leaves gold.
+        A station day is computed afresh from all its hours in ``silver``, so a restated hour is
+        never counted twice. If rows may have left silver, pass all changed days as ``thinned``:
+        their months are then rewritten, so that a station day that has left silver leaves gold.
         """
         touched = changed.select(*STATION_DAY).distinct()
         is_first = not self.silver_version()

@@ -34,8 +34,8 @@ LINEAGE = TableSpec(
 def publish_lineage(lake: Lakehouse, run: Run) -> Audit:
     """Publish, per daily figure and ingest run, its hours, its pages and its part of the mean.
 
-    The rows come from the version of silver that gold was made from. They are held back unless every
-    figure's parts add up to its published mean and every page is still in bronze.
+    The rows come from the version of silver that gold was made from. They are held back unless
+    every figure's parts add up to its published mean and every page is still in bronze.
     """
     gold, silver = DailyGold(lake, PAGE_RECORDS), SilverTable(lake, PAGE_RECORDS)
     published = gold.version()

@@ -1,7 +1,8 @@
 """Housekeeping: merging the folders of hourly appends, and freeing or listing replaced ones.
 
 The library removes only folders that the same process wrote. That frees all in a process that loads
-and maintains, such as a long-running stream; what other processes left is listed for retention tools.
+and maintains, such as a long-running stream; what other processes left is listed for retention
+tools.
 """
 
 from collections import defaultdict
@@ -62,7 +63,8 @@ TABLES = (
     BRONZE_READINGS,
     STORED_SNAPSHOTS,
     CORRUPT_LINES,
-    *(spec(feed) for feed in FEEDS.values() for spec in (silver_spec, quarantine_spec, edition_spec)),
+    *(spec(feed) for feed in FEEDS.values() for spec in (silver_spec, quarantine_spec)),
+    *map(edition_spec, FEEDS.values()),
     WORKING_READINGS,
     *VIEWED,
     CYCLE_CELLS,
@@ -129,8 +131,8 @@ def stored_tables(lake: Lakehouse) -> list[Table]:
 def compact(table: Table, max_writes: int = MAX_WRITES_PER_PARTITION) -> list[date]:
     """Merge the folders of the partitions that have more than ``max_writes``, and list those.
 
-    A folder that is over twice the size of all others together is left as it is, unless only one may
-    stay. So a trickle of late rows never causes a whole day to be written again.
+    A folder that is over twice the size of all others together is left as it is, unless only one
+    may stay. So a trickle of late rows never causes a whole day to be written again.
     """
 
     def size(folder: str) -> int:

@@ -1,7 +1,7 @@
 """The reprocess job: redo the silver of chosen stations and hours, and nothing else.
 
-A ticket has ``location_id``, ``window_start`` and ``window_end``. Overlapping tickets act once. Gold
-follows with the next audit that passes.
+A ticket has ``location_id``, ``window_start`` and ``window_end``. Overlapping tickets act once.
+Gold follows with the next audit that passes.
 """
 
 from collections.abc import Collection

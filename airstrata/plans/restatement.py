@@ -53,7 +53,8 @@ def roll_out(
     if not changed.isEmpty():
         # A parameter's first or last rule also changes the reasons of its readings in other units.
         affected = retained(None).join(changed, ["parameter", "unit"], "left_semi")
-        affected = affected.unionByName(retained([]).join(differing("parameter"), "parameter", "semi"))
+        relabelled = retained([]).join(differing("parameter"), "parameter", "left_semi")
+        affected = affected.unionByName(relabelled)
         cover = stored_lookup(cover_of(affected), "cover")
         timed = inside(retained(covered_days(cover)), cover)
         transform.redo(cover, timed.unionByName(affected.where("ts_utc IS NULL")).distinct())
@@ -74,4 +75,5 @@ def silver_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.expr("old_reading_id = new_reading_id AND old_value = new_value"), "unchanged")
         .otherwise("changed")
     )
-    return side(before, "old").join(side(after, "new"), SILVER_KEY, "full").withColumn("action", action)
+    paired = side(before, "old").join(side(after, "new"), SILVER_KEY, "full")
+    return paired.withColumn("action", action)

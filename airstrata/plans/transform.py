@@ -74,7 +74,7 @@ class Transform(SilverLayer):
             return stored
         newest_day, (added, removed) = version.partitions()[-1:], self._changed_folders(version)
         if removed or len(added) == len(version.folders):
-            # Pending days may have been emptied; the newest one shows that silver as a whole is not.
+            # Pending days may have been emptied; the newest one shows that silver still has rows.
             rows, newest = self.silver.read([*pending, *newest_day], version), None
         else:
             touched = self.silver.scan(added).select(*STATION_DAY)

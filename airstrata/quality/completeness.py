@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import (
     HOUR,
     at,
-    day_of,
     distinct_hours_of_day,
     elapsed,
     explode_month_chunks,

@@ -1,7 +1,7 @@
 """Sets of station hours. A *cover* has, per station and day, a bit mask of the hours in the set.
 
-However many tickets or readings name an hour, a station day has one row, so a join with a cover never
-multiplies readings.
+However many tickets or readings name an hour, a station day has one row, so a join with a cover
+never multiplies readings.
 """
 
 from datetime import date

@@ -42,10 +42,10 @@ def unit_usage(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each unit in which a known parameter arrives, and what converting it gives.
 
     A unit without a rule has no ``pollutant`` and loses all its readings. A unit's level is the
-    geometric mean of its positive values, implausible ones included. ``level_ratio`` sets it against
-    the median level of the pollutant's other units, so a wrong factor cannot hide behind its own
-    weight. The ``verdict`` is ``no_rule``, ``too_high``, ``too_low``, ``plausible``, or ``unjudged``
-    where there is nothing to compare.
+    geometric mean of its positive values, implausible ones included. ``level_ratio`` sets it
+    against the median level of the pollutant's other units, so a wrong factor cannot hide behind
+    its own weight. The ``verdict`` is ``no_rule``, ``too_high``, ``too_low``, ``plausible``, or
+    ``unjudged`` where there is nothing to compare.
     """
     known = readings.join(rules, "parameter", "left_semi")
     distinct = drop_copies(known, "reading_id", "parameter", "unit", "raw_value", "ts_utc")

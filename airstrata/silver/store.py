@@ -19,7 +19,9 @@ def silver_spec(feed: Feed = READINGS, prefix: str = "silver") -> TableSpec:
     schema = columns(feed.schema, pollutant=STRING, hour_utc=TIMESTAMP, value=DOUBLE, day_utc=DATE)
     # With the day in the key, a filter or join on station days is applied before rows are ranked.
     key = [*SILVER_KEY, "day_utc"]
-    return TableSpec(f"{prefix}_{feed.name}", schema, "hour_utc", key=key, newest_by=feed.precedence)
+    return TableSpec(
+        f"{prefix}_{feed.name}", schema, "hour_utc", key=key, newest_by=feed.precedence
+    )
 
 
 def silver_rows(valid: DataFrame, feed: Feed = READINGS) -> DataFrame:

@@ -32,7 +32,9 @@ class FileIndex:
     process, as they do whenever Spark lists a folder; rows never do.
     """
 
-    def __init__(self, lake: Lakehouse, spec: TableSpec, path: str, rows: DataFrame, ts: str) -> None:
+    def __init__(
+        self, lake: Lakehouse, spec: TableSpec, path: str, rows: DataFrame, ts: str
+    ) -> None:
         self.rows = rows
         self._entries = Table(lake, spec)
         self._path = path

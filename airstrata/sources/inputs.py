@@ -87,8 +87,9 @@ PAYLOAD_FIELDS = columns(field_name=STRING, json_type=STRING, is_required=BOOLEA
 class Inputs:
     """A folder with one Parquet file or dataset ``<table>.parquet`` per input table.
 
-    Spark skips no Parquet data by a zone-less timestamp. So that the hourly ingest need not scan all
-    history, partition ``api_pages`` by ``window_day``. Other jobs find their files by a ``FileIndex``.
+    Spark skips no Parquet data by a zone-less timestamp. So that the hourly ingest need not scan
+    all history, partition ``api_pages`` by ``window_day``. Other jobs find their files by a
+    ``FileIndex``.
     """
 
     spark: SparkSession

@@ -225,7 +225,7 @@ class Table:
 
         Folders of other processes, and writes that are still running, are left alone.
         """
-        # A write that finishes from here on may be in a version that is newer than those seen below.
+        # A write that finishes from here on may be in a newer version than those read below.
         finished, freed_files, freed_bytes = dict(_own_writes), 0, 0
         for folder in self.unused_folders(keep_from):
             write, _, partition = folder.partition("/")
@@ -242,7 +242,7 @@ class Table:
         notes: dict,
         is_blind: bool = False,
     ) -> None:
-        """Try until the write is in, or gives ``None``. Each lost attempt is another writer's win."""
+        """Try until the write is in, or gives ``None``. A lost attempt is another's win."""
         longest_wait = 0.05
         while True:
             seen = self.version()

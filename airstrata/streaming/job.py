@@ -39,7 +39,9 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream; the arguments are those of ``DataStreamWriter.trigger``."""
-        stream = self.lake.spark.readStream.schema(self.schema).parquet(self.inbox)
+        # By default, Spark ignores a file that is a week older than the newest.
+        reader = self.lake.spark.readStream.option("maxFileAge", "36500d")
+        stream = reader.schema(self.schema).parquet(self.inbox)
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")

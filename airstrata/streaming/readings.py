@@ -83,8 +83,9 @@ class TransformOnArrival(StreamJob):
 class LiveHourly(StreamJob):
     """Hourly figures over all valid readings that arrive within ``max_lateness`` of being taken.
 
-    Each batch writes the new figures of the station hours that it touches to the view ``live_hours``.
-    So open hours are visible at once, and a logger with a clock in the future cannot close any.
+    Each batch writes the new figures of the station hours that it touches to the view
+    ``live_hours``. So open hours are visible at once, and a logger with a clock in the future
+    cannot close any.
     """
 
     name = "live_hourly"
@@ -117,7 +118,7 @@ class LiveHourly(StreamJob):
             .groupBy(*SILVER_KEY)
             .agg(
                 readings.alias("reading_count"),
-                (F.sum(F.col("mean_value") * F.col("reading_count")) / readings).alias("mean_value"),
+                (F.sum(F.expr("mean_value * reading_count")) / readings).alias("mean_value"),
                 F.max("max_value").alias("max_value"),
                 F.max("batch_id").alias("batch_id"),
             )

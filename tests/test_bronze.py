@@ -222,7 +222,7 @@ def test_a_body_is_judged_as_it_stands_and_an_odd_field_costs_no_other(spark):
     # Bodies that were made up for the test, each with the values of its records if it is good.
     bodies = {
         '{"results":[{"value":1},{"value":2,"value":3}]}': [1.0, 3.0],
-        '{"a": {"b": [{"c": "\\"c\\":"}], "b" : 1}, "results": [], "results": [{"value": 4}]}': [4.0],
+        '{"a": {"b": [{"c": "\\"c\\":"}], "b" : 1}, "results":[], "results":[{"value":4}]}': [4.0],
         '{"results":[{"value":5,"notes":' + "9" * 1200 + "}]}": [5.0],
         '{"results":[{"value":0.25' + "0" * 1200 + "e1}]}": [2.5],
         '{"results":[]},"x":1': None,

@@ -87,7 +87,8 @@ def test_a_lone_spike_is_an_anomaly_but_rush_hour_and_regional_smog_are_not(spar
     flagged = {(row.location_id, row.hour_utc) for row in scored if row.is_anomaly}
     faults = (spike, drop, (newcomer, 245), (short_series, 243))
     assert flagged == {(station, hour(number)) for station, number in faults}
-    assert [(row.score, row.is_anomaly) for row in scored if row.pollutant == "o3"] == [(None, None)]
+    unknown = [(row.score, row.is_anomaly) for row in scored if row.pollutant == "o3"]
+    assert unknown == [(None, None)]
 
 
 def test_every_new_hour_is_scored_and_few_are_flagged(spark, sample_dir):

@@ -133,7 +133,9 @@ def test_reprocessing_that_strays_outside_its_tickets_is_refused(spark, layer, s
     assert layer.silver.version().number == 1
 
 
-@pytest.mark.parametrize("order", permutations(["backfill", "transform", "reprocess"]), ids="-".join)
+@pytest.mark.parametrize(
+    "order", permutations(["backfill", "transform", "reprocess"]), ids="-".join
+)
 def test_each_reading_is_in_one_table_after_any_order_of_jobs(spark, lake, rules, source, order):
     punctual = [reading(1, hour(0), 1.0), reading(2, hour(0), -1.0)]
     history = source(*punctual, reading(3, hour(0), 3.0, load_ts=hour(50)))
@@ -159,7 +161,9 @@ def test_reprocessing_from_bronze_drops_a_withdrawn_record_of_a_long_window(spar
     records = [record(hour(30), 10), record(hour(31), 30), record(hour(32), 50)]
     load_bronze(lake, pages(spark, page(1, 1, hour(0), records, window_end=hour(72))))
     transform_arrivals(lake, rules, RUN)
-    load_bronze(lake, pages(spark, page(2, 2, hour(0), [record(hour(31), 40)], window_end=hour(72))))
+    load_bronze(
+        lake, pages(spark, page(2, 2, hour(0), [record(hour(31), 40)], window_end=hour(72)))
+    )
 
     transform, bronze = Transform(lake, rules, PAGE_RECORDS), Bronze(lake).version()
     reprocess_from_bronze(transform, Bronze(lake), tickets(spark, (30, 32)))
@@ -171,7 +175,9 @@ def test_reprocessing_from_bronze_drops_a_withdrawn_record_of_a_long_window(spar
 
 
 @pytest.mark.parametrize("stopped_table", ["silver_readings", "unit_rules_of_readings"])
-def test_a_new_edition_moves_readings_both_ways_even_after_a_stop(spark, lake, rules, stopped_table):
+def test_a_new_edition_moves_readings_both_ways_even_after_a_stop(
+    spark, lake, rules, stopped_table
+):
     transform = Transform(lake, rules)
     batch = [
         reading(1, hour(0), 10.0),

@@ -8,7 +8,18 @@ import pytest
 from airstrata.functions.clock import MINUTE, SECOND
 from airstrata.named_queries import named_queries
 from airstrata.sources import inputs
-from tests.rows import RULES, arrow_table, attempt, day, hour, listing, page, reading, record, values
+from tests.rows import (
+    RULES,
+    arrow_table,
+    attempt,
+    day,
+    hour,
+    listing,
+    page,
+    reading,
+    record,
+    values,
+)
 
 LIMITS = [{"pollutant": "pm10", "daily_limit": 50.0, "annual_limit": 40.0, "allowed_days": 1}]
 
@@ -39,7 +50,9 @@ def days_at(*levels, station=1, hours=18, first_day=0):
 
 def test_a_day_exceeds_only_above_the_limit_and_with_eighteen_hours(report):
     rows = days_at(50, 51, 70) + days_at(99, hours=17, first_day=3) + days_at(60, first_day=4)
-    yearly = report("exceedance_days", "valid_days days_over worst_mean breach_day", raw_readings=rows)
+    yearly = report(
+        "exceedance_days", "valid_days days_over worst_mean breach_day", raw_readings=rows
+    )
     assert yearly == [(4, 3, 70.0, day(2))]
     assert report("exceedance_episodes", "first_day day_count mean_value peak_day") == [
         (day(1), 2, 60.5, day(2)),
