@@ -28,7 +28,9 @@ class Boosting:
     l2: float = 1.0
     bins: int = 64
 
-    def fit(self, names: Sequence[str], rows: np.ndarray, labels: np.ndarray) -> list[Split | float]:
+    def fit(
+        self, names: Sequence[str], rows: np.ndarray, labels: np.ndarray
+    ) -> list[Split | float]:
         """Trees whose leaves add up to the log-odds of label 1; no trees without rows."""
         if not len(rows):
             return []

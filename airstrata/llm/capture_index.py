@@ -27,7 +27,7 @@ _MIN_RANGE_CAPTURES = 1000
 
 
 def url_key(url: Column | str) -> Column:
-    """The sort key of a URL: ``http://www.Example.com:80/a?z=1&b=2#top`` gives ``com,example)/a?b=2&z=1``.
+    """A URL's sort key: ``com,example)/a?b=2&z=1`` for ``http://www.Example.com/a?z=1&b=2#top``.
 
     Scheme, user, ``www``, default port, fragment, case and the order of parameters do not matter.
     A URL without ``://`` is its own key in lower case, and a null or empty one has the key ``-``.
@@ -51,9 +51,10 @@ def build_capture_index(records: DataFrame, range_captures: int = RANGE_CAPTURES
     """Order ``records``, which have ``url`` and an ISO ``date``, by URL key and time.
 
     Returns their columns, less ``payload``, with ``url_key``, ``timestamp`` (14 digits) and
-    ``position``, which counts from 0 in the order of the index; columns of these names are replaced.
-    A URL's history is a stretch of consecutive positions. Ties are ordered by the other columns, and
-    a null date comes first. Every row gives one row. A task merges about ``range_captures`` of them.
+    ``position``, which counts from 0 in the order of the index; columns of these names are
+    replaced. A URL's history is a stretch of consecutive positions. Ties are ordered by the other
+    columns, and a null date comes first. Every row gives one row. A task merges about
+    ``range_captures`` of them.
     """
     details = records.drop("payload", "url_key", "timestamp", "position")
     timestamp = F.rpad(F.regexp_replace(F.coalesce("date", F.lit("")), "[^0-9]", ""), 14, "0")
@@ -83,7 +84,7 @@ def build_capture_index(records: DataFrame, range_captures: int = RANGE_CAPTURES
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
-    """Per ``url_key``: where its history lies in the index, when it begins and ends, and its size."""
+    """Per ``url_key``: where its history lies in the index, its first and last time, and size."""
     return index.groupBy("url_key").agg(
         F.min("position").alias("first_position"),
         F.count("*").alias("captures"),
@@ -135,7 +136,9 @@ def _run_pieces(lines: DataFrame, splitters: list[str]) -> DataFrame:
         for batch in batches:
             parts = groupby(batch["line"].to_pylist(), lambda line: bisect_right(splitters, line))
             ranges, pieces = zip(*((number, list(piece)) for number, piece in parts), strict=True)
-            yield pa.record_batch({"range": ranges, "size": list(map(len, pieces)), "lines": pieces})
+            yield pa.record_batch(
+                {"range": ranges, "size": list(map(len, pieces)), "lines": pieces}
+            )
 
     ship_library(lines.sparkSession)
     runs = lines.sortWithinPartitions("line")

@@ -32,7 +32,7 @@ class Corpus:
 
     @property
     def training_labels(self) -> DataFrame:
-        """``doc_id`` and ``quality`` (1 is good) of the labelled documents that are not held out."""
+        """``doc_id`` and ``quality`` (1 is good) of the labels that are not held out."""
         return self._read("labels").where(~is_held_out("doc_id")).select("doc_id", "quality")
 
     def _read(self, table: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Every rolling word k-gram of every text is joined, by hash, to the places where it stands in a
 template. A hit votes for a diagonal: its position in the text less that in the template. A verbatim
-notice fills one diagonal, and each inserted or dropped word moves the rest to a neighbouring one, so
-neighbouring diagonals are merged into a span. A span is verified by walking its hits in order and
-counting the template's words that really stand there.
+notice fills one diagonal, and each inserted or dropped word moves the rest to a neighbouring one,
+so neighbouring diagonals are merged into a span. A span is verified by walking its hits in order
+and counting the template's words that really stand there.
 
 The texts are scanned once, in the JVM. Only the hits and one row per document are shuffled.
 """
@@ -40,7 +40,8 @@ def find_licenses(
     ``label``, ``votes`` and ``coverage``, the share of the template's words found. Diagonals up to
     ``max_drift`` words apart are merged, except for phrases, of which every place is a span of its
     own. A template shorter than ``gram_words`` is a single gram. Null and empty texts have no words
-    and no spans. Rows equal in id and text give one row; ids may be null; other columns are ignored.
+    and no spans. Rows equal in id and text give one row; ids may be null; other columns are
+    ignored.
     """
     grams = _template_grams(templates, gram_words)
     hits = _hits(docs, grams).repartition("doc_id", "text_hash")
@@ -95,7 +96,7 @@ def _template_grams(templates: Sequence[Template], gram_words: int) -> list[dict
 
 
 def _hits(docs: DataFrame, grams: list[dict]) -> DataFrame:
-    """The grams of the texts that stand in a template, and each text's first, which keeps its row."""
+    """The grams that stand in a template, and each text's first, which keeps a row for it."""
     sizes = sorted({len(gram["gram"]) for gram in grams})
     text = F.coalesce("text", F.lit(""))
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

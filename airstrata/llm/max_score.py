@@ -8,7 +8,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm.tasks import ship_library
@@ -42,10 +42,10 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
-    Both inputs have ``vec_id`` and an integer ``vector``, as ``quantized`` gives them; other columns
-    are ignored. A query never finds the row with its own id, and gets all rows if there are fewer
-    than ``k``. Ties go to the smaller id. Repeated rows count once, and a shorter vector is padded
-    with zeros. Empty input gives no rows. Scores that could pass 2 ** 62 raise an error.
+    Both inputs have ``vec_id`` and an integer ``vector``, as ``quantized`` gives them; other
+    columns are ignored. A query never finds the row with its own id, and gets all rows if there are
+    fewer than ``k``. Ties go to the smaller id. Repeated rows count once, and a shorter vector is
+    padded with zeros. Empty input gives no rows. Scores that could pass 2 ** 62 raise an error.
     """
     spark = rows.sparkSession
     ship_library(spark)
@@ -111,7 +111,7 @@ def competitive_scores(
 
 
 def _tiled(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-    """Deal the vectors to their ``own`` parts by id, with a copy for each of the ``other`` parts."""
+    """Deal the vectors to their ``own`` parts by id, with a copy for each ``other`` part."""
     return vectors.select(
         F.col("vec_id").cast("bigint").alias("id"),
         F.col("vector").cast("array<bigint>").alias("components"),
@@ -143,7 +143,8 @@ def _search(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
         postings = np.ascontiguousarray(rows[start:end, :terms].T)
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
-            query, row, score = competitive_scores(queries[some, :terms], postings, scores[some, -1])
+            thresholds = scores[some, -1]
+            query, row, score = competitive_scores(queries[some, :terms], postings, thresholds)
             found = row_ids[start + row]
             is_other = found != query_ids[some][query]
             _keep_best(scores[some], ids[some], query[is_other], found[is_other], score[is_other])

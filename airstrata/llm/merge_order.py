@@ -1,7 +1,8 @@
 """Which neighbouring pieces a BPE SentencePiece model can produce.
 
-Such a model encodes by always merging the pair whose piece has the best rank, the leftmost of equals.
-Its encoding is the only segmentation in which every two neighbours, merged on their own, stay apart.
+Such a model encodes by always merging the pair whose piece has the best rank, the leftmost of
+equals. Its encoding is the only segmentation in which every two neighbours, merged on their own,
+stay apart.
 """
 
 from collections.abc import Iterator, Mapping
@@ -52,7 +53,8 @@ class MergeOrder:
         left, right = (self._first_state[piece] for piece in np.divmod(pairs, self._base))
         while going.size:
             border = self._pairs.get_indexer(lasts[left] * self._base + firsts[right])
-            across, in_left, in_right = self._pair_ranks[border], next_ranks[left], next_ranks[right]
+            across = self._pair_ranks[border]
+            in_left, in_right = next_ranks[left], next_ranks[right]
             joins = (across < in_left) & (across <= in_right)
             apart[going[joins]] = False
             on = np.flatnonzero(~joins & (np.minimum(in_left, in_right) < inf))

@@ -1,8 +1,8 @@
 """Mixing a corpus to target shares of its tokens, by iterative proportional fitting.
 
-Documents are summed into cells, one per combination of source, language and topic. Raking scales the
-cells' sampling rates by one dimension after the other until the expected tokens meet all marginals
-at once. Documents are then drawn with their cell's rate, by a hash of their id.
+Documents are summed into cells, one per combination of source, language and topic. Raking scales
+the cells' sampling rates by one dimension after the other until the expected tokens meet all
+marginals at once. Documents are then drawn with their cell's rate, by a hash of their id.
 """
 
 from collections.abc import Mapping, Sequence
@@ -108,7 +108,9 @@ def sample_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return rated.where(draw < F.col("probability"))
 
 
-def calibrate(docs: DataFrame, mixture: Mixture, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+def calibrate(
+    docs: DataFrame, mixture: Mixture, max_local_cells: int = MAX_LOCAL_CELLS
+) -> DataFrame:
     """One row per cell: the targets' columns, its ``tokens`` and its sampling ``probability``.
 
     No document is drawn twice, so a value with fewer tokens than its target gives all that it has,
@@ -132,7 +134,8 @@ def _goals(cells: DataFrame, target: Target, token_share: float) -> DataFrame:
     values = cells.groupBy(target.column).agg(F.sum("tokens").alias("tokens"))
     mass = target.mass(F.col("tokens"))
     tokens, total_mass = values.agg(F.sum("tokens"), F.sum(mass)).first()
-    return values.select(target.column, mass * (token_share * tokens / total_mass if total_mass else 0))
+    tokens_per_mass = token_share * tokens / total_mass if total_mass else 0
+    return values.select(target.column, mass * tokens_per_mass)
 
 
 def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:

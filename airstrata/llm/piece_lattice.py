@@ -1,8 +1,8 @@
 """The lattice of all ways to spell a text with a SentencePiece vocabulary, and its best paths.
 
-An edge scores its piece's log-probability. A BPE model has none and lists its pieces by frequency, so
-Zipf's law stands in. There an edge also pays ``DETOUR`` unless merging could have left it beside the
-best piece before it, which makes the best path the model's own encoding.
+An edge scores its piece's log-probability. A BPE model has none and lists its pieces by frequency,
+so Zipf's law stands in. There an edge also pays ``DETOUR`` unless merging could have left it beside
+the best piece before it, which makes the best path the model's own encoding.
 """
 
 import heapq
@@ -53,7 +53,8 @@ class PieceLattice:
         scores, self._merges = np.array(model.get_score(list(range(len(model))))), None
         # Whole numbers are a BPE model's merge ranks, negated.
         if (scores == np.round(scores)).all():
-            self._merges, frequencies = MergeOrder(ordinary, -scores), 1 / np.arange(1, len(model) + 1)
+            self._merges = MergeOrder(ordinary, -scores)
+            frequencies = 1 / np.arange(1, len(model) + 1)
             scores = np.log(frequencies / frequencies.sum())
         self.scores = np.round(scores / SCORE_UNIT).astype(np.int64)
         self.spelling_array = pa.array(self.spellings, pa.large_binary())

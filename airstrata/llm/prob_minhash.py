@@ -46,8 +46,8 @@ class Shingles:
 
         Each shingle seeds a Poisson process whose rate is its share, and each arrival goes to a
         random register, which keeps its earliest. So two texts agree in a register with probability
-        equal to their similarity. A shingle stops as soon as its time has passed the latest register
-        of its text, which makes the cost about ``shingles + length * ln(length)``.
+        equal to their similarity. A shingle stops as soon as its time has passed the latest
+        register of its text, which makes the cost about ``shingles + length * ln(length)``.
         """
         earliest = np.full((len(self.hashes.sizes), length), np.inf)
         winners = np.zeros(earliest.shape, np.uint64)

@@ -1,9 +1,9 @@
 """Quality rules: fixed limits on length and repetition, and likeness to trusted text.
 
 Likeness is the log-likelihood ratio of a text's hashed unigrams and bigrams between two
-multinomials, one of trusted documents and one of the raw corpus (Xie et al., 2023), divided by their
-number. Text like the trusted scores around zero or above; text made of n-grams that abound in the
-corpus but not among the trusted scores far below. Both multinomials count every document.
+multinomials, one of trusted documents and one of the raw corpus (Xie et al., 2023), divided by
+their number. Text like the trusted scores around zero or above; text made of n-grams that abound in
+the corpus but not among the trusted scores far below. Both multinomials count every document.
 """
 
 from dataclasses import dataclass
@@ -38,7 +38,7 @@ class QualityRules:
     min_log_ratio: float = MIN_LOG_RATIO
 
     def judge(self, text: Column | str) -> Column:
-        """A struct of the ``MEASURES``, ``base_failed``, ``kept`` and ``log_ratio`` of a whole text.
+        """A struct of the ``MEASURES``, ``base_failed``, ``kept`` and ``log_ratio`` of a text.
 
         Words are separated by ASCII white space. ``word_chars`` counts their code points,
         ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal

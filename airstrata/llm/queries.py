@@ -70,7 +70,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the pages in a scratch folder, read them back, and list them as the index has them."""
+    """Archive the pages in a scratch folder, read them back, and list them in index order."""
     archives = scratch_folder(spark, "archives")
     # The table does not say when its pages were fetched.
     manifest = write_archives(Corpus(spark, folder).pages, archives.path, F.lit(None))

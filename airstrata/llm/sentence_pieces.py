@@ -43,15 +43,15 @@ _SHORT_WORD_BYTES = 64
 def encode(docs: DataFrame, model: str, n_best: int = N_BEST) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``ids``, ``score``, ``alternatives`` and ``round_trip``.
 
-    ``ids`` is the segmentation of the whole text with the highest ``score`` in the lattice, which is
-    what the SentencePiece library encodes. ``alternatives`` are the next ``n_best - 1``, or as many
-    as exist, best first. Each has its ``score`` and the few ``edits`` in which it differs;
+    ``ids`` is the segmentation of the whole text with the highest ``score`` in the lattice, which
+    is what the SentencePiece library encodes. ``alternatives`` are the next ``n_best - 1``, or as
+    many as exist, best first. Each has its ``score`` and the few ``edits`` in which it differs;
     ``segmentation`` spells it out. Ties fall in a fixed order. ``round_trip`` confirms that ``ids``
     decode to the text. For that, texts are not normalised, and a literal U+2581, which the library
     would turn into a space, is spelt in bytes.
 
-    Null and empty texts have no ids and no alternatives. Every row gives one row, whatever its id or
-    length; other columns are dropped. Nothing is shuffled.
+    Null and empty texts have no ids and no alternatives. Every row gives one row, whatever its id
+    or length; other columns are dropped. Nothing is shuffled.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
@@ -130,7 +130,8 @@ def _segment_words(lattice: PieceLattice, words: pa.Array) -> tuple[pa.ListArray
     found = [lattice.best_paths(Texts.of(short[rows])) for rows in slices(short, _SHARING_BYTES)]
     for word in words.filter(is_long).to_pylist():
         (score, pieces), *others = islice(lattice.paths(word), 2)
-        found.append((pa.array([pieces], _IDS), [score - others[0][0] if others else NO_ALTERNATIVE]))
+        margin = score - others[0][0] if others else NO_ALTERNATIVE
+        found.append((pa.array([pieces], _IDS), [margin]))
     ids, margins = zip(*found, strict=True)
     in_place = np.argsort(np.argsort(is_long, kind="stable"))
     return pa.concat_arrays(ids).take(in_place), np.concatenate(margins)[in_place]

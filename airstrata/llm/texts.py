@@ -45,7 +45,7 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Hashes:
-    """One sequence of 64-bit hashes per text: text ``i`` has ``values[bounds[i]:bounds[i + 1]]``."""
+    """Sequences of 64-bit hashes: text ``i`` has ``values[bounds[i]:bounds[i + 1]]``."""
 
     values: np.ndarray
     bounds: np.ndarray

@@ -1,9 +1,9 @@
 """Exact token counts of every prefix of a text, for BPE vocabularies with word ends.
 
-A token sequence is a BPE encoding exactly if each of its neighbouring pairs is one (Berglund and van
-der Merwe, 2023). So just one of the tokens that end at a position can follow the last token of the
-prefix before it, and ``count[i] = count[i - len(token)] + 1``. The table of these counts is stored
-per document; budget and truncation questions are then lookups in plain Spark SQL.
+A token sequence is a BPE encoding exactly if each of its neighbouring pairs is one (Berglund and
+van der Merwe, 2023). So just one of the tokens that end at a position can follow the last token of
+the prefix before it, and ``count[i] = count[i - len(token)] + 1``. The table of these counts is
+stored per document; budget and truncation questions are then lookups in plain Spark SQL.
 """
 
 import json
@@ -44,9 +44,10 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     ``prefix_tokens[i]`` is the number of tokens that the ``tokenizers`` library gives the first
     ``i`` characters of ``text`` on their own, without added special tokens. Positions refer to the
-    returned ``text``, which is the input in the composed Unicode form (NFC) that the tokenizer works
-    on; ``n_bytes`` is the input's UTF-8 size. Null text is empty and has the table ``[0]``. Every
-    row gives one row, whatever its id or length; other columns are dropped. Nothing is shuffled.
+    returned ``text``, which is the input in the composed Unicode form (NFC) that the tokenizer
+    works on; ``n_bytes`` is the input's UTF-8 size. Null text is empty and has the table ``[0]``.
+    Every row gives one row, whatever its id or length; other columns are dropped. Nothing is
+    shuffled.
     """
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer)
     ship_library(docs.sparkSession)
@@ -63,7 +64,9 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     n_bytes = F.octet_length(text).cast("bigint")
     rows = docs.select(F.col("doc_id").cast("bigint"), n_bytes.alias("n_bytes"), text.alias("text"))
-    return rows.mapInArrow(count, "doc_id long, n_bytes long, text string, prefix_tokens array<int>")
+    return rows.mapInArrow(
+        count, "doc_id long, n_bytes long, text string, prefix_tokens array<int>"
+    )
 
 
 def total_tokens() -> Column:
@@ -80,8 +83,8 @@ def tokens_in_prefix(n_chars: Column | int) -> Column:
 def chars_within(budget: Column | int) -> Column:
     """The length of the longest prefix with at most ``budget`` tokens.
 
-    A longer prefix can have fewer tokens, so this is the last position that fits, not the one before
-    the first that does not.
+    A longer prefix can have fewer tokens, so this is the last position that fits, not the one
+    before the first that does not.
     """
     fitting = F.transform("prefix_tokens", lambda n, at: F.when(n <= budget, at).otherwise(0))
     whole = F.size("prefix_tokens") - 1
@@ -130,7 +133,7 @@ class _PieceCounter:
         self._steps = array("b")
 
     def steps(self, piece: bytes) -> bytes:
-        """By how much each byte changes the count. The rows shared with the last piece are reused."""
+        """By how much each byte changes the count. Rows shared with the last piece are reused."""
         rows, steps, may_follow = self._rows, self._steps, self._may_follow
         shared = 0
         for mine, theirs in zip(piece, self._piece):
@@ -167,7 +170,7 @@ class _PieceCounter:
         return _Ending(tail, inner, final)
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo both tokens' merges, latest first, looking for an earlier one across their border."""
+        """Undo the tokens' merges, latest first, looking for an earlier one across the border."""
         deadline = inf
         while self._rank.get((left, right), inf) >= deadline:
             left_rank, _, left_end = self._origin.get(left, (-1, None, None))
@@ -213,7 +216,8 @@ class _TextCounter:
             counts = bounds_of(steps[whole.bounds[rows.start] : whole.bounds[rows.stop]])
             characters = np.flatnonzero(texts.classes(CONTINUATION) == 0)
             bounds = np.searchsorted(characters, texts.bounds)
-            prefixes, sizes = np.insert(characters, bounds[1:], texts.bounds[1:]), np.diff(bounds) + 1
+            prefixes = np.insert(characters, bounds[1:], texts.bounds[1:])
+            sizes = np.diff(bounds) + 1
             tables = counts[prefixes] - np.repeat(counts[texts.bounds[:-1]], sizes)
             yield rows, list_array(bounds_of(sizes), tables.astype(np.int32))
 

@@ -1,7 +1,7 @@
 """URL filtering: explicit rules first, and gradient-boosted trees for the URLs that no rule fits.
 
-Parsing, rules, features and trees are all SQL expressions, so judging a crawl is one scan of its URL
-column in the JVM, without a shuffle.
+Parsing, rules, features and trees are all SQL expressions, so judging a crawl is one scan of its
+URL column in the JVM, without a shuffle.
 """
 
 import string
@@ -64,7 +64,7 @@ class UrlModel:
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], model: UrlModel, max_score: float = 0.5
 ) -> DataFrame:
-    """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score``.
+    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; the
     path goes on up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The
@@ -155,7 +155,8 @@ def _parsed(rows: DataFrame) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
     host = F.regexp_extract(url, _HOST_AND_PATH, 1)
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return rows.withColumns({"url": url, "host": host, "path": F.regexp_extract(url, _HOST_AND_PATH, 2)})
+    path = F.regexp_extract(url, _HOST_AND_PATH, 2)
+    return rows.withColumns({"url": url, "host": host, "path": path})
 
 
 def _with_features(rows: DataFrame, suffixes: Mapping[str, tuple[float, float]]) -> DataFrame:

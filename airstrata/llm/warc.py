@@ -1,7 +1,7 @@
 """Writing pages to WARC 1.1 archives, and reading archives back.
 
-Every record is a gzip member of its own, so it can be fetched by offset. Tasks stream archives to and
-from a folder that all executors share, through ``pyarrow.fs``, and hold one record at a time.
+Every record is a gzip member of its own, so it can be fetched by offset. Tasks stream archives to
+and from a folder that all executors share, through ``pyarrow.fs``, and hold one record at a time.
 """
 
 import base64
@@ -63,10 +63,10 @@ def write_archives(
     It is committed by Spark, so it never names a file that a failed task attempt left behind.
 
     ``captured_at`` is each page's time in UTC, without a zone; null counts as 1970-01-01. Of pages
-    with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and
-    the others revisit it. Null HTML is an empty payload, a null or empty URL is ``about:blank``, and
-    spaces and control characters in URLs are percent-encoded. Repeated rows give repeated records,
-    pages without an id are always responses, and other columns are ignored.
+    with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response
+    and the others revisit it. Null HTML is an empty payload, a null or empty URL is
+    ``about:blank``, and spaces and control characters in URLs are percent-encoded. Repeated rows
+    give repeated records, pages without an id are always responses, and other columns are ignored.
     """
     spark = pages.sparkSession
     ship_library(spark)
@@ -104,10 +104,10 @@ def write_archives(
 def read_archives(manifest: DataFrame, with_payload: bool = True) -> DataFrame:
     """The response and revisit records of every ``archive``, with the columns of ``RECORDS``.
 
-    ``payload_digest`` is SHA-1 in base 32. For a response, it and ``payload_bytes`` are computed from
-    the payload read. A revisit has no ``payload``; they then tell of the page that it ``refers_to``.
-    ``offset`` and ``length`` locate the record. Records of other types are skipped, and a damaged
-    archive raises an error rather than giving a part of its records.
+    ``payload_digest`` is SHA-1 in base 32. For a response, it and ``payload_bytes`` are computed
+    from the payload read. A revisit has no ``payload``; they then tell of the page that it
+    ``refers_to``. ``offset`` and ``length`` locate the record. Records of other types are skipped,
+    and a damaged archive raises an error rather than giving a part of its records.
     """
     ship_library(manifest.sparkSession)
     schema = RECORDS if with_payload else RECORDS.remove(RECORDS.get_field_index("payload"))

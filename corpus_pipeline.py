@@ -6,6 +6,8 @@ texts go at the quality rules at the latest, null sources and languages are mixe
 own, and an empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from airstrata.llm.near_duplicates import drop_near_duplicates
 from airstrata.llm.quality_classifier import drop_low_quality
 from airstrata.llm.quality_rules import drop_rule_breakers, labelled_good
 from airstrata.llm.queries import PIECE_MODEL
+from airstrata.session import build_session
 from airstrata.storage.scratch import materialize
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)

@@ -34,7 +34,8 @@ def test_odd_pages_come_back_exactly_and_each_record_lies_at_its_offset(spark, t
     assert manifest.count() > 1 and len(records) == len(rows)
 
     for record in records:
-        payload, original = (dict(htmls)[record.page_id] or "").encode(), {1: 9, 2: 3}.get(record.page_id)
+        payload = (dict(htmls)[record.page_id] or "").encode()
+        original = {1: 9, 2: 3}.get(record.page_id)
         assert record.refers_to == original
         assert record.record_type == ("revisit" if original else "response")
         assert record.payload == (None if original else payload)
@@ -47,7 +48,9 @@ def test_odd_pages_come_back_exactly_and_each_record_lies_at_its_offset(spark, t
 
 
 def test_small_payloads_are_never_revisits_and_a_cut_archive_is_refused(spark, tmp_path):
-    pages = frame(spark, PAGES, [(n, None, html) for n, html in enumerate(["ab", "ab", "abc", "abc"])])
+    pages = frame(
+        spark, PAGES, [(n, None, html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
+    )
     manifest = write_archives(pages, str(tmp_path), F.lit(None), min_revisit_bytes=3)
     found = read_archives(manifest).select("page_id", "refers_to", "url").collect()
     assert sorted(found) == [(n, {2: 3}.get(n), "about:blank") for n in range(4)]
@@ -85,7 +88,9 @@ def test_spellings_of_a_url_share_a_key(spark):
 def test_the_index_is_in_global_order_although_one_url_fills_many_ranges(spark):
     random = Random(12)
     urls = ["http://hot.test/"] * 400 + [f"http://é{n % 70}.test/" for n in range(600)]
-    rows = [(url, f"2025-01-{random.randint(10, 28)}T00:00:00Z", random.choice("AB")) for url in urls]
+    rows = [
+        (url, f"2025-01-{random.randint(10, 28)}T00:00:00Z", random.choice("AB")) for url in urls
+    ]
     records = with_clashes(frame(spark, RECORDS, [*rows, (None, None, None)])).repartition(7)
     index = build_capture_index(records, range_captures=100)
     found = sorted(index.select("position", "url_key", "timestamp", "url", "date").collect())

@@ -39,9 +39,9 @@ def test_an_edited_notice_is_one_span_and_a_scattered_or_shuffled_one_is_none(sp
 
 def test_a_standard_notice_is_recognised_in_other_wrapping_and_wording(spark):
     text = (
-        " * Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this"
-        ' library and associated documentation\n * files (the "Library"), to deal in the Software'
-        " without restriction."
+        " * Permission is hereby granted, free of charge, to any person\n * obtaining a copy of"
+        ' this library and associated documentation\n * files (the "Library"), to deal in the'
+        " Software without restriction."
     )
     assert [span.label for span in find_licenses(documents(spark, [text])).first().spans] == ["mit"]
 

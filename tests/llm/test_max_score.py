@@ -12,7 +12,8 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 @pytest.mark.parametrize(("density", "size"), [(1.0, 50), (0.1, 50), (1.0, 2**28)])
 def test_pruning_loses_no_score_above_the_threshold(density, size):
     random = np.random.default_rng(7)
-    queries, rows = random.integers(-size, size, (2, 80, 24)) * (random.random((2, 80, 24)) < density)
+    shape = (2, 80, 24)
+    queries, rows = random.integers(-size, size, shape) * (random.random(shape) < density)
     scores = queries @ rows.T
     thresholds = np.sort(scores)[:, -6]
     query, row, score = competitive_scores(queries, rows.T, thresholds)

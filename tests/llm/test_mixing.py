@@ -33,13 +33,16 @@ def profiles(spark):
 
 def test_all_marginals_are_met_in_expectation_and_nearly_in_the_sample(profiles):
     mixture = Mixture(TARGETS, token_share=0.3)
-    cells, sample = calibrate(profiles, mixture).toPandas(), sample_mixture(profiles, mixture).toPandas()
+    cells = calibrate(profiles, mixture).toPandas()
+    sample = sample_mixture(profiles, mixture).toPandas()
     budget = 0.3 * cells.tokens.sum()
     assert cells.probability.max() == 1
     for column, shares in SHARES.items():
         expected = (cells.tokens * cells.probability).groupby(cells[column]).sum() / budget
         assert dict(expected) == pytest.approx(shares, abs=1e-5)
-        assert dict(sample.groupby(column).n_tokens.sum() / budget) == pytest.approx(shares, abs=0.02)
+        assert dict(sample.groupby(column).n_tokens.sum() / budget) == pytest.approx(
+            shares, abs=0.02
+        )
     again = sample_mixture(profiles.repartition(5), mixture).toPandas()
     assert set(again.doc_id) == set(sample.doc_id)
 

@@ -26,7 +26,9 @@ def similarity(x, y):
 
 def edited(random, tokens, changes):
     places = random.sample(range(len(tokens)), changes)
-    return [f"w{random.getrandbits(30)}" if n in places else token for n, token in enumerate(tokens)]
+    return [
+        f"w{random.getrandbits(30)}" if n in places else token for n, token in enumerate(tokens)
+    ]
 
 
 def test_similarity_its_bound_and_its_estimate_agree_with_the_definition():

@@ -6,7 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airstrata.llm.quality_classifier import document_statistics, drop_low_quality, fit_quality_model
+from airstrata.llm.quality_classifier import (
+    document_statistics,
+    drop_low_quality,
+    fit_quality_model,
+)
 from airstrata.llm.quality_rules import drop_rule_breakers, fit_quality_rules
 from tests.llm.samples import ODD_TEXTS, documents, frame, junk, odd_documents, prose
 
@@ -22,7 +26,9 @@ def texts():
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return frame(spark, LABELS, [(n, int(n % 4 > 0)) for n in range(200)] + [(300, None), (None, 0)])
+    return frame(
+        spark, LABELS, [(n, int(n % 4 > 0)) for n in range(200)] + [(300, None), (None, 0)]
+    )
 
 
 def test_the_classifier_drops_exactly_the_junk_also_where_it_has_no_label(spark, texts, labels):
@@ -48,7 +54,9 @@ def test_odd_texts_get_scores_and_without_both_classes_all_score_alike(spark, te
     odd = odd_documents(spark)
 
     def scores(docs, given):
-        return [score for (score,) in odd.select(fit_quality_model(docs, given).score("text")).collect()]
+        return [
+            score for (score,) in odd.select(fit_quality_model(docs, given).score("text")).collect()
+        ]
 
     found = scores(documents(spark, texts), labels)
     assert all(0 <= score <= 1 for score in found) and found[0] == found[1] and found[4] == found[8]
@@ -64,7 +72,8 @@ def measures(text):
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)}
     symbols = len(re.findall(r"[#*$%&|<>]", text))
     failed = len(tokens) < 20 or 100 * len(repeated) > 30 * len(tokens)
-    return len(tokens), len("".join(tokens)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(tokens), len("".join(tokens)), symbols, repeated_lines, len(repeated), failed
 
 
 def test_base_measures_are_those_of_plain_counting(spark):
@@ -88,7 +97,8 @@ def test_the_likelihood_ratio_rejects_junk_that_passes_the_base_limits(spark, te
 
 def test_odd_rows_and_empty_tables_pass_through_both_filters(spark, labels):
     odd = odd_documents(spark)
-    assert drop_rule_breakers(odd, odd).columns == drop_low_quality(odd, labels).columns == odd.columns
+    assert drop_rule_breakers(odd, odd).columns == odd.columns
+    assert drop_low_quality(odd, labels).columns == odd.columns
     assert drop_rule_breakers(odd, odd).isEmpty()
     assert drop_rule_breakers(odd.limit(0), odd).isEmpty()
     assert drop_low_quality(odd.limit(0), labels).isEmpty()

@@ -1,4 +1,4 @@
-"""The corpus queries on the sample tables, against SQL, the tokenizer libraries and held-out labels."""
+"""The corpus queries on the samples, against SQL, tokenizer libraries and held-out labels."""
 
 import os
 
@@ -54,7 +54,9 @@ def test_the_classifier_is_right_on_held_out_documents(spark, sample_dir):
 
 
 def test_the_rules_keep_good_documents_and_reject_junk(spark, sample_dir):
-    judged = queries.quality_verdicts(spark, sample_dir).toPandas().merge(table(sample_dir, "labels"))
+    judged = queries.quality_verdicts(spark, sample_dir).toPandas().merge(
+        table(sample_dir, "labels")
+    )
     assert not judged[judged.base_failed].kept.any()
     passing = judged[~judged.base_failed]
     assert passing[passing.quality == 1].kept.all()

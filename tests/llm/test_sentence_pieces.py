@@ -85,4 +85,6 @@ def test_decoding_skips_what_spells_nothing(spark):
     lone_continuation_byte = FIRST_BYTE_PIECE + 0x80
     ids = frame(spark, "ids array<int>", [(None,), ([],), ([1, 272, None, -5, 99_999, 2],)])
     ids = ids.union(frame(spark, "ids array<int>", [([lone_continuation_byte],)]))
-    assert [text for (text,) in ids.select(decode("ids", MODEL)).collect()] == [None, "", "the", "�"]
+    assert [text for (text,) in ids.select(decode("ids", MODEL)).collect()] == [
+        None, "", "the", "�"
+    ]

@@ -37,7 +37,8 @@ def test_every_prefix_has_the_count_of_encoding_it_alone(spark, count):
 def test_truncation_gives_the_longest_prefix_that_fits(spark, count, budget):
     text = "An international photographer's masterpiece"
     tables = prefix_token_counts(documents(spark, [text]), TOKENIZER)
-    found = tables.select(truncated_text(budget), tokens_in_prefix(10), tokens_in_prefix(999)).first()
+    answers = truncated_text(budget), tokens_in_prefix(10), tokens_in_prefix(999)
+    found = tables.select(*answers).first()
     longest = max(n for n in range(len(text) + 1) if count(text[:n]) <= budget)
     assert tuple(found) == (text[:longest], count(text[:10]), count(text))
 

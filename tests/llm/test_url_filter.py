@@ -11,7 +11,7 @@ LABELLED = "page_id long, url string, blocked boolean"
 
 def test_the_longest_rule_decides_and_odd_urls_have_empty_parts(spark):
     cases = [
-        ("https://A.Example.NET/en/x?q=/de/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
+        ("x://A.Example.NET/en/x?q=/de/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.com/de/", "example.com", "/de/", "example.com/de/", "block"),
         ("http://example.com/DE/", "example.com", "/DE/", None, "allow"),
@@ -43,7 +43,8 @@ def test_trees_learn_an_interaction_of_features_from_a_bounded_sample(spark):
 def test_features_of_a_url_worked_out_by_hand(spark):
     parts = [("x://a-1.bb/c/d.html?e=1&f#g&h", "aabb.b.b", "/c/d.html")]
     features = lexical_features({"b": (0.25, 0.75)})
-    found = frame(spark, "url string, host string, path string", parts).withColumns(features).first()
+    parsed = frame(spark, "url string, host string, path string", parts)
+    found = parsed.withColumns(features).first()
     expected = {"host_depth": 3, "path_depth": 2, "parameters": 2, "digit_ratio": 2 / 29}
     expected |= {"host_entropy": 1.5, "extension_length": 4, "suffix_block_rate": 0.75}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
