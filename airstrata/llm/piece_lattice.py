@@ -6,8 +6,9 @@ the best piece before it, which makes the best path the model's own encoding.
 """
 
 import heapq
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ SCORE_UNIT = 2.0**-16
 DETOUR = round(1024 / SCORE_UNIT)
 # The margin of a word that can be spelt in one way only.
 NO_ALTERNATIVE = 1 << 60
+# Words are segmented in step up to this length, and longer ones one by one.
+SHORT_WORD_BYTES = 64
 
 _UNREACHED = -(1 << 62)
 _END = 256
@@ -48,8 +51,13 @@ class PieceLattice:
                 self.spellings[piece] = name.replace(SPACE_MARK, " ").encode()
                 self._add_to_trie(piece)
                 ordinary[name] = piece
-        if self._byte_pieces.min() < 0 or any(b" " in s.lstrip(b" ") for s in self.spellings):
-            raise ValueError("the model needs byte fallback, and no piece may span two words")
+        if self._byte_pieces.min() < 0:
+            raise ValueError("the model needs byte fallback")
+        self._may_cut = np.ones((256, 256), bool)
+        self._may_cut[:, 0x80:0xC0] = False
+        for pair in {pair for spelling in self.spellings for pair in pairwise(spelling)}:
+            self._may_cut[pair] = False
+        self._short_forward = lru_cache(1 << 12)(self._forward)
         scores, self._merges = np.array(model.get_score(list(range(len(model))))), None
         # Whole numbers are a BPE model's merge ranks, negated.
         if (scores == np.round(scores)).all():
@@ -62,15 +70,25 @@ class PieceLattice:
         self._lengths = np.array([len(spelling) for spelling in self.spellings])
         self._trie_edges, self._trie_pieces = pd.Index(self._children), np.array(self._piece_at)
 
-    def paths(self, text: bytes) -> Iterator[tuple[int, list[int]]]:
-        """Every segmentation as ``(score, pieces)``, best first.
+    def word_bounds(self, texts: Texts) -> np.ndarray:
+        """Cuts texts into *words*: between any two characters that no piece holds side by side."""
+        data = np.frombuffer(texts.data, np.uint8)
+        return texts.cut(self._may_cut[data[:-1], data[1:]])
 
-        A* runs from the end of the text to its start. The forward Viterbi score of a position is
+    def paths(self, words: Sequence[bytes]) -> Iterator[tuple[int, list[int]]]:
+        """Every segmentation of a chain of words as ``(score, pieces)``, best first.
+
+        A* runs from the end of the chain to its start. The forward Viterbi score of a position is
         exactly the best that the rest of a path can reach, so no step is ever wasted.
         """
-        arriving, forward = self._forward(text)
+        arriving, forward = [[]], [0]
+        for word in words:
+            is_short = len(word) <= SHORT_WORD_BYTES
+            edges, scores = self._short_forward(word) if is_short else self._forward(word)
+            arriving += edges[1:]
+            forward += [forward[-1] + score for score in scores[1:]]
         tie = count()
-        agenda = [(-forward[-1], len(text), next(tie), 0, None)]
+        agenda = [(-forward[-1], len(forward) - 1, next(tie), 0, None)]
         while agenda:
             _, end, _, score, tail = heapq.heappop(agenda)
             if end == 0:
@@ -79,8 +97,8 @@ class PieceLattice:
                     piece, tail = tail
                     pieces.append(piece)
                 yield score, pieces
-            for start, piece, weight in arriving[end]:
-                so_far = score + weight
+            for length, piece, weight in arriving[end]:
+                start, so_far = end - length, score + weight
                 entry = (-so_far - forward[start], start, next(tie), so_far, (piece, tail))
                 heapq.heappush(agenda, entry)
 
@@ -129,7 +147,7 @@ class PieceLattice:
         yield stuck, stuck + 1, self._byte_pieces[symbols[stuck]]
 
     def _forward(self, text: bytes) -> tuple[list[list[tuple[int, int, int]]], list[int]]:
-        """Per position, the edges ``(start, piece, score)`` into it, and its Viterbi score."""
+        """Per position, the edges ``(length, piece, score)`` into it, and its Viterbi score."""
         arriving = [[] for _ in range(len(text) + 1)]
         forward, via = [0] + [_UNREACHED] * len(text), [NO_PIECE] * (len(text) + 1)
         for start, byte in enumerate(text):
@@ -144,7 +162,7 @@ class PieceLattice:
                 weight = self._score_list[piece]
                 if self._merges and not self._merges.stay_apart(via[start], piece):
                     weight -= DETOUR
-                arriving[end].append((start, piece, weight))
+                arriving[end].append((end - start, piece, weight))
                 if forward[start] + weight > forward[end]:
                     forward[end], via[end] = forward[start] + weight, piece
         return arriving, forward

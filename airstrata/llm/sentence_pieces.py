@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airstrata.llm.piece_lattice import NO_ALTERNATIVE, SCORE_UNIT, PieceLattice
+from airstrata.llm.piece_lattice import NO_ALTERNATIVE, SCORE_UNIT, SHORT_WORD_BYTES, PieceLattice
 from airstrata.llm.tasks import broadcast_vocabulary, by_slices, list_array, ship_library, slices
 from airstrata.llm.texts import Texts, bounds_of
 
@@ -36,8 +36,6 @@ _ENCODED = pa.schema(
 )
 # Each distinct word is segmented once per this much text.
 _SHARING_BYTES = 16 * 1024 * 1024
-# Words are segmented in step up to this length, and longer ones one by one.
-_SHORT_WORD_BYTES = 64
 
 
 def encode(docs: DataFrame, model: str, n_best: int = N_BEST) -> DataFrame:
@@ -101,8 +99,7 @@ def _encode(lattice: PieceLattice, batch: pa.RecordBatch, n_best: int):
     given = batch["text"].cast(pa.binary())
     prefixed = pc.binary_replace_slice(given, 0, 0, lattice.prefix)
     texts = Texts.of(pc.if_else(pc.equal(given, b""), given, prefixed))
-    is_space = np.frombuffer(texts.data, np.uint8) == ord(" ")
-    cuts = texts.cut(is_space[1:] & ~is_space[:-1])
+    cuts = lattice.word_bounds(texts)
     words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
     word_ids, word_margins = _segment_words(lattice, words.dictionary)
     documents = list_array(np.searchsorted(cuts, texts.bounds), words.indices)
@@ -125,11 +122,11 @@ def _encode(lattice: PieceLattice, batch: pa.RecordBatch, n_best: int):
 
 def _segment_words(lattice: PieceLattice, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """Each word's best pieces, and by how much they beat its second-best."""
-    is_long = pc.binary_length(words).to_numpy() > _SHORT_WORD_BYTES
+    is_long = pc.binary_length(words).to_numpy() > SHORT_WORD_BYTES
     short = words.filter(~is_long)
     found = [lattice.best_paths(Texts.of(short[rows])) for rows in slices(short, _SHARING_BYTES)]
     for word in words.filter(is_long).to_pylist():
-        (score, pieces), *others = islice(lattice.paths(word), 2)
+        (score, pieces), *others = islice(lattice.paths([word]), 2)
         margin = score - others[0][0] if others else NO_ALTERNATIVE
         found.append((pa.array([pieces], _IDS), [margin]))
     ids, margins = zip(*found, strict=True)
@@ -155,7 +152,7 @@ def _alternatives(
     words = [pieces[bounds[word] : bounds[word + 1]].tolist() for word in loosest]
     spellings = [b"".join(lattice.spellings[piece] for piece in word) for word in words]
 
-    paths = list(islice(lattice.paths(b"".join(spellings)), n_best))
+    paths = list(islice(lattice.paths(spellings), n_best))
     found = []
     for path_score, path in paths:
         edits, upcoming = [], iter(path)

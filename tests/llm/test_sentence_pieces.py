@@ -58,6 +58,7 @@ def test_the_segmentations_are_the_best_of_all_and_differ(spark, library, lattic
     random = Random(2)
     texts = [" ".join(words(random, count)) for count in range(1, 30)]
     texts += ["1", "a", "aaaaaaa aaaaaaa", "the the the the the the", "ab" * 50 + "  cd", "   "]
+    texts += ["in1to2on3.The,the"]
     ranked = (segmentation(rank) for rank in range(1, N_BEST + 1))
     encoded = encode(documents(spark, texts), MODEL, N_BEST)
     for row in encoded.withColumn("paths", F.array_compact(F.array(*ranked))).collect():
