@@ -23,11 +23,18 @@ def broadcast_if_small(rows: DataFrame, *strings: Column | str) -> DataFrame:
 
 
 def stored_lookup(rows: DataFrame, label: str, *strings: Column | str) -> DataFrame:
-    """An aggregate, stored for a join back to its rows, and broadcast if it is small.
+    """``rows``, computed once for the joins that follow, and broadcast if they are small."""
+    return broadcast_if_small(materialize(rows, label), *strings)
+
 
-    Adaptive execution splits a hot key of a shuffle join only if neither side is an aggregate.
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by ``key``, for a join back to rows in which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself. So the
+    key is passed on as an aggregate too, which hides that the result is partitioned by it.
     """
-    return broadcast_if_small(materialize(rows, label), *strings)
+    grouped = rows.groupBy(F.col(key).alias("_key"))
+    return grouped.agg(F.max(key).alias(key), *aggregates).drop("_key")
 
 
 def join_null_safe(

@@ -54,7 +54,7 @@ def _boxes_in_reach(spots: DataFrame, radius: float, cell_side: float) -> DataFr
     spots are salted, and each salt gets a copy of the boxes.
     """
     tasks = spots.sparkSession.sparkContext.defaultParallelism
-    salts, key = min(tasks, _MAX_SALTS), ["parent", "salt"]
+    salts, key = min(4 * tasks, _MAX_SALTS), ["parent", "salt"]
     own_salt = F.pmod(F.hash(*_AXES), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     probes = _surrounding_cubes(spots, radius, cell_side * _SPLIT)

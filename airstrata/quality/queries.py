@@ -12,6 +12,7 @@ from airstrata.silver.cleaning import convert_units, silver_of, valid_of
 from airstrata.silver.quarantine import rejected_readings
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
+from airstrata.storage.scratch import materialize
 
 YEAR_END = datetime(2026, 1, 1)
 
@@ -50,7 +51,8 @@ def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that no row is lost: each day's input is silver plus quarantine plus exact repeats."""
     inputs = Inputs(spark, data_dir)
-    readings, silver = inputs.raw_readings.drop("ts_local", "remark"), silver_of(inputs)
+    readings = inputs.raw_readings.drop("ts_local", "remark")
+    silver = materialize(silver_of(inputs).select("reading_id", "load_ts"), "silver")
     quarantine = rejected_readings(readings, silver, inputs.unit_rules)
     return metrics.reconcile(readings, silver, quarantine)
 

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from airstrata.quality import checks
 from airstrata.quality.checks import WARN, run_checks
-from airstrata.quality.gate import FAIL, PASS, AuditLog
+from airstrata.quality.gate import FAIL, PASS, AuditLog, Run
 from tests.rows import hour, reading, readings, values
 
 
@@ -55,10 +55,11 @@ def test_repeating_a_run_replaces_only_its_own_results(spark, lake):
         rows = readings(spark, reading(1, hour(0), value))
         return run_checks(rows, [checks.not_null("raw_value"), checks.not_null("remark", WARN)])
 
+    one, two = Run("one", hour(0)), Run("two", hour(0))
     audits, other_table = AuditLog(lake, "raw"), AuditLog(lake, "other")
-    for log, run_id in ((audits, "one"), (audits, "two"), (other_table, "one")):
-        log.store(run_id, results(None))
-    audits.store("one", results(1.0))
-    assert values(audits.results("one"), "status") == ["pass", "warn"]
-    assert audits.verdict("one").verdict == PASS
-    assert audits.verdict("two").verdict == other_table.verdict("one").verdict == FAIL
+    for log, run in ((audits, one), (audits, two), (other_table, one)):
+        log.store(run, results(None))
+    audits.store(one, results(1.0))
+    assert values(audits.results(one), "status") == ["pass", "warn"]
+    assert audits.verdict(one).verdict == PASS
+    assert audits.verdict(two).verdict == other_table.verdict(one).verdict == FAIL

@@ -1,6 +1,7 @@
 """The general operators against brute force, on random rows in which one key is hot."""
 
 import math
+import os
 from itertools import pairwise
 from random import Random
 
@@ -17,6 +18,7 @@ from airstrata.operators.quantiles import exact_quantiles
 from airstrata.operators.running import with_running
 from airstrata.operators.spans import merge_spans
 from airstrata.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns, from_values
+from airstrata.storage.scratch import materialize
 from tests.rows import hour
 
 KEYED = columns(key=STRING, id=BIGINT, value=BIGINT)
@@ -125,3 +127,16 @@ def test_same_rows_minds_repeats_and_nulls_but_not_order(spark):
     assert same_rows(rows((1, 2), (3, None)), rows((3, None), (1, 2)))
     assert not same_rows(rows((1, None)), rows((None, 1)))
     assert not same_rows(rows((1, 1), (1, 1)), rows((2, 2), (2, 2)))
+
+
+def test_the_comparisons_of_a_dense_cell_are_spread_over_tasks(spark, monkeypatch):
+    stored = {}
+
+    def keep(rows, label):
+        return stored.setdefault(label, materialize(rows, label))
+
+    monkeypatch.setattr("airstrata.operators.proximity.materialize", keep)
+    crowd = spark.range(2000).select(*((F.col("id") / 1e4).alias(axis) for axis in "xyz"))
+    assert link_nearby(crowd, 1.0).first().neighbour_count == 1999
+    per_task = stored["boxes"].groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 3 * 2000 / min(os.cpu_count(), 8)
