@@ -32,6 +32,10 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.ui.showConsoleProgress": "false",
+        # Without its native library, Hadoop starts a process for each local file that it creates.
+        # These spare the checksum file beside each data file, and the marker of each write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
 
 

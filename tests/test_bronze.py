@@ -1,5 +1,4 @@
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
@@ -19,7 +18,7 @@ from airstrata.sources import landing
 from airstrata.sources.inputs import PAYLOAD_FIELDS
 from airstrata.storage import files
 from airstrata.storage.tables import Table
-from tests.rows import hour, page, pages, record, ruin, values
+from tests.rows import hour, page, pages, record, values
 from tests.stops import stop_before_commit
 
 ONE_RECORD = [record(hour(0), 10)]
@@ -212,9 +211,10 @@ def test_only_new_landed_files_and_those_of_the_window_are_opened(spark, lake, t
 
     land(page(1, 1, hour(0), []))
     assert values(landed_pages(lake, str(tmp_path), hour(0), hour(1)), "request_id") == [1]
-    # The file no longer matches its checksum, so reading it would fail.
-    ruin(*Path(tmp_path).glob("*/part-*"))
+    (first,) = tmp_path.glob("*/part-*")
     land(page(2, 2, hour(1), []))
+    # The first file is deliberately given a made-up page, which would show up if it were opened.
+    first.write_text(f'{{"request_id": 3, "run_id": 3, "window_start": "{hour(1).isoformat()}"}}')
     assert values(landed_pages(lake, str(tmp_path), hour(1), hour(2)), "request_id") == [2]
 
 
