@@ -3,9 +3,9 @@
 1. One pass computes a digest and band keys per document. Exact copies go on as one document.
 2. The smallest id in a band's bucket leads it. All buckets of one leader form a neighbourhood, so a
    text travels once per leader rather than once per band or partner.
-3. Neighbourhoods are cut into blocks of bounded size, each with a copy of the leader. A task verifies
-   one block and emits one link per document, never pairs. This joins a group of any size of true
-   near copies in linear work.
+3. Neighbourhoods are cut into blocks of bounded size, each with a copy of the leader. A task
+   verifies one block and emits one link per document, never pairs. This joins a group of any size
+   of true near copies in linear work.
 4. Where a neighbourhood of several blocks still holds several classes, the rest is settled exactly.
    Documents that share too little with all other classes together are ruled out, which clears the
    crowds that common passages draw. The remaining strays meet all other blocks in bounded tiles.
@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.llm.linked_groups import smallest_linked
 from airstrata.llm.prob_minhash import Shingles, band_keys
 from airstrata.llm.tasks import by_slices, list_array, slices
 from airstrata.llm.texts import bounds_of
-from airstrata.operators.components import connected_components
-from airstrata.operators.joins import broadcast_if_small
+from airstrata.operators.joins import broadcast_if_small, per_key
 from airstrata.storage.scratch import materialize
 
 _ROUNDING = 1e-9
@@ -34,7 +34,8 @@ class Likeness:
 
     A pair of similarity ``s`` shares no band with probability ``(1 - s ** band_rows) ** bands``:
     5 in 100,000 at the default threshold, and 2 in 10 billion at 0.9. A block holds about
-    ``block_docs`` documents, or fewer if they have more than ``block_bytes``.
+    ``block_docs`` documents, or fewer if they have more than ``block_bytes``. No task holds more
+    than ``task_links`` links.
     """
 
     shingle_words: int = 5
@@ -43,13 +44,14 @@ class Likeness:
     band_rows: int = 5
     block_docs: int = 256
     block_bytes: int = 4 * 1024 * 1024
+    task_links: int = 1_000_000
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Per ``doc_id`` of ``docs``: ``class_id``, ``kept`` and ``n_rows``.
 
-    Two documents are linked if their texts are equal or their probability Jaccard similarity reaches
-    the threshold. A class is a connected group, named by its smallest id, whose document is
+    Two documents are linked if their texts are equal or their probability Jaccard similarity
+    reaches the threshold. A class is a connected group, named by its smallest id, whose document is
     ``kept``. Null text equals empty text, and texts without words match only equal texts. Rows that
     share an id are one document, and ``n_rows`` counts them. Rows without an id are left out, and
     other columns are ignored.
@@ -64,13 +66,12 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     members = materialize(_neighbourhoods(originals), "neighbourhoods")
     candidates = docs.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
     texts = materialize(candidates.withColumn("load", _load(likeness)), "candidates")
-    classes = _classes(members, texts, likeness).toDF("original", "class_id")
-
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    by_digest = firsts.join(classes, "original", "left")
+    classes = broadcast_if_small(_classes(members, texts, likeness).toDF("original", "class_id"))
     return (
         sketches.select("doc_id", "digest")
-        .join(by_digest, "digest")
+        .join(_firsts(sketches, "digest", "original"), "digest", "left")
+        .withColumn("original", F.coalesce("original", "doc_id"))
+        .join(classes, "original", "left")
         .groupBy("doc_id")
         .agg(F.min(F.coalesce("class_id", "original")).alias("class_id"), F.count("*").alias("n"))
         .select(
@@ -110,42 +111,39 @@ def _load(likeness: Likeness) -> Column:
     return F.greatest(F.octet_length("text"), F.lit(likeness.block_bytes // likeness.block_docs))
 
 
-def _blocks(load: Column | str, likeness: Likeness) -> Column:
-    return F.ceil(F.sum(load) / likeness.block_bytes)
+def _firsts(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The smallest id of each key that several documents have."""
+    ends = per_key(rows, key, F.min("doc_id").alias(name), F.max("doc_id").alias("last"))
+    return ends.where(F.col(name) < F.col("last")).drop("last")
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
     """``(leader, doc_id)`` for the documents that share a bucket with another, leaders included."""
     entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    return entries.join(buckets.where("n > 1"), "bucket").select("leader", "doc_id").distinct()
+    buckets = _firsts(entries, "bucket", "leader")
+    return entries.join(buckets, "bucket").select("leader", "doc_id").distinct()
 
 
 def _classes(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``(doc_id, class_id)`` for the documents that have a link."""
-    members = members.join(texts.select("doc_id", "load"), "doc_id")
-    sizes = members.groupBy("leader").agg(_blocks("load", likeness).alias("blocks"))
-    members = materialize(members.join(sizes, "leader"), "members")
+    members = members.join(broadcast_if_small(texts.select("doc_id", "load")), "doc_id")
+    blocks = F.ceil(F.sum("load") / likeness.block_bytes).alias("blocks")
+    crowded = materialize(members.groupBy("leader").agg(blocks).where("blocks > 1"), "crowded")
+    members = members.join(broadcast_if_small(crowded), "leader", "left").fillna({"blocks": 1})
     own = F.array(F.pmod(F.xxhash64("leader", "doc_id"), F.col("blocks")))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     tiles = F.when(F.col("doc_id") == F.col("leader"), every).otherwise(own)
     placed = members.withColumn("node", F.col("doc_id")).withColumn("tile", F.explode(tiles))
-    groups = connected_components(_links(placed, texts, likeness)).toDF("doc_id", "node")
-    groups = materialize(groups, "groups")
-
-    crowds = members.where("blocks > 1")
-    if not crowds.isEmpty():
-        crowds = crowds.join(groups, "doc_id", "left")
-        crowds = crowds.withColumn("node", F.coalesce("node", "doc_id"))
-        placed = _stray_tiles(_unsettled(crowds, texts, likeness), likeness)
-        merged = connected_components(_links(placed, texts, likeness))
-        groups = groups.join(merged, "node", "left").select(
-            "doc_id", F.coalesce("component", "node").alias("node")
-        )
-        groups = materialize(groups.union(merged).distinct(), "groups")
+    groups = _linked(placed, texts, likeness).toDF("doc_id", "node")
+    if crowded.isEmpty():
+        return groups
 
-    names = groups.groupBy("node").agg(F.min("doc_id").alias("class_id"))
-    return groups.join(names, "node").select("doc_id", "class_id")
+    crowds = members.where("blocks > 1").join(broadcast_if_small(groups), "doc_id", "left")
+    crowds = crowds.withColumn("node", F.coalesce("node", "doc_id"))
+    merged = _linked(_stray_tiles(_unsettled(crowds, texts, likeness), likeness), texts, likeness)
+    renamed = groups.join(broadcast_if_small(merged), "node", "left")
+    renamed = renamed.select("doc_id", F.coalesce("root", "node").alias("class_id"))
+    return materialize(renamed.union(merged).distinct(), "classes")
 
 
 def _unsettled(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -154,7 +152,7 @@ def _unsettled(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     Similarity is at most the share of a document's weight on shingles that the other has too.
     """
     is_mixed = (F.min("node") < F.max("node")).alias("is_mixed")
-    mixed = crowds.groupBy("leader").agg(is_mixed).where("is_mixed")
+    mixed = per_key(crowds, "leader", is_mixed).where("is_mixed")
     crowds = materialize(crowds.join(mixed, "leader", "left_semi"), "crowds")
 
     def explode_shingles(batches):
@@ -165,9 +163,11 @@ def _unsettled(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
             yield found.append_column("share", pa.array(shingles.shares))
 
     docs = crowds.select("doc_id", "node").distinct().join(texts.drop("load"), "doc_id")
-    shingles = docs.mapInArrow(explode_shingles, "doc_id long, node long, shingle long, share double")
+    shingles = docs.mapInArrow(
+        explode_shingles, "doc_id long, node long, shingle long, share double"
+    )
     shingles = materialize(shingles, "shingles")
-    crossing = shingles.groupBy("shingle").agg(is_mixed).where("is_mixed")
+    crossing = per_key(shingles, "shingle", is_mixed).where("is_mixed")
     reach = shingles.join(crossing, "shingle").groupBy("doc_id").agg(F.sum("share").alias("share"))
     hopeful = reach.where(F.col("share") >= likeness.threshold - _ROUNDING)
     return materialize(crowds.join(hopeful, "doc_id", "left_semi"), "unsettled")
@@ -176,7 +176,9 @@ def _unsettled(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
 def _stray_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Tiles of two blocks in which all who are outside a neighbourhood's largest group meet all."""
     groups = members.groupBy("leader", "node").agg(F.sum("load").alias("load"))
-    layout = groups.groupBy("leader").agg(
+    layout = per_key(
+        groups,
+        "leader",
         F.max(F.struct("load", "node"))["node"].alias("core"),
         F.ceil((F.sum("load") - F.max("load")) / likeness.block_bytes).alias("stray_blocks"),
         F.ceil(F.max("load") / likeness.block_bytes).alias("core_blocks"),
@@ -192,8 +194,8 @@ def _stray_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _links(placed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Verify each tile and link every ``node`` in it to the smallest one that it is joined with."""
+def _linked(placed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Verify each tile, and give every linked ``node`` its ``root``, the smallest it reaches."""
     threshold = likeness.threshold - _ROUNDING
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -208,4 +210,5 @@ def _links(placed: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
 
     node = F.col("node").cast("bigint")
     tiles = placed.join(texts.drop("load"), "doc_id").select("leader", "tile", node, "text")
-    return tiles.groupBy("leader", "tile").applyInArrow(link_tile, "a long, b long")
+    links = tiles.groupBy("leader", "tile").applyInArrow(link_tile, "a long, b long")
+    return smallest_linked(links, likeness.task_links)

@@ -51,8 +51,8 @@ def test_a_signature_does_not_depend_on_the_other_texts():
         assert (Shingles.of(pa.array([text]), 5).signatures(125) == signature).all()
 
 
-@pytest.mark.parametrize("block_docs", [256, 3])
-def test_classes_are_those_of_comparing_all_pairs(spark, block_docs):
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(block_docs=3, task_links=20)])
+def test_classes_are_those_of_comparing_all_pairs(spark, likeness):
     random = Random(5)
     origin, passage, chain = words(random, 60), words(random, 40), [words(random, 60)]
     for _ in range(8):
@@ -68,7 +68,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark, block_docs):
         if similarity(weighted[a], weighted[b]) >= 0.8 - 1e-9:
             low, high = sorted((expected[a], expected[b]))
             expected = [low if label == high else label for label in expected]
-    found = near_duplicate_classes(documents(spark, texts), Likeness(block_docs=block_docs))
+    found = near_duplicate_classes(documents(spark, texts), likeness)
     assert sorted(found.collect()) == [(n, c, n == c, 1) for n, c in enumerate(expected)]
     assert 15 < len(set(expected)) < 40
 
