@@ -149,7 +149,9 @@ def _classes(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 def _unsettled(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that could still be linked to a document of another group.
 
-    Similarity is at most the share of a document's weight on shingles that the other has too.
+    Only shingles that occur in several groups can be common to the two. The document has a share
+    ``p`` of its weight on those, and no other has more than ``q``, the sum of their greatest shares
+    anywhere. That bounds the similarity by ``1 / (1/p + 1/q - 1)``.
     """
     is_mixed = (F.min("node") < F.max("node")).alias("is_mixed")
     mixed = per_key(crowds, "leader", is_mixed).where("is_mixed")
@@ -167,9 +169,14 @@ def _unsettled(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
         explode_shingles, "doc_id long, node long, shingle long, share double"
     )
     shingles = materialize(shingles, "shingles")
-    crossing = per_key(shingles, "shingle", is_mixed).where("is_mixed")
-    reach = shingles.join(crossing, "shingle").groupBy("doc_id").agg(F.sum("share").alias("share"))
-    hopeful = reach.where(F.col("share") >= likeness.threshold - _ROUNDING)
+    crossing = per_key(shingles, "shingle", is_mixed, F.max("share").alias("greatest"))
+    own, others = F.sum("share"), F.least(F.sum("greatest"), F.lit(1.0))
+    hopeful = (
+        shingles.join(crossing.where("is_mixed"), "shingle")
+        .groupBy("doc_id")
+        .agg((1 / (1 / own + 1 / others - 1)).alias("bound"))
+        .where(F.col("bound") >= likeness.threshold - _ROUNDING)
+    )
     return materialize(crowds.join(hopeful, "doc_id", "left_semi"), "unsettled")
 
 
