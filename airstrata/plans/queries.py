@@ -117,7 +117,7 @@ def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = materialize(counted_requests(pages), "requests")
     ever_loaded = pages_of(fetch_outcomes(counted).where("succeeded"), counted, pages)
     SilverTable(lake, PAGE_RECORDS).merge(valid_readings(parse_readings(ever_loaded), rules))
-    return rebuild_silver(lake, rules, "full-refresh")
+    return rebuild_silver(lake, rules, _of_history("full-refresh"))
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
