@@ -43,7 +43,7 @@ class MergeOrder:
             self._can_form[piece] = len(symbols) == 1
         self._state_columns = [np.array(column) for column in zip(*self._states, strict=True)]
         self._pairs, self._pair_ranks = pd.Index(self._across), np.r_[[*self._across.values()], inf]
-        self.stay_apart = lru_cache(1 << 17)(self._stay_apart)
+        self.stay_apart = lru_cache(1 << 15)(self._stay_apart)
 
     def all_stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """``stay_apart`` for many pairs in step; each distinct pair is replayed once."""

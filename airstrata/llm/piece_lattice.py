@@ -57,7 +57,7 @@ class PieceLattice:
         self._may_cut[:, 0x80:0xC0] = False
         for pair in {pair for spelling in self.spellings for pair in pairwise(spelling)}:
             self._may_cut[pair] = False
-        self._short_forward = lru_cache(1 << 12)(self._forward)
+        self._short_forward = lru_cache(1 << 11)(self._forward)
         scores, self._merges = np.array(model.get_score(list(range(len(model))))), None
         # Whole numbers are a BPE model's merge ranks, negated.
         if (scores == np.round(scores)).all():

@@ -97,12 +97,12 @@ def _lattice(model_file: bytes) -> PieceLattice:
 
 def _encode(lattice: PieceLattice, batch: pa.RecordBatch, n_best: int):
     given = batch["text"].cast(pa.binary())
-    prefixed = pc.binary_replace_slice(given, 0, 0, lattice.prefix)
-    texts = Texts.of(pc.if_else(pc.equal(given, b""), given, prefixed))
-    cuts = lattice.word_bounds(texts)
-    words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
+    documents = pa.concat_arrays(_words(lattice, given[rows]) for rows in slices(given))
+    words = documents.values.dictionary_encode()
+    documents = pa.ListArray.from_arrays(documents.offsets, words.indices)
+    # Arrow would hold on to the words' memory, which the search below cannot use.
+    pa.default_memory_pool().release_unused()
     word_ids, word_margins = _segment_words(lattice, words.dictionary)
-    documents = list_array(np.searchsorted(cuts, texts.bounds), words.indices)
 
     for rows in slices(given):
         used = documents[rows].flatten().to_numpy()
@@ -120,11 +120,20 @@ def _encode(lattice: PieceLattice, batch: pa.RecordBatch, n_best: int):
         yield pa.record_batch(columns, schema=_ENCODED)
 
 
+def _words(lattice: PieceLattice, given: pa.Array) -> pa.ListArray:
+    """The words of each text, which gets the model's prefix unless it is empty."""
+    prefixed = pc.binary_replace_slice(given, 0, 0, lattice.prefix)
+    texts = Texts.of(pc.if_else(pc.equal(given, b""), given, prefixed))
+    cuts = lattice.word_bounds(texts)
+    words = Texts(texts.data, cuts).to_arrow().cast(pa.binary())
+    return list_array(np.searchsorted(cuts, texts.bounds), words)
+
+
 def _segment_words(lattice: PieceLattice, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """Each word's best pieces, and by how much they beat its second-best."""
     is_long = pc.binary_length(words).to_numpy() > SHORT_WORD_BYTES
     short = words.filter(~is_long)
-    found = [lattice.best_paths(Texts.of(short[rows])) for rows in slices(short, _SHARING_BYTES)]
+    found = [lattice.best_paths(Texts.of(short[rows])) for rows in slices(short, _SHARING_BYTES // 4)]
     for word in words.filter(is_long).to_pylist():
         (score, pieces), *others = islice(lattice.paths([word]), 2)
         margin = score - others[0][0] if others else NO_ALTERNATIVE
