@@ -209,39 +209,45 @@ class _TextCounter:
 
     def tables(self, strings: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The prefix counts of composed texts, some rows at a time."""
-        whole = Texts.of(strings)
-        steps = self._byte_steps(whole)
-        for rows in slices(strings):
-            texts = Texts.of(strings[rows])
-            counts = bounds_of(steps[whole.bounds[rows.start] : whole.bounds[rows.stop]])
-            characters = np.flatnonzero(texts.classes(CONTINUATION) == 0)
-            bounds = np.searchsorted(characters, texts.bounds)
-            prefixes = np.insert(characters, bounds[1:], texts.bounds[1:])
-            sizes = np.diff(bounds) + 1
-            tables = counts[prefixes] - np.repeat(counts[texts.bounds[:-1]], sizes)
-            yield rows, list_array(bounds_of(sizes), tables.astype(np.int32))
-
-    def _byte_steps(self, texts: Texts) -> np.ndarray:
-        # A special string is ordinary text until its last byte turns all of it into one token.
+        parts = [self._words(Texts.of(strings[rows])) for rows in slices(strings)]
+        part_bounds = bounds_of([len(part) for part in parts])
+        words = pa.concat_arrays(parts)
+        del parts
+        words = words.dictionary_encode()
+        order = pc.sort_indices(words.dictionary)
+        in_order = words.dictionary.take(order)
+        known = pa.concat_arrays(
+            pa.array(map(self._word_steps, in_order[some].to_pylist()), pa.large_binary())
+            for some in slices(in_order)
+        ).take(np.argsort(order.to_numpy()))
+        for rows, (first, last) in zip(slices(strings), pairwise(part_bounds), strict=True):
+            steps = Texts.of(known.take(words.indices[first:last])).data
+            yield rows, self._add_up(Texts.of(strings[rows]), np.frombuffer(steps, np.int8).copy())
+
+    def _specials(self, texts: Texts) -> list[tuple[int, int]]:
+        """Where special strings stand. Each is plain text until its last byte makes it a token."""
         find = re.compile(self._special.encode()).finditer
-        specials = [m.span() for a, b in pairwise(texts.bounds) for m in find(texts.data, a, b)]
-        data = bytearray(texts.data.lower())
-        for _, end in specials:
-            data[end - 1] = ord(" ")
-        plain = Texts(data, texts.bounds)
+        return [found.span() for a, b in pairwise(texts.bounds) for found in find(texts.data, a, b)]
 
-        # No piece goes on into white space, or from a letter into another ASCII character.
+    def _words(self, texts: Texts) -> pa.Array:
+        """Cuts where no piece goes on: before white space, and from a letter into other ASCII."""
+        plain = Texts(bytearray(texts.data.lower()), texts.bounds)
+        for _, end in self._specials(texts):
+            plain.data[end - 1] = ord(" ")
         kinds = plain.classes(_KINDS)
         ends_letters = (kinds[:-1] == _LETTER) & (kinds[1:] == _OTHER_ASCII)
-        words = Texts(data, plain.cut(ends_letters | (kinds[1:] == _SPACE))).to_arrow()
-        words = words.dictionary_encode()
-        order = pc.sort_indices(words.dictionary)
-        known = pa.array(map(self._word_steps, words.dictionary.take(order).to_pylist()), "binary")
-        in_place = known.take(np.argsort(order.to_numpy())).take(words.indices)
-        steps = np.frombuffer(Texts.of(in_place).data, np.int8).copy()
-        for start, end in specials:
+        return Texts(plain.data, plain.cut(ends_letters | (kinds[1:] == _SPACE))).to_arrow()
+
+    def _add_up(self, texts: Texts, steps: np.ndarray) -> pa.ListArray:
+        """From the step of every byte to the count of every prefix of whole characters."""
+        for start, end in self._specials(texts):
             steps[end - 1] = 1 - steps[start : end - 1].sum()
-        return steps
+        counts = bounds_of(steps)
+        characters = np.flatnonzero(texts.classes(CONTINUATION) == 0)
+        bounds = np.searchsorted(characters, texts.bounds)
+        prefixes, sizes = np.insert(characters, bounds[1:], texts.bounds[1:]), np.diff(bounds) + 1
+        tables = counts[prefixes] - np.repeat(counts[texts.bounds[:-1]], sizes)
+        return list_array(bounds_of(sizes), tables.astype(np.int32))
 
     def _word_steps(self, word: bytes) -> bytes:
         if plain := _PLAIN_WORD.fullmatch(word):

@@ -48,4 +48,5 @@ def test_odd_rows_each_get_a_count_and_an_empty_table_none(spark, count):
     found = prefix_token_counts(docs, TOKENIZER).select("doc_id", "n_bytes", total_tokens())
     rows = [*enumerate(ODD_TEXTS), (4, "one"), (None, "no id")]
     assert found.collect() == [(n, len((text or "").encode()), count(text)) for n, text in rows]
+    assert prefix_token_counts(documents(spark, [None]), TOKENIZER).first().prefix_tokens == [0]
     assert prefix_token_counts(docs.limit(0), TOKENIZER).isEmpty()
