@@ -13,7 +13,7 @@ from airstrata.stations.sensors import listed_sensors
 def payload_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every good page as a typed row; bad fields are null and fail nothing."""
     page = ["request_id", "location_id", "sensor_id"]
-    records = page_records(Inputs(spark, data_dir).api_pages, *page).distinct()
+    records = page_records(Inputs(spark, data_dir).pages_to_parse, *page).distinct()
     key = ["request_id", "record_no"]
     return records.select(*key, *records.drop(*key).columns)
 
@@ -42,7 +42,7 @@ def ingest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the fields that were added, removed or retyped against the agreed list."""
     inputs = Inputs(spark, data_dir)
-    return drift.field_profile(inputs.api_pages, inputs.payload_fields)
+    return drift.field_profile(inputs.pages_to_parse, inputs.payload_fields)
 
 
 def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:

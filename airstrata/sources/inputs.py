@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from airstrata.functions.clock import at, day_of, within
 from airstrata.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
+from airstrata.sources.small_files import spread_if_one_file
 from airstrata.storage import files
 
 MAX_BROADCAST_BYTES = 1024 * 1024
@@ -105,6 +106,11 @@ class Inputs:
         """The fetcher's log: one row per HTTP request, with the response body."""
         return self._read("api_pages", API_PAGES)
 
+    @property
+    def pages_to_parse(self) -> DataFrame:
+        """``api_pages``, in enough tasks for work on every record of every body."""
+        return spread_if_one_file(self.api_pages, self.path("api_pages"), "request_id")
+
     @property
     def station_snapshots(self) -> DataFrame:
         """The source's list of stations, as fetched each day."""

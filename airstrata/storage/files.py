@@ -35,6 +35,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
+def is_small_file(spark: SparkSession, path: str, max_bytes: int) -> bool:
+    """Whether ``path`` is a single file, not a folder, of at most ``max_bytes``."""
+    file_system, target = _resolve(spark, path)
+    return file_system.isFile(target) and file_system.getFileStatus(target).getLen() <= max_bytes
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The entries of a folder that begin with ``prefix``; none if the folder is missing."""
     file_system, target = _resolve(spark, folder)

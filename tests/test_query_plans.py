@@ -6,7 +6,7 @@ import pytest
 
 from airstrata.named_queries import named_queries
 from airstrata.silver.cleaning import silver_of
-from airstrata.sources import inputs
+from airstrata.sources import inputs, small_files
 from airstrata.sources.inputs import Inputs
 
 REPORTS = named_queries("ingest", "silver", "quality", "stations", "marts", "anomalies")
@@ -48,3 +48,14 @@ def test_rules_are_broadcast_only_while_they_are_small(cautious, tiny_dir, plan_
     assert "BroadcastHashJoin" in plan_of(silver_of(Inputs(cautious, tiny_dir)))
     monkeypatch.setattr(inputs, "MAX_BROADCAST_BYTES", 10)
     assert "Broadcast" not in plan_of(silver_of(Inputs(cautious, tiny_dir)))
+
+
+def test_bodies_are_shuffled_only_if_they_lie_in_one_small_file(
+    spark, tiny_dir, tmp_path, plan_of, monkeypatch
+):
+    one_file, folder = Inputs(spark, tiny_dir), Inputs(spark, str(tmp_path))
+    one_file.api_pages.write.parquet(folder.path("api_pages"))
+    assert "Exchange" in plan_of(one_file.pages_to_parse)
+    assert "Exchange" not in plan_of(folder.pages_to_parse)
+    monkeypatch.setattr(small_files, "MAX_SPREAD_BYTES", 10)
+    assert "Exchange" not in plan_of(one_file.pages_to_parse)
