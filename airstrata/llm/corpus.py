@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.sources.small_files import spread_if_one_file
+
 FOLDS = 5
 
 
@@ -18,7 +20,7 @@ class Corpus:
     @property
     def documents(self) -> DataFrame:
         """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-        return self._read("documents")
+        return spread_if_one_file(self._read("documents"), self._path("documents"), "doc_id")
 
     @property
     def pages(self) -> DataFrame:
@@ -36,7 +38,10 @@ class Corpus:
         return self._read("labels").where(~is_held_out("doc_id")).select("doc_id", "quality")
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
 
 
 def is_held_out(doc_id: str) -> Column:
