@@ -1,5 +1,8 @@
 """From links between documents to the groups that they connect."""
 
+from collections.abc import Iterator
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,24 +14,30 @@ from airstrata.operators.joins import per_key
 from airstrata.storage.scratch import materialize
 
 
-def smallest_linked(links: DataFrame, max_task_links: int) -> DataFrame:
+def smallest_linked(links: DataFrame, task_links: int) -> DataFrame:
     """Every ``node`` of the links ``(a, b)`` with its ``root``, the smallest node that it reaches.
 
-    Up to ``max_task_links`` links are settled by one task, and more by distributed contraction,
-    with the same result.
+    The links are cut into ranges of about ``task_links``, in order of ``b``, which keeps a small
+    star together and splits a large one. Each task contracts its range. A node that lies in several
+    ranges bridges their groups, and only these bridges go through the distributed contraction.
     """
+    ship_library(links.sparkSession)
     links = materialize(links, "links")
-    if links.count() <= max_task_links:
-        ship_library(links.sparkSession)
-        roots = links.coalesce(1).mapInArrow(_hook_roots, "node long, root long")
-    else:
-        groups = materialize(connected_components(links), "components")
-        names = per_key(groups, "component", F.min("node").alias("root"))
-        roots = groups.join(names, "component").select("node", "root")
-    return materialize(roots, "roots")
+    ranges = links.repartitionByRange(max(ceil(links.count() / task_links), 1), "b", "a")
+    partial = materialize(ranges.mapInArrow(_hook_roots, "node long, root long"), "partial-roots")
+    lowest = per_key(partial, "node", F.min("root").alias("lowest"))
+    bridges = partial.join(lowest, "node").where("lowest < root").select("root", "lowest")
+    if bridges.isEmpty():
+        return partial
+
+    groups = materialize(connected_components(bridges.toDF("a", "b")), "components")
+    names = per_key(groups, "component", F.min("node").alias("root"))
+    renamed = groups.join(names, "component").select(F.col("node").alias("lowest"), "root")
+    root = F.coalesce("root", "lowest").alias("root")
+    return materialize(lowest.join(renamed, "lowest", "left").select("node", root), "roots")
 
 
-def _hook_roots(batches):
+def _hook_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = [np.empty((2, 0), np.int64), *(np.array([batch["a"], batch["b"]]) for batch in batches)]
     nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(nodes))

@@ -34,8 +34,8 @@ class Likeness:
 
     A pair of similarity ``s`` shares no band with probability ``(1 - s ** band_rows) ** bands``:
     5 in 100,000 at the default threshold, and 2 in 10 billion at 0.9. A block holds about
-    ``block_docs`` documents, or fewer if they have more than ``block_bytes``. No task holds more
-    than ``task_links`` links.
+    ``block_docs`` documents, or fewer if they have more than ``block_bytes``. A task holds about
+    ``task_links`` links at most.
     """
 
     shingle_words: int = 5
