@@ -25,7 +25,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 MAX_DRIFT = 4
 
-_DOCUMENT = ["doc_id", "text_hash", "n_words"]
+# ``row_no`` keeps repeated rows apart. A retry may number them anew, so it is no shuffle key.
+_DOCUMENT = ["doc_id", "text_hash", "row_no", "n_words"]
 
 
 def find_licenses(
@@ -40,7 +41,7 @@ def find_licenses(
     ``label``, ``votes`` and ``coverage``, the share of the template's words found. Diagonals up to
     ``max_drift`` words apart are merged, except for phrases, of which every place is a span of its
     own. A template shorter than ``gram_words`` is a single gram. Null and empty texts have no words
-    and no spans. Rows equal in id and text give one row; ids may be null; other columns are
+    and no spans. Every row gives one row, also if it is repeated or has no id; other columns are
     ignored.
     """
     grams = _template_grams(templates, gram_words)
@@ -70,7 +71,7 @@ def find_licenses(
     )
     verified = F.when(F.col("coverage") >= F.col("template.min_coverage"), span)
     found = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(verified)).alias("spans"))
-    return found.drop("text_hash")
+    return found.drop("text_hash", "row_no")
 
 
 def _template_grams(templates: Sequence[Template], gram_words: int) -> list[dict]:
@@ -103,6 +104,7 @@ def _hits(docs: DataFrame, grams: list[dict]) -> DataFrame:
     split = docs.select(
         "doc_id",
         F.xxhash64(text).alias("text_hash"),
+        F.monotonically_increasing_id().alias("row_no"),
         F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"),
     )
     n_words = F.size("words")

@@ -2,7 +2,7 @@ from random import Random
 
 from airstrata.llm.license_scan import find_licenses
 from airstrata.llm.license_templates import KEY_PHRASES, Template
-from tests.llm.samples import by_id, documents, odd_documents
+from tests.llm.samples import DOCUMENTS, by_id, documents, frame, odd_documents
 
 
 def test_every_place_of_a_phrase_is_found_as_plain_search_finds_it(spark):
@@ -46,9 +46,15 @@ def test_a_standard_notice_is_recognised_in_other_wrapping_and_wording(spark):
     assert [span.label for span in find_licenses(documents(spark, [text])).first().spans] == ["mit"]
 
 
-def test_odd_rows_have_no_spans_and_repeated_ones_count_once(spark):
+def test_odd_rows_each_give_a_row_without_spans(spark):
     docs = odd_documents(spark)
     found = find_licenses(docs).orderBy("doc_id").collect()
-    sizes = [(None, 2), *enumerate([0, 0, 0, 0, 1, 7, 1, 40_000])]
+    sizes = [(None, 2), *sorted([(4, 1), *enumerate([0, 0, 0, 0, 1, 7, 1, 40_000])])]
     assert found == [(*size, []) for size in sizes]
     assert find_licenses(docs.limit(0)).isEmpty()
+
+
+def test_each_copy_of_a_repeated_row_has_its_own_spans(spark):
+    docs = frame(spark, DOCUMENTS, [(1, "CC BY or cc-by"), (None, "CC BY or cc-by")] * 3)
+    found = find_licenses(docs, KEY_PHRASES).collect()
+    assert [[span.first_word for span in row.spans] for row in found] == [[0, 3]] * 6
