@@ -52,7 +52,9 @@ class Target:
 class Mixture:
     """Target marginals, most important first, for a sample of ``token_share`` of all tokens.
 
-    Raking stops when no marginal is off by more than ``tolerance``, or after ``max_sweeps``.
+    Raking stops when a sweep moves no rate by more than ``tolerance`` of itself or of
+    ``token_share``, or after ``max_sweeps``. A rate that rises further above 1 does not count: its
+    cell gives all that it has, and its marginal may never be met.
     """
 
     targets: Sequence[Target]
@@ -149,13 +151,14 @@ def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
         for n, target in enumerate(mixture.targets)
     ]
     for _ in range(mixture.max_sweeps):
-        error = 0.0
+        before = rates
         for values, goals in reversed(margins):
             drawn = np.bincount(values, tokens * np.minimum(rates, 1))[values]
             factors = np.divide(goals, drawn, out=np.ones(len(table)), where=drawn > 0)
             rates = np.minimum(rates * factors, _MAX_RATE)
-            error = max(error, np.abs(factors - 1).max())
-        if error <= mixture.tolerance:
+        slack = mixture.tolerance * np.maximum(before, mixture.token_share)
+        is_exhausted = (before >= 1) & (rates >= before)
+        if (is_exhausted | (np.abs(rates - before) <= slack)).all():
             break
     return cells.sparkSession.createDataFrame(table.append_column("rate", pa.array(rates)))
 
@@ -163,17 +166,18 @@ def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
 def _rake_by_joins(cells: DataFrame, mixture: Mixture) -> DataFrame:
     cells = cells.withColumn("rate", F.lit(float(mixture.token_share)))
     expected = F.sum(F.col("tokens") * F.least("rate", F.lit(1.0))).alias("drawn")
+    rate, before = F.col("rate"), F.col("rate_before")
+    slack = mixture.tolerance * F.greatest(before, F.lit(mixture.token_share))
+    is_exhausted = (before >= 1) & (rate >= before)
+    is_moving = ~is_exhausted & (F.abs(rate - before) > slack)
     for _ in range(mixture.max_sweeps):
-        cells = cells.withColumn("error", F.lit(0.0))
+        cells = cells.withColumn("rate_before", rate)
         for n, target in reversed(list(enumerate(mixture.targets))):
             drawn = materialize(cells.groupBy(target.column).agg(expected), "marginal")
             factor = F.coalesce(F.try_divide(f"goal_{n}", "drawn"), F.lit(1.0))
-            scaled = {
-                "rate": F.least(F.col("rate") * factor, F.lit(_MAX_RATE)),
-                "error": F.greatest("error", F.abs(factor - 1)),
-            }
-            cells = join_null_safe(cells, drawn, [target.column]).withColumns(scaled)
+            scaled = F.least(rate * factor, F.lit(_MAX_RATE))
+            cells = join_null_safe(cells, drawn, [target.column]).withColumn("rate", scaled)
             cells = materialize(cells.drop("drawn"), "cells")
-        if cells.where(F.col("error") > mixture.tolerance).isEmpty():
+        if cells.where(is_moving).isEmpty():
             break
     return cells

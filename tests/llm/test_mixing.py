@@ -1,7 +1,9 @@
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from airstrata.llm import mixing
 from airstrata.llm.mixing import (
     BALANCED,
     Mixture,
@@ -61,6 +63,15 @@ def test_a_scarce_source_gives_all_and_one_without_weight_nothing(spark):
     assert rates == pytest.approx({"rare": 1, "web": 0.2, "banned": 0})
 
 
+def test_raking_stops_although_a_scarce_source_never_meets_its_target(spark):
+    docs = frame(spark, PROFILES, [(0, "rare", None, None, 10), (1, "web", None, None, 990)])
+    with patch.object(mixing, "materialize", wraps=mixing.materialize) as written:
+        cells = calibrate(docs, Mixture([Target("source")], token_share=0.4), max_local_cells=0)
+    rates = dict(cells.select("source", "probability").collect())
+    assert rates == pytest.approx({"rare": 1, "web": 200 / 990})
+    assert written.call_count < 10
+
+
 def test_odd_rows_are_drawn_unless_they_have_no_tokens(spark):
     docs = with_tokens_and_topic(odd_documents(spark))
     everything = Mixture([Target(t.column, exponent=1) for t in BALANCED.targets], token_share=1)
