@@ -32,6 +32,8 @@ PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Each distinct word is worked out once per this much text.
 _SHARING_BYTES = 20 * 1024 * 1024
+# Of a longer piece, only the rows that a token can still reach back to are kept.
+_STRETCH_BYTES = 4096
 _SPACE, _LETTER, _OTHER_ASCII = 1, 2, 3
 _KINDS = byte_classes(rb"[\x20\x09-\x0D]", rb"[a-z]", rb"[\x00-\x7F]")
 # A word of the small letters of ASCII and Latin-1 is one piece as it stands.
@@ -128,22 +130,37 @@ class _PieceCounter:
         self._beginnings = {token[:n] for token in tokens for n in range(len(token) + 1)}
         self._ending = lru_cache(None)(self._make_ending)
         self._may_follow = lru_cache(1 << 19)(self._stay_apart)
+        self._longest_token = max(map(len, tokens))
         # The last piece, and per prefix of it: ending, last inner token, inner and final count.
         self._piece, self._rows = b"", [(self._ending(b""), _NO_TOKEN, 0, 0)]
         self._steps = array("b")
 
     def steps(self, piece: bytes) -> bytes:
         """By how much each byte changes the count. Rows shared with the last piece are reused."""
-        rows, steps, may_follow = self._rows, self._steps, self._may_follow
-        shared = 0
+        if len(piece) > _STRETCH_BYTES:
+            return self._steps_in_stretches(piece)
+        rows, steps, shared = self._rows, self._steps, 0
         for mine, theirs in zip(piece, self._piece):
             if mine != theirs:
                 break
             shared += 1
         self._piece = piece
         del rows[shared + 1 :], steps[shared:]
+        self._advance(rows, steps, piece[shared:])
+        return steps.tobytes()
+
+    def _steps_in_stretches(self, piece: bytes) -> bytes:
+        rows, steps = self._rows[:1], array("b")
+        for start in range(0, len(piece), _STRETCH_BYTES):
+            self._advance(rows, steps, piece[start : start + _STRETCH_BYTES])
+            del rows[: -self._longest_token]
+        return steps.tobytes()
+
+    def _advance(self, rows: list[tuple], steps: array, more: bytes) -> None:
+        """Add a row and a step for each further byte."""
+        may_follow = self._may_follow
         ending, _, _, before = rows[-1]
-        for byte in piece[shared:]:
+        for byte in more:
             ending = ending.following.get(byte) or self._extend(ending, byte)
             for length, token in ending.final:
                 if may_follow(rows[-length][1], token):
@@ -155,7 +172,6 @@ class _PieceCounter:
             rows.append((ending, token, rows[-length][2] + 1, count))
             steps.append(count - before)
             before = count
-        return steps.tobytes()
 
     def _extend(self, ending: _Ending, byte: int) -> _Ending:
         tail = ending.tail + bytes([byte])

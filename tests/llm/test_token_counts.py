@@ -10,7 +10,7 @@ from airstrata.llm.token_counts import (
     total_tokens,
     truncated_text,
 )
-from tests.llm.samples import ODD_TEXTS, documents, odd_documents, prose
+from tests.llm.samples import ODD_TEXTS, documents, odd_documents, prose, words
 
 TOKENIZER = "word_bpe_49k.json"
 FRAGMENTS = [
@@ -33,6 +33,14 @@ def test_every_prefix_has_the_count_of_encoding_it_alone(spark, count):
         assert row.prefix_tokens[-1] == count(texts[row.doc_id])
 
 
+def test_prefixes_of_a_long_unbroken_run_are_counted_like_any_other(spark, count):
+    run = "".join(words(Random(2), 2000))
+    text = f"{run[:9]} {run} {run[:12]}z"
+    table = prefix_token_counts(documents(spark, [text]), TOKENIZER).first().prefix_tokens
+    ends = [*range(0, len(text), 997), *range(4090, 4140), *range(8190, 8240), len(text)]
+    assert [table[end] for end in ends] == [count(text[:end]) for end in ends]
+
+
 @pytest.mark.parametrize("budget", [0, 2, 5, 99])
 def test_truncation_gives_the_longest_prefix_that_fits(spark, count, budget):
     text = "An international photographer's masterpiece"
