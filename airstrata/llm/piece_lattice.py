@@ -29,6 +29,8 @@ NO_ALTERNATIVE = 1 << 60
 # Words are segmented in step up to this length, and longer ones one by one.
 SHORT_WORD_BYTES = 64
 
+# The search drops its hopeless partial paths whenever it has gathered this many.
+_AGENDA_SLACK = 64
 _UNREACHED = -(1 << 62)
 _END = 256
 _SYMBOLS = 257
@@ -66,7 +68,8 @@ class PieceLattice:
             scores = np.log(frequencies / frequencies.sum())
         self.scores = np.round(scores / SCORE_UNIT).astype(np.int64)
         self.spelling_array = pa.array(self.spellings, pa.large_binary())
-        self._score_list = self.scores.tolist()
+        # All positions share one copy of each edge, of which there are two a piece at most.
+        self._edge = lru_cache(None)(self._make_edge)
         self._lengths = np.array([len(spelling) for spelling in self.spellings])
         self._trie_edges, self._trie_pieces = pd.Index(self._children), np.array(self._piece_at)
 
@@ -75,11 +78,12 @@ class PieceLattice:
         data = np.frombuffer(texts.data, np.uint8)
         return texts.cut(self._may_cut[data[:-1], data[1:]])
 
-    def paths(self, words: Sequence[bytes]) -> Iterator[tuple[int, list[int]]]:
-        """Every segmentation of a chain of words as ``(score, pieces)``, best first.
+    def paths(self, words: Sequence[bytes], n_best: int) -> list[tuple[int, list[int]]]:
+        """The ``n_best`` segmentations of a chain of words as ``(score, pieces)``, best first.
 
         A* runs from the end of the chain to its start. The forward Viterbi score of a position is
-        exactly the best that the rest of a path can reach, so no step is ever wasted.
+        exactly the best that the rest of a path can reach, so no step is ever wasted, and only the
+        ``n_best`` most promising partial paths need to be remembered.
         """
         arriving, forward = [[]], [0]
         for word in words:
@@ -87,20 +91,23 @@ class PieceLattice:
             edges, scores = self._short_forward(word) if is_short else self._forward(word)
             arriving += edges[1:]
             forward += [forward[-1] + score for score in scores[1:]]
-        tie = count()
+        tie, found = count(), []
         agenda = [(-forward[-1], len(forward) - 1, next(tie), 0, None)]
-        while agenda:
+        while agenda and len(found) < n_best:
+            if len(agenda) > n_best + _AGENDA_SLACK:
+                agenda = sorted(agenda)[:n_best]
             _, end, _, score, tail = heapq.heappop(agenda)
             if end == 0:
                 pieces = []
                 while tail:
                     piece, tail = tail
                     pieces.append(piece)
-                yield score, pieces
+                found.append((score, pieces))
             for length, piece, weight in arriving[end]:
                 start, so_far = end - length, score + weight
                 entry = (-so_far - forward[start], start, next(tie), so_far, (piece, tail))
                 heapq.heappush(agenda, entry)
+        return found
 
     def best_paths(self, words: Texts) -> tuple[pa.ListArray, np.ndarray]:
         """Viterbi on many short words in step: their best pieces, and the lead over the second."""
@@ -159,14 +166,17 @@ class PieceLattice:
                 if self._piece_at[node] >= 0:
                     leaving.append((end, self._piece_at[node]))
             for end, piece in leaving or [(start + 1, int(self._byte_pieces[byte]))]:
-                weight = self._score_list[piece]
-                if self._merges and not self._merges.stay_apart(via[start], piece):
-                    weight -= DETOUR
-                arriving[end].append((end - start, piece, weight))
+                is_direct = not self._merges or self._merges.stay_apart(via[start], piece)
+                _, _, weight = edge = self._edge(piece, is_direct)
+                arriving[end].append(edge)
                 if forward[start] + weight > forward[end]:
                     forward[end], via[end] = forward[start] + weight, piece
         return arriving, forward
 
+    def _make_edge(self, piece: int, is_direct: bool) -> tuple[int, int, int]:
+        weight = int(self.scores[piece]) - (0 if is_direct else DETOUR)
+        return len(self.spellings[piece]), piece, weight
+
     def _add_to_trie(self, piece: int) -> None:
         node = 0
         for byte in self.spellings[piece]:

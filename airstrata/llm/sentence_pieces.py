@@ -7,7 +7,7 @@ A* search runs over their lattices alone and is still exact.
 """
 
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +135,7 @@ def _segment_words(lattice: PieceLattice, words: pa.Array) -> tuple[pa.ListArray
     short = words.filter(~is_long)
     found = [lattice.best_paths(Texts.of(short[rows])) for rows in slices(short, _SHARING_BYTES // 4)]
     for word in words.filter(is_long).to_pylist():
-        (score, pieces), *others = islice(lattice.paths([word]), 2)
+        (score, pieces), *others = lattice.paths([word], 2)
         margin = score - others[0][0] if others else NO_ALTERNATIVE
         found.append((pa.array([pieces], _IDS), [margin]))
     ids, margins = zip(*found, strict=True)
@@ -161,7 +161,7 @@ def _alternatives(
     words = [pieces[bounds[word] : bounds[word + 1]].tolist() for word in loosest]
     spellings = [b"".join(lattice.spellings[piece] for piece in word) for word in words]
 
-    paths = list(islice(lattice.paths(spellings), n_best))
+    paths = lattice.paths(spellings, n_best)
     found = []
     for path_score, path in paths:
         edits, upcoming = [], iter(path)
