@@ -20,16 +20,17 @@ def smallest_linked(links: DataFrame, task_links: int) -> DataFrame:
     The links are cut into ranges of about ``task_links``, in order of ``b``, which keeps a small
     star together and splits a large one. Each task contracts its range. A node that lies in several
     ranges bridges their groups, and only these bridges go through the distributed contraction.
+    A single range needs no shuffle and has no bridges.
     """
     ship_library(links.sparkSession)
     links = materialize(links, "links")
-    ranges = links.repartitionByRange(max(ceil(links.count() / task_links), 1), "b", "a")
-    partial = materialize(ranges.mapInArrow(_hook_roots, "node long, root long"), "partial-roots")
+    ranges = ceil(links.count() / task_links)
+    if ranges <= 1:
+        return _partition_roots(links.coalesce(1))
+
+    partial = _partition_roots(links.repartitionByRange(ranges, "b", "a"))
     lowest = per_key(partial, "node", F.min("root").alias("lowest"))
     bridges = partial.join(lowest, "node").where("lowest < root").select("root", "lowest")
-    if bridges.isEmpty():
-        return partial
-
     groups = materialize(connected_components(bridges.toDF("a", "b")), "components")
     names = per_key(groups, "component", F.min("node").alias("root"))
     renamed = groups.join(names, "component").select(F.col("node").alias("lowest"), "root")
@@ -37,6 +38,11 @@ def smallest_linked(links: DataFrame, task_links: int) -> DataFrame:
     return materialize(lowest.join(renamed, "lowest", "left").select("node", root), "roots")
 
 
+def _partition_roots(links: DataFrame) -> DataFrame:
+    """Per partition, each of its nodes with the smallest that it reaches there."""
+    return materialize(links.mapInArrow(_hook_roots, "node long, root long"), "roots")
+
+
 def _hook_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = [np.empty((2, 0), np.int64), *(np.array([batch["a"], batch["b"]]) for batch in batches)]
     nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
