@@ -46,8 +46,15 @@ class Mart(Table):
             self.spark.sql(f"ALTER TABLE {self._published} DROP IF EXISTS {partitions}")
         return super().remove_own_unused(keep_from)
 
-    def _commit(self, seen: Version, added: list[str], removed: list[str], notes: dict) -> bool:
-        is_in = super()._commit(seen, added, removed, notes)
+    def _commit(
+        self,
+        seen: Version,
+        added: list[str],
+        removed: list[str],
+        notes: dict,
+        is_merge: bool = False,
+    ) -> bool:
+        is_in = super()._commit(seen, added, removed, notes, is_merge)
         self._point_view()
         return is_in
 

@@ -28,7 +28,6 @@ from airstrata.storage.versions import Version, VersionLog, partition_of
 
 MAX_BACK_OFF_SECONDS = 30.0
 _WRITE_PREFIX = "write-"
-_MERGE_NOTE = "merged_after"
 _PERIOD = "period"
 # Spark skips no Parquet data by a zone-less timestamp, so files also hold its hour as a number.
 _HOUR_NO = "_hour_no"
@@ -177,7 +176,7 @@ class Table:
             merged = self._write(rows, rebalance=True)
             if not same_rows(rows, self.scan(merged)):
                 raise OSError(f"{self.spec.name}: merged folders differ from what they replace")
-            if self._commit(seen, merged, chosen, {_MERGE_NOTE: seen.number}):
+            if self._commit(seen, merged, chosen, {}, is_merge=True):
                 return
             seen = self.version()
 
@@ -185,7 +184,7 @@ class Table:
         """The last version that follows from this one by nothing but ``merge_folders``."""
         version = self.version(number)
         for following in map(self.version, range(number + 1, self.version().number + 1)):
-            if following.notes.get(_MERGE_NOTE) == version.notes.get(_MERGE_NOTE):
+            if not following.is_merge:
                 break
             version = following
         return version.number
@@ -253,8 +252,15 @@ class Table:
                 longest_wait = min(2 * longest_wait, MAX_BACK_OFF_SECONDS)
                 time.sleep(random.uniform(0, longest_wait))
 
-    def _commit(self, seen: Version, added: list[str], removed: list[str], notes: dict) -> bool:
-        is_in = self._log.commit(seen, added, removed, notes)
+    def _commit(
+        self,
+        seen: Version,
+        added: list[str],
+        removed: list[str],
+        notes: dict,
+        is_merge: bool = False,
+    ) -> bool:
+        is_in = self._log.commit(seen, added, removed, notes, is_merge)
         for write in {folder.partition("/")[0] for folder in added} if is_in else ():
             _own_writes[f"{self.path}/{write}"] = self._unfinished.pop(write)
         return is_in
