@@ -2,7 +2,7 @@
 
 Silver holds one row per station, pollutant and hour. However many readings a station sends, its
 *series* for one pollutant has at most 8,784 rows a year. That is why the marts may use windows
-over a series of silver, while nothing uses a window over raw readings.
+over a series of silver, while raw readings are ranked only within hours of a known, bounded size.
 """
 
 from collections.abc import Sequence

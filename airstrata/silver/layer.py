@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import EPOCH, hour_number, on_days
 from airstrata.operators.compare import same_rows
-from airstrata.silver.cleaning import READINGS, SILVER_KEY, Feed, valid_readings
+from airstrata.operators.dedup import collapse_copies
+from airstrata.silver.cleaning import READINGS, Feed, convert_units, is_valid, valid_readings
 from airstrata.silver.cover import covered_days, inside, outside
-from airstrata.silver.quarantine import WITHDRAWN, quarantine_spec, rejected_readings
-from airstrata.silver.store import SilverTable, silver_rows
+from airstrata.silver.quarantine import WITHDRAWN, quarantine_spec, rejected_readings, with_reasons
+from airstrata.silver.store import COPIES, SilverTable, silver_rows
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table, TimeSpan
@@ -45,10 +46,14 @@ class SilverLayer:
         loaded = first or EPOCH, last or EPOCH
         has_history = bool(self.silver.version().folders or self.quarantine.version().folders)
 
-        def set_aside(rivals: DataFrame, winners: DataFrame) -> None:
-            displaced = rivals.join(winners, SILVER_KEY, "left_semi")
-            kept = winners.unionByName(rivals.join(winners, SILVER_KEY, "left_anti"))
-            rejected = rejected_readings(readings, kept, self.rules, self.feed, displaced)
+        def set_aside(losers: DataFrame) -> None:
+            delivered = readings.columns
+            invalid = convert_units(readings, self.rules).where(~is_valid())
+            refused = losers.select(*delivered, F.col(COPIES).alias("copies")).union(
+                invalid.select(*delivered, F.lit(1))
+            )
+            once = collapse_copies(refused, self._identity, "copies")
+            rejected = with_reasons(once, self.rules, delivered)
             if has_history:
                 self._set_aside(materialize(rejected, "rejected"))
             else:

@@ -39,6 +39,11 @@ def rejected_readings(
     if silver_before is not None:
         rivals = rivals.unionByName(silver_before.select(*delivered, F.lit(0).alias("copies")))
     rejected = collapse_copies(rivals, identity, "copies").join(silver, identity, "left_anti")
+    return with_reasons(rejected, rules, delivered)
+
+
+def with_reasons(rejected: DataFrame, rules: DataFrame, delivered: list[str]) -> DataFrame:
+    """Quarantine rows for readings that are not in silver and whose ``copies`` are counted."""
     judged = mark_known_parameters(convert_units(rejected, rules), rules)
     copies = F.greatest("copies", F.lit(1))
     return judged.select(*delivered, copies.alias("copies"), _reasons(delivered).alias("reasons"))

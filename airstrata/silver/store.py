@@ -1,18 +1,24 @@
 """The stored silver table, partitioned by day and merged on its key."""
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import hour_number
+from airstrata.functions.clock import EPOCH, HOUR, day_of, hour_number, with_hour
+from airstrata.operators import day_ranges
+from airstrata.operators.day_ranges import RANGE, by_day_range
 from airstrata.schemas import DATE, DOUBLE, STRING, TIMESTAMP, columns
-from airstrata.silver.cleaning import READINGS, SILVER_KEY, Feed, keep_latest
+from airstrata.silver.cleaning import READINGS, SERIES, SILVER_KEY, Feed, keep_latest
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 from airstrata.storage.versions import Version
 
+# How often a batch delivered a row: 1, or 0 for a row that was stored before.
+COPIES = "_copies"
+
 
 def silver_spec(feed: Feed = READINGS, prefix: str = "silver") -> TableSpec:
     """A silver table. It keeps each reading as delivered, so a displaced one can be quarantined."""
@@ -53,22 +59,63 @@ class SilverTable(Table):
         """Merge valid readings. Batches may come in any order, and more than once.
 
         The batch is compared with the stored rows of its own ``hours`` (pass their numbers if they
-        are known), and only the readings that win are written. ``before_commit(rivals, winners)``
-        runs while those are still hidden.
+        are known), and only the readings that win are written. ``before_commit(losers)`` runs while
+        those are still hidden. It gets the beaten and the displaced rows, with their ``COPIES``.
         """
-        if hours is None:
-            (hours,) = valid.agg(F.collect_set(hour_number("hour_utc"))).first()
-        offered, precedence = silver_rows(valid, self.feed), F.struct(*self.feed.precedence)
-        same_key = [F.col(name) == F.col(f"held_{name}") for name in SILVER_KEY]
+        offered = valid.select(*self.spec.schema.names).withColumn(COPIES, F.lit(1))
+        own_hours = valid.agg(F.collect_set(hour_number("hour_utc")))
 
         def write(seen: Version) -> list[str]:
-            rivals = self.read_hours(hours, seen)
-            renamed = (F.col(name).alias(f"held_{name}") for name in SILVER_KEY)
-            held = rivals.select(*renamed, precedence.alias("held"))
-            winners = offered.join(held, [*same_key, precedence <= F.col("held")], "left_anti")
-            folders = self._write(winners, rebalance=True)
-            if before_commit:
-                before_commit(rivals, self.scan(folders))
+            rivals = offered
+            if seen.folders:
+                held = self.read_hours(own_hours.first()[0] if hours is None else hours, seen)
+                rivals = offered.unionByName(held.withColumn(COPIES, F.lit(0)))
+            judged = self._judge(rivals, with_losers=bool(before_commit))
+            changes = judged.where(~F.col("wins") | (F.col(COPIES) > 0))
+            with self._write_apart(changes, F.col("wins"), COPIES) as (folders, losers):
+                if before_commit:
+                    before_commit(losers)
             return folders
 
         self._update(write, [], notes)
+
+    def _judge(self, rivals: DataFrame, with_losers: bool = True) -> DataFrame:
+        """Add ``wins``, which holds for one row of each key; further copies of that one are gone.
+
+        Of equal rows, a stored one wins. One shuffle ranks the rows and leaves them in order of
+        their days. An hour with more rows than a task should hold is first reduced by an
+        aggregation, so no window is larger than that however often a key occurs.
+        """
+        identity, hour = list(self.feed.identity), hour_number("hour_utc")
+        sizes, crowded = Counter(), []
+        for number, size in rivals.groupBy(hour).count().collect():
+            sizes[(EPOCH + number * HOUR).date()] += size
+            if size > day_ranges.MAX_RANGE_ROWS:
+                crowded.append(number)
+        if crowded:
+            in_crowd = hour.isin(crowded) & (F.col(COPIES) > 0)
+            best = silver_rows(rivals.where(in_crowd), self.feed).withColumn(COPIES, F.lit(1))
+            beaten = rivals.where(in_crowd).join(best.select(*identity), identity, "left_anti")
+            rivals = rivals.where(~in_crowd).unionByName(best)
+
+        order = [*map(F.desc, self.feed.precedence), COPIES]
+        window = Window.partitionBy("hour_utc", *SERIES, RANGE).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        winner = F.struct(*(F.first(name).over(so_far).alias(name) for name in identity))
+        ranked = _by_day(rivals, sizes).withColumns(
+            {"wins": F.row_number().over(window) == 1, "loses": F.struct(*identity) != winner}
+        )
+        judged = ranked.where("wins OR loses" if with_losers else "wins").drop("loses", RANGE)
+        if crowded and with_losers:
+            return judged.unionByName(beaten.withColumn("wins", F.lit(False)))
+        return judged
+
+
+def _by_day(rows: DataFrame, sizes: Counter) -> DataFrame:
+    """``by_day_range`` for silver rows. What merely repeats another column is not shuffled."""
+    repeats = {"value": "raw_value", "pollutant": "parameter"}
+    differing = (F.nullif(name, source).alias(name) for name, source in repeats.items())
+    lean = rows.select(*differing, *rows.drop(*repeats).columns)
+    moved = by_day_range(lean, "hour_utc", ["hour_utc", "location_id"], sizes)
+    restored = {name: F.coalesce(name, source) for name, source in repeats.items()}
+    return with_hour(moved, "ts_utc").withColumns(restored | {"day_utc": day_of("ts_utc")})

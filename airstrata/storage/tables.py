@@ -8,7 +8,8 @@ Partitions are days or months; lists of such dates, or of hours, are all that is
 import random
 import time
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import lru_cache
@@ -24,7 +25,7 @@ from airstrata.operators.joins import join_null_safe
 from airstrata.schemas import BIGINT, TIMESTAMP, columns, no_rows, require_schema
 from airstrata.storage import files
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.storage.versions import Version, VersionLog, partition_of
+from airstrata.storage.versions import NO_PARTITION, Version, VersionLog, partition_of
 
 MAX_BACK_OFF_SECONDS = 30.0
 _WRITE_PREFIX = "write-"
@@ -268,17 +269,52 @@ class Table:
     def _write(self, rows: DataFrame, scope: Scope = None, rebalance: bool = False) -> list[str]:
         rows = rows.select(*self.spec.schema.names)
         require_schema(rows.schema, self.spec.schema, self.spec.name)
+        partitioning = {_PERIOD: self.spec.period()} if self.spec.time_column else {}
+        return self._write_files(rows, partitioning, scope, rebalance)
+
+    @contextmanager
+    def _write_apart(
+        self, rows: DataFrame, belongs: Column, *extra: str
+    ) -> Iterator[tuple[list[str], DataFrame]]:
+        """Write in one pass the rows for which ``belongs`` holds and, apart from them, the others.
+
+        Gives the folders of the former, and the latter with their ``extra`` columns, whose names
+        begin with an underscore. Those rows can be read until the block ends.
+        """
+        names = self.spec.schema.names
+        require_schema(rows.select(*names).schema, self.spec.schema, self.spec.name)
+        rows = rows.select(*names, *extra, F.when(belongs, self.spec.period()).alias(_PERIOD))
+        written = self._write_files(rows, {_PERIOD: F.col(_PERIOD)})
+        folders = [folder for folder in written if not folder.endswith(NO_PARTITION)]
+        schema = rows.drop(_PERIOD).schema
+        if folders == written:
+            yield folders, no_rows(self.spark, schema)
+            return
+        own, apart = self._unfinished[written[0].partition("/")[0]], f"{_PERIOD}={NO_PARTITION}"
+        try:
+            yield folders, self.spark.read.schema(schema).parquet(f"{own.path}/{apart}")
+        finally:
+            own.remove(apart)
+            if not folders:
+                self._unfinished.pop(own.name).remove()
+
+    def _write_files(
+        self,
+        rows: DataFrame,
+        partitioning: dict[str, Column],
+        scope: Scope = None,
+        rebalance: bool = False,
+    ) -> list[str]:
         target = files.OwnFolder(self.spark, self.path, _WRITE_PREFIX)
         self._unfinished[target.name] = target
         time_column = self.spec.time_column
-        partitioning = {_PERIOD: self.spec.period()} if time_column else {}
         rows = rows.withColumns(partitioning)
         if time_column and self.spec.schema[time_column].dataType == TIMESTAMP:
             rows = rows.withColumn(_HOUR_NO, hour_number(time_column))
         if rebalance:
             # This gives a small partition one file, and a large one many tasks.
             rows = rows.hint("rebalance", *partitioning)
-        rows.write.partitionBy(*partitioning).parquet(target.path)
+        rows.write.partitionBy(*partitioning).parquet(target.path, compression="zstd")
         folders = self._folders_of(target.name)
         if self.spec.select(folders, scope) != folders:
             raise ValueError(f"{self.spec.name}: rows lie outside the partitions to replace")
