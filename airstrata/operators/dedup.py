@@ -1,7 +1,7 @@
 """One row per key.
 
-These are aggregations, not ranking windows: every task reduces its own rows before the shuffle,
-so a key with millions of rows sends one row per task.
+These are aggregations, not ranking windows: no task holds the rows of a key at once. Unless they
+are shuffled by day, every task reduces its own first, so a hot key sends one row per task.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.operators.day_ranges import RANGE, by_day_range
+
 
 def keep_greatest(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
@@ -37,3 +39,17 @@ def collapse_copies(rows: DataFrame, identity: Sequence[str], *summed: str) -> D
     content = F.first(F.struct(*rows.drop(*identity, *summed).columns)).alias("_content")
     totals = [F.sum(name).alias(name) for name in summed]
     return rows.groupBy(*identity).agg(content, *totals).select(*identity, "_content.*", *summed)
+
+
+def collapse_new(
+    rows: DataFrame, known: DataFrame, identity: Sequence[str], ts: str, *summed: str
+) -> DataFrame:
+    """``collapse_copies`` for the rows whose ``identity`` is not in ``known``.
+
+    Copies share their ``ts``, so one shuffle by its day does both, and leaves the rows ready to be
+    stored by time.
+    """
+    marks = known.select(*identity, ts, F.lit(1).alias("_known"))
+    both = rows.unionByName(marks, allowMissingColumns=True)
+    once = collapse_copies(by_day_range(both, ts, identity), [*identity, RANGE], *summed, "_known")
+    return once.where("_known IS NULL").select(*rows.columns)

@@ -9,16 +9,15 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import EPOCH, hour_number, on_days
+from airstrata.functions.clock import EPOCH, HOUR, at, hour_number, on_days
 from airstrata.operators.compare import same_rows
-from airstrata.operators.dedup import collapse_copies
 from airstrata.silver.cleaning import READINGS, Feed, convert_units, is_valid, valid_readings
 from airstrata.silver.cover import covered_days, inside, outside
-from airstrata.silver.quarantine import WITHDRAWN, quarantine_spec, rejected_readings, with_reasons
+from airstrata.silver.quarantine import WITHDRAWN, Quarantine, rejected_readings
 from airstrata.silver.store import COPIES, SilverTable, silver_rows
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
-from airstrata.storage.tables import Table, TimeSpan
+from airstrata.storage.tables import TimeSpan
 
 
 class CollateralChange(RuntimeError):
@@ -30,7 +29,7 @@ class SilverLayer:
 
     def __init__(self, lake: Lakehouse, rules: DataFrame, feed: Feed = READINGS) -> None:
         self.silver = SilverTable(lake, feed)
-        self.quarantine = Table(lake, quarantine_spec(feed))
+        self.quarantine = Quarantine(lake, feed)
         self.rules = rules
         self.feed = feed
         self._identity = list(feed.identity)
@@ -41,26 +40,29 @@ class SilverLayer:
         Only the stored rows of the batch's own hours are read, and only what changes is written.
         """
         readings = readings.select(*self.feed.schema.names)
+        invalid = convert_units(readings, self.rules).where(~is_valid())
+        valid = valid_readings(readings, self.rules)
+
+        def set_aside(losers: DataFrame) -> None:
+            beaten = losers.select(*readings.columns, F.col(COPIES).alias("copies"))
+            refused = beaten.union(invalid.select(*readings.columns, F.lit(1)))
+            self.quarantine.admit(refused, self.rules)
+
+        clean, rejected = self.silver.version(), self.quarantine.version()
+        if not clean.folders and not rejected.folders:
+            self.silver.merge(valid, None, set_aside, **notes)
+            return
+
         extent = F.collect_set(hour_number("ts_utc")), F.min("load_ts"), F.max("load_ts")
         hours, first, last = readings.agg(*extent).first()
         loaded = first or EPOCH, last or EPOCH
-        has_history = bool(self.silver.version().folders or self.quarantine.version().folders)
+        self.silver.merge(valid, hours, set_aside, **notes)
 
-        def set_aside(losers: DataFrame) -> None:
-            delivered = readings.columns
-            invalid = convert_units(readings, self.rules).where(~is_valid())
-            refused = losers.select(*delivered, F.col(COPIES).alias("copies")).union(
-                invalid.select(*delivered, F.lit(1))
-            )
-            once = collapse_copies(refused, self._identity, "copies")
-            rejected = with_reasons(once, self.rules, delivered)
-            if has_history:
-                self._set_aside(materialize(rejected, "rejected"))
-            else:
-                self.quarantine.insert_new(rejected, self._identity)
-
-        self.silver.merge(valid_readings(readings, self.rules), hours, set_aside, **notes)
-        if has_history:
+        # A reading can be in both tables only if one of them already had rows of these loads.
+        days = {(EPOCH + number * HOUR).date() for number in hours}
+        held = self.silver.scan(self.silver.spec.select(clean.folders, days)).select("load_ts")
+        earlier = self.quarantine.read_span(loaded, rejected).select("load_ts").union(held)
+        if earlier.where(F.col("load_ts").between(*map(at, loaded))).count():
             self._release(self.silver.read_hours(hours), loaded)
 
     def redo(self, cover: DataFrame, readings: DataFrame) -> None:

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.dedup import collapse_copies
+from airstrata.operators.dedup import collapse_copies, collapse_new
 from airstrata.schemas import BIGINT, STRING, columns
 from airstrata.silver.cleaning import READINGS, Feed, convert_units, is_valid, mark_known_parameters
-from airstrata.storage.tables import TableSpec
+from airstrata.storage.lakehouse import Lakehouse
+from airstrata.storage.tables import Table, TableSpec
+from airstrata.storage.versions import Version
 
 DUPLICATE = "duplicate"
 # The reason of a stored reading that was no longer in the source when its hour was redone.
@@ -19,6 +21,24 @@ def quarantine_spec(feed: Feed = READINGS) -> TableSpec:
     return TableSpec(f"quarantined_{feed.name}", schema, monthly_by="load_ts")
 
 
+class Quarantine(Table):
+    """The quarantine table of a feed."""
+
+    def __init__(self, lake: Lakehouse, feed: Feed = READINGS) -> None:
+        super().__init__(lake, quarantine_spec(feed))
+        self.feed = feed
+
+    def admit(self, refused: DataFrame, rules: DataFrame) -> None:
+        """Add each reading that is not stored yet, with its reasons and its ``copies`` added up."""
+
+        def write(seen: Version) -> list[str]:
+            known = self.read_span(self.time_span(refused), seen) if seen.folders else self.scan([])
+            new = collapse_new(refused, known, self.feed.identity, "load_ts", "copies")
+            return self._write(with_reasons(new, rules, self.feed.schema.names))
+
+        self._update(write, [], {})
+
+
 def rejected_readings(
     readings: DataFrame,
     silver: DataFrame,

@@ -72,3 +72,19 @@ def test_a_crowded_hour_is_reduced_before_it_is_ranked(spark, lake, rules, write
     assert "partial_max" in writes.plans("silver_readings")
     assert values(layer.silver.read(), "reading_id") == [2, 3]
     assert values(layer.quarantine.read(), "reading_id", "copies") == [(0, 1), (1, 2), (4, 1)]
+
+
+def test_quarantine_takes_one_shuffle_of_the_rejected_readings(spark, lake, rules, writes):
+    layer = SilverLayer(lake, rules)
+    for loads in (1, 2):
+        layer.load(readings(spark, *BATCH))
+        assert writes.shuffles("quarantined_readings") == loads
+        assert values(layer.quarantine.read(), "reading_id", "copies") == [(1, 2), (4, 1)]
+
+
+def test_a_clean_reading_that_comes_again_as_invalid_stays_in_silver_alone(spark, lake, rules):
+    layer = SilverLayer(lake, rules)
+    for value in (1.0, -1.0):
+        layer.load(readings(spark, reading(1, hour(0), value)))
+    assert values(layer.silver.read(), "value") == [1.0]
+    assert layer.quarantine.read().isEmpty()
