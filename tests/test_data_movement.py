@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from airstrata.operators import day_ranges
+from airstrata.plans.transform import Transform
+from airstrata.quality.gate import Run
 from airstrata.silver.cleaning import valid_readings
 from airstrata.silver.layer import SilverLayer
 from airstrata.silver.store import SilverTable
 from tests.rows import hour, reading, readings, values
 
+RUN = Run("test", hour(99), max_age=None)
 BATCH = [
     *[reading(1, hour(0), 1.0)] * 2,
     *[reading(2, hour(0.5), 2.0)] * 2,
@@ -88,3 +91,12 @@ def test_a_clean_reading_that_comes_again_as_invalid_stays_in_silver_alone(spark
         layer.load(readings(spark, reading(1, hour(0), value)))
     assert values(layer.silver.read(), "value") == [1.0]
     assert layer.quarantine.read().isEmpty()
+
+
+def test_a_transform_run_shuffles_once_for_each_table(spark, lake, rules, writes):
+    transform = Transform(lake, rules)
+    transform.run(readings(spark, *BATCH), RUN)
+    tables = (transform.silver, transform.quarantine)
+    assert [writes.shuffles(table.spec.name) for table in tables] == [1, 1]
+    assert transform.silver.unused_folders() == []
+    assert values(transform.gold.visible(), "mean_value") == [2.0, 3 * 1.9125]
