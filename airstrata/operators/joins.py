@@ -16,10 +16,15 @@ def broadcast_if_small(rows: DataFrame, *strings: Column | str) -> DataFrame:
 
     ``strings`` are the columns of varying length. Measuring runs the plan, so pass stored rows.
     """
+    return F.broadcast(rows) if is_small(rows, *strings) else rows
+
+
+def is_small(rows: DataFrame, *strings: Column | str) -> bool:
+    """Whether ``broadcast_if_small`` would mark these rows."""
     lengths = (F.coalesce(F.octet_length(column), F.lit(0)) for column in strings)
     row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("bigint"))
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return size <= MAX_BROADCAST_BYTES
 
 
 def stored_lookup(rows: DataFrame, label: str, *strings: Column | str) -> DataFrame:

@@ -4,6 +4,8 @@ The two tables cannot change in one step. So a reading that moves enters its new
 leaves the old one. A stop may leave it in both until the job is repeated, but never in neither.
 """
 
+from collections.abc import Callable, Collection
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import EPOCH, HOUR, at, hour_number, on_days
 from airstrata.operators.compare import same_rows
+from airstrata.operators.joins import is_small
 from airstrata.silver.cleaning import READINGS, Feed, convert_units, is_valid, valid_readings
 from airstrata.silver.cover import covered_days, inside, outside
 from airstrata.silver.quarantine import WITHDRAWN, Quarantine, rejected_readings
@@ -97,9 +100,12 @@ class SilverLayer:
         signed = held.withColumn("sign", F.lit(-1)).unionByName(redone.withColumn("sign", F.lit(1)))
         balance = signed.groupBy(*redone.columns).agg(F.sum("sign").alias("balance"))
         changing = self.silver.partitions_of(balance.where("balance != 0"))
-        entering = redone.where(on_days("day_utc", changing))
+        entering = redone.where(on_days("day_utc", changing)).hint("rebalance", "day_utc")
         self.silver.rewrite(
-            changing, lambda old: outside(old, cover).unionByName(entering), verify_and_set_aside
+            changing,
+            lambda old: outside(old, cover).unionByName(entering),
+            verify_and_set_aside,
+            rebalance=not is_small(cover),
         )
         self._release(redone, self.quarantine.time_span(redone))
 
@@ -121,7 +127,23 @@ class SilverLayer:
     def _release(self, clean: DataFrame, loaded: TimeSpan) -> None:
         """Take out of quarantine the readings, loaded in this span, that are now in silver."""
         freed = self.quarantine.read_span(loaded).join(clean, self._identity, "left_semi")
-        if months := self.quarantine.partitions_of(freed):
-            self.quarantine.rewrite(
-                months, lambda stored: stored.join(clean, self._identity, "left_anti")
-            )
+        freed = materialize(freed.select(*self._identity, "load_ts"), "freed")
+        self._drop(freed, self.quarantine.partitions_of(freed))
+
+    def _drop(
+        self,
+        freed: DataFrame,
+        months: Collection[date],
+        correct: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Rewrite months of quarantine without ``freed``, and ``correct`` the rows that stay."""
+        if not months:
+            return
+        freed = freed.select(*self._identity)
+        are_few = is_small(freed)
+        leaving = F.broadcast(freed) if are_few else freed
+        self.quarantine.rewrite(
+            months,
+            lambda stored: correct(stored.join(leaving, self._identity, "left_anti")),
+            rebalance=not are_few,
+        )

@@ -147,17 +147,19 @@ class Table:
         scope: Scope,
         change: Callable[[DataFrame], DataFrame],
         before_commit: Callable[[DataFrame, DataFrame], None] | None = None,
+        rebalance: bool = True,
         **notes: Any,
     ) -> None:
         """Replace the stored rows of ``scope`` with ``change(stored)``.
 
         ``before_commit(stored, written)`` runs while the new rows are still hidden; if it raises,
         they stay so. Both functions are called again after a conflict with another writer.
+        A change that leaves the rows in the tasks that read them can do without ``rebalance``.
         """
 
         def write(seen: Version) -> list[str]:
             stored = self.read(scope, seen)
-            folders = self._write(change(stored), scope, rebalance=True)
+            folders = self._write(change(stored), scope, rebalance)
             if before_commit:
                 before_commit(stored, self.scan(folders))
             return folders

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from airstrata.operators import day_ranges
+from airstrata.plans.reprocess import reprocess, tickets_for_all
 from airstrata.plans.transform import Transform
 from airstrata.quality.gate import Run
 from airstrata.silver.cleaning import valid_readings
 from airstrata.silver.layer import SilverLayer
 from airstrata.silver.store import SilverTable
-from tests.rows import hour, reading, readings, values
+from airstrata.sources.file_index import measured_readings
+from airstrata.sources.inputs import Inputs
+from tests.rows import hour, land, reading, readings, values
 
 RUN = Run("test", hour(99), max_age=None)
 BATCH = [
@@ -100,3 +103,15 @@ def test_a_transform_run_shuffles_once_for_each_table(spark, lake, rules, writes
     assert [writes.shuffles(table.spec.name) for table in tables] == [1, 1]
     assert transform.silver.unused_folders() == []
     assert values(transform.gold.visible(), "mean_value") == [2.0, 3 * 1.9125]
+
+
+def test_reprocessing_shuffles_only_the_rows_that_enter(spark, lake, rules, writes, tmp_path):
+    layer = SilverLayer(lake, rules)
+    layer.load(readings(spark, *BATCH, reading(5, hour(5), 5.0)))
+    land(tmp_path, "raw_readings", "late", reading(6, hour(5), 6.0, load_ts=hour(70)))
+    tickets = tickets_for_all(layer.silver.read(), hour(5), hour(6))
+    writes.clear()
+    reprocess(layer, measured_readings(lake, Inputs(spark, str(tmp_path))), tickets)
+    plan = writes.plans("silver_readings")
+    assert plan.index("Union") < plan.index("Exchange")
+    assert values(layer.silver.read(), "reading_id") == [2, 3, 6]
