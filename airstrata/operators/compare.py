@@ -1,5 +1,7 @@
 """Whether two DataFrames hold the same rows, as a repeated or partial run has to show."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,13 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return not any(signed.agg(*(F.sum(F.col("_sign") * part) for part in _summands(left))).first())
 
 
+def equal_groups(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of ``key`` whose rows have the same ``checksum`` on both sides."""
+    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
+    gaps = (F.abs(F.sum(F.col("_sign") * part)) for part in _summands(left))
+    return signed.groupBy(*key).agg(F.greatest(*gaps).alias("_gap")).where("_gap = 0").select(*key)
+
+
 def _summands(rows: DataFrame) -> list[Column]:
     # The hash function skips nulls, so where they are goes in as well.
     row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))

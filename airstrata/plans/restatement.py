@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.operators.compare import equal_groups
+from airstrata.operators.day_ranges import RANGE, by_day_range
 from airstrata.operators.joins import broadcast_if_small, stored_lookup
 from airstrata.plans.transform import Transform
 from airstrata.quality.gate import Audit, Run
-from airstrata.silver.cleaning import READINGS, SILVER_KEY, Feed
-from airstrata.silver.cover import cover_of, covered_days, inside
+from airstrata.silver.cleaning import READINGS, SERIES, SILVER_KEY, Feed, convert_units, is_valid
 from airstrata.silver.quarantine import WITHDRAWN
 from airstrata.sources.inputs import UNIT_RULES
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
-from airstrata.storage.tables import Scope, Table, TableSpec
+from airstrata.storage.tables import Table, TableSpec
 
 
 def edition_spec(feed: Feed = READINGS) -> TableSpec:
@@ -33,9 +34,9 @@ def roll_out(
 ) -> Audit:
     """Make silver and quarantine what a fresh build under ``edition`` gives; audit and publish.
 
-    The two tables retain every reading as delivered, so no input is read. Only the station hours
-    with a reading under an added, changed or dropped rule are redone. The edition is stored after
-    them, so a rerun completes a stopped rollout, and a second rollout finds nothing to do.
+    The two tables retain every reading as delivered, so no input is read. Only the series and days
+    in which an added, changed or dropped rule alters a reading are redone. The edition is stored
+    after them, so a rerun completes a stopped rollout, and a second rollout finds nothing to do.
     """
     old, new = rules_in_force(lake, first_edition, feed).to(UNIT_RULES), edition.to(UNIT_RULES)
     new = stored_lookup(new, "edition", "parameter", "unit", "pollutant")
@@ -45,28 +46,31 @@ def roll_out(
         before, after = old.select(*names), new.select(*names)
         return before.subtract(after).union(after.subtract(before))
 
-    def retained(days: Scope) -> DataFrame:
-        rejected = transform.quarantine.read().where(F.col("reasons") != WITHDRAWN)
-        return transform.silver.read(days).select(*delivered).union(rejected.select(*delivered))
-
     changed = materialize(differing(*UNIT_RULES.names), "changed_rules")
     if not changed.isEmpty():
-        # A parameter's first or last rule also changes the reasons of its readings in other units.
-        affected = retained(None).join(changed, ["parameter", "unit"], "left_semi")
-        relabelled = retained([]).join(differing("parameter"), "parameter", "left_semi")
-        affected = affected.unionByName(relabelled)
-        cover = stored_lookup(cover_of(affected), "cover")
-        timed = inside(retained(covered_days(cover)), cover)
-        transform.redo(cover, timed.unionByName(affected.where("ts_utc IS NULL")).distinct())
+        rejected = transform.quarantine.read().where(F.col("reasons") != WITHDRAWN)
+        retained = transform.silver.read().select(*delivered).union(rejected.select(*delivered))
+        changed = broadcast_if_small(changed, "parameter", "unit", "pollutant")
+        affected = retained.join(changed, ["parameter", "unit"], "left_semi")
+        restated = materialize(_restated_days(affected, old, new), "restated")
+        series = stored_lookup(restated.select(*SERIES).distinct(), "series", "pollutant")
+        days = [day for (day,) in restated.select("day_utc").distinct().collect()]
+        transform.rejudge(series, days)
         Table(lake, edition_spec(feed)).overwrite(new)
     return transform.release(run)
 
 
 def silver_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per key of either silver: its old and new reading and value, and the ``action`` between."""
+    """Per key of either silver: its old and new reading and value, and the ``action`` between.
+
+    A series that is the same in both is paired with itself, so only the others are shuffled.
+    """
+    before, after = (rows.select(*SILVER_KEY, "reading_id", "value") for rows in (before, after))
+    same = stored_lookup(equal_groups(before, after, SERIES), "same_series", "pollutant")
+    unchanged = after.join(same, SERIES, "left_semi").select(*after.columns, "reading_id", "value")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        chosen = rows.select(*SILVER_KEY, "reading_id", "value")
+        chosen = rows.join(same, SERIES, "left_anti").select(*rows.columns)
         return chosen.toDF(*SILVER_KEY, f"{name}_reading_id", f"{name}_value")
 
     action = (
@@ -75,5 +79,17 @@ def silver_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.expr("old_reading_id = new_reading_id AND old_value = new_value"), "unchanged")
         .otherwise("changed")
     )
-    paired = side(before, "old").join(side(after, "new"), SILVER_KEY, "full")
-    return paired.withColumn("action", action)
+    sides = side(before, "old").unionByName(side(after, "new"), allowMissingColumns=True)
+    filled = [F.max(name).alias(name) for name in sides.drop(*SILVER_KEY).columns]
+    paired = by_day_range(sides, "hour_utc", SILVER_KEY).groupBy(*SILVER_KEY, RANGE).agg(*filled)
+    return paired.drop(RANGE).union(unchanged).withColumn("action", action)
+
+
+def _restated_days(readings: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The station days that gain or lose a valid reading, or in which one gets another value."""
+    outcome = F.when(is_valid(), F.struct("pollutant", "value"))
+    before = convert_units(readings, old).select(*readings.columns, outcome.alias("before"))
+    both = convert_units(before, new).withColumn("after", outcome).where("NOT before <=> after")
+    pollutants = F.array_compact(F.array("before.pollutant", "after.pollutant"))
+    days = both.select("location_id", F.explode(pollutants).alias("pollutant"), "day_utc")
+    return days.distinct()

@@ -1,6 +1,6 @@
 """Sets of station hours. A *cover* has, per station and day, a bit mask of the hours in the set.
 
-However many tickets or readings name an hour, a station day has one row, so a join with a cover
+However many tickets name an hour, a station day has one row, so a join with a cover
 never multiplies readings.
 """
 
@@ -30,15 +30,6 @@ def ticket_cover(tickets: DataFrame, first_day: date, last_day: date) -> DataFra
     )
 
 
-def cover_of(readings: DataFrame) -> DataFrame:
-    """The station hours in which these readings were taken."""
-    return (
-        readings.where(F.col("ts_utc").isNotNull())
-        .groupBy("location_id", day_of("ts_utc").alias("covered_day"))
-        .agg(F.bit_or(_bit(F.hour("ts_utc"))).alias("hour_mask"))
-    )
-
-
 def covered_days(cover: DataFrame) -> list[date]:
     """The days on which some hour is covered, in ascending order."""
     return sorted(day for (day,) in cover.select("covered_day").distinct().collect())

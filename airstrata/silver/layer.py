@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import EPOCH, HOUR, at, hour_number, on_days
 from airstrata.operators.compare import same_rows
 from airstrata.operators.joins import is_small
-from airstrata.silver.cleaning import READINGS, Feed, convert_units, is_valid, valid_readings
+from airstrata.silver.cleaning import (
+    READINGS,
+    SERIES,
+    Feed,
+    convert_units,
+    is_valid,
+    valid_readings,
+)
 from airstrata.silver.cover import covered_days, inside, outside
-from airstrata.silver.quarantine import WITHDRAWN, Quarantine, rejected_readings
+from airstrata.silver.quarantine import (
+    WITHDRAWN,
+    Quarantine,
+    rejected_readings,
+    with_current_reasons,
+)
 from airstrata.silver.store import COPIES, SilverTable, silver_rows
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
@@ -109,6 +121,47 @@ class SilverLayer:
         )
         self._release(redone, self.quarantine.time_span(redone))
 
+    def rejudge(self, series: DataFrame, days: Collection[date]) -> None:
+        """Apply the rules to the retained readings of some series and days, and to all reasons.
+
+        Rows of other series are copied without a shuffle, and before they become visible they are
+        compared with what they were.
+        """
+        delivered = self.feed.schema.names
+
+        def of_series(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return rows.join(series, SERIES, how)
+
+        def split(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            held = valid_readings(of_series(stored).select(*delivered), self.rules)
+            rejected = self.quarantine.read().where(F.col("reasons") != WITHDRAWN)
+            valid = valid_readings(rejected.select(*delivered), self.rules)
+            offered = of_series(valid.where(on_days("day_utc", days))).withColumn(COPIES, F.lit(1))
+            rivals = offered.unionByName(held.withColumn(COPIES, F.lit(0)))
+            return of_series(stored, "left_anti"), rivals
+
+        def verify_and_set_aside(before: DataFrame, after: DataFrame, losers: DataFrame) -> None:
+            if not same_rows(of_series(before, "left_anti"), of_series(after, "left_anti")):
+                raise CollateralChange(f"{self.silver.spec.name}: rows of other series differ")
+            held = convert_units(of_series(before).select(*delivered), self.rules)
+            displaced = losers.where(F.col(COPIES) == 0).select(*delivered)
+            leaving = displaced.union(held.where(~is_valid()).select(*delivered))
+            leaving = materialize(leaving.withColumn("copies", F.lit(1)), "leaving")
+            self.quarantine.admit(leaving, self.rules)
+
+        self.silver.refill(days, split, verify_and_set_aside)
+        stored = self.quarantine.read()
+        freed = stored.join(of_series(self.silver.read(days)), self._identity, "left_semi")
+        freed = materialize(freed.select(*self._identity, "load_ts"), "freed")
+        outdated = with_current_reasons(stored, self.rules).where("reasons != current")
+        self._drop(
+            freed,
+            self.quarantine.partitions_of(freed.union(outdated.select(*freed.columns))),
+            lambda rows: with_current_reasons(rows, self.rules).withColumn(
+                "reasons", F.col("current")
+            ),
+        )
+
     def _set_aside(self, rejected: DataFrame) -> None:
         self.quarantine.insert_new(rejected, self._identity, self.quarantine.time_span(rejected))
 

@@ -69,6 +69,13 @@ def with_reasons(rejected: DataFrame, rules: DataFrame, delivered: list[str]) ->
     return judged.select(*delivered, copies.alias("copies"), _reasons(delivered).alias("reasons"))
 
 
+def with_current_reasons(stored: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``current`` to quarantine rows: their reasons under ``rules``. Withdrawn ones stay so."""
+    judged = mark_known_parameters(convert_units(stored, rules), rules)
+    current = F.when(F.col("reasons") == WITHDRAWN, WITHDRAWN).otherwise(_reasons(stored.columns))
+    return judged.select(*stored.columns, current.alias("current"))
+
+
 def _reasons(delivered: list[str]) -> Column:
     value = F.col("value")
     applies = {

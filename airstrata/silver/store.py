@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Collection
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -79,6 +80,30 @@ class SilverTable(Table):
 
         self._update(write, [], notes)
 
+    def refill(
+        self,
+        days: Collection[date],
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+        before_commit: Callable[[DataFrame, DataFrame, DataFrame], None],
+    ) -> None:
+        """Write ``days`` anew. ``split(stored)`` gives the rows that stay, and valid readings.
+
+        The readings compete for the other keys, and only they are shuffled.
+        ``before_commit(stored, written, losers)`` runs while the new rows are still hidden.
+        """
+
+        def write(seen: Version) -> list[str]:
+            stored = self.read(days, seen)
+            staying, valid = split(stored)
+            judged = self._judge(valid.select(*stored.columns, COPIES))
+            staying = staying.withColumns({"wins": F.lit(True), COPIES: F.lit(0)})
+            rows = judged.unionByName(staying)
+            with self._write_apart(rows, F.col("wins"), COPIES) as (folders, losers):
+                before_commit(stored, self.scan(folders), losers)
+            return folders
+
+        self._update(write, days, {})
+
     def _judge(self, rivals: DataFrame, with_losers: bool = True) -> DataFrame:
         """Add ``wins``, which holds for one row of each key; further copies of that one are gone.
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from airstrata.operators import day_ranges
+from airstrata.operators.compare import same_rows
 from airstrata.plans.reprocess import reprocess, tickets_for_all
+from airstrata.plans.restatement import roll_out, silver_changes
 from airstrata.plans.transform import Transform
 from airstrata.quality.gate import Run
 from airstrata.silver.cleaning import valid_readings
@@ -16,7 +18,8 @@ from airstrata.silver.layer import SilverLayer
 from airstrata.silver.store import SilverTable
 from airstrata.sources.file_index import measured_readings
 from airstrata.sources.inputs import Inputs
-from tests.rows import hour, land, reading, readings, values
+from airstrata.storage.lakehouse import Lakehouse
+from tests.rows import day, hour, land, reading, readings, values
 
 RUN = Run("test", hour(99), max_age=None)
 BATCH = [
@@ -115,3 +118,39 @@ def test_reprocessing_shuffles_only_the_rows_that_enter(spark, lake, rules, writ
     plan = writes.plans("silver_readings")
     assert plan.index("Union") < plan.index("Exchange")
     assert values(layer.silver.read(), "reading_id") == [2, 3, 6]
+
+
+def test_a_rollout_shuffles_only_the_series_that_it_alters(spark, lake, rules, writes):
+    transform = Transform(lake, rules)
+    transform.run(readings(spark, *BATCH, reading(5, hour(24), 5.0)), RUN)
+    before = transform.silver.read()
+    writes.clear()
+    roll_out(lake, rules, rules.replace(1.9125, 2.0, "factor"), RUN)
+    plan = writes.plans("silver_readings")
+    assert plan.index("Union") < plan.index("Exchange")
+    assert transform.silver.version().changed_since(1) == [day(1)]
+    changes = silver_changes(before, transform.silver.read())
+    assert values(changes, "old_reading_id", "new_value", "action") == [
+        (2, 2.0, "unchanged"),
+        (3, 6.0, "changed"),
+        (5, 5.0, "unchanged"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "edit",
+    [
+        lambda rules: rules.replace("no2", "pm10", "pollutant"),
+        lambda rules: rules.where("parameter != 'o3'"),
+    ],
+    ids=["another pollutant", "other reasons only"],
+)
+def test_a_rollout_gives_what_a_fresh_build_gives(spark, lake, rules, edit):
+    more = [reading(0, hour(24), 5.0), reading(6, hour(1), 6.0, parameter="o3", unit="ppb")]
+    batch, rolled = readings(spark, *BATCH, *more), SilverLayer(lake, rules)
+    fresh = SilverLayer(Lakehouse.scratch(spark, "fresh"), edit(rules))
+    for layer in (rolled, fresh):
+        layer.load(batch)
+    roll_out(lake, rules, edit(rules), RUN)
+    assert same_rows(rolled.silver.read(), fresh.silver.read())
+    assert same_rows(rolled.quarantine.read(), fresh.quarantine.read())
