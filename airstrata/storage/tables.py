@@ -339,6 +339,9 @@ class Table:
 
     def _without_superseded(self, rows: DataFrame) -> DataFrame:
         """A write holds a key once, so no window is larger than a partition's number of writes."""
+        if self.spec.time_column in self.spec.key:
+            # Rows of one time lie together in their files, and compress far better if they stay so.
+            rows = rows.repartition(self.spec.time_column)
         ranked = rows.withColumn("_rank", F.expr(self.spec.rank_sql()))
         return ranked.where("_rank = 1").drop("_rank")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from airstrata.operators import day_ranges
 from airstrata.operators.compare import same_rows
+from airstrata.plans.maintenance import compact
 from airstrata.plans.reprocess import reprocess, tickets_for_all
 from airstrata.plans.restatement import roll_out, silver_changes
 from airstrata.plans.transform import Transform
@@ -154,3 +155,13 @@ def test_a_rollout_gives_what_a_fresh_build_gives(spark, lake, rules, edit):
     roll_out(lake, rules, edit(rules), RUN)
     assert same_rows(rolled.silver.read(), fresh.silver.read())
     assert same_rows(rolled.quarantine.read(), fresh.quarantine.read())
+
+
+def test_compaction_ranks_the_rows_of_an_hour_together(spark, lake, rules, writes):
+    silver = SilverTable(lake)
+    for number in (1, 2):
+        silver.merge(valid_readings(readings(spark, reading(number, hour(0), 1.0)), rules))
+    writes.clear()
+    compact(silver, max_writes=1)
+    assert re.search(r"hashpartitioning\(hour_utc#\d+, \d+\)", writes.plans("silver_readings"))
+    assert values(silver.scan(silver.version().folders), "reading_id") == [2]
