@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import HOUR, HOURS_PER_DAY, day_of, elapsed
 from airstrata.marts.aggregates import STATION_DAY
+from airstrata.operators.day_ranges import RANGE, by_day_range
 from airstrata.plans.publishing import publish_checked
 from airstrata.quality.gate import Audit, Run
 from airstrata.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, columns
@@ -84,7 +85,7 @@ def publish_quality_marts(
 
 
 def _tally(layer: SilverLayer, loaded: DataFrame) -> DataFrame:
-    """All counts per station, pollutant, day and load day."""
+    """All counts per station, pollutant, day and load day; those of a large day come in parts."""
 
     def placed(rows: DataFrame, place: Column) -> DataFrame:
         return rows.select(
@@ -105,13 +106,14 @@ def _tally(layer: SilverLayer, loaded: DataFrame) -> DataFrame:
         .union(placed(layer.silver.read(), F.lit("clean")))
         .union(placed(rejected, F.coalesce(*faults, F.lit("duplicate"))))
     )
+    sightings = by_day_range(sightings, "day_utc", ["reading_id"])
     readings = sightings.groupBy(*sightings.drop("place").columns).agg(
         F.count_if(F.col("place") == "input").alias("input_rows"),
         *(F.count_if(F.col("place") == name).alias(f"{name}_count") for name in OUTCOMES),
     )
     stored, is_input = sum(map(F.col, _COUNTS)), F.col("input_rows") > 0
     clean_hour = F.when(F.col("clean_count") > 0, F.col("hour_utc"))
-    return readings.groupBy(*STATION_DAY, "load_day").agg(
+    return readings.groupBy(*STATION_DAY, "load_day", RANGE).agg(
         *_sums("input_rows", *_COUNTS),
         F.count_if(is_input).alias("input_count"),
         F.sum(sum(F.col(f"{fault}_count") for fault in FAULTS)).alias("invalid_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from airstrata.operators import day_ranges
 from airstrata.operators.compare import same_rows
 from airstrata.plans.maintenance import compact
+from airstrata.plans.quality_marts import publish_quality_marts
 from airstrata.plans.reprocess import reprocess, tickets_for_all
 from airstrata.plans.restatement import roll_out, silver_changes
 from airstrata.plans.transform import Transform
@@ -165,3 +166,11 @@ def test_compaction_ranks_the_rows_of_an_hour_together(spark, lake, rules, write
     compact(silver, max_writes=1)
     assert re.search(r"hashpartitioning\(hour_utc#\d+, \d+\)", writes.plans("silver_readings"))
     assert values(silver.scan(silver.version().folders), "reading_id") == [2]
+
+
+def test_the_quality_marts_follow_all_readings_in_one_shuffle(spark, lake, rules, writes):
+    SilverLayer(lake, rules).load(readings(spark, *BATCH))
+    publish_quality_marts(lake, readings(spark, *BATCH), rules, RUN)
+    assert writes.shuffles("tally") == 1
+    days = spark.table(f"{lake.namespace}.gold_quality_days")
+    assert values(days, "input_count", "balanced") == [(1, True), (1, True), (2, True)]
