@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import days_in, month_chunks, month_of
+from airstrata.operators.day_ranges import by_day_range
 from airstrata.silver.layer import SilverLayer
 from airstrata.sources.file_index import FileIndex
 from airstrata.sources.inputs import RAW_READINGS
@@ -50,7 +51,8 @@ class Backfill:
         The merge also marks the chunks as finished, so none is ever marked without its rows.
         """
         days = [day for chunk in chunks for day in days_in(*chunk)]
-        self.raw.overwrite(self._readings.on_days(days).distinct(), days)
+        once = by_day_range(self._readings.on_days(days), "ts_utc", ["reading_id"]).distinct()
+        self.raw.rewrite(days, lambda _: once, rebalance=False)
         finished = {_note(chunk): True for chunk in chunks}
         self._layer.load(self.raw.read(days), **finished)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from airstrata.operators import day_ranges
 from airstrata.operators.compare import same_rows
+from airstrata.plans.backfill import Backfill
 from airstrata.plans.maintenance import compact
 from airstrata.plans.quality_marts import publish_quality_marts
 from airstrata.plans.reprocess import reprocess, tickets_for_all
@@ -174,3 +175,11 @@ def test_the_quality_marts_follow_all_readings_in_one_shuffle(spark, lake, rules
     assert writes.shuffles("tally") == 1
     days = spark.table(f"{lake.namespace}.gold_quality_days")
     assert values(days, "input_count", "balanced") == [(1, True), (1, True), (2, True)]
+
+
+def test_a_backfill_drops_copies_and_stores_by_day_at_once(spark, lake, rules, writes, tmp_path):
+    land(tmp_path, "raw_readings", "history", *BATCH)
+    job = Backfill(lake, measured_readings(lake, Inputs(spark, str(tmp_path))), rules)
+    job.run(day(0), day(3))
+    assert writes.shuffles("bronze_readings") == 1
+    assert values(job.raw.read(), "reading_id") == [1, 2, 3, 4]
