@@ -59,21 +59,20 @@ class DailyGold(Mart):
 
     def refresh(
         self,
-        silver: DataFrame,
-        changed: DataFrame,
+        hours: DataFrame,
+        removed: DataFrame,
         run_id: str,
         silver_version: int,
         thinned: Collection[date] = (),
     ) -> None:
-        """Recompute the station days into which the rows ``changed`` fall, and write only those.
+        """Recompute the station days of these silver rows, and write only those.
 
-        A station day is computed afresh from all its hours in ``silver``, so a restated hour is
-        never counted twice. If rows may have left silver, pass all changed days as ``thinned``:
+        A station day is computed afresh, so all its ``hours`` must be given, and a restated one is
+        never counted twice. If silver has ``removed`` rows, pass all changed days as ``thinned``:
         their months are then rewritten, so that a station day that has left silver leaves gold.
         """
-        touched = changed.select(*STATION_DAY).distinct()
+        touched = hours.select(*STATION_DAY).union(removed.select(*STATION_DAY)).distinct()
         is_first = not self.silver_version()
-        hours = silver if is_first else silver.join(touched, STATION_DAY, "semi")
         recomputed = gold_rows(hours, run_id, silver_version)
 
         def write(seen: Version) -> list[str]:

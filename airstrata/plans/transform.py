@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import at
 from airstrata.marts.aggregates import STATION_DAY
 from airstrata.models.normal_levels import NORMAL_LEVELS, check_anomalies, fit_normal_levels
-from airstrata.operators.joins import join_null_safe
+from airstrata.operators.joins import broadcast_if_small, join_null_safe
 from airstrata.plans.gold import DailyGold, gold_rows
 from airstrata.quality.gate import EMPTY, PASS, Audit, AuditLog, Run, check_silver
 from airstrata.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns, differing_columns
@@ -19,7 +19,7 @@ from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.scratch import materialize
 from airstrata.storage.tables import Table
-from airstrata.storage.versions import Version
+from airstrata.storage.versions import Version, partition_of
 
 # What gold needs of a silver that was built elsewhere.
 CANDIDATE = columns(
@@ -77,8 +77,7 @@ class Transform(SilverLayer):
             # Pending days may have been emptied; the newest one shows that silver still has rows.
             rows, newest = self.silver.read([*pending, *newest_day], version), None
         else:
-            touched = self.silver.scan(added).select(*STATION_DAY)
-            rows = join_null_safe(self.silver.read(pending, version), touched, STATION_DAY, "semi")
+            rows = self._touched_hours(version)
             newest = self.silver.scan(self.silver.spec.select(version.folders, newest_day))
         rows = self._as_written(rows, added)
         results = check_silver(rows, self.silver.spec.schema, self.rules, run, newest)
@@ -113,10 +112,25 @@ class Transform(SilverLayer):
         days = self.pending_days(audited)
         if days:
             added, removed = self._changed_folders(audited)
-            changed, silver = self.silver.scan(added + removed), self.silver.read(days, audited)
-            self.gold.refresh(silver, changed, run.run_id, audited.number, days if removed else ())
+            hours, thinned = self._touched_hours(audited), days if removed else ()
+            self.gold.refresh(hours, self.silver.scan(removed), run.run_id, audited.number, thinned)
         return bool(days)
 
+    def _touched_hours(self, version: Version) -> DataFrame:
+        """All silver rows of the station days that have changed since gold was last published.
+
+        A day that has kept none of its published folders has changed as a whole, and needs no join.
+        """
+        (added, removed), pending = self._changed_folders(version), set(self.pending_days(version))
+        mixed = pending.intersection(map(partition_of, set(version.folders).difference(added)))
+        rows = self.silver.read(pending - mixed, version)
+        if not mixed:
+            return rows
+        changed = self.silver.scan(self.silver.spec.select(added + removed, mixed))
+        touched = broadcast_if_small(changed.select(*STATION_DAY).distinct(), "pollutant")
+        stored = self.silver.read(mixed, version)
+        return rows.unionByName(join_null_safe(stored, touched, STATION_DAY, "semi"))
+
     def _changed_folders(self, version: Version) -> tuple[list[str], list[str]]:
         """The folders that silver has gained and lost since gold was last published."""
         now, then = set(version.folders), self.silver.version(self.gold.silver_version()).folders

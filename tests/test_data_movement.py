@@ -183,3 +183,11 @@ def test_a_backfill_drops_copies_and_stores_by_day_at_once(spark, lake, rules, w
     job.run(day(0), day(3))
     assert writes.shuffles("bronze_readings") == 1
     assert values(job.raw.read(), "reading_id") == [1, 2, 3, 4]
+
+
+def test_new_days_are_audited_and_published_without_a_search(spark, lake, rules, writes):
+    transform = Transform(lake, rules)
+    transform.run(readings(spark, reading(1, hour(0), 1.0)), RUN)
+    transform.run(readings(spark, reading(2, hour(24), 2.0)), Run("next", hour(25)))
+    assert "LeftSemi" not in writes.plans("audit_results") + writes.plans("gold_daily_readings")
+    assert values(transform.gold.visible(), "run_id") == ["next", "test"]
