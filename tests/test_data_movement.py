@@ -22,6 +22,7 @@ from airstrata.silver.store import SilverTable
 from airstrata.sources.file_index import measured_readings
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
+from airstrata.streaming.readings import TransformOnArrival
 from tests.rows import day, hour, land, reading, readings, values
 
 RUN = Run("test", hour(99), max_age=None)
@@ -191,3 +192,13 @@ def test_new_days_are_audited_and_published_without_a_search(spark, lake, rules,
     transform.run(readings(spark, reading(2, hour(24), 2.0)), Run("next", hour(25)))
     assert "LeftSemi" not in writes.plans("audit_results") + writes.plans("gold_daily_readings")
     assert values(transform.gold.visible(), "run_id") == ["next", "test"]
+
+
+def test_a_later_batch_of_the_stream_needs_no_scratch_copy(spark, lake, rules, writes):
+    job = TransformOnArrival(lake, lake.path("inbox"), rules)
+    job.process(readings(spark, *BATCH), 0)
+    writes.clear()
+    job.process(readings(spark, reading(5, hour(0), 5.0, load_ts=hour(90))), 1)
+    assert all(path.startswith(lake.location) for path, _ in writes)
+    assert writes.shuffles("silver_readings") == 1
+    assert values(job.transform.quarantine.read(), "reading_id") == [1, 2, 4]
