@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from airstrata.operators import day_ranges
 from airstrata.operators.compare import same_rows
+from airstrata.plans.analyst_marts import publish_analyst_marts
 from airstrata.plans.backfill import Backfill
 from airstrata.plans.maintenance import compact
 from airstrata.plans.quality_marts import publish_quality_marts
@@ -202,3 +203,12 @@ def test_a_later_batch_of_the_stream_needs_no_scratch_copy(spark, lake, rules, w
     assert all(path.startswith(lake.location) for path, _ in writes)
     assert writes.shuffles("silver_readings") == 1
     assert values(job.transform.quarantine.read(), "reading_id") == [1, 2, 4]
+
+
+def test_the_way_to_the_analysts_marts_shuffles_silver_once(
+    spark, lake, rules, writes, awkward_dir
+):
+    Transform(lake, rules).run(readings(spark, *BATCH), RUN)
+    publish_analyst_marts(lake, Inputs(spark, awkward_dir), RUN, names=["gold_station_months"])
+    assert writes.shuffles("silver_readings") == 1
+    assert values(spark.table(f"{lake.namespace}.gold_station_months"), "hour_count") == [1, 1]
