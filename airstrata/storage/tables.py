@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from airstrata.functions.clock import EPOCH, HOUR, at, day_of, hour_number, month_of
 from airstrata.operators.compare import same_rows
+from airstrata.operators.dedup import collapse_new
 from airstrata.operators.joins import join_null_safe
 from airstrata.schemas import BIGINT, TIMESTAMP, columns, no_rows, require_schema
 from airstrata.storage import files
@@ -166,9 +167,12 @@ class Table:
 
         self._update(write, scope, notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` without reading the stored ones, and so without conflict with any writer."""
-        folders = self._write(rows, rebalance=True)
+    def append(self, rows: DataFrame, rebalance: bool = True, **notes: Any) -> None:
+        """Add ``rows`` without reading the stored ones, and so without conflict with any writer.
+
+        Rows that are partitioned by day already can do without ``rebalance``.
+        """
+        folders = self._write(rows, rebalance=rebalance)
         self._update(lambda _: folders, [], notes, is_blind=True)
 
     def merge_folders(self, choose: Callable[[Version], list[str]]) -> None:
@@ -208,6 +212,15 @@ class Table:
 
         self._update(write, [], notes)
 
+    def insert_once(self, rows: DataFrame, identity: Sequence[str], span: TimeSpan) -> None:
+        """``insert_new`` for rows that are copies if they share their ``identity``; one is kept."""
+
+        def write(seen: Version) -> list[str]:
+            known = self.read_span(span, seen)
+            return self._write(collapse_new(rows, known, identity, self.spec.time_column))
+
+        self._update(write, [], {})
+
     def all_folders(self) -> set[str]:
         """Every folder with data below ``path``, whether or not a version names it."""
         writes = files.names_in(self.spark, self.path, _WRITE_PREFIX)

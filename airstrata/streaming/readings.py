@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from airstrata.functions.clock import HOUR, hour_number, with_hour
 from airstrata.functions.numeric import nan_as_null
+from airstrata.operators.day_ranges import RANGE, by_day_range
 from airstrata.plans.transform import Transform
 from airstrata.quality.gate import Run
 from airstrata.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
@@ -113,9 +114,8 @@ class LiveHourly(StreamJob):
         singles = new.select(*SILVER_KEY, F.lit(1), "value", "value", F.lit(batch_id))
         readings = F.sum("reading_count")
         merged = (
-            self._hours.read_hours(hours)
-            .union(singles)
-            .groupBy(*SILVER_KEY)
+            by_day_range(self._hours.read_hours(hours).union(singles), "hour_utc", SILVER_KEY)
+            .groupBy(*SILVER_KEY, RANGE)
             .agg(
                 readings.alias("reading_count"),
                 (F.sum(F.expr("mean_value * reading_count")) / readings).alias("mean_value"),
@@ -123,7 +123,8 @@ class LiveHourly(StreamJob):
                 F.max("batch_id").alias("batch_id"),
             )
         )
-        self._hours.append(merged.where(F.col("batch_id") == batch_id), batch_id=batch_id)
+        touched = merged.where(F.col("batch_id") == batch_id).drop(RANGE)
+        self._hours.append(touched, rebalance=False, batch_id=batch_id)
 
     def result(self, days: Collection[date] | None = None) -> DataFrame:
         """Per station, pollutant and hour: the number of readings, their mean and their maximum.

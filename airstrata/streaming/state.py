@@ -28,8 +28,8 @@ def first_sightings(seen: Table, batch: DataFrame, identity: str, batch_id: int)
     batch that first held it. Only the stretch of time that the batch covers is searched.
     """
     span = seen.time_span(batch)
-    tagged = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    seen.insert_new(tagged, [identity], span)
+    tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    seen.insert_once(tagged, [identity], span)
     return seen.read_span(span).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 

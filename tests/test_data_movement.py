@@ -23,7 +23,7 @@ from airstrata.silver.store import SilverTable
 from airstrata.sources.file_index import measured_readings
 from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
-from airstrata.streaming.readings import TransformOnArrival
+from airstrata.streaming.readings import LiveHourly, TransformOnArrival
 from tests.rows import day, hour, land, reading, readings, values
 
 RUN = Run("test", hour(99), max_age=None)
@@ -212,3 +212,10 @@ def test_the_way_to_the_analysts_marts_shuffles_silver_once(
     publish_analyst_marts(lake, Inputs(spark, awkward_dir), RUN, names=["gold_station_months"])
     assert writes.shuffles("silver_readings") == 1
     assert values(spark.table(f"{lake.namespace}.gold_station_months"), "hour_count") == [1, 1]
+
+
+def test_live_hours_take_one_shuffle_for_each_table(spark, lake, rules, writes):
+    job = LiveHourly(lake, lake.path("inbox"), rules)
+    job.process(job.prepare(readings(spark, *BATCH)), 0)
+    assert writes.shuffles("live_counted_readings") == writes.shuffles("live_hours") == 1
+    assert values(job.result(), "reading_count") == [1, 2]
