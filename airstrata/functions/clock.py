@@ -69,12 +69,17 @@ def month_of(ts: Column | str) -> Column:
 
 
 def with_hour(rows: DataFrame, ts: str, name: str = "hour_utc") -> DataFrame:
-    """Add the start of the hour of ``ts``, or null where ``ts`` is null.
+    """Add the start of the hour of ``ts``, or null where ``ts`` is null."""
+    return with_start(rows, ts, "1 hour", name)
+
+
+def with_start(rows: DataFrame, ts: str, period: str, name: str) -> DataFrame:
+    """Add the start of the ``period``, such as ``1 day``, in which ``ts`` lies; null stays null.
 
     A tumbling window compiles to integer arithmetic and is several times faster than calendar
     functions. It discards null times, hence the stand-in value.
     """
-    start = F.window(F.coalesce(ts, at(EPOCH)), "1 hour").start
+    start = F.window(F.coalesce(ts, at(EPOCH)), period).start
     return rows.withColumn(name, F.when(F.col(ts).isNotNull(), start))
 
 

@@ -4,14 +4,15 @@ Hashing on a whole key scatters the rows of a day over all tasks. They then comp
 to be shuffled a second time to be stored by day. Here rows that arrived together stay together.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import day_of
+from airstrata.functions.clock import EPOCH, day_of, with_start
 from airstrata.schemas import BIGINT, DATE, columns, from_values
 
 RANGE = "_range"
@@ -22,14 +23,27 @@ MAX_RANGE_ROWS = 400_000
 _PLACES = columns(_day=DATE, _first=BIGINT, _width=BIGINT)
 
 
+def measure_days(rows: DataFrame, ts: str) -> tuple[Counter, tuple[datetime, datetime]]:
+    """The number of rows on each day of ``ts`` and, from the same pass, its first and last time."""
+    per_day = (
+        with_start(rows, ts, "1 day", "_day")
+        .groupBy("_day")
+        .agg(F.count("*"), F.min(ts), F.max(ts))
+        .collect()
+    )
+    times = [moment for _, _, *span in per_day for moment in span if moment]
+    sizes = Counter({start and start.date(): size for start, size, *_ in per_day})
+    return sizes, (min(times, default=EPOCH), max(times, default=EPOCH))
+
+
 def by_day_range(
     rows: DataFrame, ts: str, key: Sequence[str], sizes: Mapping[date, int] | None = None
 ) -> DataFrame:
     """``rows``, partitioned by a new column ``RANGE``. Grouping by it needs no further shuffle.
 
     Rows that agree in ``key`` and in the day of ``ts`` share a range. A day that is too large for
-    one range is split by ``key``. Pass the number of rows per day as ``sizes`` if it is known.
-    The columns may come back in another order.
+    one range is split by ``key``. Pass the number of rows per day as ``sizes`` if it is known; an
+    upper bound will do. The columns may come back in another order.
     """
     spark = rows.sparkSession
     if sizes is None:

@@ -4,7 +4,8 @@ These are aggregations, not ranking windows: no task holds the rows of a key at
 are shuffled by day, every task reduces its own first, so a hot key sends one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,14 +43,20 @@ def collapse_copies(rows: DataFrame, identity: Sequence[str], *summed: str) -> D
 
 
 def collapse_new(
-    rows: DataFrame, known: DataFrame, identity: Sequence[str], ts: str, *summed: str
+    rows: DataFrame,
+    known: DataFrame,
+    identity: Sequence[str],
+    ts: str,
+    *summed: str,
+    sizes: Mapping[date, int] | None = None,
 ) -> DataFrame:
     """``collapse_copies`` for the rows whose ``identity`` is not in ``known``.
 
     Copies share their ``ts``, so one shuffle by its day does both, and leaves the rows ready to be
-    stored by time.
+    stored by time. ``sizes`` are those of ``by_day_range``, for ``rows`` and ``known`` together.
     """
     marks = known.select(*identity, ts, F.lit(1).alias("_known"))
     both = rows.unionByName(marks, allowMissingColumns=True)
-    once = collapse_copies(by_day_range(both, ts, identity), [*identity, RANGE], *summed, "_known")
+    ranged = by_day_range(both, ts, identity, sizes)
+    once = collapse_copies(ranged, [*identity, RANGE], *summed, "_known")
     return once.where("_known IS NULL").select(*rows.columns)

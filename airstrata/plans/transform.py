@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import at
 from airstrata.marts.aggregates import STATION_DAY
 from airstrata.models.normal_levels import NORMAL_LEVELS, check_anomalies, fit_normal_levels
-from airstrata.operators.joins import broadcast_if_small, join_null_safe
+from airstrata.operators.joins import broadcast_if_small
 from airstrata.plans.gold import DailyGold, gold_rows
 from airstrata.quality.gate import EMPTY, PASS, Audit, AuditLog, Run, check_silver
 from airstrata.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns, differing_columns
@@ -128,8 +128,7 @@ class Transform(SilverLayer):
             return rows
         changed = self.silver.scan(self.silver.spec.select(added + removed, mixed))
         touched = broadcast_if_small(changed.select(*STATION_DAY).distinct(), "pollutant")
-        stored = self.silver.read(mixed, version)
-        return rows.unionByName(join_null_safe(stored, touched, STATION_DAY, "semi"))
+        return rows.unionByName(self.silver.read_matching(touched, mixed, version))
 
     def _changed_folders(self, version: Version) -> tuple[list[str], list[str]]:
         """The folders that silver has gained and lost since gold was last published."""

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import EPOCH, HOUR, at, hour_number, on_days
+from airstrata.functions.clock import EPOCH, HOUR, at, on_days
 from airstrata.operators.compare import same_rows
 from airstrata.operators.joins import is_small
 from airstrata.silver.cleaning import (
@@ -23,6 +23,7 @@ from airstrata.silver.cleaning import (
     valid_readings,
 )
 from airstrata.silver.cover import covered_days, inside, outside
+from airstrata.silver.extent import Extent
 from airstrata.silver.quarantine import (
     WITHDRAWN,
     Quarantine,
@@ -61,19 +62,17 @@ class SilverLayer:
         def set_aside(losers: DataFrame) -> None:
             beaten = losers.select(*readings.columns, F.col(COPIES).alias("copies"))
             refused = beaten.union(invalid.select(*readings.columns, F.lit(1)))
-            self.quarantine.admit(refused, self.rules)
+            displaced = losers.where(F.col(COPIES) == 0).select("load_ts")
+            self.quarantine.admit(refused, self.rules, readings.select("load_ts").union(displaced))
 
+        extent = Extent(readings)
         clean, rejected = self.silver.version(), self.quarantine.version()
+        self.silver.merge(valid, extent, set_aside, **notes)
         if not clean.folders and not rejected.folders:
-            self.silver.merge(valid, None, set_aside, **notes)
             return
 
-        extent = F.collect_set(hour_number("ts_utc")), F.min("load_ts"), F.max("load_ts")
-        hours, first, last = readings.agg(*extent).first()
-        loaded = first or EPOCH, last or EPOCH
-        self.silver.merge(valid, hours, set_aside, **notes)
-
         # A reading can be in both tables only if one of them already had rows of these loads.
+        hours, loaded = extent.hours, extent.loaded
         days = {(EPOCH + number * HOUR).date() for number in hours}
         held = self.silver.scan(self.silver.spec.select(clean.folders, days)).select("load_ts")
         earlier = self.quarantine.read_span(loaded, rejected).select("load_ts").union(held)

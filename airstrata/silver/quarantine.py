@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.operators.day_ranges import measure_days
 from airstrata.operators.dedup import collapse_copies, collapse_new
 from airstrata.schemas import BIGINT, STRING, columns
 from airstrata.silver.cleaning import READINGS, Feed, convert_units, is_valid, mark_known_parameters
@@ -28,12 +29,18 @@ class Quarantine(Table):
         super().__init__(lake, quarantine_spec(feed))
         self.feed = feed
 
-    def admit(self, refused: DataFrame, rules: DataFrame) -> None:
-        """Add each reading that is not stored yet, with its reasons and its ``copies`` added up."""
+    def admit(self, refused: DataFrame, rules: DataFrame, among: DataFrame | None = None) -> None:
+        """Add each reading that is not stored yet, with its reasons and its ``copies`` added up.
+
+        If ``refused`` is costly to compute, pass the load times of rows ``among`` which it lies.
+        The work is then planned from those, and ``refused`` is computed once.
+        """
+        offered, span = measure_days(refused if among is None else among, "load_ts")
 
         def write(seen: Version) -> list[str]:
-            known = self.read_span(self.time_span(refused), seen) if seen.folders else self.scan([])
-            new = collapse_new(refused, known, self.feed.identity, "load_ts", "copies")
+            known = self.read_span(span, seen)
+            sizes = offered + measure_days(known, "load_ts")[0] if seen.folders else offered
+            new = collapse_new(refused, known, self.feed.identity, "load_ts", "copies", sizes=sizes)
             return self._write(with_reasons(new, rules, self.feed.schema.names))
 
         self._update(write, [], {})

@@ -13,6 +13,7 @@ from airstrata.operators import day_ranges
 from airstrata.operators.day_ranges import RANGE, by_day_range
 from airstrata.schemas import DATE, DOUBLE, STRING, TIMESTAMP, columns
 from airstrata.silver.cleaning import READINGS, SERIES, SILVER_KEY, Feed, keep_latest
+from airstrata.silver.extent import Extent
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.storage.tables import Table, TableSpec
 from airstrata.storage.versions import Version
@@ -53,25 +54,27 @@ class SilverTable(Table):
     def merge(
         self,
         valid: DataFrame,
-        hours: Collection[int] | None = None,
+        extent: Extent | None = None,
         before_commit: Callable[[DataFrame, DataFrame], None] | None = None,
         **notes: Any,
     ) -> None:
         """Merge valid readings. Batches may come in any order, and more than once.
 
-        The batch is compared with the stored rows of its own ``hours`` (pass their numbers if they
-        are known), and only the readings that win are written. ``before_commit(losers)`` runs while
-        those are still hidden. It gets the beaten and the displaced rows, with their ``COPIES``.
+        The batch is compared with the stored rows of its own hours (pass its ``extent``, or that of
+        the raw readings behind it, if it is known), and only the readings that win are written.
+        ``before_commit(losers)`` runs while those are still hidden. It gets the beaten and the
+        displaced rows, with their ``COPIES``.
         """
         offered = valid.select(*self.spec.schema.names).withColumn(COPIES, F.lit(1))
-        own_hours = valid.agg(F.collect_set(hour_number("hour_utc")))
+        extent = extent or Extent(valid)
 
         def write(seen: Version) -> list[str]:
-            rivals = offered
+            rivals, extents = offered, [extent]
             if seen.folders:
-                held = self.read_hours(own_hours.first()[0] if hours is None else hours, seen)
+                held = self.read_hours(extent.hours, seen)
                 rivals = offered.unionByName(held.withColumn(COPIES, F.lit(0)))
-            judged = self._judge(rivals, with_losers=bool(before_commit))
+                extents.append(Extent(held))
+            judged = self._judge(rivals, extents, with_losers=bool(before_commit))
             changes = judged.where(~F.col("wins") | (F.col(COPIES) > 0))
             with self._write_apart(changes, F.col("wins"), COPIES) as (folders, losers):
                 if before_commit:
@@ -95,7 +98,7 @@ class SilverTable(Table):
         def write(seen: Version) -> list[str]:
             stored = self.read(days, seen)
             staying, valid = split(stored)
-            judged = self._judge(valid.select(*stored.columns, COPIES))
+            judged = self._judge(valid.select(*stored.columns, COPIES), [Extent(valid)])
             staying = staying.withColumns({"wins": F.lit(True), COPIES: F.lit(0)})
             rows = judged.unionByName(staying)
             with self._write_apart(rows, F.col("wins"), COPIES) as (folders, losers):
@@ -104,7 +107,9 @@ class SilverTable(Table):
 
         self._update(write, days, {})
 
-    def _judge(self, rivals: DataFrame, with_losers: bool = True) -> DataFrame:
+    def _judge(
+        self, rivals: DataFrame, extents: Collection[Extent], with_losers: bool = True
+    ) -> DataFrame:
         """Add ``wins``, which holds for one row of each key; further copies of that one are gone.
 
         Of equal rows, a stored one wins. One shuffle ranks the rows and leaves them in order of
@@ -113,7 +118,7 @@ class SilverTable(Table):
         """
         identity, hour = list(self.feed.identity), hour_number("hour_utc")
         sizes, crowded = Counter(), []
-        for number, size in rivals.groupBy(hour).count().collect():
+        for number, size in sum((extent.hours for extent in extents), Counter()).items():
             sizes[(EPOCH + number * HOUR).date()] += size
             if size > day_ranges.MAX_RANGE_ROWS:
                 crowded.append(number)

@@ -125,6 +125,18 @@ class Table:
         listed = ", ".join(map(str, numbers)) if folders else "NULL"
         return self._current_rows(folders, F.expr(f"{_HOUR_NO} IN ({listed})"))
 
+    def read_matching(
+        self, keys: DataFrame, scope: Scope = None, version: Version | None = None
+    ) -> DataFrame:
+        """The rows that agree with a row of ``keys``, which has some of the key's columns.
+
+        The others are dropped before superseded rows are looked for, and so are never ranked.
+        """
+        folders = self.spec.select((version or self.version()).folders, scope)
+        return self._current_rows(
+            folders, narrow=lambda rows: join_null_safe(rows, keys, keys.columns, "semi")
+        )
+
     def scan(self, folders: Collection[str], is_wanted: Column | None = None) -> DataFrame:
         """All that some folders hold, superseded rows included."""
         rows = self._listed(tuple(sorted(folders)))
@@ -343,12 +355,17 @@ class Table:
         names = files.names_in(self.spark, f"{self.path}/{write}", f"{_PERIOD}=")
         return [f"{write}/{name}" for name in names]
 
-    def _current_rows(self, folders: Sequence[str], is_wanted: Column | None = None) -> DataFrame:
+    def _current_rows(
+        self,
+        folders: Sequence[str],
+        is_wanted: Column | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         settled, layered = self.spec.split(folders)
-        rows = self.scan(settled, is_wanted)
+        rows = narrow(self.scan(settled, is_wanted))
         if not layered:
             return rows
-        return rows.unionByName(self._without_superseded(self.scan(layered, is_wanted)))
+        return rows.unionByName(self._without_superseded(narrow(self.scan(layered, is_wanted))))
 
     def _without_superseded(self, rows: DataFrame) -> DataFrame:
         """A write holds a key once, so no window is larger than a partition's number of writes."""

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from airstrata.sources.deliveries import split_deliveries
 from airstrata.storage.lakehouse import Lakehouse
 
+# A Parquet row group is read by one task, so a delivery in a few large files leaves cores idle.
+MAX_LANDED_FILE_ROWS = 250_000
+
 
 class StreamJob(ABC):
     """A job over the files that land in ``inbox``.
@@ -60,6 +63,7 @@ class StreamJob(ABC):
     def replay(self, history: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
         """Land stored rows in order of the time ``arrival``, with a restart after each delivery."""
         for delivery in split_deliveries(history, arrival, deliveries):
-            delivery.select(*self.schema.names).write.mode("append").parquet(self.inbox)
+            writer = delivery.select(*self.schema.names).write.mode("append")
+            writer.option("maxRecordsPerFile", MAX_LANDED_FILE_ROWS).parquet(self.inbox)
             self.drain()
         return self.result()

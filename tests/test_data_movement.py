@@ -6,6 +6,7 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from airstrata.operators import day_ranges
 from airstrata.operators.compare import same_rows
@@ -25,6 +26,7 @@ from airstrata.sources.inputs import Inputs
 from airstrata.storage.lakehouse import Lakehouse
 from airstrata.streaming.readings import LiveHourly, TransformOnArrival
 from tests.rows import day, hour, land, reading, readings, values
+from tests.shuffles import shuffled_rows
 
 RUN = Run("test", hour(99), max_age=None)
 BATCH = [
@@ -205,6 +207,41 @@ def test_a_later_batch_of_the_stream_needs_no_scratch_copy(spark, lake, rules, w
     assert values(job.transform.quarantine.read(), "reading_id") == [1, 2, 4]
 
 
+def test_a_batch_is_validated_only_for_the_two_tables_that_store_it(spark, lake, rules):
+    job = TransformOnArrival(lake, lake.path("inbox"), rules)
+    job.process(readings(spark, *BATCH), 0)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        reads.add(1)
+        return value
+
+    batch = readings(spark, reading(5, hour(0), 5.0, load_ts=hour(90)))
+    watched = F.udf(counted, "double").asNondeterministic()
+    job.process(batch.withColumn("raw_value", watched("raw_value")), 1)
+    assert reads.value == 2
+    assert values(job.transform.quarantine.read(), "reading_id") == [1, 2, 4]
+
+
+def test_a_late_reading_has_only_its_own_station_day_ranked(spark, lake, rules):
+    transform = Transform(lake, rules)
+    network = [reading(number, hour(0), 1.0, location_id=number) for number in range(20)]
+    transform.run(readings(spark, *network), RUN)
+    transform.load(readings(spark, reading(20, hour(0), 7.0, location_id=3, load_ts=hour(90))))
+    touched = transform._touched_hours(transform.silver.version())
+    assert max(shuffled_rows(touched)) == 2
+    assert values(touched, "location_id", "value") == [(3, 7.0)]
+
+
+def test_a_replay_lands_files_that_many_tasks_can_read(spark, lake, rules, monkeypatch):
+    monkeypatch.setattr("airstrata.streaming.job.MAX_LANDED_FILE_ROWS", 2, raising=False)
+    job = TransformOnArrival(lake, lake.path("inbox"), rules)
+    gold = job.replay(readings(spark, *BATCH).coalesce(1), F.col("load_ts"), deliveries=1)
+    landed = spark.read.parquet(job.inbox).select("_metadata.file_path")
+    assert values(landed.groupBy("file_path").count(), "count") == [2, 2, 2]
+    assert values(gold, "mean_value") == [2.0, 3 * 1.9125]
+
+
 def test_the_way_to_the_analysts_marts_shuffles_silver_once(
     spark, lake, rules, writes, awkward_dir
 ):
