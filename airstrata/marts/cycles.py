@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import LOCAL_ZONE, is_weekend, local_hour, month_of, season
+from airstrata.functions.clock import (
+    HOURS_PER_DAY,
+    LOCAL_ZONE,
+    is_weekend,
+    local_hour,
+    month_of,
+    season,
+)
 from airstrata.functions.numeric import comparable
 from airstrata.marts.aggregates import hourly_mean, mean_over, pooled_mean
 from airstrata.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, columns
@@ -51,10 +58,27 @@ def cycle_cells(silver: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """About 48 rows per series and month, which give the same cycles as the ``silver`` they sum up.
 
     A cell's hours share their local season, kind of day and hour, so its first stands for them all.
+    In a large network a task reads only a few days, and so meets most cells just once. The cells of
+    a day are therefore summed side by side, and shuffled as one row instead of 24.
     """
-    alike = (part("hour_utc", zone) for part in (season, is_weekend, local_hour))
-    cells = silver.groupBy(*SERIES, month_of("hour_utc"), *alike)
-    return cells.agg(F.min("hour_utc").alias("hour_utc"), *hourly_mean())
+    sums, cells = [], []
+    for number in range(HOURS_PER_DAY):
+        first, count, total = (f"_{name}_{number}" for name in ("first", "count", "total"))
+        sums += [
+            f"min(IF(_local_hour = {number}, hour_utc, NULL)) AS {first}",
+            f"count_if(_local_hour = {number}) AS {count}",
+            f"sum(IF(_local_hour = {number}, value, NULL)) AS {total}",
+        ]
+        cells.append(f"struct({first} AS hour_utc, {count} AS hour_count, {total} AS total)")
+    alike = (part("hour_utc", zone) for part in (season, is_weekend))
+    return (
+        silver.withColumn("_local_hour", local_hour("hour_utc", zone))
+        .groupBy(*SERIES, month_of("hour_utc"), *alike)
+        .agg(*map(F.expr, sums))
+        .select(*SERIES, F.inline(F.array(*map(F.expr, cells))))
+        .where("hour_count > 0")
+        .selectExpr(*SERIES, "hour_utc", "hour_count", "total / hour_count AS mean_value")
+    )
 
 
 def winter_against_summer(
