@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import EPOCH, day_of, with_start
@@ -37,7 +37,7 @@ def measure_days(rows: DataFrame, ts: str) -> tuple[Counter, tuple[datetime, dat
 
 
 def by_day_range(
-    rows: DataFrame, ts: str, key: Sequence[str], sizes: Mapping[date, int] | None = None
+    rows: DataFrame, ts: str, key: Sequence[Column | str], sizes: Mapping[date, int] | None = None
 ) -> DataFrame:
     """``rows``, partitioned by a new column ``RANGE``. Grouping by it needs no further shuffle.
 

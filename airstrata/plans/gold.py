@@ -77,7 +77,8 @@ class DailyGold(Mart):
 
         def write(seen: Version) -> list[str]:
             if not thinned:
-                return self._write(recomputed, rebalance=True)
+                # Adaptive execution has sized the grouping's tasks, so they write their own rows.
+                return self._write(recomputed)
             others = self.read(thinned, seen).join(touched, STATION_DAY, "anti")
             return self._write(others.unionByName(recomputed), thinned, rebalance=True)
 

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import EPOCH, hour_number, with_hour
+from airstrata.functions.clock import EPOCH, hour_number, with_hour, with_start
 
 
 class Extent:
@@ -25,3 +25,10 @@ class Extent:
         loads = [moment for _, _, *span in per_hour for moment in span if moment]
         self.hours = Counter({number: size for number, size, *_ in per_hour if number is not None})
         self.loaded = min(loads, default=EPOCH), max(loads, default=EPOCH)
+        self._readings = readings
+
+    def busy_stations(self, limit: int) -> list[int]:
+        """The stations that have more than ``limit`` readings on some day."""
+        days = with_start(self._readings, "ts_utc", "1 day", "_day").groupBy("location_id", "_day")
+        busy = days.count().where(F.col("count") > limit).dropna().select("location_id")
+        return [station for (station,) in busy.distinct().collect()]

@@ -132,7 +132,7 @@ class SilverTable(Table):
         window = Window.partitionBy("hour_utc", *SERIES, RANGE).orderBy(*order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         winner = F.struct(*(F.first(name).over(so_far).alias(name) for name in identity))
-        ranked = _by_day(rivals, sizes).withColumns(
+        ranked = _by_day(rivals, sizes, extents).withColumns(
             {"wins": F.row_number().over(window) == 1, "loses": F.struct(*identity) != winner}
         )
         judged = ranked.where("wins OR loses" if with_losers else "wins").drop("loses", RANGE)
@@ -141,11 +141,20 @@ class SilverTable(Table):
         return judged
 
 
-def _by_day(rows: DataFrame, sizes: Counter) -> DataFrame:
-    """``by_day_range`` for silver rows. What merely repeats another column is not shuffled."""
+def _by_day(rows: DataFrame, sizes: Counter, extents: Collection[Extent]) -> DataFrame:
+    """``by_day_range`` for silver rows. What merely repeats another column is not shuffled.
+
+    A large day is split by station. A station day then lies in one file, and whoever sums it up
+    shuffles one row for it. Only stations that would overfill a task are split by hour as well.
+    """
+    limit, station = day_ranges.MAX_RANGE_ROWS, F.col("location_id")
+    busy = []
+    if any(size > limit for size in sizes.values()):
+        busy = [found for extent in extents for found in extent.busy_stations(limit // 2)]
+    part = F.when(station.isNull() | station.isin(busy), F.col("hour_utc"))
     repeats = {"value": "raw_value", "pollutant": "parameter"}
     differing = (F.nullif(name, source).alias(name) for name, source in repeats.items())
     lean = rows.select(*differing, *rows.drop(*repeats).columns)
-    moved = by_day_range(lean, "hour_utc", ["hour_utc", "location_id"], sizes)
+    moved = by_day_range(lean, "hour_utc", [station, part], sizes)
     restored = {name: F.coalesce(name, source) for name, source in repeats.items()}
     return with_hour(moved, "ts_utc").withColumns(restored | {"day_utc": day_of("ts_utc")})

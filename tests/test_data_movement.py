@@ -256,3 +256,22 @@ def test_live_hours_take_one_shuffle_for_each_table(spark, lake, rules, writes):
     job.process(job.prepare(readings(spark, *BATCH)), 0)
     assert writes.shuffles("live_counted_readings") == writes.shuffles("live_hours") == 1
     assert values(job.result(), "reading_count") == [1, 2]
+
+
+def test_a_large_day_is_split_by_station_and_a_busy_one_by_hour(spark, lake, rules, monkeypatch):
+    monkeypatch.setattr(day_ranges, "MAX_RANGE_ROWS", 100)
+    places = [(station, number) for station in [*range(20), *[77] * 10] for number in range(24)]
+    rows = [reading(key, hour(at), 1.0, location_id=site) for key, (site, at) in enumerate(places)]
+    layer = SilverLayer(lake, rules)
+    layer.load(readings(spark, *rows))
+    stored = layer.silver.read().withColumn("file", F.input_file_name())
+    stations = stored.groupBy("location_id").agg(F.count_distinct("file").alias("files"))
+    assert values(stations.where("files > 1"), "location_id") == [77]
+    assert (stored.count(), layer.quarantine.read().count()) == (21 * 24, 9 * 24)
+
+
+def test_gold_is_written_by_the_tasks_that_sum_it_up(spark, lake, rules, writes):
+    transform = Transform(lake, rules)
+    transform.run(readings(spark, *BATCH), RUN)
+    assert writes.shuffles("gold_daily_readings") == 1
+    assert len(transform.gold.read().inputFiles()) == len(transform.gold.version().folders)
